@@ -46,7 +46,8 @@ def only_if(condition: str, value: str) -> str:
 
 def one_of(value: str, choices: Iterable[Value]) -> str:
     """Whether the value equals one of the choices."""
-    return f"({value} IN ({literals(choices)}))"
+    listed = literals(choices)
+    return f"({value} IN ({listed}))" if listed else "false"
 
 
 def all_present(values: Iterable[str]) -> str:

@@ -1,18 +1,26 @@
 """Strict reading of one-line CSV records.
 
 Spark's own CSV reader repairs broken quoting without saying so. A load that must quarantine such
-lines needs the strict rules of RFC 4180, which two regular expressions give.
+lines needs the strict rules of RFC 4180, and one regular expression per feed checks them all.
 """
 
+from collections.abc import Iterable
+
 from funnelhouse.functions.logic import literal
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_REAL_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+
 # How the feeds write the values of each type other than text: times, one-digit flags, amounts.
 FIELD_FORMATS = {
-    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}",
+    "timestamp_ntz": rf"{_REAL_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{3}}",
     "int": r"\d",
     "decimal(18,4)": r"-?\d{1,14}(?:\.\d{1,4})?",
 }
@@ -24,6 +32,21 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
+def is_header(line: str, names: Iterable[str]) -> str:
+    """Whether the line lists exactly these plain names, each quoted or not."""
+    return matches(line, ",".join(f'(?:{name}|"{name}")' for name in names))
+
+
+def is_sound_record(line: str, data_types: Iterable[str]) -> str:
+    """Whether the line is well quoted and has one field per type, each empty or fit for it."""
+
+    def field(data_type: str) -> str:
+        value = FIELD_FORMATS.get(data_type)
+        return _FIELD if value is None else f'(?:{value}|"(?:{value})?")?'
+
+    return matches(line, ",".join(map(field, data_types)))
+
+
 def record_fields(line: str) -> str:
     """The unquoted fields of a line as an array, or null if its quoting is broken."""
     as_written = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
@@ -35,11 +58,10 @@ def record_fields(line: str) -> str:
 
 
 def typed_field(field: str, data_type: str) -> str:
-    """A field as a value of the type; an empty field is null."""
+    """An unquoted field as a value of the type; an empty field is null."""
     return f"try_cast(nullif({field}, '') AS {data_type})"
 
 
 def is_unfit(field: str, data_type: str) -> str:
-    """Whether a filled field breaks its type's format or names no real value, like 30 February."""
-    well_formed = matches(field, FIELD_FORMATS[data_type])
-    return f"({field} <> '' AND NOT ({well_formed} AND {typed_field(field, data_type)} IS NOT NULL))"
+    """Whether an unquoted field is neither empty nor in its type's format."""
+    return f"({field} <> '' AND NOT {matches(field, FIELD_FORMATS[data_type])})"

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +47,22 @@ def literal_table(
 
 
 def fits_one_task(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast threshold.
+    """Whether the frame's estimated size is within the session's broadcast threshold.
 
     The estimate comes from file sizes and starts no job. It takes no credit for filters or
-    grouping, and a frame of unknown size counts as large.
+    grouping, and a frame of unknown size counts as large. Spark sizes a join as the product of
+    its sides; the library's joins don't multiply rows, so all inputs together are a bound too.
     """
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= threshold
+    plan = df._jdf.queryExecution().analyzed()
+    if _estimated_bytes(plan) <= threshold:
+        return True
+    inputs = plan.collectLeaves()
+    return sum(_estimated_bytes(inputs.apply(n)) for n in range(inputs.size())) <= threshold
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def reusable(df: DataFrame) -> DataFrame:

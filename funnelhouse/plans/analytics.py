@@ -1,6 +1,6 @@
 """Rebuilding the stored star schema from the clean layer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -71,36 +71,47 @@ def _event_rejects(clean: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def build_star(clean: Mapping[str, DataFrame], store: Store, as_of: datetime) -> dict[str, Published]:
+def _deal_rejects(clean: Mapping[str, DataFrame]) -> DataFrame:
+    return derive(clean["clean_deals"].where("created_at IS NULL"), reason="'missing_date'")
+
+
+def build_star(
+    clean: Mapping[str, DataFrame], store: Store, as_of: datetime
+) -> dict[str, Published]:
     """Replace the dimensions, then the facts with their quarantines, and activation last."""
+    built: dict[str, Published] = {}
+
+    def accounts() -> DataFrame:
+        return star.dim_account(clean["clean_accounts"], clean["clean_geography"], as_of)
+
+    def account_activation() -> DataFrame:
+        sources = ("dim_account", "dim_user", "fact_deals", "fact_product_events")
+        return activation.fact_account_activation(*(built[name].rows for name in sources), as_of)
+
+    def build(name: str, recipe: Callable[[], DataFrame]) -> None:
+        built[name] = _publish_star(store, name, recipe(), as_of)
 
-    def publishing(**tables: DataFrame) -> dict[str, partial]:
-        return {n: partial(_publish_star, store, n, rows, as_of) for n, rows in tables.items()}
+    def building(**recipes: Callable[[], DataFrame]) -> dict[str, Callable[[], None]]:
+        return {name: partial(build, name, recipe) for name, recipe in recipes.items()}
 
-    accounts = star.dim_account(clean["clean_accounts"], clean["clean_geography"], as_of)
-    dimensions = publishing(
-        dim_date=calendars.dim_date(store.spark),
-        dim_event_type=star.dim_event_type(store.spark),
-        dim_geography=star.dim_geography(clean["clean_geography"]),
+    def quarantine(name: str, rejects: Callable[[Mapping[str, DataFrame]], DataFrame]) -> dict:
+        return {name: lambda: store.replace(name, rejects(clean))}
+
+    dimensions = building(
+        dim_date=lambda: calendars.dim_date(store.spark),
+        dim_event_type=lambda: star.dim_event_type(store.spark),
+        dim_geography=lambda: star.dim_geography(clean["clean_geography"]),
         dim_account=accounts,
-        dim_user=star.dim_user(clean["clean_users"], accounts),
+        dim_user=lambda: star.dim_user(clean["clean_users"], accounts()),
     )
-    built = run_steps(store.spark, dimensions)
-
-    facts = publishing(
-        fact_deals=star.fact_deals(clean["clean_deals"]), fact_product_events=_event_fact(clean)
+    facts = building(
+        fact_deals=lambda: star.fact_deals(clean["clean_deals"]),
+        fact_product_events=lambda: _event_fact(clean),
     )
-    undated_deals = clean["clean_deals"].where("created_at IS NULL")
-    rejects = {
-        "quarantine_fact_deals": derive(undated_deals, reason="'missing_date'"),
-        "quarantine_fact_product_events": _event_rejects(clean),
-    }
-    quarantines = {name: partial(store.replace, name, rows) for name, rows in rejects.items()}
-    built |= run_steps(store.spark, facts | quarantines)
-
-    sources = ("dim_account", "dim_user", "fact_deals", "fact_product_events")
-    health = activation.fact_account_activation(*(built[name].rows for name in sources), as_of)
-    built |= run_steps(store.spark, publishing(fact_account_activation=health))
+    facts |= quarantine("quarantine_fact_deals", _deal_rejects)
+    facts |= quarantine("quarantine_fact_product_events", _event_rejects)
+    for steps in (dimensions, facts, building(fact_account_activation=account_activation)):
+        run_steps(store.spark, steps)
     return {name: built[name] for name in star.STAR_KEYS}
 
 

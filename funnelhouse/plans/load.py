@@ -100,19 +100,19 @@ def _choose_batch(
     return _next_batch(given, logged), False
 
 
-def _write_batch(checked: DataFrame, store: Store, batch_id: int, loaded_at: datetime) -> DataFrame:
+def _write_batch(records: DataFrame, store: Store, batch_id: int, loaded_at: datetime) -> DataFrame:
     """Replace the batch in every stage table and in the quarantine; count what was written."""
-    rows = {
-        STAGE_PREFIX + feed: extracts.staged_rows(checked, feed, batch_id, loaded_at).selectExpr(
-            *STAGE_TABLES[STAGE_PREFIX + feed]
-        )
-        for feed in FEEDS
-    }
-    rows[QUARANTINE] = extracts.rejected_lines(checked)
-    written = run_steps(
-        store.spark,
-        {name: partial(store.replace_part, name, BATCH, batch_id, df) for name, df in rows.items()},
-    )
+
+    def stage(feed: str) -> DataFrame:
+        rows = extracts.staged_rows(records, feed, batch_id, loaded_at)
+        name = STAGE_PREFIX + feed
+        return store.replace_part(name, BATCH, batch_id, rows.selectExpr(*STAGE_TABLES[name]))
+
+    def quarantine() -> DataFrame:
+        return store.replace_part(QUARANTINE, BATCH, batch_id, extracts.rejected_lines(records))
+
+    stages = {STAGE_PREFIX + feed: partial(stage, feed) for feed in FEEDS}
+    written = run_steps(store.spark, {**stages, QUARANTINE: quarantine})
     outcomes = stack(
         df.selectExpr("source_file", f"{name == QUARANTINE} AS is_rejected")
         for name, df in written.items()
@@ -157,7 +157,7 @@ def load_delivery(
     else:
         nothing_yet = derive(files, rows_loaded="0L", rows_rejected="0L")
         pending = write_log(nothing_yet, literal(PENDING), None)
-        counts = _write_batch(extracts.check_lines(lines, pending), store, batch_id, loaded_at)
+        counts = _write_batch(extracts.readable_records(lines, pending), store, batch_id, loaded_at)
         outcome = band({SUCCESS: "error_message IS NULL"}, otherwise=FAILED)
         log = write_log(densify(files, counts, ["source_file"]), outcome, utc_now())
     return derive(log, batch_id=f"{batch_id}L").selectExpr(*LOG_COLUMNS)
@@ -187,9 +187,9 @@ def load_extracts(
     return load_delivery(delivered_lines(given, store, delivery), given, store, loaded_at)
 
 
-def _checked_lines(lines: DataFrame, store: Store, listing: str) -> DataFrame:
+def _readable_records(lines: DataFrame, store: Store, listing: str) -> DataFrame:
     files = run_step(listing, lambda: store.replace(listing, extracts.delivered_files(lines)))
-    return extracts.check_lines(lines, files)
+    return extracts.readable_records(lines, files)
 
 
 def extract_rejects(
@@ -197,9 +197,9 @@ def extract_rejects(
 ) -> DataFrame:
     """Check a delivery without loading it: quarantine and return the lines that don't fit."""
     given, store = InputFolder(spark, folder), output_store(spark, output, "rejects")
-    checked = _checked_lines(delivered_lines(given, store, delivery), store, "checked_files")
+    records = _readable_records(delivered_lines(given, store, delivery), store, "checked_files")
     name = "quarantine_checked_lines"
-    return run_step(name, lambda: store.replace(name, extracts.rejected_lines(checked)))
+    return run_step(name, lambda: store.replace(name, extracts.rejected_lines(records)))
 
 
 def stage_account_extract(
@@ -216,8 +216,8 @@ def stage_account_extract(
     given, store = InputFolder(spark, folder), output_store(spark, output, "account-extract")
     lines = extracts.lines_of_feed(delivered_lines(given, store, delivery), "accounts")
     batch_id = run_step("choose_batch", lambda: _next_batch(given))
-    checked = _checked_lines(lines, store, "account_extract_files")
-    rows = extracts.staged_rows(checked, "accounts", batch_id, loaded_at)
+    records = _readable_records(lines, store, "account_extract_files")
+    rows = extracts.staged_rows(records, "accounts", batch_id, loaded_at)
     name = "account_extract"
     written = run_step(name, lambda: store.replace_part(name, BATCH, batch_id, rows))
     return derive(written, batch_id=f"{batch_id}L").selectExpr(*rows.columns)

@@ -8,7 +8,7 @@ from funnelhouse.operators.changes import changed_rows
 from funnelhouse.plans.load import stage_tables
 from funnelhouse.plans.steps import output_store, run_step, write_tables
 from funnelhouse.sources.keyed_table import KeyedTable
-from funnelhouse.sources.schemas import FEEDS
+from funnelhouse.sources.schemas import FEEDS, TABLES
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import cleaning, rates
@@ -29,12 +29,12 @@ REPORTED_COLUMNS = {
 
 def stored_deals(store: Store) -> KeyedTable:
     """The deal table that `merge_deal_snapshot` keeps; its versions are batch ids."""
-    return KeyedTable(store, "deals", ["deal_id"])
+    return KeyedTable(store, "deals", ["deal_id"], FEEDS["deals"])
 
 
 def stored_rates(store: Store) -> KeyedTable:
     """The rate history that `roll_currency_rates` keeps."""
-    return KeyedTable(store, "currency_rates", rates.RATE_KEY)
+    return KeyedTable(store, "currency_rates", rates.RATE_KEY, TABLES["currency_rates"])
 
 
 def _deal_state(stage: DataFrame, batch_id: int) -> DataFrame:

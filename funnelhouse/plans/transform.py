@@ -17,7 +17,7 @@ from funnelhouse.plans.steps import (
     run_step,
     run_steps,
 )
-from funnelhouse.sources.schemas import STAGE_TABLES
+from funnelhouse.sources.schemas import STAGE_PREFIX, STAGE_TABLES
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import cleaning, events
@@ -73,35 +73,42 @@ def build_clean_layer(
     stage: Mapping[str, DataFrame], store: Store, as_of: datetime
 ) -> dict[str, Published]:
     """Replace the clean tables, each after those it is checked against, and the quarantines."""
-    warehouse = Warehouse(stage, as_of)
+    warehouse, staged_events = Warehouse(stage, as_of), stage["stage_product_events"]
     built: dict[str, Published] = {}
-
-    def publishing(**tables: DataFrame) -> dict[str, partial]:
-        return {name: partial(_publish_clean, store, name, rows) for name, rows in tables.items()}
+    recipes = {
+        "clean_geography": lambda: warehouse.clean_geography,
+        "clean_accounts": lambda: cleaning.clean_accounts(
+            warehouse.current_accounts, built["clean_geography"].rows
+        ),
+        "clean_users": lambda: cleaning.clean_users(warehouse.users, built["clean_accounts"].rows),
+        "clean_deals": lambda: cleaning.clean_deals(
+            warehouse.deals, stage["currency_rates"], built["clean_accounts"].rows
+        ),
+        "clean_product_events": lambda: events.clean_product_events(staged_events),
+    }
+
+    def build(name: str) -> None:
+        built[name] = _publish_clean(store, name, recipes[name]())
 
     def quarantine(feed: str) -> None:
-        rejects = cleaning.snapshot_rejects(stage[f"stage_{feed}"], SNAPSHOT_KEYS[feed])
+        rejects = cleaning.snapshot_rejects(stage[STAGE_PREFIX + feed], SNAPSHOT_KEYS[feed])
         store.replace(f"quarantine_{feed}", rejects)
 
-    built |= run_steps(store.spark, publishing(clean_geography=warehouse.clean_geography))
-    accounts = cleaning.clean_accounts(warehouse.current_accounts, built["clean_geography"].rows)
-    built |= run_steps(store.spark, publishing(clean_accounts=accounts))
-    accounts = built["clean_accounts"].rows
-    dependants = publishing(
-        clean_users=cleaning.clean_users(warehouse.users, accounts),
-        clean_deals=cleaning.clean_deals(warehouse.deals, stage["currency_rates"], accounts),
-        clean_product_events=events.clean_product_events(stage["stage_product_events"]),
-    )
-    done = run_steps(
+    def set_repeats_aside() -> None:
+        for name, rows in write_repeated_events(staged_events, store).items():
+            built[name] = Published(rows, {})
+
+    for name in ("clean_geography", "clean_accounts"):
+        run_step(name, partial(build, name))
+    run_steps(
         store.spark,
         {
-            **dependants,
-            "repeated_events": lambda: write_repeated_events(stage["stage_product_events"], store),
+            **{name: partial(build, name) for name in CLEAN_TABLES if name not in built},
             **{f"quarantine_{feed}": partial(quarantine, feed) for feed in SNAPSHOT_KEYS},
+            "repeated_events": set_repeats_aside,
         },
     )
-    built |= {name: done[name] for name in dependants}
-    return built | {name: Published(rows, {}) for name, rows in done["repeated_events"].items()}
+    return built
 
 
 def refresh_transform_layer(

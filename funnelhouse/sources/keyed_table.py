@@ -6,13 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import column
-from funnelhouse.operators.relational import derive, stack
+from funnelhouse.operators.relational import derive, literal_table, stack
+from funnelhouse.sources.schemas import Schema, ddl
 from funnelhouse.sources.store import Store
 
 _VERSION = "change_no"
 _DELETED = "is_deleted"
 
 
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(f"NOT {_DELETED}").drop(_VERSION, _DELETED)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, kept as a base and numbered sets of changes.
@@ -26,6 +31,7 @@ class KeyedTable:
     store: Store
     name: str
     keys: Sequence[str]
+    schema: Schema
     compact_after: int = 32
 
     @property
@@ -58,25 +64,19 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given version."""
         base, changes = self._needed_parts(before)
-        if not base and not changes:
-            raise FileNotFoundError(f"nothing is stored in {self.store.path(self.name)}")
         if not changes:
             return self._read_base(base)
-        log = self.store.read_parts(self._changes, _VERSION, changes)
-        latest = self._latest_changes(log) if len(changes) > 1 else log
-        changed = latest.where(f"NOT {_DELETED}").drop(_VERSION, _DELETED)
+        log = self._read_changes(changes)
+        changed = _surviving(self._latest_changes(log) if len(changes) > 1 else log)
         if not base:
             return changed
         return stack([changed, self._read_base(base).join(log, list(self.keys), "left_anti")])
 
-    def history(self, before: int) -> DataFrame | None:
-        """The rows stored before a version, replaced ones included: a scan without a shuffle."""
+    def history(self, before: int) -> DataFrame:
+        """The rows stored before a version, some since replaced: a scan without a shuffle."""
         base, changes = self._needed_parts(before)
-        frames = [self._read_base(base)] if base else []
-        if changes:
-            log = self.store.read_parts(self._changes, _VERSION, changes)
-            frames.append(log.where(f"NOT {_DELETED}").drop(_VERSION, _DELETED))
-        return stack(frames) if frames else None
+        later = [_surviving(self._read_changes(changes))] if changes else []
+        return stack([self._read_base(base), *later])
 
     def _latest_changes(self, log: DataFrame) -> DataFrame:
         # A key has at most one row per merge since the base, which bounds this window.
@@ -85,7 +85,13 @@ class KeyedTable:
         return derive(log, _age=age).where("_age = 1").drop("_age")
 
     def _read_base(self, base: Sequence[int]) -> DataFrame:
-        return self.store.read_parts(self._bases, _VERSION, base).drop(_VERSION)
+        if not base:
+            return literal_table(self.store.spark, self.schema, [])
+        return self.store.read_parts(self._bases, _VERSION, base, ddl(self.schema)).drop(_VERSION)
+
+    def _read_changes(self, changes: Sequence[int]) -> DataFrame:
+        schema = ddl({**self.schema, _DELETED: "boolean"})
+        return self.store.read_parts(self._changes, _VERSION, changes, schema)
 
     def _needed_parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest base, if there is one, and the changes made since."""

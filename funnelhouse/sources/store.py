@@ -41,13 +41,15 @@ class Store:
         return reader.parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table whole, and return it as it was written."""
-        writer = df.write.mode("overwrite").option(_WRITE_MARKER_OPTION, "true")
-        if not partition_by:
-            writer.parquet(self.path(name))
-            return self.read(name, df.schema)
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        return self.read(name, df.schema).selectExpr(*map(column, df.columns))
+        """Replace a table whole, and return it as it was written.
+
+        Rows are gathered by their partition first, or every task would leave a small file in each.
+        """
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, "true")
+        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        written = self.read(name, df.schema)
+        return written.selectExpr(*map(column, df.columns)) if partition_by else written
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table."""

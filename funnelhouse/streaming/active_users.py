@@ -11,9 +11,10 @@ from funnelhouse.functions.dates import iso_week_label, week_start
 from funnelhouse.functions.logic import all_present, one_of
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.relational import derive, summarise
+from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.store import Store
-from funnelhouse.streaming.arrivals import current_rows, merge_deliveries
+from funnelhouse.streaming.arrivals import merge_deliveries
 from funnelhouse.warehouse.activation import ACTIVE_USER_DAYS
 from funnelhouse.warehouse.events import IS_BEYOND_LOGIN, normalise_events, real_events
 
@@ -31,30 +32,30 @@ def _attributable_events(arrivals: DataFrame) -> DataFrame:
 def _count_users(events: DataFrame, period: str, store: Store, name: str) -> DataFrame:
     """Keep `active_users` per account and `period` date current, and return the stored counts."""
     keys = ["account_id", period]
-    counts, counted = KeyedTable(store, name, keys), f"{name}/counted"
+    schema = {"account_id": "string", period: "date", "active_users": "bigint"}
+    counts, counted = KeyedTable(store, name, keys, schema), f"{name}/counted"
+
+    def remember(newcomers: DataFrame, number: int) -> DataFrame:
+        added = store.replace_part(counted, _DELIVERY, number, newcomers.sortWithinPartitions(period))
+        return summarise(added, keys, active_users="count(*)")
 
     def merge(delivery: DataFrame, number: int) -> None:
-        newcomers = delivery.distinct()
         earlier = [n for n in store.parts(counted, _DELIVERY) if n < number]
+        if not earlier:
+            counts.merge(remember(delivery.distinct(), number), number)
+            return
+        present = checkpoint(delivery.distinct())
         # One value per calendar week.
-        periods = [row[0] for row in delivery.select(period).distinct().collect()] if earlier else []
-        if periods:
-            known = store.read_parts(counted, _DELIVERY, earlier, delivery.schema)
-            newcomers = newcomers.join(
-                known.where(one_of(period, periods)), delivery.columns, "left_anti"
-            )
-        added = store.replace_part(
-            counted, _DELIVERY, number, newcomers.sortWithinPartitions(period)
-        )
-        totals = summarise(added, keys, active_users="count(*)")
-        if periods:
-            before = counts.read(before=number).where(one_of(period, periods))
-            totals = attach(totals, [before.withColumnRenamed("active_users", "before")], keys)
-            totals = totals.selectExpr(*keys, "active_users + coalesce(before, 0) AS active_users")
-        counts.merge(totals, number)
+        periods = [row[0] for row in present.select(period).distinct().collect()]
+        is_touched = one_of(period, periods)
+        known = store.read_parts(counted, _DELIVERY, earlier, delivery.schema).where(is_touched)
+        gains = remember(present.join(known, delivery.columns, "left_anti"), number)
+        so_far = counts.read(before=number).where(is_touched).toDF(*keys, "so_far")
+        total = "active_users + coalesce(so_far, 0) AS active_users"
+        counts.merge(attach(gains, [so_far], keys).selectExpr(*keys, total), number)
 
     merge_deliveries(events.select(*keys, "user_id"), counts, merge)
-    return current_rows(counts, {"account_id": "string", period: "date", "active_users": "bigint"})
+    return counts.read()
 
 
 def weekly_active_users(arrivals: DataFrame, store: Store) -> DataFrame:

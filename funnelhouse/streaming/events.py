@@ -8,7 +8,7 @@ from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
-from funnelhouse.streaming.arrivals import catch_up, current_rows, merge_deliveries
+from funnelhouse.streaming.arrivals import catch_up, merge_deliveries
 from funnelhouse.warehouse import events
 
 CLEAN_TABLE = "live_clean_product_events"
@@ -30,6 +30,12 @@ def ingest_events(arrivals: DataFrame, store: Store) -> DataFrame:
     return store.read(CLEAN_TABLE, cleaned.schema)
 
 
+def _fact_rows(keyed: DataFrame) -> DataFrame:
+    """Rows of the fact, each with its batch and with the staged row by which deliveries rank."""
+    sent = derive(keyed, as_sent=f"struct(batch_id, {', '.join(FEEDS['product_events'])})")
+    return events.as_fact_rows(events.clean_keyed_events(sent, "as_sent"), "batch_id", "as_sent")
+
+
 def _without_beaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop the candidates for which an equal or earlier delivery is stored.
 
@@ -56,19 +62,14 @@ def dedupe_events(arrivals: DataFrame, store: Store) -> DataFrame:
     An earlier delivery that arrives later replaces the stored one. The stored fact is the only
     state, so copies are recognised however far apart they come.
     """
-    table = KeyedTable(store, FACT_TABLE, ["event_id"])
-
-    def fact_rows(keyed: DataFrame) -> DataFrame:
-        sent = derive(keyed, as_sent=f"struct(batch_id, {', '.join(FEEDS['product_events'])})")
-        return events.as_fact_rows(events.clean_keyed_events(sent, "as_sent"), "batch_id", "as_sent")
+    dated = events.dated_events(_keyed(arrivals))
+    table = KeyedTable(store, FACT_TABLE, ["event_id"], dict(_fact_rows(dated).dtypes))
 
     def merge(delivery: DataFrame, number: int) -> None:
-        candidates = fact_rows(events.first_deliveries(delivery))
-        stored = table.history(before=number)
-        if stored is not None:
-            candidates = _without_beaten(checkpoint(candidates), stored)
+        candidates = _fact_rows(events.first_deliveries(delivery))
+        if table.version() is not None:
+            candidates = _without_beaten(checkpoint(candidates), table.history(before=number))
         table.merge(candidates, number)
 
-    dated = events.dated_events(_keyed(arrivals))
     merge_deliveries(dated, table, merge)
-    return current_rows(table, dict(fact_rows(dated).drop("as_sent").dtypes))
+    return table.read().drop("as_sent")

@@ -11,7 +11,7 @@ from funnelhouse.onboarding.journeys import last_outcome
 from funnelhouse.onboarding.steps import USER
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.store import Store
-from funnelhouse.streaming.arrivals import current_rows, merge_deliveries
+from funnelhouse.streaming.arrivals import merge_deliveries
 from funnelhouse.warehouse.activation import ACCOUNT, milestone_measures, per_account
 from funnelhouse.warehouse.events import normalise_events, real_events
 
@@ -20,9 +20,9 @@ OUTCOME_TABLE = "live_onboarding_outcomes"
 
 
 def _keep_current(aggregate: DataFrame, keys: Sequence[str], store: Store, name: str) -> DataFrame:
-    table = KeyedTable(store, name, keys)
+    table = KeyedTable(store, name, keys, dict(aggregate.dtypes))
     merge_deliveries(aggregate, table)
-    return current_rows(table, dict(aggregate.dtypes))
+    return table.read()
 
 
 def account_milestones(arrivals: DataFrame, store: Store) -> DataFrame:

@@ -1,34 +1,36 @@
 """Delivered CSV lines, landed as text and typed afterwards so that no value can fail a load."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from funnelhouse.functions import records
 from funnelhouse.functions.logic import band, literal
-from funnelhouse.functions.records import is_unfit, matches, record_fields, typed_field
 from funnelhouse.operators.joins import lookup
 from funnelhouse.operators.relational import derive, summarise
-from funnelhouse.sources.schemas import FEEDS, STAGE_PREFIX, TEXT, Schema
+from funnelhouse.sources.schemas import FEEDS, STAGE_PREFIX, TEXT
 
 
 def _is_in_folder(feed: str) -> str:
     return f"startswith(source_file, '{feed}/')"
 
 
-def _by_feed(expressions: dict[str, str]) -> str:
-    cases = " ".join(f"WHEN {_is_in_folder(feed)} THEN {sql}" for feed, sql in expressions.items())
+def _by_feed(expression: Callable[[str], str]) -> str:
+    """For each line, the expression for its own feed; null in an unknown folder."""
+    cases = " ".join(f"WHEN {_is_in_folder(feed)} THEN {expression(feed)}" for feed in FEEDS)
     return f"CASE {cases} END"
 
 
-def _is_header(fields: Schema) -> str:
-    return matches("line_text", ",".join(f'(?:{name}|"{name}")' for name in fields))
+def _is_sound(feed: str) -> str:
+    return records.is_sound_record("line_text", FEEDS[feed].values())
 
 
-def _leftmost_unfit_field(fields: Schema) -> str:
+def _leftmost_unfit_field(feed: str) -> str:
     cases = " ".join(
-        f"WHEN {is_unfit(f'get(fields, {place})', data_type)} "
-        f"THEN named_struct('name', '{name}', 'text', get(fields, {place}))"
-        for place, (name, data_type) in enumerate(fields.items())
+        f"WHEN {records.is_unfit(f'get(fields, {place})', data_type)} "
+        f"THEN named_struct('name', '{name}', 'place', {place})"
+        for place, (name, data_type) in enumerate(FEEDS[feed].items())
         if data_type != TEXT
     )
     return f"CASE {cases} END" if cases else "NULL"
@@ -45,7 +47,7 @@ def delivered_files(lines: DataFrame) -> DataFrame:
     A file is readable, with a null error_message, if its folder names a feed and its first line
     lists exactly that feed's fields.
     """
-    is_header = _by_feed({feed: _is_header(fields) for feed, fields in FEEDS.items()})
+    is_header = _by_feed(lambda feed: records.is_header("line_text", FEEDS[feed]))
     files = summarise(
         lines,
         ["source_file"],
@@ -58,52 +60,47 @@ def delivered_files(lines: DataFrame) -> DataFrame:
             "the header doesn't list the declared columns": "NOT has_header",
         }
     )
-    table = _by_feed({feed: literal(STAGE_PREFIX + feed) for feed in FEEDS})
-    return derive(files, table_name=table, error_message=problem).drop("has_header")
+    named = derive(files, table_name=_by_feed(lambda feed: literal(STAGE_PREFIX + feed)))
+    return derive(named, error_message=problem).drop("has_header")
+
+
+def readable_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the readable files, without headers and empty lines."""
+    readable = files.where("error_message IS NULL").select("source_file")
+    filled = lines.where("line_no <> 1 AND line_text <> ''")
+    return lookup(filled, readable, ["source_file"], "left_semi")
 
 
-def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Split the records of the readable files into `fields`, with the `reason` to reject each.
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The `readable_records` to quarantine, unchanged and with their reason.
 
-    'malformed' means broken quoting or a wrong number of fields. 'bad_value' comes with the
-    bad_column and bad_value of the leftmost field that doesn't fit its type.
+    'malformed' means broken quoting or a wrong number of fields. 'bad_value' comes with the name
+    and text of the leftmost field that doesn't fit its type. Only these few lines are split.
     """
-    readable = files.where("error_message IS NULL").select("source_file")
-    records = lines.where("line_no <> 1 AND line_text <> ''")
-    # The one-element explode makes Spark split each line once, not once per field it tests.
-    split = derive(
-        lookup(records, readable, ["source_file"], "left_semi"),
-        fields=f"explode(array({record_fields('line_text')}))",
-    )
-    width = _by_feed({feed: str(len(fields)) for feed, fields in FEEDS.items()})
-    unfit = _by_feed({feed: _leftmost_unfit_field(fields) for feed, fields in FEEDS.items()})
-    judged = derive(
-        split,
-        is_malformed=f"NOT (array_size(fields) <=> {width})",
-        unfit=f"IF(is_malformed, NULL, {unfit})",
+    unsound = lines.where(f"NOT {_by_feed(_is_sound)}")
+    width = _by_feed(lambda feed: str(len(FEEDS[feed])))
+    examined = derive(
+        derive(unsound, fields=records.record_fields("line_text")),
+        unfit=f"IF(array_size(fields) = {width}, {_by_feed(_leftmost_unfit_field)}, NULL)",
     )
-    return derive(
-        judged,
-        reason=band({"malformed": "is_malformed", "bad_value": "unfit IS NOT NULL"}),
-        bad_column="unfit.name",
-        bad_value="unfit.text",
-    ).drop("is_malformed", "unfit")
-
-
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines to quarantine, unchanged and with their reason."""
-    return checked.where("reason IS NOT NULL").selectExpr(
-        "source_file", "line_no", "reason", "bad_column", "bad_value", "line_text"
+    return examined.selectExpr(
+        "source_file",
+        "line_no",
+        "IF(unfit IS NULL, 'malformed', 'bad_value') AS reason",
+        "unfit.name AS bad_column",
+        "get(fields, unfit.place) AS bad_value",
+        "line_text",
     )
 
 
-def staged_rows(checked: DataFrame, feed: str, batch_id: int, loaded_at: datetime) -> DataFrame:
-    """One feed's accepted lines as typed but uncleaned rows, stamped with their batch."""
+def staged_rows(lines: DataFrame, feed: str, batch_id: int, loaded_at: datetime) -> DataFrame:
+    """One feed's sound `readable_records` as typed but uncleaned rows, stamped with their batch."""
+    sound = lines_of_feed(lines, feed).where(_is_sound(feed))
     typed = (
-        f"{typed_field(f'get(fields, {place})', data_type)} AS {name}"
+        f"{records.typed_field(f'get(fields, {place})', data_type)} AS {name}"
         for place, (name, data_type) in enumerate(FEEDS[feed].items())
     )
-    return lines_of_feed(checked, feed).where("reason IS NULL").selectExpr(
+    return derive(sound, fields=records.record_fields("line_text")).selectExpr(
         "source_file",
         "line_no",
         *typed,
