@@ -10,6 +10,6 @@ def last_non_null(value: str, *order: str) -> str:
 
 
 def first_value_by(value: str, order: str) -> str:
-    """The least non-null value among the rows that come first. Rows without an order don't count."""
+    """The least non-null value among the rows whose non-null `order` is lowest."""
     position = f"struct({order}, {value} IS NULL, {value})"
     return f"min_by({value}, {only_if(f'{order} IS NOT NULL', position)})"

@@ -1,4 +1,4 @@
-"""Models of churn: what the engagement score should weigh, and what an account's start foretells."""
+"""Models of churn: what the engagement score should weigh, and what the first days foretell."""
 
 from datetime import date, datetime, timedelta
 

@@ -15,13 +15,12 @@ from funnelhouse.functions.logic import only_if, or_default
 from funnelhouse.functions.numbers import percent, ratio
 from funnelhouse.kpis import engagement, growth
 from funnelhouse.kpis.deals import IS_DECIDED, OPEN_AMOUNT, SECONDS_TO_CLOSE, WON_AMOUNT
-from funnelhouse.kpis.trials import ACTIVATION_STEPS, HAS_TRIAL, trial_outcomes
+from funnelhouse.kpis.trials import ACTIVATION_STEPS, HAS_TRIAL, steps_taken, trial_outcomes
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.operators.reshape import UNKNOWN
 from funnelhouse.warehouse import quality, star
-from funnelhouse.warehouse.activation import ACCOUNT, SIXTHS, per_account
-from funnelhouse.warehouse.events import is_event
+from funnelhouse.warehouse.activation import ACCOUNT, SIXTHS
 from funnelhouse.warehouse.model import Warehouse
 from funnelhouse.warehouse.star import IS_ACTIVE_ACCOUNT
 from funnelhouse.warehouse.usage import ALL_EVENTS, CORE_EVENTS
@@ -127,14 +126,14 @@ def account_extracts(warehouse: Warehouse, health: DataFrame) -> dict[str, DataF
     """The extracts that count accounts, from account health with seats."""
     events = warehouse.events
     started, converted = trial_outcomes(warehouse.as_of)
-    steps = per_account(events, **{f"took_{s}": f"bool_or({is_event(s)})" for s in ACTIVATION_STEPS})
     recent = engagement.recent_features(events, warehouse.as_of.date())
+    usage = [steps_taken(events), recent, engagement.feature_breadth(events)]
     has_seats = "total_users_provisioned > 0"
     return dict(
         [
             _extract(
                 "accounts",
-                attach(health, [steps, recent, engagement.feature_breadth(events)], ACCOUNT),
+                attach(health, usage, ACCOUNT),
                 accounts="count(*)",
                 active=f"count_if({IS_ACTIVE_ACCOUNT})",
                 multi_feature=f"count_if(features >= {engagement.MULTI_FEATURE_COUNT})",

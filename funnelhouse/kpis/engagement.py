@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.dates import iso_week_label, month_start, week_start
-from funnelhouse.functions.logic import all_present, literal, one_of, or_default
+from funnelhouse.functions.logic import all_present, literal, one_of, only_if, or_default
 from funnelhouse.functions.numbers import percent
 from funnelhouse.operators.joins import attach, densify
 from funnelhouse.operators.relational import derive, summarise
@@ -45,14 +45,19 @@ def weekly_active_users(
     users: DataFrame,
     by: Sequence[str] = (ALL, "account_id", "segment", "country_code", "job_role"),
 ) -> DataFrame:
-    """Exact weekly active users. A user in two accounts counts in each, but once overall."""
-    star = {
-        "fact_product_events": weekly_presence(events),
-        "dim_account": accounts,
-        "dim_user": users,
-    }
+    """Exact weekly active users. A user in two accounts counts in each, but once overall.
+
+    Nearly all users work in one account a week and are simply counted. Only the others' ids go
+    through the distinct count of every slice.
+    """
+    # This window holds one row per account that one user worked in during one week.
+    marked = derive(
+        weekly_presence(events), roams="count(*) OVER (PARTITION BY user_id, week_start) > 1"
+    )
+    star = {"fact_product_events": marked, "dim_account": accounts, "dim_user": users}
     presence = with_attributes(star, "fact_product_events", [name for name in by if name != ALL])
-    return summarise_slices(presence, by, ["iso_week"], active_users="count(DISTINCT user_id)")
+    people = f"count_if(NOT roams) + count(DISTINCT {only_if('roams', 'user_id')})"
+    return summarise_slices(presence, by, ["iso_week"], active_users=people)
 
 
 def approx_active_users(events: DataFrame) -> DataFrame:

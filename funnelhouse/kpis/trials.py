@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed_seconds
-from funnelhouse.functions.logic import literal
+from funnelhouse.functions.logic import literal, literals
 from funnelhouse.functions.numbers import percent
 from funnelhouse.operators.distributions import describe
 from funnelhouse.operators.joins import attach
-from funnelhouse.operators.relational import derive, summarise
+from funnelhouse.operators.relational import summarise
 from funnelhouse.operators.reshape import SLICE, melt, sliced, summarise_slices
 from funnelhouse.warehouse.activation import ACCOUNT, ACTIVATION_DAYS, activated_within, per_account
 from funnelhouse.warehouse.events import IS_CORE, is_event
@@ -60,21 +60,24 @@ def time_to_first_core_action(
     return described.selectExpr(*SLICE, "value_count AS activated_accounts", *quartiles)
 
 
+def steps_taken(events: DataFrame, steps: Sequence[str] = ACTIVATION_STEPS) -> DataFrame:
+    """Per account, a boolean took_STEP for each step."""
+    return per_account(events, **{f"took_{step}": f"bool_or({is_event(step)})" for step in steps})
+
+
 def activation_funnel(
     accounts: DataFrame, events: DataFrame, steps: Sequence[str] = ACTIVATION_STEPS
 ) -> DataFrame:
     """The share of trial accounts that ever took each step. Steps may be taken in any order."""
-    took = {f"took_{number}": name for number, name in enumerate(steps, 1)}
-    taken = per_account(events, **{n: f"bool_or({is_event(name)})" for n, name in took.items()})
     totals = summarise(
-        attach(accounts.where(HAS_TRIAL), [taken], ACCOUNT),
+        attach(accounts.where(HAS_TRIAL), [steps_taken(events, steps)], ACCOUNT),
         [],
         trial_accounts="count(*)",
-        **{name: f"count_if({name})" for name in took},
+        **{step: f"count_if(took_{step})" for step in steps},
     )
-    per_step = melt(totals, "step_no", "accounts_with_event", dict(enumerate(took, 1)))
+    per_step = melt(totals, "step_no", "accounts_with_event", dict(enumerate(steps, 1)))
     return per_step.selectExpr(
-        f"elt(step_no, {', '.join(map(literal, steps))}) AS step_name",
+        f"elt(step_no, {literals(steps)}) AS step_name",
         "step_no",
         "accounts_with_event",
         "trial_accounts",

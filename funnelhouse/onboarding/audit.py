@@ -5,13 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.numbers import rounded_percent
-from funnelhouse.onboarding.segments import (
-    SEGMENT_COLUMNS,
-    TIMING_COLUMNS,
-    numbered_events,
-    session_timing,
-)
-from funnelhouse.onboarding.steps import SESSION, USER, distinct_events
+from funnelhouse.onboarding.segments import TIMING_COLUMNS, session_timing
+from funnelhouse.onboarding.steps import SESSION, USER, count_events, step_number
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.keys import key_presence
 from funnelhouse.operators.profiling import audit_tables, profile_columns, value_counts
@@ -26,25 +21,26 @@ def table_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(events: DataFrame, sessions: DataFrame, segments: DataFrame) -> DataFrame:
     """How incomplete each column of the enriched event table is, worst first.
 
-    That table isn't built. Session and user columns are profiled once per session and user,
+    That table isn't built. Its columns are profiled once per kind of attempt, session and user,
     weighted by their events, which gives the same counts from a fraction of the cells.
     """
-    unique = numbered_events(events)
-    per_session = summarise(unique, SESSION, events="count(*)")
+    attempt = ["kyc_step", "status", "duration_seconds", "retry_count", "error_code"]
+    per_session = count_events(events, SESSION)
     per_user = summarise(per_session, USER, events="sum(events)")
+    timed = session_timing(attach(per_session, [sessions], SESSION))
     parts = {
-        "events": derive(unique, events="1"),
-        "sessions": session_timing(attach(per_session, [sessions], SESSION)).selectExpr(
-            *TIMING_COLUMNS, "events"
-        ),
-        "users": attach(per_user, [segments], USER).selectExpr(*SEGMENT_COLUMNS, "events"),
+        # Ids are never null and all distinct, so a constant stands in for them.
+        "attempts": derive(count_events(events, attempt), step_no=step_number(), event_id="0L"),
+        "sessions": timed.selectExpr("session_id", *TIMING_COLUMNS, "events"),
+        "users": attach(per_user, [segments], USER),
     }
     return profile_columns(parts, weight="events").selectExpr(
         "column_name",
         "data_type",
         "null_count AS missing_count",
         f"{rounded_percent('null_count', 'row_count', places=2)} AS missing_pct",
-        "distinct_count",
+        "IF(column_name = 'event_id', row_count, distinct_count) AS distinct_count",
+        # This window sees one row per column.
         "row_number() OVER (ORDER BY null_count DESC, column_name) AS missing_rank",
     )
 
@@ -82,6 +78,7 @@ def category_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
             sources["kyc_users"].select("country", "acquisition_source"),
             sources["kyc_devices"].select("device_type", "os"),
             sources["kyc_network"].select("network_type"),
-            distinct_events(sources["kyc_events"], *event_columns).drop("event_id"),
-        ]
+            count_events(sources["kyc_events"], event_columns),
+        ],
+        weight="events",
     )

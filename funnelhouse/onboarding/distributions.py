@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import literals, translate
 from funnelhouse.onboarding.segments import slowest_readings
-from funnelhouse.onboarding.steps import USER, at_steps
+from funnelhouse.onboarding.steps import USER, at_steps, count_events
 from funnelhouse.operators.distributions import describe, histogram
 from funnelhouse.operators.relational import stack, summarise
 from funnelhouse.operators.reshape import by_metric, melt
@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 1000
 
 def _readings_by_use(events: DataFrame, network: DataFrame) -> DataFrame:
     """Each user's reading once, weighted by their number of `events`, not repeated for each."""
-    return summarise(events, USER, events="count(*)").join(slowest_readings(network), USER)
+    return count_events(events, USER).join(slowest_readings(network), USER)
 
 
 def _network_values(events: DataFrame, network: DataFrame) -> DataFrame:
@@ -29,21 +29,18 @@ def _network_values(events: DataFrame, network: DataFrame) -> DataFrame:
 
 
 def event_histograms(events: DataFrame, network: DataFrame) -> DataFrame:
-    """Equal-width histograms of duration and latency, over events without repeats."""
-    values = stack(
-        [
-            by_metric(events, ["duration_seconds"]).selectExpr("metric", "value", "1 AS events"),
-            by_metric(_readings_by_use(events, network), ["latency_ms"]).select(
-                "metric", "value", "events"
-            ),
-        ]
+    """Equal-width histograms of duration and latency, in which each event counts once."""
+    weighted = (
+        by_metric(count_events(events, ["duration_seconds"]), ["duration_seconds"]),
+        by_metric(_readings_by_use(events, network), ["latency_ms"]),
     )
+    values = stack(df.select("metric", "value", "events") for df in weighted)
     bins = histogram(values, ["metric"], "value", translate("metric", HISTOGRAM_BINS), "events")
     return bins.withColumnRenamed("value_count", "event_count")
 
 
 def network_distributions(events: DataFrame, network: DataFrame) -> DataFrame:
-    """Exact summaries of each network metric per network type, over events without repeats."""
+    """Exact summaries of each network metric per network type, counting each event once."""
     values = _network_values(events, network)
     return describe(values, ["network_type", "metric"], "value", weight="events")
 

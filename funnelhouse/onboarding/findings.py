@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.logic import literal
 from funnelhouse.onboarding.comparisons import at_risk_segments
 from funnelhouse.onboarding.steps import STEPS
 from funnelhouse.operators.ordering import top_k
-from funnelhouse.operators.relational import stack
+from funnelhouse.operators.relational import derive, stack
 
 
 def top_drop_offs(funnel: DataFrame, k: int = 3) -> DataFrame:
@@ -15,33 +16,40 @@ def top_drop_offs(funnel: DataFrame, k: int = 3) -> DataFrame:
     return top_k(inner_steps, [F.desc("drop_off"), "step_no"], k)
 
 
-def _section(
-    name: str, rows: DataFrame, place: str, subject: str, amount: str, pct: str, detail: str = "NULL"
-) -> DataFrame:
-    return rows.selectExpr(
-        f"'{name}' AS section",
-        f"{place} AS place",
-        f"{subject} AS subject",
-        f"string({detail}) AS detail",
-        f"{amount} AS amount",
-        f"{pct} AS pct",
-    )
+def _section(name: str, rows: DataFrame, /, **sources: str) -> DataFrame:
+    """Rows of the findings table, with each of its columns taken from the given expression."""
+    values = {"section": literal(name), "place": "place", "detail": "string(NULL)"} | sources
+    return derive(rows, **values).select("section", "place", "subject", "detail", "amount", "pct")
 
 
 def findings(
     outcomes: DataFrame, funnel: DataFrame, friction: DataFrame, completion: DataFrame
 ) -> DataFrame:
     """Completion, the largest drop-offs, the kinds of friction and the weakest segments."""
-    drop_offs, weakest = top_drop_offs(funnel), at_risk_segments(completion)
-    return stack(
-        [
-            _section("completion", outcomes, "1", "'all'", "completed", "completed_pct"),
-            _section("drop_off", drop_offs, "place", "kyc_step", "drop_off", "drop_off_rate"),
-            _section(
-                "friction", friction, "friction_no", "friction", "affected_events", "affected_pct"
-            ),
-            _section(
-                "at_risk", weakest, "place", "attribute", "total_users", "completion_rate", "segment"
-            ),
-        ]
+    headline = _section(
+        "completion", outcomes, place="1", subject="'all'", amount="completed", pct="completed_pct"
+    )
+    drop_offs = _section(
+        "drop_off",
+        top_drop_offs(funnel),
+        subject="kyc_step",
+        amount="drop_off",
+        pct="drop_off_rate",
+    )
+    obstacles = _section(
+        "friction",
+        friction,
+        place="friction_no",
+        subject="friction",
+        amount="affected_events",
+        pct="affected_pct",
+    )
+    weakest = _section(
+        "at_risk",
+        at_risk_segments(completion),
+        subject="attribute",
+        detail="segment",
+        amount="total_users",
+        pct="completion_rate",
     )
+    return stack([headline, drop_offs, obstacles, weakest])

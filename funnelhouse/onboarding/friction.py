@@ -1,7 +1,6 @@
 """What makes steps hard: failures, errors, retries, time taken and weak equipment.
 
-The functions count events, so they take them without repeats: from `distinct_events`, or the
-enriched table.
+All functions take the raw or the enriched events; repeated rows change nothing.
 """
 
 from collections.abc import Sequence
@@ -22,6 +21,8 @@ from funnelhouse.onboarding.steps import (
     TECHNICAL_STEPS,
     USER,
     at_steps,
+    count_events,
+    distinct_events,
     step_number,
     step_table,
 )
@@ -53,11 +54,9 @@ def status_mix(events: DataFrame) -> DataFrame:
     A user counts under each status they met, so user shares are over the sum of the three usual
     statuses' users; other statuses have none.
     """
-    seen = summarise(
-        at_steps(events).where("status IS NOT NULL"),
-        ["kyc_step", "status"],
-        counts="struct(count(*) AS events, count(DISTINCT user_id) AS users)",
-    )
+    cell = ["kyc_step", "status"]
+    per_user = count_events(at_steps(events).where("status IS NOT NULL"), [*cell, *USER])
+    seen = summarise(per_user, cell, counts="(sum(events) AS events, count(user_id) AS users)")
     usual = literal_table(events.sparkSession, {"status": "string"}, [[s] for s in STATUSES])
     # A status has at most one entry per step.
     entries = f"collect_list({only_if('kyc_step IS NOT NULL', '(kyc_step, counts)')})"
@@ -85,16 +84,16 @@ def status_mix(events: DataFrame) -> DataFrame:
 def error_codes_by_step(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """The error codes of each step's failures, with their share and rank in the step."""
     failures = at_steps(events, steps).where(f"{FAILED} AND error_code IS NOT NULL")
-    counts = summarise(failures, ["kyc_step", "error_code"], failed_events="count(*)")
+    counts = count_events(failures, ["kyc_step", "error_code"])
     # Codes can be free text, so a step may have about as many of them as it has failures.
-    order = [F.desc("failed_events"), "error_code"]
-    ranked = running_totals(counts, ["kyc_step"], order, codes="1", failures="failed_events")
+    order = [F.desc("events"), "error_code"]
+    ranked = running_totals(counts, ["kyc_step"], order, codes="1", failures="events")
     return ranked.selectExpr(
         "kyc_step",
         f"{step_number()} AS step_no",
         "error_code",
-        "failed_events",
-        f"{ratio('failed_events', 'failures_total')} AS step_share",
+        "events AS failed_events",
+        f"{ratio('events', 'failures_total')} AS step_share",
         "int(codes) AS code_rank",
     )
 
@@ -102,8 +101,9 @@ def error_codes_by_step(events: DataFrame, steps: Sequence[str] = STEPS) -> Data
 def step_friction(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """Duration, retries, failures and abandonment at each of the steps, seen or not."""
     step = ["kyc_step"]
+    measured = (*step, "status", "duration_seconds", "retry_count")
     per_duration = summarise(
-        at_steps(events, steps),
+        distinct_events(at_steps(events, steps), *measured),
         [*step, "duration_seconds"],
         n="count(*)",
         failed=f"count_if({FAILED})",
@@ -140,43 +140,42 @@ def step_friction(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
 
 def friction_summary(events: DataFrame) -> DataFrame:
     """For each kind of friction, how many events at its steps end its way. The kinds overlap."""
-    kinds = ", ".join(
-        f"struct({literal(kind)} AS friction, {number} AS friction_no, "
-        f"count_if({one_of('kyc_step', steps)}) AS event_count, "
-        f"count_if({one_of('kyc_step', steps)} AND {ending}) AS affected_events)"
-        for number, (kind, (steps, ending)) in enumerate(FRICTION_KINDS.items(), 1)
+    conditions, rows = {}, []
+    for number, (kind, (steps, ending)) in enumerate(FRICTION_KINDS.items(), 1):
+        conditions[f"at_{kind}"] = one_of("kyc_step", steps)
+        conditions[f"hit_by_{kind}"] = f"{one_of('kyc_step', steps)} AND {ending}"
+        rows.append(f"{literal(kind)}, {number}, at_{kind}, hit_by_{kind}")
+    per_kind = count_events(events, [], **conditions).selectExpr(
+        f"stack({len(rows)}, {', '.join(rows)}) "
+        "AS (friction, friction_no, event_count, affected_events)"
     )
-    rows = summarise(events, [], kinds=f"array({kinds})").selectExpr("inline(kinds)")
-    return derive(rows, affected_pct=rounded_percent("affected_events", "event_count"))
+    return derive(per_kind, affected_pct=rounded_percent("affected_events", "event_count"))
 
 
 def technical_friction(
     events: DataFrame, equipment: DataFrame, factors: Sequence[str] = TECHNICAL_FACTORS
 ) -> DataFrame:
     """The failure rate on the technical steps for each value of each equipment factor."""
-    per_user = summarise(
-        at_steps(events, TECHNICAL_STEPS), USER, n="count(*)", failed=f"count_if({FAILED})"
-    )
+    per_user = count_events(at_steps(events, TECHNICAL_STEPS), USER, failed=FAILED)
     return summarise(
         by_attribute(per_user.join(equipment, USER), factors),
         ["attribute", "segment"],
-        event_count="sum(n)",
+        event_count="sum(events)",
         failed_events="sum(failed)",
-        fail_pct=rounded_percent("sum(failed)", "sum(n)"),
+        fail_pct=rounded_percent("sum(failed)", "sum(events)"),
     )
 
 
 def failure_correlations(events: DataFrame, equipment: DataFrame) -> DataFrame:
     """At each step, how equipment and duration correlate with failing and with abandoning."""
     decided = at_steps(events).where(one_of("status", STATUSES))
-    attempts = decided.selectExpr(
-        *USER,
-        "kyc_step",
-        "duration_seconds",
-        f"double({FAILED}) AS failed",
-        f"double({ABANDONED}) AS abandoned",
+    attempts = derive(
+        distinct_events(decided, *USER, "kyc_step", "status", "duration_seconds"),
+        failed=f"double({FAILED})",
+        abandoned=f"double({ABANDONED})",
     )
-    measured = lookup(attempts, equipment.selectExpr(*USER, *EQUIPMENT_METRICS), USER)
+    metrics = equipment.selectExpr(*USER, *EQUIPMENT_METRICS)
+    measured = lookup(attempts, metrics, USER, sized_by=events)
     return summarise(
         by_metric(measured, [*EQUIPMENT_METRICS, "duration_seconds"]),
         ["kyc_step", "metric"],

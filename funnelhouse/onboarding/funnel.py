@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.logic import literal
+from funnelhouse.functions.logic import literal, literals
 from funnelhouse.functions.numbers import ratio, rounded_percent
 from funnelhouse.onboarding.steps import (
     ABANDONED,
@@ -24,6 +24,9 @@ from funnelhouse.operators.relational import derive, scalar, summarise
 
 MAX_STEPS = 63
 
+# The sets of steps kept per user, each with the events that put a step into it.
+STEP_SETS = {"reached": "true", "succeeded": SUCCEEDED, "failed": FAILED, "abandoned": ABANDONED}
+
 
 def user_progress(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """Per user: the steps `reached`, `succeeded`, `failed` and `abandoned`, and how it all ended.
@@ -40,10 +43,7 @@ def user_progress(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     return summarise(
         derive(events.where(HAS_USER), step_no=step_number(steps)),
         USER,
-        reached=steps_where("true"),
-        succeeded=steps_where(SUCCEEDED),
-        failed=steps_where(FAILED),
-        abandoned=steps_where(ABANDONED),
+        **{name: steps_where(condition) for name, condition in STEP_SETS.items()},
         last_step_no="max_by(step_no, event_id)",
         last_failed=f"max_by({FAILED}, event_id)",
         last_abandoned=f"max_by({ABANDONED}, event_id)",
@@ -66,17 +66,22 @@ def user_step_matrix(progress: DataFrame, steps: Sequence[str] = STEPS) -> DataF
     return progress.selectExpr(*USER, *cells)
 
 
-def _counted_users(step_no: int) -> dict[str, str]:
+def _step_measures(step_no: int) -> dict[str, str]:
+    """Aggregates over `user_progress` for one step. Spark computes a shared count only once."""
+
+    def users(step_set: str, number: int = step_no) -> str:
+        return f"count_if({includes(step_set, number)})"
+
+    skips = f"{includes('reached', step_no + 1)} AND NOT {includes('succeeded', step_no)}"
+    is_first, before = step_no == 1, step_no - 1
     return {
-        "users_reached": includes("reached", step_no),
-        "users_succeeded": includes("succeeded", step_no),
-        "users_failed": includes("failed", step_no),
-        "users_abandoned": includes("abandoned", step_no),
-        "users_reaching_next": includes("reached", step_no + 1),
-        "users_skipping": (
-            f"{includes('reached', step_no + 1)} AND NOT {includes('succeeded', step_no)}"
-        ),
-        "drop_users": f"last_step_no = {step_no}",
+        **{f"users_{name}": users(name) for name in STEP_SETS},
+        "users_at_start": users("reached", 1),
+        "users_reaching_next": users("reached", step_no + 1),
+        "users_skipping": f"count_if({skips})",
+        "users_lost": "0L" if is_first else f"{users('reached', before)} - {users('reached')}",
+        "drop_off": "0L" if is_first else f"{users('reached')} - {users('succeeded', before)}",
+        "drop_users": f"count_if(last_step_no = {step_no})",
     }
 
 
@@ -84,9 +89,9 @@ def funnel_counts(progress: DataFrame, *counts: str, steps: Sequence[str] = STEP
     """One row per step, seen or not, with the named counts of users, or all of them."""
     rows = []
     for number, step in enumerate(steps, 1):
-        counted = _counted_users(number)
-        fields = [f"count_if({counted[name]}) AS {name}" for name in counts or counted]
-        rows.append(f"struct({literal(step)} AS kyc_step, {number} AS step_no, {', '.join(fields)})")
+        measures = _step_measures(number)
+        fields = ", ".join(f"{measures[name]} AS {name}" for name in counts or measures)
+        rows.append(f"struct({literal(step)} AS kyc_step, {number} AS step_no, {fields})")
     return summarise(progress, [], steps=f"array({', '.join(rows)})").selectExpr("inline(steps)")
 
 
@@ -102,19 +107,14 @@ def funnel_summary(
     users_lost is the fall in reach since the step before. drop_off is the reach minus the
     successes of the step before, so it is positive where users advance without passing.
     """
-    outcomes = ("users_reached", "users_succeeded", "users_failed", "users_abandoned")
-    counts = _with_total_users(funnel_counts(progress, *outcomes, steps=steps), users)
-    compared = derive(
-        counts,
-        at_start="first(users_reached) OVER (ORDER BY step_no)",
-        drop_off="coalesce(users_reached - lag(users_succeeded) OVER (ORDER BY step_no), 0)",
-        users_lost="coalesce(lag(users_reached) OVER (ORDER BY step_no) - users_reached, 0)",
-    )
-    return compared.selectExpr(
+    outcomes = [f"users_{name}" for name in STEP_SETS]
+    compared = ("users_at_start", "drop_off", "users_lost")
+    counts = funnel_counts(progress, *outcomes, *compared, steps=steps)
+    return _with_total_users(counts, users).selectExpr(
         "kyc_step",
         "step_no",
         *outcomes,
-        f"{ratio('users_reached', 'at_start')} AS reach_rate_vs_start",
+        f"{ratio('users_reached', 'users_at_start')} AS reach_rate_vs_start",
         f"{ratio('users_succeeded', 'users_reached')} AS success_rate_at_step",
         f"{rounded_percent('users_reached', 'total_users')} AS reach_rate",
         f"{rounded_percent('users_succeeded', 'total_users')} AS success_rate",
@@ -132,7 +132,7 @@ def step_conversion(progress: DataFrame, steps: Sequence[str] = STEPS) -> DataFr
     return counts.where(f"step_no < {len(steps)}").selectExpr(
         "kyc_step AS from_step",
         "step_no",
-        f"elt(step_no + 1, {', '.join(map(literal, steps))}) AS to_step",
+        f"elt(step_no + 1, {literals(steps)}) AS to_step",
         "users_succeeded AS users_succeeded_from",
         "users_reaching_next AS users_reached_to",
         "users_skipping",
@@ -152,12 +152,13 @@ def drop_off_by_step(
         "users_reached",
         f"{ratio('drop_users', 'users_reached')} AS drop_rate_given_reached",
         f"{rounded_percent('drop_users', 'total_users')} AS pct_of_all_users",
+        # This window sees one row per step.
         "row_number() OVER (ORDER BY drop_users DESC, step_no) AS drop_rank",
     )
 
 
 def outcome_summary(progress: DataFrame, users: DataFrame) -> DataFrame:
-    """One row of headline numbers. Completion goes by the last step, the rest by the last status."""
+    """The headline numbers. Completion goes by the last step, the rest by the last status."""
     endings = {"completed": "has_completed", "failed": "last_failed", "abandoned": "last_abandoned"}
     counts = summarise(
         progress,

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import band, flag, literal
 from funnelhouse.onboarding.comparisons import ATTRIBUTES
-from funnelhouse.onboarding.steps import FAILED, SUCCEEDED, TECHNICAL_STEPS, USER, at_steps
+from funnelhouse.onboarding.steps import (
+    FAILED,
+    SUCCEEDED,
+    TECHNICAL_STEPS,
+    USER,
+    at_steps,
+    count_events,
+)
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.logistic import Strata, odds_ratios, predict_probability
-from funnelhouse.operators.relational import summarise
 
 # The conditions suspected of making technical steps fail.
 HANDICAPS = {
@@ -25,19 +31,15 @@ RIDGE_PENALTY = 100.0
 def failure_odds(events: DataFrame, segments: DataFrame) -> DataFrame:
     """At each technical step, how each handicap alone multiplies the odds of failing.
 
-    Takes events without repeats, and counts them per user and step before the join.
+    Events are counted per user and step before they meet the segments.
     """
-    attempts = summarise(
-        at_steps(events, TECHNICAL_STEPS).where(f"{SUCCEEDED} OR {FAILED}"),
-        [*USER, "kyc_step"],
-        attempts="count(*)",
-        failures=f"count_if({FAILED})",
-    )
+    decided = at_steps(events, TECHNICAL_STEPS).where(f"{SUCCEEDED} OR {FAILED}")
+    attempts = count_events(decided, [*USER, "kyc_step"], failures=FAILED)
     fitted = odds_ratios(
         attach(attempts, [segments], USER),
         hits="failures",
         factors={name: flag(condition) for name, condition in HANDICAPS.items()},
-        trials="attempts",
+        trials="events",
         strata=Strata("kyc_step", TECHNICAL_STEPS),
     )
     return fitted.selectExpr("kyc_step", "term", "odds_ratio", "trials_with_term AS event_count")

@@ -16,7 +16,7 @@ from funnelhouse.onboarding import (
     segments,
     sessions,
 )
-from funnelhouse.onboarding.steps import SESSION, STATUSES, at_steps, distinct_events
+from funnelhouse.onboarding.steps import STATUSES, at_steps, distinct_events
 from funnelhouse.operators.reshape import crosstab
 from funnelhouse.sources.tables import InputFolder
 
@@ -26,10 +26,6 @@ DEFAULT_TEST_FROM = date(2026, 4, 25)
 Tables = Mapping[str, DataFrame]
 
 
-def _events(tables: Tables, *columns: str) -> DataFrame:
-    return distinct_events(tables["kyc_events"], *columns)
-
-
 def _progress(tables: Tables) -> DataFrame:
     return funnel.user_progress(tables["kyc_events"])
 
@@ -105,58 +101,53 @@ def effort_to_approval(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of statuses at each step, by events and by users."""
-    return friction.status_mix(_events(InputFolder(spark, folder), "user_id", "kyc_step", "status"))
+    return friction.status_mix(InputFolder(spark, folder)["kyc_events"])
 
 
 def status_by_retry_count(spark: SparkSession, folder: str) -> DataFrame:
     """A matrix of statuses per step and number of retries, to see whether retrying helps."""
-    events = _events(InputFolder(spark, folder), "kyc_step", "retry_count", "status")
-    counted = at_steps(events).where("retry_count IS NOT NULL")
-    return crosstab(counted, ["kyc_step", "retry_count"], "status", STATUSES)
+    events = at_steps(InputFolder(spark, folder)["kyc_events"]).where("retry_count IS NOT NULL")
+    rows = ["kyc_step", "retry_count"]
+    return crosstab(distinct_events(events, *rows, "status"), rows, "status", STATUSES)
 
 
 def error_codes_by_step(spark: SparkSession, folder: str) -> DataFrame:
     """The error codes behind the failures at each step."""
-    events = _events(InputFolder(spark, folder), "kyc_step", "status", "error_code")
-    return friction.error_codes_by_step(events)
+    return friction.error_codes_by_step(InputFolder(spark, folder)["kyc_events"])
 
 
 def step_friction(spark: SparkSession, folder: str) -> DataFrame:
     """Duration, retries, failures and abandonment at every step."""
-    columns = ("kyc_step", "status", "duration_seconds", "retry_count")
-    return friction.step_friction(_events(InputFolder(spark, folder), *columns))
+    return friction.step_friction(InputFolder(spark, folder)["kyc_events"])
 
 
 def friction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Document, technical and process friction side by side."""
-    return friction.friction_summary(_events(InputFolder(spark, folder), "kyc_step", "status"))
+    return friction.friction_summary(InputFolder(spark, folder)["kyc_events"])
 
 
 def technical_friction(spark: SparkSession, folder: str) -> DataFrame:
     """Failure rates on the upload and camera steps, by network and camera."""
     tables = InputFolder(spark, folder)
-    events = _events(tables, "user_id", "kyc_step", "status")
-    return friction.technical_friction(events, _equipment(tables))
+    return friction.technical_friction(tables["kyc_events"], _equipment(tables))
 
 
 def failure_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """How camera, network and duration correlate with failure and abandonment at each step."""
     tables = InputFolder(spark, folder)
-    events = _events(tables, "user_id", "kyc_step", "status", "duration_seconds")
-    return friction.failure_correlations(events, _equipment(tables))
+    return friction.failure_correlations(tables["kyc_events"], _equipment(tables))
 
 
 def failure_odds(spark: SparkSession, folder: str) -> DataFrame:
     """The separate effects of camera, network and fraud risk on failing a technical step."""
     tables = InputFolder(spark, folder)
-    return models.failure_odds(_events(tables, "user_id", "kyc_step", "status"), _segments(tables))
+    return models.failure_odds(tables["kyc_events"], _segments(tables))
 
 
 def session_durations(spark: SparkSession, folder: str) -> DataFrame:
     """An end time and a length for each session."""
     tables = InputFolder(spark, folder)
-    events = _events(tables, *SESSION, "duration_seconds")
-    return sessions.session_durations(tables["kyc_sessions"], events)
+    return sessions.session_durations(tables["kyc_sessions"], tables["kyc_events"])
 
 
 def duration_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +159,7 @@ def duration_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
 def success_by_daypart(spark: SparkSession, folder: str) -> DataFrame:
     """The success rate of steps by the time of day at which the session began."""
     tables = InputFolder(spark, folder)
-    return sessions.success_by_time(tables["kyc_sessions"], _events(tables, *SESSION, "status"))
+    return sessions.success_by_time(tables["kyc_sessions"], tables["kyc_events"])
 
 
 def completion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,20 +213,19 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
 def histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Histograms of event durations and of the latency under which events ran."""
     tables = InputFolder(spark, folder)
-    events = _events(tables, "user_id", "duration_seconds")
-    return distributions.event_histograms(events, tables["kyc_network"])
+    return distributions.event_histograms(tables["kyc_events"], tables["kyc_network"])
 
 
 def network_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of packet loss, upload speed and latency for each network type."""
     tables = InputFolder(spark, folder)
-    return distributions.network_distributions(_events(tables, "user_id"), tables["kyc_network"])
+    return distributions.network_distributions(tables["kyc_events"], tables["kyc_network"])
 
 
 def network_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Histograms of packet loss, upload speed and latency for each network type."""
     tables = InputFolder(spark, folder)
-    return distributions.network_histograms(_events(tables, "user_id"), tables["kyc_network"])
+    return distributions.network_histograms(tables["kyc_events"], tables["kyc_network"])
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:

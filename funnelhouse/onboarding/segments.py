@@ -107,13 +107,9 @@ def session_timing(sessions: DataFrame) -> DataFrame:
     )
 
 
-def numbered_events(events: DataFrame) -> DataFrame:
-    """Each event once, with its step_no."""
-    return derive(distinct_events(events), step_no=step_number()).selectExpr(*EVENT_COLUMNS)
-
-
 def enriched_events(events: DataFrame, sessions: DataFrame, segments: DataFrame) -> DataFrame:
     """Each event once, with its session's timing and its user's segments; null without a match."""
-    timed = lookup(numbered_events(events), sessions, SESSION, sized_by=events)
+    numbered = derive(distinct_events(events), step_no=step_number())
+    timed = lookup(numbered, sessions, SESSION, sized_by=events)
     joined = lookup(timed, segments, USER, sized_by=events)
     return session_timing(joined).selectExpr(*EVENT_COLUMNS, *TIMING_COLUMNS, *SEGMENT_COLUMNS)

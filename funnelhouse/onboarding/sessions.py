@@ -1,6 +1,7 @@
 """How long sessions last, and whether the time of day matters.
 
-Events are summed per session before they meet the sessions, so no join has a hot key.
+Events are summed per session before they meet the sessions, so no join has a hot key. Repeated
+rows change nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,15 @@ from pyspark.sql import DataFrame
 from funnelhouse.functions.logic import band, only_if
 from funnelhouse.functions.numbers import rounded_percent
 from funnelhouse.onboarding.segments import session_timing
-from funnelhouse.onboarding.steps import HAS_USER, IS_APPROVAL, SESSION, SUCCEEDED, USER
+from funnelhouse.onboarding.steps import (
+    HAS_USER,
+    IS_APPROVAL,
+    SESSION,
+    SUCCEEDED,
+    USER,
+    count_events,
+    distinct_events,
+)
 from funnelhouse.operators.dedupe import last_per_key
 from funnelhouse.operators.distributions import describe
 from funnelhouse.operators.joins import attach
@@ -16,13 +25,17 @@ from funnelhouse.operators.relational import summarise
 
 
 def session_durations(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """An end and a length for every session, from events without repeats.
+    """An end and a length for every session.
 
     Events have no times, so all are taken to start with the session, and the longest ends it.
     total_event_minutes is the length if instead they follow one another.
     """
     per_session = summarise(
-        events, SESSION, n="count(*)", longest="max(duration_seconds)", total="sum(duration_seconds)"
+        distinct_events(events, *SESSION, "duration_seconds"),
+        SESSION,
+        n="count(*)",
+        longest="max(duration_seconds)",
+        total="sum(duration_seconds)",
     )
     return attach(sessions, [per_session], SESSION).selectExpr(
         *SESSION,
@@ -53,13 +66,13 @@ def duration_by_outcome(sessions: DataFrame, events: DataFrame) -> DataFrame:
 def success_by_time(
     sessions: DataFrame, events: DataFrame, by: str = "derived_time_of_day"
 ) -> DataFrame:
-    """The success rate of events without repeats, by their session's daypart or day_of_week."""
-    per_session = summarise(events, SESSION, n="count(*)", succeeded=f"count_if({SUCCEEDED})")
+    """The success rate of events by the daypart, or the day_of_week, of their session's start."""
+    per_session = count_events(events, SESSION, succeeded=SUCCEEDED)
     timed = session_timing(sessions.where("session_start IS NOT NULL"))
     return summarise(
         per_session.join(timed, SESSION),
         [by],
-        event_count="sum(n)",
+        event_count="sum(events)",
         success_events="sum(succeeded)",
-        success_pct=rounded_percent("sum(succeeded)", "sum(n)"),
+        success_pct=rounded_percent("sum(succeeded)", "sum(events)"),
     )

@@ -26,5 +26,6 @@ SELECT attribute, segment, kyc_step, count(arrived) AS users_reached,
        count(*) FILTER (drop_step = kyc_step) AS drop_users,
        coalesce(drop_users / nullif(users_reached, 0), 0) AS drop_rate
 FROM members
-LEFT JOIN (SELECT DISTINCT user_id, kyc_step, 1 AS arrived FROM kyc_events) USING (user_id, kyc_step)
+LEFT JOIN (SELECT DISTINCT user_id, kyc_step, 1 AS arrived FROM kyc_events)
+    USING (user_id, kyc_step)
 GROUP BY 1, 2, 3

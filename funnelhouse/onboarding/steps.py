@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import one_of, translate
+from funnelhouse.operators.dedupe import count_ids
 from funnelhouse.operators.relational import literal_table
 
 # The steps in funnel order.
@@ -56,3 +57,8 @@ def at_steps(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """Each event once. Copies are equal throughout, so only the named columns are shuffled."""
     return (events.selectExpr("event_id", *columns) if columns else events).distinct()
+
+
+def count_events(events: DataFrame, by: Sequence[str], /, **conditions: str) -> DataFrame:
+    """Per group, the number of distinct `events`, and of those that meet each condition."""
+    return count_ids(events, "event_id", by, events="true", **conditions)

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import column, flag
-from funnelhouse.operators.relational import derive, fits_one_task, stack, summarise
+from funnelhouse.operators.relational import derive, fits_one_task, summarise
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 65_536
@@ -81,10 +82,5 @@ def densify(domain: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def side_by_side(frames: Iterable[DataFrame], key: str) -> DataFrame:
-    """The full outer join of frames with one row per key and no other shared column.
-
-    It takes one shuffle however many frames there are.
-    """
-    rows = stack(frames)
-    values = {name: f"any_value({column(name)}, true)" for name in rows.columns if name != key}
-    return summarise(rows, [key], **values)
+    """The full outer join of frames that each have one row per key."""
+    return reduce(lambda left, right: left.join(right, key, "full"), frames)

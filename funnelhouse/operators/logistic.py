@@ -17,7 +17,8 @@ from funnelhouse.session import checkpoint
 
 INTERCEPT = "intercept"
 MAX_CELLS = 100_000
-HASHED_FEATURES = 2**14
+HASHED_FEATURES = 2**12
+TRAINING_PASSES = 25
 
 # Scores are cut to this many decimals, which hides the order in which partial sums arrived.
 SCORE_DECIMALS = 6
@@ -128,6 +129,7 @@ def predict_probability(
         rawPredictionCol="",
         predictionCol="",
         regParam=penalty / count,
+        maxIter=TRAINING_PASSES,
     ).fit(hasher.transform(training))
     chance = F.round(vector_to_array(F.col("_chances"))[1], SCORE_DECIMALS)
     return model.transform(hasher.transform(rows)).select(*df.columns, chance.alias(name))

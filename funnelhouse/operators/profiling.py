@@ -51,14 +51,10 @@ def _cells(
     df: DataFrame, columns: Sequence[_Listed], slots: Mapping[str, str], weight: str | None
 ) -> DataFrame:
     """One row per cell. A value stands in the slot for its type, so no cast can merge values."""
-    cells = [
-        item
-        for listed in columns
-        for item in (
-            str(listed.number),
-            *(column(listed.name) if t == listed.data_type else f"CAST(NULL AS {t})" for t in slots),
-        )
-    ]
+    cells = []
+    for listed in columns:
+        values = {t: f"CAST(NULL AS {t})" for t in slots} | {listed.data_type: column(listed.name)}
+        cells += [str(listed.number), *values.values()]
     return df.selectExpr(
         f"{column(weight) if weight else 1} AS _rows",
         f"stack({len(columns)}, {', '.join(cells)}) AS (_column, {', '.join(slots.values())})",
@@ -134,15 +130,21 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return attach(profile, [describe(numbers, keys, "value")], keys)
 
 
-def value_counts(frames: Iterable[DataFrame]) -> DataFrame:
-    """Frequency of each non-null value in every column of the frames, and its share of all rows."""
-    cells = stack(
-        melt(
-            df, "_name", "_text", {name: f"string({column(name)})" for name in df.columns}
-        ).selectExpr("_name AS column_name", "_text AS category")
-        for df in frames
-    )
-    counts = summarise(cells, ["column_name", "category"], row_count="count(*)")
+def value_counts(frames: Iterable[DataFrame], weight: str | None = None) -> DataFrame:
+    """Frequency of each non-null value in every column of the frames, and its share of all rows.
+
+    In a frame that has the `weight` column, each row counts that many times.
+    """
+
+    def cells(df: DataFrame) -> DataFrame:
+        texts = {name: f"string({column(name)})" for name in df.columns if name != weight}
+        return melt(df, "_name", "_text", texts).selectExpr(
+            "_name AS column_name",
+            "_text AS category",
+            f"{column(weight) if weight in df.columns else 1} AS n",
+        )
+
+    counts = summarise(stack(map(cells, frames)), ["column_name", "category"], row_count="sum(n)")
     totalled = with_group_totals(counts, ["column_name"], all_rows="sum(row_count)")
     shares = derive(totalled, share_pct=rounded_percent("row_count", "all_rows"))
     return shares.where("category IS NOT NULL").drop("all_rows")

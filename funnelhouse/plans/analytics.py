@@ -14,6 +14,7 @@ from funnelhouse.plans import transform
 from funnelhouse.plans.load import require_finished_loads, stage_tables
 from funnelhouse.plans.steps import (
     Published,
+    Recipe,
     is_up_to_date,
     layer_report,
     logged_layer,
@@ -88,10 +89,10 @@ def build_star(
         sources = ("dim_account", "dim_user", "fact_deals", "fact_product_events")
         return activation.fact_account_activation(*(built[name].rows for name in sources), as_of)
 
-    def build(name: str, recipe: Callable[[], DataFrame]) -> None:
+    def build(name: str, recipe: Recipe) -> None:
         built[name] = _publish_star(store, name, recipe(), as_of)
 
-    def building(**recipes: Callable[[], DataFrame]) -> dict[str, Callable[[], None]]:
+    def building(**recipes: Recipe) -> dict[str, Callable[[], None]]:
         return {name: partial(build, name, recipe) for name, recipe in recipes.items()}
 
     def quarantine(name: str, rejects: Callable[[Mapping[str, DataFrame]], DataFrame]) -> dict:

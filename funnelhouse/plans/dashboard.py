@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from funnelhouse.functions.logic import literal
 from funnelhouse.kpis import dashboard
 from funnelhouse.operators.relational import stack, summarise
 from funnelhouse.plans.load import require_finished_loads, stage_tables
-from funnelhouse.plans.steps import output_store, run_step, run_steps, write_tables
+from funnelhouse.plans.steps import output_store, run_step, run_steps
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import activation, events, star
@@ -83,5 +84,5 @@ def dashboard_extracts(
     }
     extracts = dashboard.account_extracts(warehouse, health)
     extracts |= dashboard.activity_extracts(warehouse, facts | dimensions)
-    written = write_tables(store, {TABLE_PREFIX + name: rows for name, rows in extracts.items()})
-    return _catalogue({name: written[TABLE_PREFIX + name] for name in extracts})
+    writes = {n: partial(store.replace, TABLE_PREFIX + n, df) for n, df in extracts.items()}
+    return _catalogue(run_steps(spark, writes))

@@ -22,6 +22,7 @@ from funnelhouse.plans.steps import (
     run_step,
     run_steps,
     utc_now,
+    write_table,
 )
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.csv_files import read_delivery
@@ -167,9 +168,7 @@ def delivered_lines(given: InputFolder, store: Store, delivery: str | None) -> D
     """The lines to load: the CSV files of a delivery folder, or the table `extract_lines`."""
     if delivery is None:
         return given["extract_lines"]
-    return run_step(
-        "landed_lines", lambda: store.replace("landed_lines", read_delivery(store.spark, delivery))
-    )
+    return write_table(store, "landed_lines", lambda: read_delivery(store.spark, delivery))
 
 
 def load_extracts(
@@ -188,7 +187,7 @@ def load_extracts(
 
 
 def _readable_records(lines: DataFrame, store: Store, listing: str) -> DataFrame:
-    files = run_step(listing, lambda: store.replace(listing, extracts.delivered_files(lines)))
+    files = write_table(store, listing, lambda: extracts.delivered_files(lines))
     return extracts.readable_records(lines, files)
 
 
@@ -198,8 +197,7 @@ def extract_rejects(
     """Check a delivery without loading it: quarantine and return the lines that don't fit."""
     given, store = InputFolder(spark, folder), output_store(spark, output, "rejects")
     records = _readable_records(delivered_lines(given, store, delivery), store, "checked_files")
-    name = "quarantine_checked_lines"
-    return run_step(name, lambda: store.replace(name, extracts.rejected_lines(records)))
+    return write_table(store, "quarantine_checked_lines", lambda: extracts.rejected_lines(records))
 
 
 def stage_account_extract(

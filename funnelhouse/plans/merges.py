@@ -17,6 +17,7 @@ from funnelhouse.warehouse.model import Warehouse
 logger = logging.getLogger(__name__)
 
 DEAL_CHANGES = "deal_changes"
+REPRICED = (*FEEDS["deals"], "rate_from", "rate_to_eur", "amount_eur", "is_currency_unmapped")
 
 # The columns whose old and new values a change report shows, under their names there.
 REPORTED_COLUMNS = {
@@ -69,7 +70,8 @@ def merge_deal_snapshot(spark: SparkSession, folder: str, output: str | None = N
         return found
 
     if deals.version() is None:
-        run_step("store_old_state", lambda: deals.write_base(_deal_state(stage, previous), previous))
+        old_state = _deal_state(stage, previous)
+        run_step("store_old_state", lambda: deals.write_base(old_state, previous))
     if deals.version() > newest:
         raise ValueError(f"the stored deals are at batch {deals.version()}, ahead of {newest}")
     if deals.version() < newest:
@@ -105,12 +107,11 @@ def roll_currency_rates(
     run_step("check_updates", lambda: rates.check_updates(updates))
     run_step("upsert_rates", upsert)
     merged = history.read()
-    repriced = rates.price_deals(warehouse.deals, merged).selectExpr(
-        *FEEDS["deals"], "rate_from", "rate_to_eur", "amount_eur", "is_currency_unmapped"
-    )
     written = write_tables(
-        store, {"rate_conflicts": rates.conflicting_rates(merged), "repriced_deals": repriced}
+        store,
+        rate_conflicts=lambda: rates.conflicting_rates(merged),
+        repriced_deals=lambda: rates.price_deals(warehouse.deals, merged).selectExpr(*REPRICED),
     )
     if not written["rate_conflicts"].isEmpty():
-        logger.warning("currencies with several current rates: see %s", store.path("rate_conflicts"))
+        logger.warning("several current rates remain: see %s", store.path("rate_conflicts"))
     return rates.rate_usage(merged, written["repriced_deals"])

@@ -6,13 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import one_of, only_if
-from funnelhouse.onboarding import audit, comparisons, friction, funnel, journeys, segments, sessions
+from funnelhouse.onboarding import (
+    audit,
+    comparisons,
+    friction,
+    funnel,
+    journeys,
+    segments,
+    sessions,
+)
 from funnelhouse.onboarding.findings import findings
-from funnelhouse.onboarding.steps import distinct_events
 from funnelhouse.operators.profiling import preview, profile_columns
-from funnelhouse.plans.steps import output_store, run_steps, write_tables
+from funnelhouse.plans.steps import output_store, run_steps, write_table, write_tables
 from funnelhouse.sources.csv_files import export_csv, read_inferred_csv
 from funnelhouse.sources.schemas import ONBOARDING_TABLES, TEXT
+from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 
 TIME_COLUMNS = ("signup_time", "session_start")
@@ -23,77 +31,67 @@ def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: tables[name] for name in ONBOARDING_TABLES}
 
 
-def _per_user_tables(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The two tables from which most of the others are counted."""
-    profile = (sources[name] for name in ("kyc_users", "kyc_devices", "kyc_network"))
-    return {
-        "user_segments": segments.user_segments(*profile),
-        "user_progress": funnel.user_progress(sources["kyc_events"]),
-    }
+def _write_per_user_tables(
+    sources: Mapping[str, DataFrame], store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Store the users' segments and progress, from which most other tables are counted."""
+    profile = (sources["kyc_users"], sources["kyc_devices"], sources["kyc_network"])
+    tables = write_tables(
+        store,
+        user_segments=lambda: segments.user_segments(*profile),
+        user_progress=lambda: funnel.user_progress(sources["kyc_events"]),
+    )
+    return tables["user_segments"], tables["user_progress"]
 
 
 def funnel_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the whole study, from the audit of its sources to its findings, and return those.
-
-    Events are made unique once, in the enriched table, which the event-level reports then read.
-    """
+    """Run the whole study, from the audit of its sources to its findings, and return those."""
     sources, store = _sources(spark, folder), output_store(spark, output, "funnel-study")
-    users, visits = sources["kyc_users"], sources["kyc_sessions"]
-    people, progress = write_tables(store, _per_user_tables(sources)).values()
+    events, users, visits = sources["kyc_events"], sources["kyc_users"], sources["kyc_sessions"]
+    people, progress = _write_per_user_tables(sources, store)
     tables = write_tables(
         store,
-        {
-            "table_audit": audit.table_audit(sources),
-            "key_integrity": audit.key_integrity(sources),
-            "enriched_events": segments.enriched_events(sources["kyc_events"], visits, people),
-            "funnel_summary": funnel.funnel_summary(progress, users),
-            "step_conversion": funnel.step_conversion(progress),
-            "outcome_summary": funnel.outcome_summary(progress, users),
-            "last_outcome": journeys.last_outcome(sources["kyc_events"]),
-            "completion_by_segment": comparisons.completion_by_segment(progress, people),
-        },
+        table_audit=lambda: audit.table_audit(sources),
+        key_integrity=lambda: audit.key_integrity(sources),
+        enriched_events=lambda: segments.enriched_events(events, visits, people),
+        funnel_summary=lambda: funnel.funnel_summary(progress, users),
+        step_conversion=lambda: funnel.step_conversion(progress),
+        last_outcome=lambda: journeys.last_outcome(events),
+        outcome_summary=lambda: funnel.outcome_summary(progress, users),
+        step_friction=lambda: friction.step_friction(events),
+        error_codes_by_step=lambda: friction.error_codes_by_step(events),
+        technical_friction=lambda: friction.technical_friction(events, people),
+        friction_summary=lambda: friction.friction_summary(events),
+        session_durations=lambda: sessions.session_durations(visits, events),
+        duration_by_outcome=lambda: sessions.duration_by_outcome(visits, events),
+        success_by_daypart=lambda: sessions.success_by_time(visits, events),
+        completion_by_segment=lambda: comparisons.completion_by_segment(progress, people),
     )
-    events, completion = tables["enriched_events"], tables["completion_by_segment"]
-    tables |= write_tables(
-        store,
-        {
-            "step_friction": friction.step_friction(events),
-            "error_codes_by_step": friction.error_codes_by_step(events),
-            "technical_friction": friction.technical_friction(events, people),
-            "friction_summary": friction.friction_summary(events),
-            "session_durations": sessions.session_durations(visits, events),
-            "duration_by_outcome": sessions.duration_by_outcome(visits, events),
-            "success_by_daypart": sessions.success_by_time(visits, events),
-            "segment_significance": comparisons.segment_significance(completion),
-        },
-    )
-    conclusions = findings(
-        tables["outcome_summary"], tables["funnel_summary"], tables["friction_summary"], completion
-    )
-    return write_tables(store, {"findings": conclusions})["findings"]
+    evidence = ("outcome_summary", "funnel_summary", "friction_summary", "completion_by_segment")
+    return write_table(store, "findings", lambda: findings(*(tables[name] for name in evidence)))
 
 
 def drop_off_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the short report on where users stop, and return its drop-off table."""
     sources, store = _sources(spark, folder), output_store(spark, output, "drop-off-report")
     events, users = sources["kyc_events"], sources["kyc_users"]
-    people, progress = write_tables(store, _per_user_tables(sources)).values()
-    attempts = distinct_events(events, "user_id", "kyc_step", "status")
-    tables = {
-        "column_profile": audit.column_profile(events, sources["kyc_sessions"], people),
-        "funnel_summary": funnel.funnel_summary(progress, users),
-        "drop_off_by_step": funnel.drop_off_by_step(progress, users),
-        "status_mix": friction.status_mix(attempts),
-        "drop_rate_by_segment": comparisons.drop_rate_by_segment(progress, people),
-        "completion_by_segment": comparisons.completion_by_segment(progress, people),
-    }
-    return write_tables(store, tables)["drop_off_by_step"]
+    people, progress = _write_per_user_tables(sources, store)
+    tables = write_tables(
+        store,
+        column_profile=lambda: audit.column_profile(events, sources["kyc_sessions"], people),
+        funnel_summary=lambda: funnel.funnel_summary(progress, users),
+        drop_off_by_step=lambda: funnel.drop_off_by_step(progress, users),
+        status_mix=lambda: friction.status_mix(events),
+        drop_rate_by_segment=lambda: comparisons.drop_rate_by_segment(progress, people),
+        completion_by_segment=lambda: comparisons.completion_by_segment(progress, people),
+    )
+    return tables["drop_off_by_step"]
 
 
 def table_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a three-row preview of each source, and return the audit of all their columns."""
     sources, store = _sources(spark, folder), output_store(spark, output, "table-audit")
-    write_tables(store, {f"preview_{name}": preview(df) for name, df in sources.items()})
+    write_tables(store, **{f"preview_{n}": partial(preview, df) for n, df in sources.items()})
     return audit.table_audit(sources)
 
 

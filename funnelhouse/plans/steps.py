@@ -19,6 +19,9 @@ from funnelhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+# A table is planned inside its step, so that a planning error names the step too.
+Recipe = Callable[[], DataFrame]
+
 RUN_LOG = "run_log"
 PENDING, SUCCESS, FAILED = "PENDING", "SUCCESS", "FAILED"
 MAX_PARALLEL_STEPS = 8
@@ -92,9 +95,18 @@ def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> di
     return {name: step.result() for name, step in running.items()}
 
 
-def write_tables(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace independent tables, each as a step, and return them as written."""
-    return run_steps(store.spark, {n: partial(store.replace, n, df) for n, df in tables.items()})
+def write_table(store: Store, name: str, recipe: Recipe) -> DataFrame:
+    """Plan and replace a table as the step of that name, and return it as written."""
+    return run_step(name, partial(_write, store, name, recipe))
+
+
+def write_tables(store: Store, /, **recipes: Recipe) -> dict[str, DataFrame]:
+    """Like `write_table`, for independent tables at once."""
+    return run_steps(store.spark, {n: partial(_write, store, n, r) for n, r in recipes.items()})
+
+
+def _write(store: Store, name: str, recipe: Recipe) -> DataFrame:
+    return store.replace(name, recipe())
 
 
 def verify(written: DataFrame, key: str | None, /, **figures: str) -> Published:

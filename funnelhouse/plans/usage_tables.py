@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.plans.steps import output_store, run_step
+from funnelhouse.plans.steps import output_store, write_table
 from funnelhouse.warehouse import activation, usage
 from funnelhouse.warehouse.model import Warehouse
 
 
 def _replace(name: str, rows: DataFrame, output: str | None) -> DataFrame:
-    store = output_store(rows.sparkSession, output, name)
-    return run_step(name, lambda: store.replace(name, rows))
+    return write_table(output_store(rows.sparkSession, output, name), name, lambda: rows)
 
 
 def daily_user_usage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

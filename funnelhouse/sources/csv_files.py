@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.functions.logic import column, literal, only_if
 from funnelhouse.functions.records import matches
 from funnelhouse.operators.ordering import number_rows
-from funnelhouse.operators.relational import derive
+from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.sources.schemas import TEXT, TIME, Schema
 
 # RFC 4180 quoting under a header, with text kept exactly as it is and null as an empty field.
@@ -61,18 +61,26 @@ def read_typed_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return apply_types(read_text_csv(spark, path).selectExpr(*map(column, schema)), schema)
 
 
+def _type_bit(value: str) -> str:
+    """The bit, in the order of `_TYPE_PATTERNS`, of the narrowest type that fits; -1 for text."""
+    could_be_typed = matches(value, "|".join(_TYPE_PATTERNS.values()))
+    cases = " ".join(
+        f"WHEN {matches(value, pattern)} AND try_cast({value} AS {data_type}) IS NOT NULL "
+        f"THEN {1 << place}"
+        for place, (data_type, pattern) in enumerate(_TYPE_PATTERNS.items())
+    )
+    return f"CASE WHEN {value} IS NULL THEN 0 WHEN NOT {could_be_typed} THEN -1 {cases} ELSE -1 END"
+
+
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest type that fits all values of each text column, found in one pass."""
 
-    def narrowest(name: str) -> str:
-        cases = " ".join(
-            f"WHEN bool_and({matches(name, pattern)} AND try_cast({name} AS {data_type}) "
-            f"IS NOT NULL) FILTER (WHERE {name} IS NOT NULL) THEN '{data_type}'"
-            for data_type, pattern in _TYPE_PATTERNS.items()
-        )
-        return f"CASE {cases} ELSE '{TEXT}' END AS {name}"
+    def common_type(bits: int | None) -> str:
+        seen = [name for place, name in enumerate(_TYPE_PATTERNS) if (bits or 0) >> place & 1]
+        return seen[-1] if len(seen) == 1 or seen == ["bigint", "double"] else TEXT
 
-    return text.selectExpr(*(narrowest(column(name)) for name in text.columns)).first().asDict()
+    found = summarise(text, [], **{n: f"bit_or({_type_bit(column(n))})" for n in text.columns})
+    return {name: common_type(bits) for name, bits in found.first().asDict().items()}
 
 
 def read_inferred_csv(

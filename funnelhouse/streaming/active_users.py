@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.dates import iso_week_label, week_start
 from funnelhouse.functions.logic import all_present, one_of
-from funnelhouse.operators.joins import attach
-from funnelhouse.operators.relational import derive, summarise
+from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.store import Store
@@ -35,24 +34,27 @@ def _count_users(events: DataFrame, period: str, store: Store, name: str) -> Dat
     schema = {"account_id": "string", period: "date", "active_users": "bigint"}
     counts, counted = KeyedTable(store, name, keys, schema), f"{name}/counted"
 
-    def remember(newcomers: DataFrame, number: int) -> DataFrame:
-        added = store.replace_part(counted, _DELIVERY, number, newcomers.sortWithinPartitions(period))
-        return summarise(added, keys, active_users="count(*)")
-
     def merge(delivery: DataFrame, number: int) -> None:
-        earlier = [n for n in store.parts(counted, _DELIVERY) if n < number]
-        if not earlier:
-            counts.merge(remember(delivery.distinct(), number), number)
-            return
-        present = checkpoint(delivery.distinct())
-        # One value per calendar week.
-        periods = [row[0] for row in present.select(period).distinct().collect()]
-        is_touched = one_of(period, periods)
-        known = store.read_parts(counted, _DELIVERY, earlier, delivery.schema).where(is_touched)
-        gains = remember(present.join(known, delivery.columns, "left_anti"), number)
-        so_far = counts.read(before=number).where(is_touched).toDF(*keys, "so_far")
-        total = "active_users + coalesce(so_far, 0) AS active_users"
-        counts.merge(attach(gains, [so_far], keys).selectExpr(*keys, total), number)
+        newcomers, before = delivery.distinct(), counts.history(before=number)
+        if earlier := [n for n in store.parts(counted, _DELIVERY) if n < number]:
+            present = checkpoint(newcomers)
+            # One value per calendar week.
+            periods = [row[0] for row in present.select(period).distinct().collect()]
+            known = store.read_parts(counted, _DELIVERY, earlier, delivery.schema)
+            is_touched = one_of(period, periods)
+            newcomers = present.join(known.where(is_touched), delivery.columns, "left_anti")
+            before = before.where(is_touched)
+        added = store.replace_part(
+            counted, _DELIVERY, number, newcomers.sortWithinPartitions(period)
+        )
+        # Counts only grow, so the greatest ever stored for a key is its current one.
+        totals = summarise(
+            stack([before, added]),
+            keys,
+            gained="count(user_id)",
+            active_users="coalesce(max(active_users), 0) + count(user_id)",
+        )
+        counts.merge(totals.where("gained > 0").drop("gained"), number)
 
     merge_deliveries(events.select(*keys, "user_id"), counts, merge)
     return counts.read()

@@ -126,11 +126,12 @@ def event_totals(events: DataFrame, as_of: datetime) -> DataFrame:
     """Per account, from the event fact: milestones, volume, features and recently active users."""
     window_start = date_key(literal(as_of - timedelta(days=ACTIVE_USER_DAYS)))
     recent_user = only_if(f"event_date_sk >= {window_start}", "user_id")
+    feature = only_if(IS_BEYOND_LOGIN, "event_name_canonical")
     return per_account(
         events,
         **milestone_measures(),
         total_event_count="sum(event_count)",
-        distinct_features_used=f"count(DISTINCT {only_if(IS_BEYOND_LOGIN, 'event_name_canonical')})",
+        distinct_features_used=f"count(DISTINCT {feature})",
         active_users_30d=f"count(DISTINCT {recent_user})",
     )
 

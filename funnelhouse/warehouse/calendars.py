@@ -84,11 +84,12 @@ def rolling_calendar(today: DataFrame, years_back: int = 2, years_ahead: int = 1
         iso_year_week=dates.iso_week_label("day", "-W"),
         iso_year_week_key=f"{dates.iso_year('day')} * 100 + weekofyear(day)",
         year_week_index=f"int(datediff({monday}, {dates.week_start('first')}) DIV 7) + 1",
-        **{f"in_{name}": f"day BETWEEN {start} AND {end}" for name, (start, end) in PERIODS.items()},
+        **{f"in_{name}": f"day BETWEEN {a} AND {b}" for name, (a, b) in PERIODS.items()},
     ).drop("today", "first", "last", "day")
 
 
 def reporting_periods(today: DataFrame) -> DataFrame:
     """One row per period_name, with its first_date and last_date."""
     rows = ", ".join(f"'{name}', {start}, {end}" for name, (start, end) in PERIODS.items())
-    return today.selectExpr(f"stack({len(PERIODS)}, {rows}) AS (period_name, first_date, last_date)")
+    periods = today.selectExpr(f"stack({len(PERIODS)}, {rows})")
+    return periods.toDF("period_name", "first_date", "last_date")

@@ -79,7 +79,8 @@ class Warehouse:
 
     @cached_property
     def clean_deals(self) -> DataFrame:
-        return cleaning.clean_deals(self.deals, self.tables["currency_rates"], self.current_accounts)
+        rate_history = self.tables["currency_rates"]
+        return cleaning.clean_deals(self.deals, rate_history, self.current_accounts)
 
     @cached_property
     def dated_deals(self) -> DataFrame:

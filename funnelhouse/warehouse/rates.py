@@ -8,7 +8,11 @@ from funnelhouse.operators.joins import attach, lookup
 from funnelhouse.operators.relational import derive, stack, summarise
 
 RATE_KEY = ("currency_code", "effective_from")
-UPDATE_SCHEMA = {"currency_code": "string", "rate_to_eur": "decimal(12,6)", "effective_from": "date"}
+UPDATE_SCHEMA = {
+    "currency_code": "string",
+    "rate_to_eur": "decimal(12,6)",
+    "effective_from": "date",
+}
 
 
 def _in_euros(rate: str) -> str:

@@ -21,7 +21,8 @@ WITH links(child_table, child_column, parent_table) AS (VALUES
     SELECT 'fact_deals', unnest(['account_id', 'created_date_sk', 'country_code']),
            unnest([account_id, created_date_sk::TEXT, country_code])
     FROM fact_deals
-    UNION ALL SELECT 'fact_account_activation', 'account_id', account_id FROM fact_account_activation
+    UNION ALL
+    SELECT 'fact_account_activation', 'account_id', account_id FROM fact_account_activation
     UNION ALL SELECT 'dim_user', 'account_id', account_id FROM dim_user
     UNION ALL SELECT 'dim_account', 'country_code', country_code FROM dim_account
 ), parents AS (

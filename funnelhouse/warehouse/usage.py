@@ -87,8 +87,9 @@ def daily_activity(
 def period_totals(periods: DataFrame, events: DataFrame, deals: DataFrame) -> DataFrame:
     """Usage and new deals in each reporting period. A row counts in every period that holds it."""
     period = ["period_name"]
+    each_day = "explode(sequence(first_date, last_date)) AS day"
     # Six periods of at most a year each.
-    days = F.broadcast(periods.selectExpr(*period, "explode(sequence(first_date, last_date)) AS day"))
+    days = F.broadcast(periods.selectExpr(*period, each_day))
     usage = summarise(
         derive(events, day="event_date").join(days, "day"),
         period,
