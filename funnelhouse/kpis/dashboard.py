@@ -1,4 +1,4 @@
-"""Pre-aggregated extracts from which a dashboard answers its KPIs without reading the facts.
+"""The dashboard's pages, whose KPIs are answered from pre-aggregated extracts, not from the facts.
 
 A rate can't be rolled up, but its numerator and denominator can. Each extract therefore holds sums
 at the grain of all its slicers together, and a KPI is a formula over those sums. The two KPIs that
@@ -11,19 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.dates import SECONDS_PER_DAY
-from funnelhouse.functions.logic import only_if, or_default
 from funnelhouse.functions.numbers import percent, ratio
-from funnelhouse.kpis import engagement, growth
-from funnelhouse.kpis.deals import IS_DECIDED, OPEN_AMOUNT, SECONDS_TO_CLOSE, WON_AMOUNT
-from funnelhouse.kpis.trials import ACTIVATION_STEPS, HAS_TRIAL, steps_taken, trial_outcomes
-from funnelhouse.operators.joins import attach
-from funnelhouse.operators.relational import derive, summarise
-from funnelhouse.operators.reshape import UNKNOWN
-from funnelhouse.warehouse import quality, star
-from funnelhouse.warehouse.activation import ACCOUNT, SIXTHS
-from funnelhouse.warehouse.model import Warehouse
-from funnelhouse.warehouse.star import IS_ACTIVE_ACCOUNT
-from funnelhouse.warehouse.usage import ALL_EVENTS, CORE_EVENTS
+from funnelhouse.kpis.trials import ACTIVATION_STEPS
+from funnelhouse.operators.relational import summarise
+from funnelhouse.warehouse.activation import SIXTHS
 from funnelhouse.warehouse.vocabulary import FEATURE_FLAGS
 
 _PLACE = ("region", "sales_region", "market", "country_code")
@@ -115,113 +106,3 @@ def answer(
     if unknown := [name for name in by if name not in SLICERS[extract]]:
         raise ValueError(f"{kpi} can't be sliced by {', '.join(unknown)}")
     return summarise(extracts[extract].where(where), by, **{kpi: formula})
-
-
-def _extract(name: str, rows: DataFrame, /, **sums: str) -> tuple[str, DataFrame]:
-    labels = {n: or_default(n, UNKNOWN) for n in SLICERS[name] if (n, "string") in rows.dtypes}
-    return name, summarise(derive(rows, **labels), SLICERS[name], **sums)
-
-
-def account_extracts(warehouse: Warehouse, health: DataFrame) -> dict[str, DataFrame]:
-    """The extracts that count accounts, from account health with seats."""
-    events = warehouse.events
-    started, converted = trial_outcomes(warehouse.as_of)
-    recent = engagement.recent_features(events, warehouse.as_of.date())
-    usage = [steps_taken(events), recent, engagement.feature_breadth(events)]
-    has_seats = "total_users_provisioned > 0"
-    return dict(
-        [
-            _extract(
-                "accounts",
-                attach(health, usage, ACCOUNT),
-                accounts="count(*)",
-                active=f"count_if({IS_ACTIVE_ACCOUNT})",
-                multi_feature=f"count_if(features >= {engagement.MULTI_FEATURE_COUNT})",
-                trials=f"count_if({HAS_TRIAL})",
-                trials_activated="sum(is_activated_7d)",
-                trials_started=f"count_if({started})",
-                trials_converted=f"count_if({converted})",
-                **{f"trials_{s}": f"count_if({HAS_TRIAL} AND took_{s})" for s in ACTIVATION_STEPS},
-                **{f"using_{f}": f"count_if({IS_ACTIVE_ACCOUNT} AND {f})" for f in FEATURE_FLAGS},
-            ),
-            _extract(
-                "account_health",
-                health,
-                accounts="count(*)",
-                score_sixths="sum(score_sixths)",
-                ever_active="count(days_since_last_core_event)",
-                silent_days="sum(days_since_last_core_event)",
-                seats="sum(total_users_provisioned)",
-                seats_in_use=f"sum({only_if(has_seats, 'active_users_30d')})",
-            ),
-            # Hours are kept to a tenth, which bounds the values that the median has to hold.
-            _extract("activation_times", health.where("is_activated_7d = 1"), accounts="count(*)"),
-            _extract(
-                "churn",
-                growth.month_openings(warehouse.tables["stage_accounts"]),
-                active_at_start="count(*)",
-                churned="sum(has_churned)",
-            ),
-        ]
-    )
-
-
-def activity_extracts(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """The extracts that count deals, events and users, from the star's `tables` by name."""
-
-    def sliceable(extract: str, table: str, rows: DataFrame) -> DataFrame:
-        return star.with_attributes({**tables, table: rows}, table, SLICERS[extract])
-
-    deals = derive(tables["fact_deals"], seconds=only_if(IS_DECIDED, SECONDS_TO_CLOSE))
-    users = attach(tables["dim_user"], [engagement.admin_work(warehouse.events)], ["user_id"])
-    presence = engagement.weekly_presence(warehouse.events)
-    return dict(
-        [
-            _extract(
-                "deals",
-                sliceable("deals", "fact_deals", deals),
-                deals="count(*)",
-                decided=f"count_if({IS_DECIDED})",
-                won="sum(is_won)",
-                won_eur=f"sum({WON_AMOUNT})",
-                won_with_value=f"count({WON_AMOUNT})",
-                closed="count(seconds)",
-                seconds_to_close="sum(seconds)",
-            ),
-            _extract(
-                "open_deals",
-                sliceable("open_deals", "fact_deals", deals.where("is_open = 1")),
-                deals="count(*)",
-                open_eur=f"sum({OPEN_AMOUNT})",
-            ),
-            _extract(
-                "usage",
-                sliceable("usage", "fact_product_events", tables["fact_product_events"]),
-                events=ALL_EVENTS,
-                core_events=CORE_EVENTS,
-            ),
-            _extract(
-                "users",
-                sliceable("users", "dim_user", users),
-                users="count(*)",
-                accepted="count_if(user_status = 'active')",
-                admins="count_if(is_admin = 1)",
-                engaged_admins="count_if(is_admin = 1 AND (manages_deals OR automates))",
-            ),
-            _extract(
-                "weekly_users",
-                sliceable("weekly_users", "fact_product_events", presence),
-                weeks="count(*)",
-            ),
-            _extract(
-                "quality",
-                quality.quality_monitor(
-                    warehouse.flagged_tables, warehouse.tables["stage_product_events"]
-                ),
-                row_count="sum(row_count)",
-                flagged_rows="sum(flagged_rows)",
-            ),
-        ]
-    )

@@ -20,12 +20,18 @@ from funnelhouse.warehouse.vocabulary import (
     AUTOMATION_CATEGORY,
     DEAL_CATEGORY,
     FEATURE_FLAGS,
+    LOGIN,
     UNMAPPED,
 )
 
 ADOPTION_DAYS = 30
 MULTI_FEATURE_COUNT = 3
 
+# Any event name but login counts as a feature, a missing one too.
+FEATURE_COUNT = (
+    f"count(DISTINCT nullif({or_default('event_name_canonical', UNMAPPED.name)}, '{LOGIN}'))"
+)
+
 # A sketch keeps 2^14 hashes. It is exact up to that many users, and beyond has a standard error
 # of 0.8%. Its estimate depends only on the set of users, not on repeats or their order.
 SKETCH_BITS = 14
@@ -79,10 +85,13 @@ def approx_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def recent_features(events: DataFrame, today: date, days: int = ADOPTION_DAYS) -> DataFrame:
-    """Per account, one boolean column per feature: was it used since `days` before today?"""
-    recent = events.where(f"event_date >= {literal(today - timedelta(days=days))}")
-    return per_account(recent, **{name: f"bool_or({is_event(name)})" for name in FEATURE_FLAGS})
+def features_used(today: date, days: int = ADOPTION_DAYS) -> dict[str, str]:
+    """Aggregates over an account's events: per feature, was it used since `days` before today?"""
+    return {f: f"bool_or({_is_recent(today, days)} AND {is_event(f)})" for f in FEATURE_FLAGS}
+
+
+def _is_recent(today: date, days: int) -> str:
+    return f"event_date >= {literal(today - timedelta(days=days))}"
 
 
 def feature_adoption(
@@ -93,7 +102,7 @@ def feature_adoption(
     days: int = ADOPTION_DAYS,
 ) -> DataFrame:
     """The share of active accounts that recently used each feature, unused ones included."""
-    used = recent_features(events, today, days)
+    used = per_account(events.where(_is_recent(today, days)), **features_used(today, days))
     counts = summarise_slices(
         attach(accounts.where(IS_ACTIVE_ACCOUNT), [used], ACCOUNT),
         by,
@@ -110,18 +119,12 @@ def feature_adoption(
     )
 
 
-def feature_breadth(events: DataFrame) -> DataFrame:
-    """Per account, the number of `features` it ever used: its distinct event names but login."""
-    feature = or_default("event_name_canonical", UNMAPPED.name)
-    return per_account(events.where(IS_BEYOND_LOGIN), features=f"count(DISTINCT {feature})")
-
-
 def multi_feature_adoption(
     accounts: DataFrame, events: DataFrame, by: str = "segment", at_least: int = MULTI_FEATURE_COUNT
 ) -> DataFrame:
     """How many accounts ever used several features, and how their churn compares with the rest."""
     labelled = derive(
-        attach(accounts, [feature_breadth(events)], ACCOUNT),
+        attach(accounts, [per_account(events, features=FEATURE_COUNT)], ACCOUNT),
         **{by: or_default(by, UNKNOWN)},
         is_broad=f"coalesce(features, 0) >= {at_least:d}",
     )

@@ -31,6 +31,12 @@ def activation_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return trials.activation_funnel(warehouse.accounts, warehouse.events)
 
 
+def first_touch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Activation and churn of trial accounts, by what they did first and on which platform."""
+    warehouse = Warehouse.read(spark, folder)
+    return trials.first_touch_outcomes(warehouse.accounts, warehouse.events)
+
+
 def trial_conversion(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from funnelhouse.functions.aggregates import first_value_by
 from funnelhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed_seconds
-from funnelhouse.functions.logic import literal, literals
+from funnelhouse.functions.logic import literal, literals, only_if
 from funnelhouse.functions.numbers import percent
 from funnelhouse.operators.distributions import describe
 from funnelhouse.operators.joins import attach
@@ -19,12 +20,14 @@ from funnelhouse.warehouse.vocabulary import CORE_NAMES, LOGIN
 
 ACTIVATION_STEPS = (LOGIN, *CORE_NAMES)
 HAS_TRIAL = "trial_start_date IS NOT NULL"
+FIRST_CORE_EVENT = f"min({only_if(IS_CORE, 'event_timestamp')})"
 
 _SECONDS_TO_CORE_ACTION = elapsed_seconds("trial_start_date", "first_core_event_at")
-HOURS_TO_CORE_ACTION = f"double({_SECONDS_TO_CORE_ACTION}) / {SECONDS_PER_HOUR}"
+_HOURS_TO_CORE_ACTION = f"double({_SECONDS_TO_CORE_ACTION}) / {SECONDS_PER_HOUR}"
 
 
-def _trials_with_first_core_action(accounts: DataFrame, events: DataFrame) -> DataFrame:
+def trials_with_first_core_action(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """The accounts that have a trial, each with its first_core_event_at if there is one."""
     first = per_account(events.where(IS_CORE), first_core_event_at="min(event_timestamp)")
     return attach(accounts.where(HAS_TRIAL), [first], ACCOUNT)
 
@@ -38,7 +41,7 @@ def trial_activation_rate(
     """The share of trial accounts with a core event no later than `days` into the trial."""
     activated = f"count_if({activated_within(days)})"
     return summarise_slices(
-        _trials_with_first_core_action(accounts, events),
+        trials_with_first_core_action(accounts, events),
         by,
         trial_accounts="count(*)",
         activated_accounts=activated,
@@ -53,16 +56,16 @@ def time_to_first_core_action(
     days: int = ACTIVATION_DAYS,
 ) -> DataFrame:
     """Exact quartiles of the hours that activated accounts took to their first core event."""
-    activated = _trials_with_first_core_action(accounts, events).where(activated_within(days))
-    hours = activated.selectExpr(*by, f"{HOURS_TO_CORE_ACTION} AS hours")
+    activated = trials_with_first_core_action(accounts, events).where(activated_within(days))
+    hours = activated.selectExpr(*by, f"{_HOURS_TO_CORE_ACTION} AS hours")
     quartiles = {"p25_hours": 0.25, "median_hours": 0.5, "p75_hours": 0.75}
     described = describe(sliced(hours, by), SLICE, "hours", quartiles)
     return described.selectExpr(*SLICE, "value_count AS activated_accounts", *quartiles)
 
 
-def steps_taken(events: DataFrame, steps: Sequence[str] = ACTIVATION_STEPS) -> DataFrame:
-    """Per account, a boolean took_STEP for each step."""
-    return per_account(events, **{f"took_{step}": f"bool_or({is_event(step)})" for step in steps})
+def steps_taken(steps: Sequence[str] = ACTIVATION_STEPS) -> dict[str, str]:
+    """Aggregates over an account's events: a boolean took_STEP for each step."""
+    return {f"took_{step}": f"bool_or({is_event(step)})" for step in steps}
 
 
 def activation_funnel(
@@ -70,7 +73,7 @@ def activation_funnel(
 ) -> DataFrame:
     """The share of trial accounts that ever took each step. Steps may be taken in any order."""
     totals = summarise(
-        attach(accounts.where(HAS_TRIAL), [steps_taken(events, steps)], ACCOUNT),
+        attach(accounts.where(HAS_TRIAL), [per_account(events, **steps_taken(steps))], ACCOUNT),
         [],
         trial_accounts="count(*)",
         **{step: f"count_if(took_{step})" for step in steps},
@@ -85,6 +88,25 @@ def activation_funnel(
     )
 
 
+def first_touch_outcomes(
+    accounts: DataFrame, events: DataFrame, by: Sequence[str] = ("event_name_canonical", "platform")
+) -> DataFrame:
+    """Activation and churn of trial accounts, by the `by` columns of their very first event."""
+    beginnings = per_account(
+        events.where("event_timestamp IS NOT NULL"),
+        **{name: first_value_by(name, "event_timestamp") for name in by},
+        first_core_event_at=FIRST_CORE_EVENT,
+    )
+    trials = accounts.where(HAS_TRIAL).select(*ACCOUNT, "trial_start_date", "is_churned")
+    return summarise_slices(
+        trials.join(beginnings, ACCOUNT),
+        by,
+        trial_accounts="count(*)",
+        activation_rate=percent(f"count_if({activated_within(ACTIVATION_DAYS)})", "count(*)"),
+        churn_rate=percent("sum(is_churned)", "count(*)"),
+    )
+
+
 def trial_outcomes(as_of: datetime) -> tuple[str, str]:
     """Two conditions: the trial has started, and it has ended with the account still active."""
     started = f"trial_start_date <= {literal(as_of)}"
@@ -112,7 +134,7 @@ def activation_window_calibration(
 ) -> DataFrame:
     """For every window up to `longest` days: how well activating within it predicts paying."""
     finished = accounts.where(f"trial_end_date < {literal(as_of)}")
-    trials = _trials_with_first_core_action(finished, events).selectExpr(
+    trials = trials_with_first_core_action(finished, events).selectExpr(
         f"ceil(double({_SECONDS_TO_CORE_ACTION}) / {SECONDS_PER_DAY}) AS days_needed",
         f"{IS_ACTIVE_ACCOUNT} AS has_converted",
     )

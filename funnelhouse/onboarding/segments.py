@@ -36,6 +36,12 @@ BUCKETS = {
     ),
 }
 
+# Other cuts in use: four age groups, and cameras scored from 0 to 100.
+COARSE_AGE_BANDS = Buckets(
+    (0, 25, 35, 45, 100), ("18-25", "26-35", "36-45", "45+"), right_closed=False
+)
+CAMERA_PERCENT_BUCKETS = Buckets((0, 40, 70, 100), ("Low", "Medium", "High"), right_closed=False)
+
 EVENT_COLUMNS = (
     "event_id",
     "user_id",
@@ -71,9 +77,11 @@ SEGMENT_COLUMNS = (
 )
 
 
-def _with_buckets(df: DataFrame) -> DataFrame:
+def _with_buckets(df: DataFrame, /, **cuts: Buckets) -> DataFrame:
+    if unknown := cuts.keys() - BUCKETS.keys():
+        raise ValueError(f"no such bucket column: {', '.join(sorted(unknown))}")
     labels = {
-        name: buckets.label(measurement)
+        name: cuts.get(name, buckets).label(measurement)
         for name, (measurement, buckets) in BUCKETS.items()
         if measurement in df.columns
     }
@@ -91,11 +99,16 @@ def equipment(devices: DataFrame, network: DataFrame) -> DataFrame:
     return _with_buckets(side_by_side([devices, slowest_readings(network)], "user_id"))
 
 
-def user_segments(users: DataFrame, devices: DataFrame, network: DataFrame) -> DataFrame:
-    """One row per user of any of the three tables, with the measurements and their buckets."""
+def user_segments(
+    users: DataFrame, devices: DataFrame, network: DataFrame, /, **cuts: Buckets
+) -> DataFrame:
+    """One row per user of any of the three tables, with the measurements and their buckets.
+
+    `cuts` replace the usual ranges of the bucket columns that they name.
+    """
     parts = [without_non_finite(users), devices, slowest_readings(network)]
     gathered = derive(side_by_side(parts, "user_id"), signup_date="date(signup_time)")
-    return _with_buckets(gathered).selectExpr(*USER, *SEGMENT_COLUMNS)
+    return _with_buckets(gathered, **cuts).selectExpr(*USER, *SEGMENT_COLUMNS)
 
 
 def session_timing(sessions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.logic import column, flag
+from funnelhouse.functions.logic import column, flag, literal
 from funnelhouse.operators.relational import derive, fits_one_task, summarise
 
 ROWS_PER_SALT = 10_000
@@ -66,6 +66,13 @@ def flag_unmapped(rows: DataFrame, parent: DataFrame, key: str, name: str) -> Da
     return derive(matched, **{name: flag("_known IS NULL")}).drop("_known")
 
 
+def remap_unmapped(rows: DataFrame, parent: DataFrame, key: str, catch_all: str) -> DataFrame:
+    """Point every key that is null or has no row in `parent` to a catch-all member."""
+    flagged = flag_unmapped(rows, parent, key, "_unmapped")
+    remapped = f"IF(_unmapped = 1, {literal(catch_all)}, {column(key)})"
+    return derive(flagged, **{key: remapped}).selectExpr(*map(column, rows.columns))
+
+
 def attach(spine: DataFrame, rollups: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Left-join per-key aggregates to a spine. With one row per key on every side, none is hot."""
     for rollup in rollups:

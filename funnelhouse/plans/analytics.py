@@ -129,7 +129,7 @@ def _clean_layer(given: InputFolder, store: Store, as_of: datetime) -> dict[str,
         "clean_users": warehouse.clean_users,
         "clean_deals": warehouse.clean_deals,
         "clean_product_events": events.clean_product_events(staged_events),
-        **transform.write_repeated_events(staged_events, Store.scratch(store.spark, "repeats")),
+        **transform.write_repeated_events(staged_events, Store(store.spark, store.path("work"))),
     }
 
 

@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import literal
 from funnelhouse.kpis import dashboard
+from funnelhouse.kpis.extracts import Extracts
 from funnelhouse.operators.relational import stack, summarise
 from funnelhouse.plans.load import require_finished_loads, stage_tables
-from funnelhouse.plans.steps import output_store, run_step, run_steps
+from funnelhouse.plans.steps import output_store, run_step, run_steps, write_tables
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import activation, events, star
@@ -66,23 +66,18 @@ def dashboard_extracts(
     facts = run_steps(
         spark,
         {
-            "fact_product_events": lambda: checkpoint(activity.selectExpr(*_EVENT_COLUMNS)),
-            "fact_deals": lambda: checkpoint(star.dated_deals(warehouse.priced_deals)),
-            "dim_user": lambda: checkpoint(warehouse.users),
+            "event_rows": lambda: checkpoint(activity.selectExpr(*_EVENT_COLUMNS)),
+            "deal_rows": lambda: checkpoint(star.dated_deals(warehouse.priced_deals)),
+            "user_rows": lambda: checkpoint(warehouse.users),
         },
     )
     scored = activation.account_health(
-        warehouse.dim_account, facts["fact_product_events"], facts["fact_deals"], as_of
+        warehouse.dim_account, facts["event_rows"], facts["deal_rows"], as_of
     )
     health = run_step(
-        "account_health", lambda: checkpoint(activation.with_seats(scored, facts["dim_user"]))
+        "account_health", lambda: checkpoint(activation.with_seats(scored, facts["user_rows"]))
     )
-    # Deals and events are placed by their own country, so accounts lend them no region.
-    dimensions = {
-        "dim_account": health.drop("region", "sales_region", "market"),
-        "dim_geography": star.dim_geography(warehouse.clean_geography),
-    }
-    extracts = dashboard.account_extracts(warehouse, health)
-    extracts |= dashboard.activity_extracts(warehouse, facts | dimensions)
-    writes = {n: partial(store.replace, TABLE_PREFIX + n, df) for n, df in extracts.items()}
-    return _catalogue(run_steps(spark, writes))
+    extracts = Extracts(warehouse, health=health, **facts)
+    recipes = {TABLE_PREFIX + name: getattr(extracts, name) for name in dashboard.SLICERS}
+    written = write_tables(store, **recipes)
+    return _catalogue({name: written[TABLE_PREFIX + name] for name in dashboard.SLICERS})

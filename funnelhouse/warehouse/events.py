@@ -7,7 +7,7 @@ reports use. `clean_product_events` and `fact_product_events` are the full table
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.dates import date_key, iso_week_label, month_key
+from funnelhouse.functions.dates import date_key, date_of_key, iso_week_label, month_key
 from funnelhouse.functions.logic import flag, one_of, or_default, translate
 from funnelhouse.functions.text import is_absent, tidy, tidy_lower, tidy_upper
 from funnelhouse.operators.dedupe import first_per_key, row_digest, with_surrogate_key
@@ -224,3 +224,8 @@ def event_activity(stage: DataFrame, through: str = "event_date") -> DataFrame:
     first = summarise(deliveries, ["event_key"], kept="min(delivery)", copies="count(*)")
     counted = first.selectExpr("kept.*", "IF(startswith(event_key, ' '), copies, 1) AS event_count")
     return _with_fact_keys(normalise_events(counted))
+
+
+def stored_activity(fact: DataFrame) -> DataFrame:
+    """The stored event fact, ready for any report that takes `event_activity`."""
+    return derive(fact, event_date=date_of_key("event_date_sk"))

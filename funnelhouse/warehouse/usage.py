@@ -1,6 +1,6 @@
 """Usage facts, which keep core-value events apart from surface activity.
 
-The functions take `event_activity`, or any rows of the event fact that have an event_date.
+The functions take the event fact as `event_activity` or `stored_activity` give it.
 """
 
 from pyspark.sql import DataFrame

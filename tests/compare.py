@@ -51,11 +51,13 @@ def assert_matches_sql(df: DataFrame, db: duckdb.DuckDBPyConnection, sql: str) -
     assert_same_rows(df.collect(), db.execute(sql).fetchall())
 
 
-def assert_matches_definition(df: DataFrame, folder: str, name: str) -> None:
-    """The frame equals the named definition, apart from what definitions leave open.
-
-    Those are the spelling of type names, and all of a surrogate event id but its prefix.
-    """
+def masked(df: DataFrame) -> DataFrame:
+    """Hide what definitions leave open: type names, and all of a surrogate id but its prefix."""
     if "source_event_id" in df.columns:
         df = derive(df, event_id="IF(source_event_id IS NULL, left(event_id, 4), event_id)")
-    assert_matches_sql(df.drop("data_type", "inferred_type"), connect(folder), definition(name))
+    return df.drop("data_type", "inferred_type")
+
+
+def assert_matches_definition(df: DataFrame, folder: str, name: str) -> None:
+    """The frame equals the named definition over the folder's tables."""
+    assert_matches_sql(masked(df), connect(folder), definition(name))
