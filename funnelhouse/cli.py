@@ -22,7 +22,7 @@ from funnelhouse.plans import (
     usage_tables,
 )
 from funnelhouse.session import build_session
-from funnelhouse.sources.csv_files import export_csv, read_typed_csv
+from funnelhouse.sources.csv_files import csv_writer, read_typed_csv
 from funnelhouse.sources.store import Store
 from funnelhouse.streaming import active_users, events, milestones
 from funnelhouse.streaming.arrivals import arriving_files
@@ -100,7 +100,7 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output is None:
         report.show(args.rows, truncate=40)
     elif args.output.endswith(".csv"):
-        export_csv(report, args.output)
+        csv_writer(report).save(args.output)
     else:
         report.write.parquet(args.output)
 

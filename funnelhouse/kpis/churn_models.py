@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import band, flag, literal
 from funnelhouse.operators.joins import attach
-from funnelhouse.operators.logistic import odds_ratios, predict_probability
+from funnelhouse.operators.logistic import odds_ratios
 from funnelhouse.operators.relational import stack, summarise
+from funnelhouse.operators.scorecard import predict_probability
 from funnelhouse.warehouse.activation import (
     ACCOUNT,
     PART_POINTS,
@@ -19,7 +20,6 @@ from funnelhouse.warehouse.events import is_event
 from funnelhouse.warehouse.vocabulary import FEATURE_FLAGS
 
 PROFILE = ("segment", "acquisition_channel", "country_code", "industry", "employee_band")
-RIDGE_PENALTY = 100.0
 
 
 def engagement_weight_calibration(health: DataFrame, as_of: datetime) -> DataFrame:
@@ -82,18 +82,15 @@ def early_churn_model(
     split = band({"train": f"account_created_at < {literal(test_from)}"}, otherwise="test")
     settled = accounts.where(f"account_created_at < {literal(today - timedelta(days=days))}")
     behaviour = early_behaviour(settled, events, deals, days)
-    counts = [name for name in behaviour.columns if name not in ACCOUNT]
+    magnitudes = [
+        f"floor(log2(1 + coalesce({count}, 0)))" for count in behaviour.drop(*ACCOUNT).columns
+    ]
     examples = settled.selectExpr(*ACCOUNT, f"{split} AS data_split", "is_churned", *PROFILE)
     scored = predict_probability(
         attach(examples, [behaviour], ACCOUNT),
         label="is_churned",
         is_training="data_split = 'train'",
-        categories=PROFILE,
-        numbers={
-            **{f"log_{name}": f"log1p({name})" for name in counts},
-            "had_core_event": flag("core_events > 0"),
-        },
+        themes={"profile": PROFILE, "behaviour": magnitudes},
         name="churn_probability",
-        penalty=RIDGE_PENALTY,
     )
     return scored.selectExpr(*ACCOUNT, "data_split", "is_churned", "churn_probability")

@@ -19,10 +19,12 @@ from funnelhouse.operators.ordering import top_k, with_group_totals
 from funnelhouse.operators.relational import derive, reusable, summarise
 from funnelhouse.operators.reshape import by_attribute, melt
 
-PROFILE_ATTRIBUTES = ("country", "age_band", "acquisition_source", "fraud_risk_bucket")
-DEVICE_ATTRIBUTES = ("device_type", "os", "camera_quality_bucket")
-NETWORK_ATTRIBUTES = ("network_type", "latency_bucket", "upload_speed_bucket")
-ATTRIBUTES = (*PROFILE_ATTRIBUTES, *DEVICE_ATTRIBUTES, *NETWORK_ATTRIBUTES)
+ATTRIBUTE_THEMES = {
+    "profile": ("country", "age_band", "acquisition_source", "fraud_risk_bucket"),
+    "device": ("device_type", "os", "camera_quality_bucket"),
+    "network": ("network_type", "latency_bucket", "upload_speed_bucket"),
+}
+ATTRIBUTES = tuple(name for names in ATTRIBUTE_THEMES.values() for name in names)
 
 # The cuts by which drop rates are compared.
 CAMERA_RANGES = Buckets((0, 3, 6, 10), ("low(1-3)", "mid(4-6)", "high(7-10)"), include_lowest=True)
@@ -42,7 +44,7 @@ def completion_by_segment(
     started = "has_completed IS NOT NULL"
     members = by_attribute(attach(segments, [progress], USER), attributes)
     return summarise(
-        members.where(f"{started} OR NOT {one_of('attribute', NETWORK_ATTRIBUTES)}"),
+        members.where(f"{started} OR NOT {one_of('attribute', ATTRIBUTE_THEMES['network'])}"),
         _SEGMENT,
         total_users="count(*)",
         started_users=f"count_if({started})",

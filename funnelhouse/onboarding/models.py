@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import band, flag, literal
-from funnelhouse.onboarding.comparisons import ATTRIBUTES
+from funnelhouse.onboarding.comparisons import ATTRIBUTE_THEMES, ATTRIBUTES
 from funnelhouse.onboarding.steps import (
     FAILED,
     SUCCEEDED,
@@ -15,7 +15,8 @@ from funnelhouse.onboarding.steps import (
     count_events,
 )
 from funnelhouse.operators.joins import attach
-from funnelhouse.operators.logistic import Strata, odds_ratios, predict_probability
+from funnelhouse.operators.logistic import Strata, odds_ratios
+from funnelhouse.operators.scorecard import predict_probability
 
 # The conditions suspected of making technical steps fail.
 HANDICAPS = {
@@ -25,7 +26,6 @@ HANDICAPS = {
     "slow_upload": "upload_speed_mbps <= 5",
     "high_risk": "fraud_risk_score > 0.5",
 }
-RIDGE_PENALTY = 100.0
 
 
 def failure_odds(events: DataFrame, segments: DataFrame) -> DataFrame:
@@ -59,17 +59,12 @@ def completion_model(
         f"{split} AS data_split",
         f"{flag('has_completed')} AS completed",
         *ATTRIBUTES,
-        "IF(fraud_risk_score BETWEEN 0 AND 1, fraud_risk_score, NULL) AS risk",
-        "IF(camera_quality_score BETWEEN 0 AND 10, camera_quality_score, NULL) AS camera",
-        "IF(packet_loss BETWEEN 0 AND 1, packet_loss, NULL) AS loss",
     )
     scored = predict_probability(
         examples,
         label="completed",
         is_training="data_split = 'train'",
-        categories=ATTRIBUTES,
-        numbers={name: name for name in ("risk", "camera", "loss")},
+        themes=ATTRIBUTE_THEMES,
         name="completion_probability",
-        penalty=RIDGE_PENALTY,
     )
     return scored.selectExpr(*USER, "data_split", "completed", "completion_probability")

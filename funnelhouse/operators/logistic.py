@@ -1,27 +1,17 @@
-"""Logistic regression: to explain an outcome by a few factors, and to score rows."""
+"""Logistic regression of an outcome on a few factors, solved exactly from counts."""
 
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from funnelhouse.functions.logic import column, literal, one_of, or_default
+from funnelhouse.functions.logic import column, one_of
 from funnelhouse.operators.relational import derive, literal_table, summarise
-from funnelhouse.session import checkpoint
 
 INTERCEPT = "intercept"
 MAX_CELLS = 100_000
-HASHED_FEATURES = 2**12
-TRAINING_PASSES = 25
-
-# Scores are cut to this many decimals, which hides the order in which partial sums arrived.
-SCORE_DECIMALS = 6
 
 _NEWTON_STEPS = 200
 _ODDS_SCHEMA = {
@@ -96,40 +86,3 @@ def _penalised_fit(values: np.ndarray, trials: np.ndarray, hits: np.ndarray) ->
         if np.abs(step).max() < 1e-12:
             break
     return coefficients
-
-
-def predict_probability(
-    df: DataFrame,
-    label: str,
-    is_training: str,
-    categories: Sequence[str],
-    numbers: Mapping[str, str],
-    name: str,
-    penalty: float,
-) -> DataFrame:
-    """Add the probability that a 0/1 label is 1, learned only from the training rows.
-
-    `categories` are text columns. They are hashed, so any number of values, unseen ones and nulls
-    need no vocabulary. `numbers` are named expressions in which null counts as 0. `penalty` is
-    the ridge weight in rows: it matters less as the training rows grow.
-    """
-    inputs = {f"_in_{c}": or_default(column(c), "(missing)") for c in categories}
-    inputs |= {f"_in_{n}": f"coalesce(double({sql}), 0D)" for n, sql in numbers.items()}
-    rows = checkpoint(derive(df, **inputs))
-    training = rows.where(is_training)
-    count, hits = summarise(training, [], n="count(*)", hits=f"count_if({label} = 1)").first()
-    if hits in (0, count):
-        return derive(rows, **{name: literal(hits / count if count else 0.5)}).drop(*inputs)
-
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="_x", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(
-        featuresCol="_x",
-        labelCol=label,
-        probabilityCol="_chances",
-        rawPredictionCol="",
-        predictionCol="",
-        regParam=penalty / count,
-        maxIter=TRAINING_PASSES,
-    ).fit(hasher.transform(training))
-    chance = F.round(vector_to_array(F.col("_chances"))[1], SCORE_DECIMALS)
-    return model.transform(hasher.transform(rows)).select(*df.columns, chance.alias(name))

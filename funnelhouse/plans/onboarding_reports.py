@@ -18,7 +18,7 @@ from funnelhouse.onboarding import (
 from funnelhouse.onboarding.findings import findings
 from funnelhouse.operators.profiling import preview, profile_columns
 from funnelhouse.plans.steps import output_store, run_steps, write_table, write_tables
-from funnelhouse.sources.csv_files import export_csv, read_inferred_csv
+from funnelhouse.sources.csv_files import read_inferred_csv
 from funnelhouse.sources.schemas import ONBOARDING_TABLES, TEXT
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
@@ -103,7 +103,7 @@ def export_and_reload(spark: SparkSession, folder: str, output: str | None = Non
     sources, store = _sources(spark, folder), output_store(spark, output, "csv-export")
 
     def there_and_back(name: str) -> DataFrame:
-        export_csv(sources[name], store.path(name), mode="overwrite")
+        store.replace_csv(name, sources[name])
         return read_inferred_csv(spark, store.path(name), TIME_COLUMNS, line_end="\n")
 
     loaded = run_steps(spark, {name: partial(there_and_back, name) for name in sources})

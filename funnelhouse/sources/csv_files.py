@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from funnelhouse.functions.logic import column, literal, only_if
 from funnelhouse.functions.records import matches
@@ -34,11 +34,11 @@ _TYPE_PATTERNS = {
 }
 
 
-def export_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write a frame as a folder of CSV files. Null and empty text both become an empty field."""
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that saves a frame as CSV files. Null and empty text both become an empty field."""
     text = derive(df, **{name: f"nullif(string({column(name)}), '')" for name in df.columns})
-    writer = text.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(folder, lineSep="\n")
+    options = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
+    return text.write.format("csv").options(**options)
 
 
 def read_text_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame
 
@@ -26,12 +27,15 @@ class KeyedTable:
     complete. So a stop at any point leaves the table as it was, and the merge can be repeated
     under the same number. After `compact_after` merges their changes are folded into a new base.
     Older folders are then no longer read, and are left to the storage's retention rules.
+
+    Files are sorted by `cluster_by`, so that a filter on those columns skips most of them.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
     schema: Schema
+    cluster_by: Sequence[str] = ()
     compact_after: int = 32
 
     @property
@@ -44,24 +48,28 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if the table doesn't exist yet."""
-        base, changes = self._needed_parts(None)
+        base, changes = self._needed_parts(inf)
         return max([*base, *changes], default=None)
 
     def write_base(self, rows: DataFrame, version: int) -> None:
         """Store the table's whole content as of a version."""
-        self.store.replace_part(self._bases, _VERSION, version, rows)
+        ranged = rows.repartitionByRange(*self.cluster_by, *self.keys) if self.cluster_by else rows
+        self._write(self._bases, version, ranged)
+
+    def merge(self, rows: DataFrame, version: int, deletes: DataFrame | None = None) -> DataFrame:
+        """Insert or replace the rows, and remove the keys of `deletes`; return the rows as written.
 
-    def merge(self, rows: DataFrame, version: int, deletes: DataFrame | None = None) -> None:
-        """Insert or replace the rows, and remove the keys of `deletes`. No key may come twice."""
+        No key may come twice in one merge.
+        """
         _, earlier = self._needed_parts(version)
         if len(earlier) >= self.compact_after:
             self.write_base(self.read(before=version), earlier[-1])
         marked = [rows.selectExpr("*", f"false AS {_DELETED}")]
         if deletes is not None:
             marked.append(deletes.selectExpr(*map(column, self.keys), f"true AS {_DELETED}"))
-        self.store.replace_part(self._changes, _VERSION, version, stack(marked))
+        return _surviving(self._write(self._changes, version, stack(marked)))
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = inf) -> DataFrame:
         """The current rows, or those that were current before the given version."""
         base, changes = self._needed_parts(before)
         if not changes:
@@ -78,6 +86,10 @@ class KeyedTable:
         later = [_surviving(self._read_changes(changes))] if changes else []
         return stack([self._read_base(base), *later])
 
+    def _write(self, folder: str, version: int, rows: DataFrame) -> DataFrame:
+        ordered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+        return self.store.replace_part(folder, _VERSION, version, ordered)
+
     def _latest_changes(self, log: DataFrame) -> DataFrame:
         # A key has at most one row per merge since the base, which bounds this window.
         keys = ", ".join(map(column, self.keys))
@@ -93,11 +105,7 @@ class KeyedTable:
         schema = ddl({**self.schema, _DELETED: "boolean"})
         return self.store.read_parts(self._changes, _VERSION, changes, schema)
 
-    def _needed_parts(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _needed_parts(self, before: float) -> tuple[list[int], list[int]]:
         """The latest base, if there is one, and the changes made since."""
-
-        def visible(folder: str) -> list[int]:
-            return [n for n in self.store.parts(folder, _VERSION) if before is None or n < before]
-
-        base = visible(self._bases)[-1:]
-        return base, [n for n in visible(self._changes) if not base or n > base[0]]
+        base = self.store.parts(self._bases, _VERSION, below=before)[-1:]
+        return base, self.store.parts(self._changes, _VERSION, max(base, default=-inf), before)

@@ -1,12 +1,14 @@
 """The output location of a job, with one Parquet folder per table."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelhouse.functions.logic import column
 from funnelhouse.session import scratch_folder
+from funnelhouse.sources.csv_files import csv_writer
 from funnelhouse.sources.files import exists, list_names
 
 _COMPLETION_MARKER = "_SUCCESS"
@@ -45,12 +47,18 @@ class Store:
 
         Rows are gathered by their partition first, or every task would leave a small file in each.
         """
+        self._require_own_folder(name)
         rows = df.hint("rebalance", *partition_by) if partition_by else df
         writer = rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, "true")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
         written = self.read(name, df.schema)
         return written.selectExpr(*map(column, df.columns)) if partition_by else written
 
+    def replace_csv(self, name: str, df: DataFrame) -> None:
+        """Replace a table that is kept as CSV files."""
+        self._require_own_folder(name)
+        csv_writer(df).mode("overwrite").option(_WRITE_MARKER_OPTION, "true").save(self.path(name))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table."""
         df.write.mode("append").parquet(self.path(name))
@@ -63,11 +71,11 @@ class Store:
         """
         return self.replace(f"{name}/{key}={number:d}", df.drop(key))
 
-    def parts(self, name: str, key: str) -> list[int]:
-        """The numbers of a table's completely written parts, in rising order."""
+    def parts(self, name: str, key: str, above: float = -inf, below: float = inf) -> list[int]:
+        """The numbers of a table's completely written parts within the bounds, in rising order."""
         folders = list_names(self.spark, self.path(name), f"{key}=")
-        complete = (folder for folder in folders if self.is_complete(f"{name}/{folder}"))
-        return sorted(int(folder.partition("=")[2]) for folder in complete)
+        numbers = sorted(int(folder.partition("=")[2]) for folder in folders)
+        return [n for n in numbers if above < n < below and self.is_complete(f"{name}/{key}={n}")]
 
     def read_parts(
         self, name: str, key: str, numbers: Sequence[int], schema: StructType | str | None = None
@@ -76,3 +84,11 @@ class Store:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         folders = [f"{self.path(name)}/{key}={number:d}" for number in numbers]
         return reader.option("basePath", self.path(name)).parquet(*folders)
+
+    def _require_own_folder(self, name: str) -> None:
+        """Refuse to replace a folder that holds anything but a table or the remains of one."""
+        if self.is_complete(name):
+            return
+        for entry in list_names(self.spark, self.path(name)):
+            if not entry.startswith(("part-", "_", ".")) and "=" not in entry:
+                raise FileExistsError(f"{self.path(name)} is not a table: it holds {entry}")

@@ -20,8 +20,6 @@ from funnelhouse.warehouse.events import IS_BEYOND_LOGIN, normalise_events, real
 WEEKLY_TABLE = "live_weekly_active_users"
 ROLLING_TABLE = "live_rolling_active_users"
 
-_DELIVERY = "delivery_no"
-
 
 def _attributable_events(arrivals: DataFrame) -> DataFrame:
     cleaned = normalise_events(real_events(arrivals))
@@ -30,33 +28,31 @@ def _attributable_events(arrivals: DataFrame) -> DataFrame:
 
 def _count_users(events: DataFrame, period: str, store: Store, name: str) -> DataFrame:
     """Keep `active_users` per account and `period` date current, and return the stored counts."""
-    keys = ["account_id", period]
-    schema = {"account_id": "string", period: "date", "active_users": "bigint"}
-    counts, counted = KeyedTable(store, name, keys, schema), f"{name}/counted"
+    keys = {"account_id": "string", period: "date"}
+    members = keys | {"user_id": "string"}
+    counts = KeyedTable(store, name, [*keys], keys | {"active_users": "bigint"}, [period])
+    counted = KeyedTable(store, f"{name}_counted", [*members], members, [period])
 
     def merge(delivery: DataFrame, number: int) -> None:
         newcomers, before = delivery.distinct(), counts.history(before=number)
-        if earlier := [n for n in store.parts(counted, _DELIVERY) if n < number]:
+        if counted.version() is not None:
             present = checkpoint(newcomers)
             # One value per calendar week.
             periods = [row[0] for row in present.select(period).distinct().collect()]
-            known = store.read_parts(counted, _DELIVERY, earlier, delivery.schema)
-            is_touched = one_of(period, periods)
-            newcomers = present.join(known.where(is_touched), delivery.columns, "left_anti")
-            before = before.where(is_touched)
-        added = store.replace_part(
-            counted, _DELIVERY, number, newcomers.sortWithinPartitions(period)
-        )
+            known = counted.history(before=number).where(one_of(period, periods))
+            newcomers = present.join(known, [*members], "left_anti")
+            before = before.where(one_of(period, periods))
+        added = counted.merge(newcomers, number)
         # Counts only grow, so the greatest ever stored for a key is its current one.
         totals = summarise(
             stack([before, added]),
-            keys,
+            [*keys],
             gained="count(user_id)",
             active_users="coalesce(max(active_users), 0) + count(user_id)",
         )
         counts.merge(totals.where("gained > 0").drop("gained"), number)
 
-    merge_deliveries(events.select(*keys, "user_id"), counts, merge)
+    merge_deliveries(events.select(*members), counts, merge)
     return counts.read()
 
 

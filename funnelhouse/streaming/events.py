@@ -63,7 +63,8 @@ def dedupe_events(arrivals: DataFrame, store: Store) -> DataFrame:
     state, so copies are recognised however far apart they come.
     """
     dated = events.dated_events(_keyed(arrivals))
-    table = KeyedTable(store, FACT_TABLE, ["event_id"], dict(_fact_rows(dated).dtypes))
+    schema = dict(_fact_rows(dated).dtypes)
+    table = KeyedTable(store, FACT_TABLE, ["event_id"], schema, cluster_by=["batch_id"])
 
     def merge(delivery: DataFrame, number: int) -> None:
         candidates = _fact_rows(events.first_deliveries(delivery))

@@ -13,6 +13,7 @@ from funnelhouse.onboarding import queries as onboarding
 from funnelhouse.onboarding.steps import STEPS, TECHNICAL_STEPS
 from funnelhouse.operators import logistic
 from funnelhouse.operators.relational import literal_table
+from funnelhouse.operators.scorecard import predict_probability
 from funnelhouse.warehouse.model import DEFAULT_AS_OF
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
@@ -169,8 +170,20 @@ def test_the_completion_model_ignores_the_events_of_held_out_users(spark, awkwar
     assert_same_rows(after.collect(), [(*row[:2], row[3]) for row in before])
 
 
-@pytest.mark.parametrize(("is_training", "expected"), [("id < 0", 0.5), ("id < 3", 0.0)])
-def test_without_both_outcomes_every_row_gets_the_base_rate(spark, is_training, expected):
-    rows = spark.range(5).selectExpr("id", "int(id > 3) AS label", "string(id) AS kind")
-    scored = logistic.predict_probability(rows, "label", is_training, ["kind"], {}, "p", penalty=1)
-    assert [row.p for row in scored.collect()] == [expected] * 5
+def chances(rows, is_training):
+    themes = {"first": ["id % 7", "nullif(id % 3, 0)"], "second": ["id"]}
+    scored = predict_probability(rows, "label", is_training, themes, "chance")
+    return dict(scored.select("id", "chance").collect())
+
+
+def test_scores_are_the_same_to_the_last_digit_under_any_partitioning(spark):
+    rows = spark.range(5000).selectExpr("id", "int(id % 7 > id % 5) AS label")
+    scores = chances(rows, "id < 3000")
+    assert scores == chances(rows.repartition(3, "id"), "id < 3000")
+    assert scores[4997] > 0.9 > 0.1 > scores[4998]
+
+
+def test_a_model_copes_without_training_rows_and_with_a_single_outcome(spark):
+    rows = spark.range(50).selectExpr("id", "int(id >= 40) AS label")
+    assert set(chances(rows, "false").values()) == {0.5}
+    assert all(0 < chance < 0.1 for chance in chances(rows, "id < 40").values())

@@ -35,9 +35,12 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_exported_values_and_types_come_back(spark, tmp_path):
     schema = {"n": "bigint", "x": "double", "at": "timestamp_ntz", "code": "string", "t": "string"}
     texts = [" a ", 'q"q', '"', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "é😀", "null", " "]
-    rows = [(2**62 + n, n / 3, datetime(2026, 3, 8, 2, 0, 0, n), "007", t) for n, t in enumerate(texts)]
+    rows = [
+        (2**62 + n, n / 3, datetime(2026, 3, 8, 2, 0, 0, n), "007", text)
+        for n, text in enumerate(texts)
+    ]
     rows += [(None,) * 5, (None,) * 5, (-1, float("-inf"), None, "8", None)]
-    csv_files.export_csv(literal_table(spark, schema, rows), str(tmp_path / "out"))
+    Store(spark, tmp_path).replace_csv("out", literal_table(spark, schema, rows))
     loaded = csv_files.read_inferred_csv(spark, tmp_path / "out", line_end="\n")
     assert dict(loaded.dtypes) == schema
     assert_same_rows(loaded.collect(), rows)
@@ -80,6 +83,15 @@ def test_a_store_never_writes_its_root_or_beyond(spark, tmp_path, name):
         Store(spark, tmp_path).replace(name, spark.range(1))
 
 
+def test_a_store_never_replaces_files_that_are_not_a_table(spark, tmp_path):
+    notes = tmp_path / "findings" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        Store(spark, tmp_path).replace("findings", spark.range(1))
+    assert notes.read_text() == "keep"
+
+
 def test_replacing_a_part_leaves_the_others(spark, tmp_path):
     store = Store(spark, tmp_path)
     for number, size in [(9, 2), (10, 3), (10, 0), (11, 1)]:
@@ -90,7 +102,7 @@ def test_replacing_a_part_leaves_the_others(spark, tmp_path):
 
 def test_a_keyed_table_follows_a_dictionary_through_merges_and_compaction(spark, tmp_path):
     rng, model = random.Random(3), {}
-    table = KeyedTable(Store(spark, tmp_path), "t", ["k"], PAIR, compact_after=2)
+    table = KeyedTable(Store(spark, tmp_path), "t", ["k"], PAIR, cluster_by=["v"], compact_after=2)
     assert table.version() is None and table.read().collect() == []
     for version in range(6):
         gone, *kept = rng.sample(range(6), 4)
