@@ -14,6 +14,7 @@ from funnelhouse.onboarding import queries as onboarding_queries
 from funnelhouse.plans import (
     analytics,
     dashboard,
+    first_start,
     load,
     merges,
     nightly,
@@ -32,6 +33,7 @@ from funnelhouse.warehouse.rates import UPDATE_SCHEMA
 Command = Callable[..., DataFrame]
 
 JOBS = (
+    first_start.create_missing_inputs,
     nightly.nightly_warehouse_run,
     load.load_extracts,
     load.extract_rejects,
@@ -67,6 +69,7 @@ STREAMS = {
 
 # A command gets those of these options that its function has as parameters.
 OPTIONS = {
+    "output": {"required": True, "help": "the location of the stored tables"},
     "as_of": {"type": datetime.fromisoformat, "required": True, "help": "the reporting instant"},
     "loaded_at": {"type": datetime.fromisoformat, "required": True, "help": "the load's time"},
     "delivery": {"help": "a folder of FEED/NAME.csv files, instead of the table extract_lines"},
@@ -84,25 +87,33 @@ def _reports(module: ModuleType) -> list[Command]:
     ]
 
 
+def _options_of(command: Command) -> list[str]:
+    return [name for name in inspect.signature(command).parameters if name in OPTIONS]
+
+
 def _given_options(args: argparse.Namespace) -> dict:
-    return {name: value for name in OPTIONS if (value := getattr(args, name, None)) is not None}
+    values = {name: getattr(args, name) for name in _options_of(args.command)}
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _given_options(args)
     if "updates" in options:
         options["updates"] = read_typed_csv(spark, options["updates"], UPDATE_SCHEMA)
-    args.command(spark, args.input, output=args.output, **options).show(args.rows, truncate=40)
+    args.command(spark, args.input, **options).show(args.rows, truncate=40)
 
 
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = args.command(spark, args.input, **_given_options(args))
-    if args.output is None:
+    source = args.input
+    if args.published is not None:
+        source = nightly.published_tables(spark, args.input, args.published)
+    report = args.command(spark, source, **_given_options(args))
+    if args.save is None:
         report.show(args.rows, truncate=40)
-    elif args.output.endswith(".csv"):
-        csv_writer(report).save(args.output)
+    elif args.save.endswith(".csv"):
+        csv_writer(report).save(args.save)
     else:
-        report.write.parquet(args.output)
+        report.write.parquet(args.save)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,17 +145,16 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_arguments(parser: argparse.ArgumentParser, command: Command, run: Callable) -> None:
     if run is _run_stream:
         parser.add_argument("--input", required=True, help="the inbox of Parquet files")
+        parser.add_argument("--output", **OPTIONS["output"])
         parser.add_argument("--files-per-delivery", type=int, help="files to process at a time")
     else:
-        parser.add_argument("--input", required=True, help="the folder of NAME.parquet tables")
+        parser.add_argument("--input", required=True, help="the folder of input tables")
     if run is _run_report:
-        parser.add_argument("--output", help="a new folder: CSV if it ends in .csv, else Parquet")
-    else:
-        parser.add_argument("--output", required=True, help="the location of the stored tables")
+        parser.add_argument("--published", help="the nightly run's output, to include its loads")
+        parser.add_argument("--save", help="a new folder: CSV if it ends in .csv, else Parquet")
+    for name in _options_of(command):
+        parser.add_argument("--" + name.replace("_", "-"), **OPTIONS[name])
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
-    for name in inspect.signature(command).parameters:
-        if name in OPTIONS:
-            parser.add_argument("--" + name.replace("_", "-"), **OPTIONS[name])
 
 
 def main(argv: Sequence[str] | None = None) -> None:

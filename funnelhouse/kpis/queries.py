@@ -1,155 +1,154 @@
-"""The KPIs with their usual slices, computed straight from a folder of stage tables."""
+"""The KPIs with their usual slices, computed straight from the stage tables."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.kpis import churn_models, deals, engagement, growth, health, trials
-from funnelhouse.sources.tables import InputFolder
-from funnelhouse.warehouse import activation, events, star
+from funnelhouse.sources.tables import Source, open_tables
+from funnelhouse.warehouse import activation, star
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
 # Accounts created from this day on are held out from the churn model's training.
 DEFAULT_TEST_FROM = date(2025, 7, 1)
 
 
-def trial_activation_rate(spark: SparkSession, folder: str) -> DataFrame:
+def trial_activation_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The share of trial accounts that perform a core action within a week."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return trials.trial_activation_rate(warehouse.accounts, warehouse.events)
 
 
-def time_to_first_core_action(spark: SparkSession, folder: str) -> DataFrame:
+def time_to_first_core_action(spark: SparkSession, source: Source) -> DataFrame:
     """Quartiles of the hours that activated accounts take to their first core action."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return trials.time_to_first_core_action(warehouse.accounts, warehouse.events)
 
 
-def activation_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def activation_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The share of trial accounts that ever took each activation step."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return trials.activation_funnel(warehouse.accounts, warehouse.events)
 
 
-def first_touch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def first_touch_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Activation and churn of trial accounts, by what they did first and on which platform."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return trials.first_touch_outcomes(warehouse.accounts, warehouse.events)
 
 
 def trial_conversion(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The share of started trials that became paying accounts."""
-    return trials.trial_conversion(Warehouse.read(spark, folder, as_of).accounts, as_of)
+    return trials.trial_conversion(Warehouse.read(spark, source, as_of).accounts, as_of)
 
 
 def activation_window_calibration(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Conversion with and without activation for each window length, to test the one-week rule."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     return trials.activation_window_calibration(warehouse.accounts, warehouse.events, as_of)
 
 
-def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Each ISO week's users who did more than log in."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return engagement.weekly_active_users(warehouse.events, warehouse.accounts, warehouse.users)
 
 
-def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Cheap estimates of daily, weekly and monthly active users."""
-    return engagement.approx_active_users(Warehouse.read(spark, folder).events)
+    return engagement.approx_active_users(Warehouse.read(spark, source).events)
 
 
 def feature_adoption(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The share of active accounts that used each feature in the last 30 days."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     return engagement.feature_adoption(warehouse.accounts, warehouse.events, as_of.date())
 
 
-def multi_feature_adoption(spark: SparkSession, folder: str) -> DataFrame:
+def multi_feature_adoption(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that use three or more features, and their churn beside the others'."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return engagement.multi_feature_adoption(warehouse.accounts, warehouse.events)
 
 
-def platform_split(spark: SparkSession, folder: str) -> DataFrame:
+def platform_split(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's usage by platform."""
-    staged = InputFolder(spark, folder)["stage_product_events"]
-    return engagement.platform_split(events.event_activity(staged, through="platform"))
+    return engagement.platform_split(Warehouse.read(spark, source).activity_through("platform"))
 
 
-def admin_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def admin_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """Whether administrators manage deals and set up automation, by account segment."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return engagement.admin_engagement(warehouse.users, warehouse.accounts, warehouse.events)
 
 
 def cohort_retention(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The share of each signup cohort that still uses the product, week by week."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     return engagement.cohort_retention(warehouse.accounts, warehouse.events, as_of.date())
 
 
 def team_acceptance_and_recency(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Invite acceptance and how recently users were seen, to find dormant teams."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     return engagement.team_acceptance_and_recency(warehouse.users, warehouse.accounts)
 
 
-def deal_performance(spark: SparkSession, folder: str) -> DataFrame:
+def deal_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Win rate and average won value, by deal and account attributes."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return deals.deal_performance(warehouse.fact_deals, warehouse.accounts)
 
 
-def deal_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def deal_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """The mean number of days from a deal's creation to its close."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return deals.deal_velocity(warehouse.dated_deals, warehouse.accounts)
 
 
-def open_deal_value(spark: SparkSession, folder: str) -> DataFrame:
+def open_deal_value(spark: SparkSession, source: Source) -> DataFrame:
     """The euro value of open deals at each stage."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return deals.open_deal_value(warehouse.fact_deals, warehouse.accounts)
 
 
-def deal_stage_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def deal_stage_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """The share of deals that advance from each stage, to find a sales process's bottleneck."""
-    return deals.deal_stage_conversion(Warehouse.read(spark, folder).dated_deals)
+    return deals.deal_stage_conversion(Warehouse.read(spark, source).dated_deals)
 
 
-def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Deal value by sales region and market, with subtotals and a grand total."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     geography = star.dim_geography(warehouse.clean_geography)
     return deals.revenue_by_region(warehouse.fact_deals, geography)
 
 
-def monthly_churn(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_churn(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's account churn, from the retained snapshots."""
-    return growth.monthly_churn(InputFolder(spark, folder)["stage_accounts"])
+    return growth.monthly_churn(open_tables(spark, source)["stage_accounts"])
 
 
-def new_account_growth(spark: SparkSession, folder: str) -> DataFrame:
+def new_account_growth(spark: SparkSession, source: Source) -> DataFrame:
     """New accounts per month, and the change on the month before."""
-    return growth.new_account_growth(Warehouse.read(spark, folder).accounts)
+    return growth.new_account_growth(Warehouse.read(spark, source).accounts)
 
 
 def executive_summary(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """One line per region: accounts, churn, activation, engagement and deal value."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     accounts = activation.account_health(
         warehouse.dim_account, warehouse.activity, warehouse.fact_deals, as_of
     )
@@ -157,52 +156,52 @@ def executive_summary(
 
 
 def engagement_distribution(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Accounts and their engagement scores by segment and health band."""
-    return health.engagement_distribution(Warehouse.read(spark, folder, as_of).account_health)
+    return health.engagement_distribution(Warehouse.read(spark, source, as_of).account_health)
 
 
 def seat_utilisation(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The share of paid seats in use, and the accounts that use none."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     active = activation.with_activity(warehouse.accounts, warehouse.activity, as_of)
     return health.seat_utilisation(activation.with_seats(active, warehouse.users))
 
 
 def days_since_core_activity(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Calendar days since each account's last core action, to flag those gone quiet."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     return health.days_since_core_activity(warehouse.accounts, warehouse.events, as_of.date())
 
 
 def churn_risk_ranking(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """All remaining accounts in order of risk: the call list for customer success."""
-    return health.churn_risk_ranking(Warehouse.read(spark, folder, as_of).account_health)
+    return health.churn_risk_ranking(Warehouse.read(spark, source, as_of).account_health)
 
 
 def engagement_weight_calibration(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The effect of each part of the engagement score on churn, to revisit its equal weights."""
-    accounts = Warehouse.read(spark, folder, as_of).account_health
+    accounts = Warehouse.read(spark, source, as_of).account_health
     return churn_models.engagement_weight_calibration(accounts, as_of)
 
 
 def early_churn_model(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     as_of: datetime = DEFAULT_AS_OF,
     test_from: date = DEFAULT_TEST_FROM,
 ) -> DataFrame:
     """Each account's chance of churning, predicted from its first two weeks."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     return churn_models.early_churn_model(
         warehouse.accounts, warehouse.events, warehouse.deals, as_of.date(), test_from
     )

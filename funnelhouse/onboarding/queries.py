@@ -1,6 +1,5 @@
-"""The onboarding reports, computed straight from a folder with the five `kyc_` tables."""
+"""The onboarding reports, computed straight from the five `kyc_` tables."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +17,11 @@ from funnelhouse.onboarding import (
 )
 from funnelhouse.onboarding.steps import STATUSES, at_steps, distinct_events
 from funnelhouse.operators.reshape import crosstab
-from funnelhouse.sources.tables import InputFolder
+from funnelhouse.sources.tables import Source, Tables, open_tables
 
 # Applicants who sign up from this day on are held out from the completion model's training.
 DEFAULT_TEST_FROM = date(2026, 4, 25)
 
-Tables = Mapping[str, DataFrame]
-
 
 def _progress(tables: Tables) -> DataFrame:
     return funnel.user_progress(tables["kyc_events"])
@@ -38,196 +35,196 @@ def _equipment(tables: Tables) -> DataFrame:
     return segments.equipment(tables["kyc_devices"], tables["kyc_network"])
 
 
-def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+def user_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Each applicant's profile, device and network in one row, with their buckets."""
-    return _segments(InputFolder(spark, folder))
+    return _segments(open_tables(spark, source))
 
 
-def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every event with its step number, session timing and its user's segments."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return segments.enriched_events(tables["kyc_events"], tables["kyc_sessions"], _segments(tables))
 
 
-def user_step_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def user_step_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Which steps each user reached and passed."""
-    return funnel.user_step_matrix(_progress(InputFolder(spark, folder)))
+    return funnel.user_step_matrix(_progress(open_tables(spark, source)))
 
 
-def funnel_summary(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The users who reach, pass, fail and abandon each step, with rates and losses."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return funnel.funnel_summary(_progress(tables), tables["kyc_users"])
 
 
-def drop_off_by_step(spark: SparkSession, folder: str) -> DataFrame:
+def drop_off_by_step(spark: SparkSession, source: Source) -> DataFrame:
     """At which step users stop, without the rest of the drop-off report."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return funnel.drop_off_by_step(_progress(tables), tables["kyc_users"])
 
 
-def step_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def step_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Conversion from each step to the next, and the users who advance without passing."""
-    return funnel.step_conversion(_progress(InputFolder(spark, folder)))
+    return funnel.step_conversion(_progress(open_tables(spark, source)))
 
 
-def outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many users completed, failed or abandoned onboarding."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return funnel.outcome_summary(_progress(tables), tables["kyc_users"])
 
 
-def skipper_journeys(spark: SparkSession, folder: str) -> DataFrame:
+def skipper_journeys(spark: SparkSession, source: Source) -> DataFrame:
     """The full history of the users who reached the second step without passing the first."""
-    events = InputFolder(spark, folder)["kyc_events"]
+    events = open_tables(spark, source)["kyc_events"]
     return journeys.user_journeys(events, journeys.step_skippers(events))
 
 
-def last_outcome(spark: SparkSession, folder: str) -> DataFrame:
+def last_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's last event: approved, or the step where they stopped."""
-    return journeys.last_outcome(InputFolder(spark, folder)["kyc_events"])
+    return journeys.last_outcome(open_tables(spark, source)["kyc_events"])
 
 
-def last_known_state(spark: SparkSession, folder: str) -> DataFrame:
+def last_known_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's last known step, status, error and effort, in order of session time."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return journeys.last_known_state(tables["kyc_events"], tables["kyc_sessions"])
 
 
-def effort_to_approval(spark: SparkSession, folder: str) -> DataFrame:
+def effort_to_approval(spark: SparkSession, source: Source) -> DataFrame:
     """The steps, sessions, retries and time that approval cost each user."""
-    return journeys.effort_to_approval(InputFolder(spark, folder)["kyc_events"])
+    return journeys.effort_to_approval(open_tables(spark, source)["kyc_events"])
 
 
-def status_mix(spark: SparkSession, folder: str) -> DataFrame:
+def status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The mix of statuses at each step, by events and by users."""
-    return friction.status_mix(InputFolder(spark, folder)["kyc_events"])
+    return friction.status_mix(open_tables(spark, source)["kyc_events"])
 
 
-def status_by_retry_count(spark: SparkSession, folder: str) -> DataFrame:
+def status_by_retry_count(spark: SparkSession, source: Source) -> DataFrame:
     """A matrix of statuses per step and number of retries, to see whether retrying helps."""
-    events = at_steps(InputFolder(spark, folder)["kyc_events"]).where("retry_count IS NOT NULL")
+    events = at_steps(open_tables(spark, source)["kyc_events"]).where("retry_count IS NOT NULL")
     rows = ["kyc_step", "retry_count"]
     return crosstab(distinct_events(events, *rows, "status"), rows, "status", STATUSES)
 
 
-def error_codes_by_step(spark: SparkSession, folder: str) -> DataFrame:
+def error_codes_by_step(spark: SparkSession, source: Source) -> DataFrame:
     """The error codes behind the failures at each step."""
-    return friction.error_codes_by_step(InputFolder(spark, folder)["kyc_events"])
+    return friction.error_codes_by_step(open_tables(spark, source)["kyc_events"])
 
 
-def step_friction(spark: SparkSession, folder: str) -> DataFrame:
+def step_friction(spark: SparkSession, source: Source) -> DataFrame:
     """Duration, retries, failures and abandonment at every step."""
-    return friction.step_friction(InputFolder(spark, folder)["kyc_events"])
+    return friction.step_friction(open_tables(spark, source)["kyc_events"])
 
 
-def friction_summary(spark: SparkSession, folder: str) -> DataFrame:
+def friction_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Document, technical and process friction side by side."""
-    return friction.friction_summary(InputFolder(spark, folder)["kyc_events"])
+    return friction.friction_summary(open_tables(spark, source)["kyc_events"])
 
 
-def technical_friction(spark: SparkSession, folder: str) -> DataFrame:
+def technical_friction(spark: SparkSession, source: Source) -> DataFrame:
     """Failure rates on the upload and camera steps, by network and camera."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return friction.technical_friction(tables["kyc_events"], _equipment(tables))
 
 
-def failure_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def failure_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How camera, network and duration correlate with failure and abandonment at each step."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return friction.failure_correlations(tables["kyc_events"], _equipment(tables))
 
 
-def failure_odds(spark: SparkSession, folder: str) -> DataFrame:
+def failure_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The separate effects of camera, network and fraud risk on failing a technical step."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return models.failure_odds(tables["kyc_events"], _segments(tables))
 
 
-def session_durations(spark: SparkSession, folder: str) -> DataFrame:
+def session_durations(spark: SparkSession, source: Source) -> DataFrame:
     """An end time and a length for each session."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return sessions.session_durations(tables["kyc_sessions"], tables["kyc_events"])
 
 
-def duration_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
+def duration_by_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """The length of the final session, for users who completed and users who dropped out."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return sessions.duration_by_outcome(tables["kyc_sessions"], tables["kyc_events"])
 
 
-def success_by_daypart(spark: SparkSession, folder: str) -> DataFrame:
+def success_by_daypart(spark: SparkSession, source: Source) -> DataFrame:
     """The success rate of steps by the time of day at which the session began."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return sessions.success_by_time(tables["kyc_sessions"], tables["kyc_events"])
 
 
-def completion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def completion_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Completion and approval rates across ten profile, device and network attributes."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return comparisons.completion_by_segment(_progress(tables), _segments(tables))
 
 
-def at_risk_segments(spark: SparkSession, folder: str) -> DataFrame:
+def at_risk_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The five segments that complete onboarding least often."""
-    return comparisons.at_risk_segments(completion_by_segment(spark, folder))
+    return comparisons.at_risk_segments(completion_by_segment(spark, source))
 
 
-def segment_significance(spark: SparkSession, folder: str) -> DataFrame:
+def segment_significance(spark: SparkSession, source: Source) -> DataFrame:
     """For each attribute, whether its segments differ in completion by more than chance."""
-    return comparisons.segment_significance(completion_by_segment(spark, folder))
+    return comparisons.segment_significance(completion_by_segment(spark, source))
 
 
-def drop_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def drop_rate_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """How often users stop at each technical step, by network and camera."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return comparisons.drop_rate_by_segment(_progress(tables), _equipment(tables))
 
 
 def completion_model(
-    spark: SparkSession, folder: str, test_from: date = DEFAULT_TEST_FROM
+    spark: SparkSession, source: Source, test_from: date = DEFAULT_TEST_FROM
 ) -> DataFrame:
     """Each applicant's chance of completing, predicted from profile, device and network."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return models.completion_model(
         tables["kyc_users"], _segments(tables), _progress(tables), test_from
     )
 
 
-def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Which columns of the enriched events the joins leave most incomplete."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return audit.column_profile(tables["kyc_events"], tables["kyc_sessions"], _segments(tables))
 
 
-def key_integrity(spark: SparkSession, folder: str) -> DataFrame:
+def key_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """Whether users and sessions line up across the five sources."""
-    return audit.key_integrity(InputFolder(spark, folder))
+    return audit.key_integrity(open_tables(spark, source))
 
 
-def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+def value_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The make-up of applicants, devices, networks and events."""
-    return audit.category_counts(InputFolder(spark, folder))
+    return audit.category_counts(open_tables(spark, source))
 
 
-def histograms(spark: SparkSession, folder: str) -> DataFrame:
+def histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Histograms of event durations and of the latency under which events ran."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return distributions.event_histograms(tables["kyc_events"], tables["kyc_network"])
 
 
-def network_distributions(spark: SparkSession, folder: str) -> DataFrame:
+def network_distributions(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of packet loss, upload speed and latency for each network type."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return distributions.network_distributions(tables["kyc_events"], tables["kyc_network"])
 
 
-def network_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def network_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Histograms of packet loss, upload speed and latency for each network type."""
-    tables = InputFolder(spark, folder)
+    tables = open_tables(spark, source)
     return distributions.network_histograms(tables["kyc_events"], tables["kyc_network"])
 
 
-def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Cheap estimates of the quartiles and the slow tail of each step's duration."""
-    return distributions.approx_duration_quantiles(InputFolder(spark, folder)["kyc_events"])
+    return distributions.approx_duration_quantiles(open_tables(spark, source)["kyc_events"])

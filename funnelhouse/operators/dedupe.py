@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import column, literal
-from funnelhouse.operators.relational import derive, scalar, stack, summarise
+from funnelhouse.operators.relational import derive, fits_one_task, scalar, stack, summarise
 
 COPIES_PER_BLOCK = 50_000
 
@@ -64,7 +64,11 @@ def with_surrogate_key(df: DataFrame, name: str, prefix: str) -> DataFrame:
         counted,
         _digest=row_digest(df.columns),
         _first=f"explode(sequence(1L, _copies, {COPIES_PER_BLOCK}L))",
-    ).repartition(df.sparkSession.sparkContext.defaultParallelism, "_digest", "_first")
+    )
+    if not fits_one_task(df):
+        # Blocks are tiny until spelled out, so without a number Spark would merge their tasks.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, "_digest", "_first")
     copies = derive(
         blocks, _copy=f"explode(sequence(_first, least(_first + {COPIES_PER_BLOCK - 1}, _copies)))"
     )

@@ -10,12 +10,12 @@ from funnelhouse.functions.logic import literal
 from funnelhouse.operators.dedupe import dropped_rows
 from funnelhouse.operators.joins import lookup
 from funnelhouse.operators.relational import derive, stack
-from funnelhouse.plans import transform
-from funnelhouse.plans.load import require_finished_loads, stage_tables
+from funnelhouse.plans import load, transform
 from funnelhouse.plans.steps import (
+    SUCCESS,
     Published,
     Recipe,
-    is_up_to_date,
+    latest_run,
     layer_report,
     logged_layer,
     output_store,
@@ -117,11 +117,12 @@ def build_star(
 
 
 def _clean_layer(given: InputFolder, store: Store, as_of: datetime) -> dict[str, DataFrame]:
-    """The stored clean layer if it was built for this instant, else the same tables as views."""
-    require_finished_loads(store)
-    if is_up_to_date(store, transform.LAYER, as_of):
+    """The clean layer as stored, if built for this instant since the last load, else as views."""
+    load.require_finished_loads(store)
+    latest = latest_run(store, load.LAYER, transform.LAYER)
+    if latest and (latest.layer, latest.status, latest.as_of) == (transform.LAYER, SUCCESS, as_of):
         return {n: store.read(n) for n in (*CLEAN_TABLES, REPEATED_IDS, REPEATED_DELIVERIES)}
-    warehouse = Warehouse(stage_tables(given, store), as_of)
+    warehouse = Warehouse(load.stage_tables(given, store), as_of)
     staged_events = warehouse.tables["stage_product_events"]
     return {
         "clean_geography": warehouse.clean_geography,

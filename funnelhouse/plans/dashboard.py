@@ -9,11 +9,10 @@ from funnelhouse.functions.logic import literal
 from funnelhouse.kpis import dashboard
 from funnelhouse.kpis.extracts import Extracts
 from funnelhouse.operators.relational import stack, summarise
-from funnelhouse.plans.load import require_finished_loads, stage_tables
+from funnelhouse.plans.nightly import published_tables
 from funnelhouse.plans.steps import output_store, run_step, run_steps, write_tables
 from funnelhouse.session import checkpoint
-from funnelhouse.sources.tables import InputFolder
-from funnelhouse.warehouse import activation, events, star
+from funnelhouse.warehouse import activation, star
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
 TABLE_PREFIX = "dashboard_"
@@ -60,9 +59,8 @@ def dashboard_extracts(
     extract, and that extract's name, slicers and size.
     """
     store = output_store(spark, output, "dashboard")
-    run_step("check_loads", lambda: require_finished_loads(store))
-    warehouse = Warehouse(stage_tables(InputFolder(spark, folder), store), as_of)
-    activity = events.event_activity(warehouse.tables["stage_product_events"], "country_code")
+    warehouse = Warehouse(published_tables(spark, folder, store.root), as_of)
+    activity = warehouse.activity_through("country_code")
     facts = run_steps(
         spark,
         {

@@ -18,6 +18,7 @@ from funnelhouse.plans.steps import (
     FAILED,
     PENDING,
     SUCCESS,
+    logged_layer,
     output_store,
     run_step,
     run_steps,
@@ -34,6 +35,7 @@ from funnelhouse.warehouse import extracts
 # The load time for callers that name none. It stands for the night, and is not the wall clock.
 DEFAULT_LOADED_AT = datetime(2026, 5, 21, 2)
 
+LAYER = "load"
 LOAD_LOG = "load_log"
 QUARANTINE = "quarantine_lines"
 BATCH = "batch_id"
@@ -182,8 +184,9 @@ def load_extracts(
 
     Bad lines are quarantined and unreadable files are logged; neither stops the rest.
     """
-    given, store = InputFolder(spark, folder), output_store(spark, output, "load")
-    return load_delivery(delivered_lines(given, store, delivery), given, store, loaded_at)
+    given, store = InputFolder(spark, folder), output_store(spark, output, LAYER)
+    with logged_layer(store, LAYER, loaded_at):
+        return load_delivery(delivered_lines(given, store, delivery), given, store, loaded_at)
 
 
 def _readable_records(lines: DataFrame, store: Store, listing: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """The whole night in one job: load, clean, model."""
 
+from collections import ChainMap
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.plans import analytics, load, transform
-from funnelhouse.plans.steps import logged_layer, output_store
-from funnelhouse.sources.tables import InputFolder
+from funnelhouse.plans.steps import SUCCESS, latest_run, logged_layer, output_store
+from funnelhouse.sources.store import Store
+from funnelhouse.sources.tables import InputFolder, Tables
 
 # Files are loaded this long before the instant that the night's tables describe.
 LOAD_LEAD = timedelta(hours=1)
@@ -39,7 +41,7 @@ def nightly_warehouse_run(
     finds the delivery loaded and rebuilds the same tables.
     """
     given, store = InputFolder(spark, folder), output_store(spark, output, "nightly")
-    with logged_layer(store, "load", as_of):
+    with logged_layer(store, load.LAYER, as_of):
         transform.check_inputs(given)
         lines = load.delivered_lines(given, store, delivery)
         load.load_delivery(lines, given, store, as_of - LOAD_LEAD)
@@ -48,3 +50,17 @@ def nightly_warehouse_run(
     with logged_layer(store, analytics.LAYER, as_of):
         star = analytics.build_star({name: t.rows for name, t in clean.items()}, store, as_of)
     return star["fact_account_activation"].rows.selectExpr(*HEALTH_COLUMNS)
+
+
+def published_tables(spark: SparkSession, folder: str, output: str) -> Tables:
+    """A source for reports that has all that the jobs have added to the input folder.
+
+    That is the loaded batches and, if the star was rebuilt since the last load, the event fact.
+    """
+    store = Store(spark, output)
+    load.require_finished_loads(store)
+    tables = load.stage_tables(InputFolder(spark, folder), store)
+    latest = latest_run(store, load.LAYER, analytics.LAYER)
+    if latest is None or (latest.layer, latest.status) != (analytics.LAYER, SUCCESS):
+        return tables
+    return ChainMap({"fact_product_events": store.read("fact_product_events")}, tables)

@@ -10,11 +10,12 @@ from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.logic import Value, literal
+from funnelhouse.functions.logic import Value, one_of
 from funnelhouse.operators.relational import literal_table, summarise
+from funnelhouse.sources.schemas import ddl
 from funnelhouse.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -166,10 +167,9 @@ def logged_layer(store: Store, layer: str, as_of: datetime) -> Iterator[None]:
     record(SUCCESS)
 
 
-def is_up_to_date(store: Store, layer: str, as_of: datetime) -> bool:
-    """Whether the layer's latest run was for this instant and ended well."""
+def latest_run(store: Store, *layers: str) -> Row | None:
+    """The newest run log entry of any of the layers, to tell whether one has outdated another."""
     if not store.is_complete(RUN_LOG):
-        return False
-    entries = store.read(RUN_LOG).where(f"layer = {literal(layer)}")
-    latest = entries.orderBy(F.desc("started_at"), F.desc("ended_at")).first()
-    return latest is not None and (latest.status, latest.as_of) == (SUCCESS, as_of)
+        return None
+    entries = store.read(RUN_LOG, ddl(_RUN_LOG_SCHEMA)).where(one_of("layer", layers))
+    return entries.orderBy(F.desc("started_at"), F.desc("ended_at")).first()

@@ -12,7 +12,12 @@ from funnelhouse.sources.csv_files import csv_writer
 from funnelhouse.sources.files import exists, list_names
 
 _COMPLETION_MARKER = "_SUCCESS"
-_WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Whatever the cluster's defaults, a replacement leaves no old partition and marks its end.
+_REPLACE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class Store:
@@ -49,7 +54,7 @@ class Store:
         """
         self._require_own_folder(name)
         rows = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = rows.write.mode("overwrite").option(_WRITE_MARKER_OPTION, "true")
+        writer = rows.write.mode("overwrite").options(**_REPLACE_OPTIONS)
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
         written = self.read(name, df.schema)
         return written.selectExpr(*map(column, df.columns)) if partition_by else written
@@ -57,7 +62,7 @@ class Store:
     def replace_csv(self, name: str, df: DataFrame) -> None:
         """Replace a table that is kept as CSV files."""
         self._require_own_folder(name)
-        csv_writer(df).mode("overwrite").option(_WRITE_MARKER_OPTION, "true").save(self.path(name))
+        csv_writer(df).mode("overwrite").options(**_REPLACE_OPTIONS).save(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table."""

@@ -1,20 +1,26 @@
-"""The input folder, which holds each table as a Parquet file or folder NAME.parquet."""
+"""The input folder, which holds each table as a file or folder NAME.parquet or NAME.csv."""
 
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.sources.files import list_names
+from funnelhouse.sources.csv_files import read_text_csv, read_typed_csv
+from funnelhouse.sources.files import exists, list_names
 from funnelhouse.sources.schemas import TABLES, ddl
 
-SUFFIX = ".parquet"
+Tables = Mapping[str, DataFrame]
+
+# Where a report finds its tables: the path of an input folder, or DataFrames by table name.
+Source = str | Tables
+
+_FORMATS = ("parquet", "csv")
 
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, or stores it with another type."""
 
 
-class InputFolder(Mapping[str, DataFrame]):
+class InputFolder(Tables):
     """The tables of a folder by name, read with their declared schemas and never written."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -22,27 +28,39 @@ class InputFolder(Mapping[str, DataFrame]):
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
+        """A table with its declared columns. In CSV, a value that doesn't fit is read as null."""
         if name not in TABLES:
             return self.as_stored(name)
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+        if self._is_csv(name):
+            typed = read_typed_csv(self.spark, self.path(name, "csv"), TABLES[name])
+            return typed.drop("bad_columns")
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
-        names = list_names(self.spark, self.folder)
-        return (name.removesuffix(SUFFIX) for name in names if name.endswith(SUFFIX))
+        entries = (entry.rpartition(".") for entry in list_names(self.spark, self.folder))
+        return iter(dict.fromkeys(name for name, _, suffix in entries if suffix in _FORMATS))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def __contains__(self, name: object) -> bool:
-        return name in iter(self)
+        return any(exists(self.spark, self.path(name, suffix)) for suffix in _FORMATS)
+
+    def path(self, name: str, suffix: str = "parquet") -> str:
+        """Where a table is expected."""
+        return f"{self.folder}/{name}.{suffix}"
 
     def as_stored(self, name: str) -> DataFrame:
-        """Read a table with the schema that its files state."""
-        return self.spark.read.parquet(self._path(name))
+        """A table with the columns and types that its files state."""
+        if self._is_csv(name):
+            return read_text_csv(self.spark, self.path(name, "csv"))
+        return self.spark.read.parquet(self.path(name))
 
     def check_schema(self, name: str) -> None:
         """Fail if the files contradict the declaration; Spark would read a lost column as nulls."""
         stored = dict(self.as_stored(name).dtypes)
+        if self._is_csv(name):
+            stored = {field: TABLES[name].get(field) for field in stored}
         problems = [
             f"{field} should be {data_type} but is {stored.get(field, 'missing')}"
             for field, data_type in TABLES[name].items()
@@ -51,5 +69,11 @@ class InputFolder(Mapping[str, DataFrame]):
         if problems:
             raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}{SUFFIX}"
+    def _is_csv(self, name: str) -> bool:
+        has_csv = exists(self.spark, self.path(name, "csv"))
+        return has_csv and not exists(self.spark, self.path(name))
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of a source by name."""
+    return source if isinstance(source, Mapping) else InputFolder(spark, source)

@@ -1,13 +1,13 @@
 """How the warehouse's tables derive from one another."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.sources.tables import InputFolder
+from funnelhouse.sources.tables import Source, Tables, open_tables
 from funnelhouse.warehouse import activation, cleaning, events, rates, star
 
 # The reporting instant for callers that name none. No result depends on the wall clock.
@@ -19,16 +19,17 @@ class Warehouse:
     """Lazy views over the stage tables at one reporting instant.
 
     Nothing is stored, and a view opens only the tables it needs. Reports build on the leanest
-    view that has their columns; the jobs in `funnelhouse.plans` store the full tables.
+    view that has their columns; the jobs in `funnelhouse.plans` store the full tables. If `tables`
+    has the stored event fact, it is read instead of being derived from the staged events again.
     """
 
-    tables: Mapping[str, DataFrame]
+    tables: Tables
     as_of: datetime = DEFAULT_AS_OF
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> "Warehouse":
-        """The warehouse over the Parquet tables of a folder."""
-        return cls(InputFolder(spark, folder), as_of)
+    def read(cls, spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> Self:
+        """The warehouse over an input folder, or over DataFrames by table name."""
+        return cls(open_tables(spark, source), as_of)
 
     @cached_property
     def clean_geography(self) -> DataFrame:
@@ -99,7 +100,13 @@ class Warehouse:
     @cached_property
     def activity(self) -> DataFrame:
         """The event fact, narrowed to who did what and when."""
-        return events.event_activity(self.tables["stage_product_events"])
+        return self.activity_through("event_date")
+
+    def activity_through(self, last_column: str) -> DataFrame:
+        """The event fact with at least the staged columns up to the named one."""
+        if "fact_product_events" in self.tables:
+            return events.stored_activity(self.tables["fact_product_events"])
+        return events.event_activity(self.tables["stage_product_events"], last_column)
 
     @cached_property
     def account_health(self) -> DataFrame:

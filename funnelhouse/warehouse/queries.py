@@ -1,4 +1,4 @@
-"""The warehouse's tables and quality reports, computed straight from a folder of stage tables."""
+"""The warehouse's tables and quality reports, computed straight from the stage tables."""
 
 from datetime import datetime
 
@@ -6,90 +6,93 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.operators.keys import check_relationships
 from funnelhouse.sources.schemas import STAGE_PREFIX
-from funnelhouse.sources.tables import InputFolder
+from funnelhouse.sources.tables import InputFolder, Source, open_tables
 from funnelhouse.warehouse import activation, calendars, events, quality, rates, star, usage
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
 
-def _staged_events(spark: SparkSession, folder: str) -> DataFrame:
-    return InputFolder(spark, folder)["stage_product_events"]
+def _staged_events(spark: SparkSession, source: Source) -> DataFrame:
+    return open_tables(spark, source)["stage_product_events"]
 
 
-def _stage_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    tables = InputFolder(spark, folder)
-    return {name: tables.as_stored(name) for name in tables if name.startswith(STAGE_PREFIX)}
+def _stage_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    tables = open_tables(spark, source)
+    read = tables.as_stored if isinstance(tables, InputFolder) else tables.get
+    return {name: read(name) for name in tables if name.startswith(STAGE_PREFIX)}
 
 
-def clean_geography(spark: SparkSession, folder: str) -> DataFrame:
+def clean_geography(spark: SparkSession, source: Source) -> DataFrame:
     """One normalised row per country code, from all loads of the country list."""
-    return Warehouse.read(spark, folder).clean_geography
+    return Warehouse.read(spark, source).clean_geography
 
 
-def clean_accounts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_accounts(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """The current accounts, with standard text, quality flags, age and trial length."""
-    return Warehouse.read(spark, folder, as_of).clean_accounts
+    return Warehouse.read(spark, source, as_of).clean_accounts
 
 
-def clean_users(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_users(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The current users, with standard text, quality flags and how recently they were seen."""
-    return Warehouse.read(spark, folder, as_of).clean_users
+    return Warehouse.read(spark, source, as_of).clean_users
 
 
-def clean_deals(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_deals(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The current deals, with euro values, durations, outcome and quality flags."""
-    return Warehouse.read(spark, folder, as_of).clean_deals
+    return Warehouse.read(spark, source, as_of).clean_deals
 
 
-def clean_product_events(spark: SparkSession, folder: str) -> DataFrame:
+def clean_product_events(spark: SparkSession, source: Source) -> DataFrame:
     """The event log without tests, with ids, dates, canonical names and quality flags."""
-    return events.clean_product_events(_staged_events(spark, folder))
+    return events.clean_product_events(_staged_events(spark, source))
 
 
-def event_name_mapping(spark: SparkSession, folder: str) -> DataFrame:
+def event_name_mapping(spark: SparkSession, source: Source) -> DataFrame:
     """Every event name in use and its volume, to find the spellings that still need mapping."""
-    return events.event_name_mapping(_staged_events(spark, folder))
+    return events.event_name_mapping(_staged_events(spark, source))
 
 
-def deals_at_historic_rates(spark: SparkSession, folder: str) -> DataFrame:
+def deals_at_historic_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Deal value at the rate of the day beside that at today's, to show the currency effect."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return rates.value_at_historic_rates(warehouse.priced_deals, warehouse.tables["currency_rates"])
 
 
-def dim_account(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dim_account(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The account dimension: place, churn and trial flags, and signup cohort."""
-    return Warehouse.read(spark, folder, as_of).dim_account
+    return Warehouse.read(spark, source, as_of).dim_account
 
 
-def dim_user(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dim_user(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The user dimension, with the segment, channel and place of each user's account."""
-    return Warehouse.read(spark, folder, as_of).dim_user
+    return Warehouse.read(spark, source, as_of).dim_user
 
 
-def fact_deals(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fact_deals(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The deal fact, with date keys and catch-alls for missing foreign keys."""
-    return Warehouse.read(spark, folder, as_of).fact_deals
+    return Warehouse.read(spark, source, as_of).fact_deals
 
 
-def fact_product_events(spark: SparkSession, folder: str) -> DataFrame:
+def fact_product_events(spark: SparkSession, source: Source) -> DataFrame:
     """The event fact: each dated event once, however often it was delivered."""
-    return events.fact_product_events(_staged_events(spark, folder))
+    return events.fact_product_events(_staged_events(spark, source))
 
 
 def account_milestones(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each account's first and last key events, features used and time to activate."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     active = activation.with_activity(warehouse.accounts, warehouse.activity, as_of)
     return active.selectExpr("account_id", *activation.MILESTONE_COLUMNS)
 
 
 def account_seats_and_deals(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each account's recently active users, seats, seat utilisation and deal totals."""
-    warehouse = Warehouse.read(spark, folder, as_of)
+    warehouse = Warehouse.read(spark, source, as_of)
     active = activation.with_activity(warehouse.accounts, warehouse.activity, as_of)
     seated = activation.with_seats(active, warehouse.users)
     return activation.with_deals(seated, warehouse.fact_deals).selectExpr(
@@ -98,64 +101,63 @@ def account_seats_and_deals(
 
 
 def fact_account_activation(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per account: milestones, seats, deals, engagement score, health and funnel stage."""
-    return Warehouse.read(spark, folder, as_of).fact_account_activation
+    return Warehouse.read(spark, source, as_of).fact_account_activation
 
 
-def event_type_usage(spark: SparkSession, folder: str) -> DataFrame:
+def event_type_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The event type dimension, with the events, accounts and users of each type."""
-    return usage.event_type_usage(Warehouse.read(spark, folder).activity)
+    return usage.event_type_usage(Warehouse.read(spark, source).activity)
 
 
-def calendar_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_daily_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The date dimension with daily events, new deals and new accounts, quiet days included."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     return usage.daily_activity(
         calendars.dim_date(spark), warehouse.activity, warehouse.dated_deals, warehouse.accounts
     )
 
 
-def rolling_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """The reporting calendar, from two years before the latest load to one year after."""
-    return calendars.rolling_calendar(calendars.day_of_latest_load(_staged_events(spark, folder)))
+    return calendars.rolling_calendar(calendars.day_of_latest_load(_staged_events(spark, source)))
 
 
-def period_to_date_totals(spark: SparkSession, folder: str) -> DataFrame:
+def period_to_date_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Usage and new deals for month, quarter and year to date and the trailing months."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     today = calendars.day_of_latest_load(warehouse.tables["stage_product_events"])
     deals = star.dated_deals(warehouse.priced_deals)
     return usage.period_totals(calendars.reporting_periods(today), warehouse.activity, deals)
 
 
-def stage_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact size and latest load of every stage table found in the folder."""
-    return quality.inventory(_stage_tables(spark, folder))
+def stage_inventory(spark: SparkSession, source: Source) -> DataFrame:
+    """The exact size and latest load of every stage table found in the source."""
+    return quality.inventory(_stage_tables(spark, source))
 
 
-def stage_load_history(spark: SparkSession, folder: str) -> DataFrame:
+def stage_load_history(spark: SparkSession, source: Source) -> DataFrame:
     """The size of every staged batch beside the one before, to spot short or doubled loads."""
-    return quality.load_history(_stage_tables(spark, folder))
+    return quality.load_history(_stage_tables(spark, source))
 
 
-def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated and missing keys, undated facts and currencies with several current rates."""
-    return quality.constraint_violations(InputFolder(spark, folder))
+    return quality.constraint_violations(open_tables(spark, source))
 
 
-def quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def quality_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Rates of missing and unmapped values, and of test events, per table and batch."""
-    warehouse = Warehouse.read(spark, folder)
+    warehouse = Warehouse.read(spark, source)
     staged_events = warehouse.tables["stage_product_events"]
     return quality.quality_monitor(warehouse.flagged_tables, staged_events)
 
 
-def star_relationship_check(spark: SparkSession, folder: str) -> DataFrame:
+def star_relationship_check(spark: SparkSession, source: Source) -> DataFrame:
     """For each relationship of the star, the foreign keys that are null or lead nowhere."""
-    warehouse = Warehouse.read(spark, folder)
-    staged_events = warehouse.tables["stage_product_events"]
+    warehouse = Warehouse.read(spark, source)
     # Only keys are checked, so each table is stood in for by the leanest view with its keys.
     tables = {
         "dim_date": calendars.dim_date(spark),
@@ -164,7 +166,7 @@ def star_relationship_check(spark: SparkSession, folder: str) -> DataFrame:
         "dim_account": warehouse.accounts,
         "dim_user": warehouse.users,
         "fact_deals": warehouse.dated_deals,
-        "fact_product_events": events.event_activity(staged_events, through="country_code"),
+        "fact_product_events": warehouse.activity_through("country_code"),
         "fact_account_activation": warehouse.accounts,
     }
     return check_relationships(tables, star.STAR_KEYS, star.RELATIONSHIPS, weight="event_count")

@@ -1,11 +1,14 @@
 """Exchange rates: a history of periods per currency, in which a null end marks the current one."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import all_present, flag
 from funnelhouse.operators.dedupe import last_per_key
 from funnelhouse.operators.joins import attach, lookup
-from funnelhouse.operators.relational import derive, stack, summarise
+from funnelhouse.operators.relational import derive, literal_table, stack, summarise
+from funnelhouse.sources.schemas import TABLES
 
 RATE_KEY = ("currency_code", "effective_from")
 UPDATE_SCHEMA = {
@@ -14,11 +17,21 @@ UPDATE_SCHEMA = {
     "effective_from": "date",
 }
 
+# Euros per unit for a warehouse that starts without rates of its own, and their first day.
+STARTING_RATES = {"EUR": "1", "GBP": "1.17", "DKK": "0.134", "NOK": "0.087", "SEK": "0.088"}
+STARTING_DAY = date(2024, 1, 1)
+
 
 def _in_euros(rate: str) -> str:
     return f"CAST(round(amount * {rate}, 2) AS DECIMAL(18, 2))"
 
 
+def starting_rates(spark: SparkSession) -> DataFrame:
+    """A history with one open period for each of the `STARTING_RATES`."""
+    rows = [(code, rate, STARTING_DAY, None, None) for code, rate in STARTING_RATES.items()]
+    return literal_table(spark, TABLES["currency_rates"], rows)
+
+
 def current_rates(rates: DataFrame) -> DataFrame:
     """One rate per currency. Of several open periods the newest counts, so no deal is doubled."""
     open_periods = rates.where("effective_to IS NULL").selectExpr(

@@ -11,6 +11,7 @@ from funnelhouse.kpis import dashboard
 from funnelhouse.operators.relational import literal_table
 from funnelhouse.plans import merges, onboarding_reports
 from funnelhouse.plans.dashboard import TABLE_PREFIX, dashboard_extracts
+from funnelhouse.plans.nightly import published_tables
 from funnelhouse.plans.steps import StepFailed
 from funnelhouse.sources.schemas import FEEDS, ONBOARDING_TABLES
 from funnelhouse.sources.store import Store
@@ -177,29 +178,43 @@ def run(command, **options):
     cli.main([*command.split(), *(f"--{n.replace('_', '-')}={v}" for n, v in options.items())])
 
 
-def test_the_command_line_loads_a_folder_of_csv_files(spark, tmp_path, capsys):
-    delivered = tmp_path / "delivery" / "geography" / "list.csv"
-    delivered.parent.mkdir(parents=True)
-    delivered.write_text(",".join(FEEDS["geography"]) + '\nSE,"Sweden, North",,,SEK,\nshort\n')
-    run(
-        "job load_extracts",
-        input=write_folder(tmp_path / "in"),
-        output=tmp_path / "out",
-        delivery=tmp_path / "delivery",
-        loaded_at="2026-06-01T02:00",
-    )
-    store = Store(spark, tmp_path / "out")
-    assert "SUCCESS" in capsys.readouterr().out
-    assert store.read("stage_geography").select("country_name").collect() == [("Sweden, North",)]
-    assert [row.line_no for row in store.read("quarantine_lines").collect()] == [3]
-
-
-def test_the_command_line_saves_a_report_but_never_over_a_folder(spark, sample, tmp_path):
-    options = {"input": sample("0.001"), "output": tmp_path / "funnel.csv"}
-    run("onboarding funnel_summary", **options)
-    assert spark.read.csv(str(options["output"]), header=True).count() == 10
+def test_a_new_warehouse_goes_from_csv_files_to_a_report(spark, tmp_path):
+    def deliver(night, feed, *lines):
+        path = tmp_path / night / feed / "1.csv"
+        path.parent.mkdir(parents=True)
+        path.write_bytes("\r\n".join([",".join(FEEDS[feed]), *lines]).encode())
+
+    def event_counts(saved):
+        options = {"input": places["input"], "published": places["output"], "as_of": "2026-06-02"}
+        run("warehouse account_milestones", save=tmp_path / saved, **options)
+        report = spark.read.parquet(str(tmp_path / saved))
+        return report.select("account_id", "total_event_count").collect()
+
+    places = {"input": tmp_path / "in", "output": tmp_path / "out"}
+    login = ",login,u1,a1,,2026-05-30 08:00:00.000,,,,,,,0,"
+    deliver("first", "accounts", 'a1,"Ash, Ltd",,,,,,,,,active,', "cut short")
+    deliver("first", "product_events", "e1" + login, "e1" + login)
+    deliver("second", "product_events", "e2" + login)
+
+    run("job create_missing_inputs", input=places["input"])
+    run("job nightly_warehouse_run", **places, delivery=tmp_path / "first", as_of="2026-06-01")
+    assert Store(spark, places["output"]).read("quarantine_lines").first().line_no == 3
+    assert "fact_product_events" in published_tables(spark, *places.values())
+    assert event_counts("from_the_stored_fact") == [("a1", 1)]
+
+    run("job load_extracts", **places, delivery=tmp_path / "second", loaded_at="2026-06-02")
+    assert "fact_product_events" not in published_tables(spark, *places.values())
+    assert event_counts("from_the_stage") == [("a1", 2)]
+
+
+def test_a_report_runs_on_csv_sources_and_is_never_saved_over_a_folder(spark, sample, tmp_path):
+    for name in ("kyc_events", "kyc_users"):
+        connect(sample("0.001")).execute(f"COPY {name} TO '{tmp_path / name}.csv'")
+    run("onboarding funnel_summary", input=tmp_path, save=tmp_path / "funnel")
+    saved = spark.read.parquet(str(tmp_path / "funnel"))
+    assert_matches_definition(saved, sample("0.001"), "kyc_funnel_summary")
     with pytest.raises(Exception, match="already exists"):
-        run("onboarding funnel_summary", **options)
+        run("onboarding funnel_summary", input=tmp_path, save=tmp_path / "kyc_users.csv")
 
 
 def test_the_command_line_runs_a_stream_and_insists_on_a_reporting_instant(spark, tmp_path, capsys):

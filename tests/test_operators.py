@@ -67,7 +67,7 @@ def test_first_and_last_row_per_key_break_ties_by_the_other_columns(spark):
     assert_same_rows(dedupe.last_per_key(df, ["key"], ["at"]).collect(), [rows[2], rows[4]])
 
 
-def test_surrogate_keys_are_unique_and_independent_of_the_layout(spark, monkeypatch):
+def test_surrogate_keys_are_unique_and_independent_of_the_layout(spark, any_size, monkeypatch):
     monkeypatch.setattr(dedupe, "COPIES_PER_BLOCK", 3)
     rows = [("a", None), (None, "a"), ("a", ""), ("a,", "b"), ("a", ",b"), *[("x", "y")] * 10]
     schema = {"p": "string", "q": "string"}

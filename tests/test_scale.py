@@ -53,10 +53,10 @@ def test_numbering_spreads_a_hot_group(spark, skewed):
     assert numbered.where("n <> IF(k = 0, id / 3 + 1, 1)").isEmpty()
 
 
-def test_surrogate_keys_spread_a_huge_group_of_copies(spark, monkeypatch):
+def test_surrogate_keys_spread_a_huge_group_of_copies(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(dedupe, "COPIES_PER_BLOCK", 2000)
     keyed = dedupe.with_surrogate_key(spark.range(ROWS).selectExpr("'same' AS v"), "id", "")
-    assert largest_task_share(keyed, "id") < 2 / spark.sparkContext.defaultParallelism
+    assert largest_task_share(keyed, "id") < 0.25
 
 
 def test_the_latest_batch_is_filtered_in_the_scan(spark, sample, plan_of):
