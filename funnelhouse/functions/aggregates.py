@@ -4,9 +4,9 @@ from funnelhouse.functions.logic import only_if
 
 
 def last_non_null(value: str, *order: str) -> str:
-    """The last value that isn't null, by the `order` expressions with null lowest."""
-    position = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
-    return f"max_by({value}, {only_if(f'{value} IS NOT NULL', position)})"
+    """The last non-null value by the `order` expressions, null lowest; of ties, the greatest."""
+    placed = f"struct({', '.join(order)}, {value} AS _value)"
+    return f"max({only_if(f'{value} IS NOT NULL', placed)})._value"
 
 
 def first_value_by(value: str, order: str) -> str:

@@ -9,15 +9,10 @@ from funnelhouse.onboarding.segments import TIMING_COLUMNS, session_timing
 from funnelhouse.onboarding.steps import SESSION, USER, count_events, step_number
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.keys import key_presence
-from funnelhouse.operators.profiling import audit_tables, profile_columns, value_counts
+from funnelhouse.operators.profiling import profile_columns, value_counts
 from funnelhouse.operators.relational import derive, scalar, summarise
 
 
-def table_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Size, repeats, missing and distinct values and a numeric summary of every raw column."""
-    return audit_tables(sources).drop("value_count")
-
-
 def column_profile(events: DataFrame, sessions: DataFrame, segments: DataFrame) -> DataFrame:
     """How incomplete each column of the enriched event table is, worst first.
 

@@ -53,21 +53,19 @@ def last_known_state(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     tracked = ("kyc_step", "status", "error_code", "duration_seconds", "retry_count")
     known = derive(events.where(HAS_USER), kyc_step=only_if(one_of("kyc_step", STEPS), "kyc_step"))
-    per_session = summarise(
-        known,
-        SESSION,
-        last_id="max(event_id)",
-        **{f"last_{name}": last_non_null(name, "event_id") for name in tracked},
-        **{f"{name}_at": f"max({only_if(f'{name} IS NOT NULL', 'event_id')})" for name in tracked},
-    )
+    latest = {
+        name: f"max({only_if(f'{name} IS NOT NULL', f'(event_id, {name} AS value)')})"
+        for name in tracked
+    }
+    per_session = summarise(known, SESSION, event_id="max(event_id)", **latest)
     by_start = ("session_start IS NULL", "session_start")
     return summarise(
         attach(per_session, [sessions], SESSION),
         USER,
-        event_id=last_non_null("last_id", *by_start, "last_id"),
-        session_id=last_non_null("session_id", *by_start, "last_id"),
+        event_id=last_non_null("event_id", *by_start),
+        session_id=last_non_null("session_id", *by_start, "event_id"),
         session_start="max(session_start)",
-        **{name: last_non_null(f"last_{name}", *by_start, f"{name}_at") for name in tracked},
+        **{name: f"{last_non_null(name, *by_start)}.value" for name in tracked},
     )
 
 

@@ -4,18 +4,18 @@ Cells are laid out as rows and counted by value, so the work spreads over the cl
 columns there are, and a frequent value is reduced before it is shuffled.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from funnelhouse.functions.logic import column, literal, only_if
 from funnelhouse.functions.numbers import finite, rounded_percent
 from funnelhouse.operators.distributions import describe
 from funnelhouse.operators.joins import attach, densify
 from funnelhouse.operators.ordering import with_group_totals
-from funnelhouse.operators.relational import derive, literal_table, stack, summarise
+from funnelhouse.operators.relational import derive, literal_table, reusable, stack, summarise
 from funnelhouse.operators.reshape import melt
 
 _CATALOGUE = {
@@ -27,88 +27,67 @@ _CATALOGUE = {
 }
 
 
-@dataclass(frozen=True)
-class _Listed:
-    """A column of one of the profiled tables, under a number that is cheap to shuffle."""
+class _Values(NamedTuple):
+    """The distinct values of many columns, each column under a number that is cheap to shuffle.
 
-    number: int
-    table: str
-    name: str
-    position: int
-    data_type: str
+    In `counts` a value stands in the slot for its type, so that no cast can merge two values.
+    """
 
+    catalogue: DataFrame
+    counts: DataFrame
+    slots: dict[DataType, str]
 
-def _list_columns(tables: Mapping[str, DataFrame], weight: str | None) -> list[_Listed]:
-    listed = []
-    for table, df in tables.items():
-        for position, (name, data_type) in enumerate(df.dtypes, 1):
-            if name != weight:
-                listed.append(_Listed(len(listed), table, name, position, data_type))
-    return listed
-
-
-def _cells(
-    df: DataFrame, columns: Sequence[_Listed], slots: Mapping[str, str], weight: str | None
-) -> DataFrame:
-    """One row per cell. A value stands in the slot for its type, so no cast can merge values."""
-    cells = []
-    for listed in columns:
-        values = {t: f"CAST(NULL AS {t})" for t in slots} | {listed.data_type: column(listed.name)}
-        cells += [str(listed.number), *values.values()]
-    return df.selectExpr(
-        f"{column(weight) if weight else 1} AS _rows",
-        f"stack({len(columns)}, {', '.join(cells)}) AS (_column, {', '.join(slots.values())})",
-    )
 
+def _count_values(tables: Mapping[str, DataFrame], weight: str | None = None) -> _Values:
+    types = dict.fromkeys(f.dataType for df in tables.values() for f in df.schema)
+    slots = {data_type: f"_slot{number}" for number, data_type in enumerate(types)}
+    empty = {data_type: f"CAST(NULL AS {data_type.simpleString()})" for data_type in types}
+    listed, cells = [], []
+    for table, df in tables.items():
+        rows = []
+        for position, field in enumerate((f for f in df.schema if f.name != weight), 1):
+            filled = empty | {field.dataType: column(field.name)}
+            rows.append(", ".join([str(len(listed)), *filled.values()]))
+            listed.append((len(listed), table, field.name, position, field.dataType.simpleString()))
+        cells.append(
+            df.selectExpr(
+                f"stack({len(rows)}, {', '.join(rows)}) AS (_column, {', '.join(slots.values())})",
+                f"{column(weight) if weight else 1} AS _rows",
+            )
+        )
+    counts = summarise(stack(cells), ["_column", *slots.values()], _rows="sum(_rows)")
+    return _Values(literal_table(counts.sparkSession, _CATALOGUE, listed), counts, slots)
 
-def profile_columns(tables: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
-    """One row per table_name and column_name, also for empty tables.
 
-    Gives column_no, data_type, row_count, null_count, distinct_count and char_count, the total
-    length of the values as text. If `weight` names a column, each row counts that many times.
-    """
-    listed = _list_columns(tables, weight)
-    slots = {t: f"_slot{n}" for n, t in enumerate(sorted({c.data_type for c in listed}))}
-    cells = stack(
-        _cells(df, [c for c in listed if c.table == table], slots, weight)
-        for table, df in tables.items()
-    )
-    values = summarise(cells, ["_column", *slots.values()], _rows="sum(_rows)")
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    as_text = ", ".join(f"string({slot})" for slot in slots.values())
-    counts = summarise(
-        values,
+def _profile(values: _Values) -> DataFrame:
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in values.slots.values())
+    as_text = ", ".join(f"string({slot})" for slot in values.slots.values())
+    figures = summarise(
+        values.counts,
         ["_column"],
         row_count="sum(_rows)",
         null_count=f"sum({only_if(is_null, '_rows')})",
         distinct_count=f"count_if(NOT ({is_null}))",
         char_count=f"sum(_rows * length(coalesce({as_text})))",
     )
-    rows = [(c.number, c.table, c.name, c.position, c.data_type) for c in listed]
-    catalogue = literal_table(cells.sparkSession, _CATALOGUE, rows)
-    return densify(catalogue, counts, ["_column"]).drop("_column")
+    return densify(values.catalogue, figures, ["_column"])
 
 
-def _columns_of_type(df: DataFrame, *types: type) -> list[str]:
-    return [field.name for field in df.schema if isinstance(field.dataType, types)]
+def profile_columns(tables: Mapping[str, DataFrame], weight: str | None = None) -> DataFrame:
+    """One row per table_name and column_name, also for empty tables.
+
+    Gives column_no, data_type, row_count, null_count, distinct_count and char_count, the total
+    length of the values as text. If `weight` names a column, each row counts that many times.
+    """
+    return _profile(_count_values(tables, weight)).drop("_column")
 
 
 def without_non_finite(df: DataFrame) -> DataFrame:
     """Replace NaN and the infinities by null in every floating-point column."""
-    floating = _columns_of_type(df, DoubleType, FloatType)
+    floating = [name for name, data_type in df.dtypes if data_type in ("double", "float")]
     return derive(df, **{name: finite(column(name)) for name in floating}) if floating else df
 
 
-def _numeric_cells(table: str, df: DataFrame) -> DataFrame:
-    numbers = {name: f"double({column(name)})" for name in _columns_of_type(df, NumericType)}
-    if not numbers:
-        schema = {"table_name": "string", "column_name": "string", "value": "double"}
-        return literal_table(df.sparkSession, schema, [])
-    return melt(df, "_name", "_number", numbers).selectExpr(
-        f"{literal(table)} AS table_name", "_name AS column_name", "_number AS value"
-    )
-
-
 def _duplicate_rows(table: str, df: DataFrame) -> DataFrame:
     return summarise(df, df.columns, _copies="count(*)").selectExpr(
         f"{literal(table)} AS table_name", "coalesce(sum(_copies - 1), 0) AS duplicate_rows"
@@ -120,14 +99,23 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     NaN and the infinities count as missing; empty text doesn't.
     """
-    keys = ["table_name", "column_name"]
-    usable = {table: without_non_finite(df) for table, df in tables.items()}
+    values = _count_values({table: without_non_finite(df) for table, df in tables.items()})
+    values = values._replace(counts=reusable(values.counts))
+    numeric = [f"double({s})" for kind, s in values.slots.items() if isinstance(kind, NumericType)]
+    number = f"coalesce({', '.join([*numeric, 'NULL'])})"
+    summaries = describe(values.counts, ["_column"], number, weight="_rows")
     duplicates = stack(_duplicate_rows(table, df) for table, df in tables.items())
-    profile = attach(profile_columns(usable), [duplicates], ["table_name"]).selectExpr(
-        *keys, "data_type", "row_count", "duplicate_rows", "null_count", "distinct_count"
+    counts = attach(_profile(values), [duplicates], ["table_name"]).selectExpr(
+        "_column",
+        "table_name",
+        "column_name",
+        "data_type",
+        "row_count",
+        "duplicate_rows",
+        "null_count",
+        "distinct_count",
     )
-    numbers = stack(_numeric_cells(table, df) for table, df in usable.items())
-    return attach(profile, [describe(numbers, keys, "value")], keys)
+    return attach(counts, [summaries], ["_column"]).drop("_column", "value_count")
 
 
 def value_counts(frames: Iterable[DataFrame], weight: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Rebuilding the stored star schema from the clean layer."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +11,7 @@ from funnelhouse.operators.dedupe import dropped_rows
 from funnelhouse.operators.joins import lookup
 from funnelhouse.operators.relational import derive, stack
 from funnelhouse.plans import load, transform
+from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.plans.steps import (
     SUCCESS,
     Published,
@@ -26,7 +27,7 @@ from funnelhouse.plans.steps import (
 )
 from funnelhouse.plans.transform import CLEAN_TABLES, REPEATED_DELIVERIES, REPEATED_IDS
 from funnelhouse.sources.store import Store
-from funnelhouse.sources.tables import InputFolder
+from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import activation, calendars, events, star
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
@@ -52,7 +53,7 @@ def _publish_star(store: Store, name: str, rows: DataFrame, as_of: datetime) ->
     return publish(store, name, rows, key, PARTITIONS.get(name, ()), **figures)
 
 
-def _event_fact(clean: Mapping[str, DataFrame]) -> DataFrame:
+def _event_fact(clean: Tables) -> DataFrame:
     """The dated events that came once, and the first delivery of each of the others."""
     repeated = clean[REPEATED_IDS].toDF("event_id")
     dated = clean["clean_product_events"].where("event_date IS NOT NULL")
@@ -60,7 +61,7 @@ def _event_fact(clean: Mapping[str, DataFrame]) -> DataFrame:
     return events.as_fact_rows(stack([lookup(dated, repeated, ["event_id"], "left_anti"), firsts]))
 
 
-def _event_rejects(clean: Mapping[str, DataFrame]) -> DataFrame:
+def _event_rejects(clean: Tables) -> DataFrame:
     deliveries = clean[REPEATED_DELIVERIES]
     later = dropped_rows(deliveries, events.first_deliveries(deliveries))
     undated = clean["clean_product_events"].where("event_date IS NULL")
@@ -72,53 +73,48 @@ def _event_rejects(clean: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _deal_rejects(clean: Mapping[str, DataFrame]) -> DataFrame:
+def _deal_rejects(clean: Tables) -> DataFrame:
     return derive(clean["clean_deals"].where("created_at IS NULL"), reason="'missing_date'")
 
 
-def build_star(
-    clean: Mapping[str, DataFrame], store: Store, as_of: datetime
-) -> dict[str, Published]:
-    """Replace the dimensions, then the facts with their quarantines, and activation last."""
-    built: dict[str, Published] = {}
+def _activation_fact(built: Mapping[str, Published], as_of: datetime) -> DataFrame:
+    sources = ("dim_account", "dim_user", "fact_deals", "fact_product_events")
+    return activation.fact_account_activation(*(built[name].rows for name in sources), as_of)
 
-    def accounts() -> DataFrame:
-        return star.dim_account(clean["clean_accounts"], clean["clean_geography"], as_of)
 
-    def account_activation() -> DataFrame:
-        sources = ("dim_account", "dim_user", "fact_deals", "fact_product_events")
-        return activation.fact_account_activation(*(built[name].rows for name in sources), as_of)
+def build_star(clean: Tables, store: Store, as_of: datetime) -> dict[str, Published]:
+    """Replace the dimensions, then the facts with their quarantines, and activation last."""
+    built: dict[str, Published] = {}
+    geography = clean["clean_geography"]
+    dimensions = {
+        "dim_date": lambda: calendars.dim_date(store.spark),
+        "dim_event_type": lambda: star.dim_event_type(store.spark),
+        "dim_geography": lambda: star.dim_geography(geography),
+        "dim_account": lambda: star.dim_account(clean["clean_accounts"], geography, as_of),
+        "dim_user": lambda: star.dim_user(clean["clean_users"], dimensions["dim_account"]()),
+    }
+    facts = {
+        "fact_deals": lambda: star.fact_deals(clean["clean_deals"]),
+        "fact_product_events": lambda: _event_fact(clean),
+        "quarantine_fact_deals": lambda: _deal_rejects(clean),
+        "quarantine_fact_product_events": lambda: _event_rejects(clean),
+    }
+    summary = {"fact_account_activation": lambda: _activation_fact(built, as_of)}
 
     def build(name: str, recipe: Recipe) -> None:
-        built[name] = _publish_star(store, name, recipe(), as_of)
-
-    def building(**recipes: Recipe) -> dict[str, Callable[[], None]]:
-        return {name: partial(build, name, recipe) for name, recipe in recipes.items()}
-
-    def quarantine(name: str, rejects: Callable[[Mapping[str, DataFrame]], DataFrame]) -> dict:
-        return {name: lambda: store.replace(name, rejects(clean))}
+        if name in star.STAR_KEYS:
+            built[name] = _publish_star(store, name, recipe(), as_of)
+        else:
+            store.replace(name, recipe())
 
-    dimensions = building(
-        dim_date=lambda: calendars.dim_date(store.spark),
-        dim_event_type=lambda: star.dim_event_type(store.spark),
-        dim_geography=lambda: star.dim_geography(clean["clean_geography"]),
-        dim_account=accounts,
-        dim_user=lambda: star.dim_user(clean["clean_users"], accounts()),
-    )
-    facts = building(
-        fact_deals=lambda: star.fact_deals(clean["clean_deals"]),
-        fact_product_events=lambda: _event_fact(clean),
-    )
-    facts |= quarantine("quarantine_fact_deals", _deal_rejects)
-    facts |= quarantine("quarantine_fact_product_events", _event_rejects)
-    for steps in (dimensions, facts, building(fact_account_activation=account_activation)):
-        run_steps(store.spark, steps)
+    for recipes in (dimensions, facts, summary):
+        run_steps(store.spark, {name: partial(build, name, r) for name, r in recipes.items()})
     return {name: built[name] for name in star.STAR_KEYS}
 
 
 def _clean_layer(given: InputFolder, store: Store, as_of: datetime) -> dict[str, DataFrame]:
     """The clean layer as stored, if built for this instant since the last load, else as views."""
-    load.require_finished_loads(store)
+    LoadLog(store).require_finished()
     latest = latest_run(store, load.LAYER, transform.LAYER)
     if latest and (latest.layer, latest.status, latest.as_of) == (transform.LAYER, SUCCESS, as_of):
         return {n: store.read(n) for n in (*CLEAN_TABLES, REPEATED_IDS, REPEATED_DELIVERIES)}

@@ -5,7 +5,6 @@ one partition per table under the output location, and `stage_tables` reads both
 """
 
 from collections import ChainMap
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.functions.logic import band, literal
 from funnelhouse.operators.joins import densify
 from funnelhouse.operators.relational import derive, stack, summarise
+from funnelhouse.plans.load_log import LOAD_LOG, LoadLog
 from funnelhouse.plans.steps import (
     FAILED,
     PENDING,
@@ -29,14 +29,13 @@ from funnelhouse.session import checkpoint
 from funnelhouse.sources.csv_files import read_delivery
 from funnelhouse.sources.schemas import FEEDS, STAGE_PREFIX, STAGE_TABLES, ddl
 from funnelhouse.sources.store import Store
-from funnelhouse.sources.tables import InputFolder
+from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import extracts
 
 # The load time for callers that name none. It stands for the night, and is not the wall clock.
 DEFAULT_LOADED_AT = datetime(2026, 5, 21, 2)
 
 LAYER = "load"
-LOAD_LOG = "load_log"
 QUARANTINE = "quarantine_lines"
 BATCH = "batch_id"
 LOG_COLUMNS = (
@@ -50,28 +49,7 @@ LOG_COLUMNS = (
 )
 
 
-class UnfinishedLoad(RuntimeError):
-    """A load was stopped halfway, so the stage tables disagree until it is run again."""
-
-
-def _logged_batches(store: Store) -> DataFrame | None:
-    """One row per batch in the load log, or None if nothing was ever loaded."""
-    batches = store.parts(LOAD_LOG, BATCH)
-    if not batches:
-        return None
-    log = store.read_parts(LOAD_LOG, BATCH, batches)
-    finished = f"bool_and(load_status <> '{PENDING}')"
-    return summarise(log, [BATCH, "delivery_id", "loaded_at"], is_finished=finished)
-
-
-def require_finished_loads(store: Store) -> None:
-    """Fail if a batch is still pending."""
-    logged = _logged_batches(store)
-    if logged is not None and (stopped := logged.where("NOT is_finished").first()):
-        raise UnfinishedLoad(f"load batch {stopped.batch_id} again before building on it")
-
-
-def stage_tables(given: Mapping[str, DataFrame], store: Store) -> Mapping[str, DataFrame]:
+def stage_tables(given: Tables, store: Store) -> Tables:
     """The given tables, with the batches that were loaded into the store added to them."""
     enlarged = {
         name: stack([given[name], store.read_parts(name, BATCH, batches, ddl(schema))])
@@ -81,28 +59,14 @@ def stage_tables(given: Mapping[str, DataFrame], store: Store) -> Mapping[str, D
     return ChainMap(enlarged, given)
 
 
-def _next_batch(tables: Mapping[str, DataFrame], *others: DataFrame) -> int:
-    batches = stack(df.select(BATCH) for df in (*(tables[n] for n in STAGE_TABLES), *others))
+def _next_batch(given: Tables, store: Store) -> int:
+    tables = [given[name] for name in STAGE_TABLES]
+    if (log := LoadLog(store).current()) is not None:
+        tables.append(log)
+    batches = stack(df.select(BATCH) for df in tables)
     return batches.selectExpr(f"coalesce(max({BATCH}), 0) + 1").first()[0]
 
 
-def _choose_batch(
-    given: Mapping[str, DataFrame], store: Store, delivery_id: int, loaded_at: datetime
-) -> tuple[int, bool]:
-    """The delivery's batch, and whether it is loaded already.
-
-    The same files always keep their batch. Other files for the same night replace its batch.
-    """
-    logged = _logged_batches(store)
-    if logged is None:
-        return _next_batch(given), False
-    if same := logged.where(f"delivery_id = {delivery_id}").first():
-        return same.batch_id, same.is_finished
-    if corrected := logged.where(f"loaded_at = {literal(loaded_at)}").first():
-        return corrected.batch_id, False
-    return _next_batch(given, logged), False
-
-
 def _write_batch(records: DataFrame, store: Store, batch_id: int, loaded_at: datetime) -> DataFrame:
     """Replace the batch in every stage table and in the quarantine; count what was written."""
 
@@ -128,42 +92,43 @@ def _write_batch(records: DataFrame, store: Store, batch_id: int, loaded_at: dat
     )
 
 
-def load_delivery(
-    lines: DataFrame, given: Mapping[str, DataFrame], store: Store, loaded_at: datetime
-) -> DataFrame:
+def load_delivery(lines: DataFrame, given: Tables, store: Store, loaded_at: datetime) -> DataFrame:
     """Load delivered lines as one batch and return its log, one row per file.
 
     The log is written first as PENDING and last with each file's outcome, so a batch counts as
     loaded only once all its rows are stored. Loading it again then does nothing.
     """
-    started = utc_now()
+    log, started = LoadLog(store), utc_now()
     files = run_step("read_delivery", lambda: checkpoint(extracts.delivered_files(lines)))
     delivery_id = files.selectExpr("coalesce(bit_xor(checksum), 0)").first()[0]
-    batch_id, is_loaded = run_step(
-        "choose_batch", lambda: _choose_batch(given, store, delivery_id, loaded_at)
-    )
 
-    def write_log(entries: DataFrame, status: str, completed: datetime | None) -> DataFrame:
+    def choose_batch() -> tuple[int, bool]:
+        earlier = log.earlier_batch(files, delivery_id, loaded_at)
+        chosen = earlier or (_next_batch(given, store), False)
+        log.require_finished(but=chosen[0])
+        return chosen
+
+    batch_id, is_loaded = run_step("choose_batch", choose_batch)
+    if is_loaded:
+        return log.current().where(f"{BATCH} = {batch_id}").selectExpr(*LOG_COLUMNS)
+
+    def record(entries: DataFrame, status: str, completed: datetime | None) -> DataFrame:
         stamped = derive(
             entries,
+            batch_id=f"{batch_id}L",
             load_status=status,
             delivery_id=f"{delivery_id}L",
             loaded_at=literal(loaded_at),
             load_started_at=literal(started),
             load_completed_at=f"CAST({literal(completed)} AS TIMESTAMP_NTZ)",
-            loaded_by="current_user()",
         )
-        return run_step(LOAD_LOG, lambda: store.replace_part(LOAD_LOG, BATCH, batch_id, stamped))
+        return run_step(LOAD_LOG, lambda: log.add(stamped))
 
-    if is_loaded:
-        log = store.read_parts(LOAD_LOG, BATCH, [batch_id])
-    else:
-        nothing_yet = derive(files, rows_loaded="0L", rows_rejected="0L")
-        pending = write_log(nothing_yet, literal(PENDING), None)
-        counts = _write_batch(extracts.readable_records(lines, pending), store, batch_id, loaded_at)
-        outcome = band({SUCCESS: "error_message IS NULL"}, otherwise=FAILED)
-        log = write_log(densify(files, counts, ["source_file"]), outcome, utc_now())
-    return derive(log, batch_id=f"{batch_id}L").selectExpr(*LOG_COLUMNS)
+    pending = record(derive(files, rows_loaded="0L", rows_rejected="0L"), literal(PENDING), None)
+    counts = _write_batch(extracts.readable_records(lines, pending), store, batch_id, loaded_at)
+    outcome = band({SUCCESS: "error_message IS NULL"}, otherwise=FAILED)
+    finished = record(densify(files, counts, ["source_file"]), outcome, utc_now())
+    return finished.selectExpr(*LOG_COLUMNS)
 
 
 def delivered_lines(given: InputFolder, store: Store, delivery: str | None) -> DataFrame:
@@ -216,7 +181,7 @@ def stage_account_extract(
     """
     given, store = InputFolder(spark, folder), output_store(spark, output, "account-extract")
     lines = extracts.lines_of_feed(delivered_lines(given, store, delivery), "accounts")
-    batch_id = run_step("choose_batch", lambda: _next_batch(given))
+    batch_id = run_step("choose_batch", lambda: _next_batch(given, store))
     records = _readable_records(lines, store, "account_extract_files")
     rows = extracts.staged_rows(records, "accounts", batch_id, loaded_at)
     name = "account_extract"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.operators.changes import changed_rows
 from funnelhouse.plans.load import stage_tables
+from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.plans.steps import output_store, run_step, write_tables
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.schemas import FEEDS, TABLES
@@ -58,6 +59,7 @@ def merge_deal_snapshot(spark: SparkSession, folder: str, output: str | None = N
     they are applied, so a repeated run changes nothing and returns the same report.
     """
     store = output_store(spark, output, "deal-merge")
+    run_step("check_loads", LoadLog(store).require_finished)
     stage = stage_tables(InputFolder(spark, folder), store)["stage_deals"]
     deals = stored_deals(store)
     previous, newest = run_step("find_batches", lambda: _last_two_batches(stage))

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.plans import analytics, load, transform
+from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.plans.steps import SUCCESS, latest_run, logged_layer, output_store
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
@@ -58,7 +59,7 @@ def published_tables(spark: SparkSession, folder: str, output: str) -> Tables:
     That is the loaded batches and, if the star was rebuilt since the last load, the event fact.
     """
     store = Store(spark, output)
-    load.require_finished_loads(store)
+    LoadLog(store).require_finished()
     tables = load.stage_tables(InputFolder(spark, folder), store)
     latest = latest_run(store, load.LAYER, analytics.LAYER)
     if latest is None or (latest.layer, latest.status) != (analytics.LAYER, SUCCESS):

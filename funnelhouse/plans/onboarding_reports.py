@@ -16,7 +16,7 @@ from funnelhouse.onboarding import (
     sessions,
 )
 from funnelhouse.onboarding.findings import findings
-from funnelhouse.operators.profiling import preview, profile_columns
+from funnelhouse.operators.profiling import audit_tables, preview, profile_columns
 from funnelhouse.plans.steps import output_store, run_steps, write_table, write_tables
 from funnelhouse.sources.csv_files import read_inferred_csv
 from funnelhouse.sources.schemas import ONBOARDING_TABLES, TEXT
@@ -51,7 +51,7 @@ def funnel_study(spark: SparkSession, folder: str, output: str | None = None) ->
     people, progress = _write_per_user_tables(sources, store)
     tables = write_tables(
         store,
-        table_audit=lambda: audit.table_audit(sources),
+        table_audit=lambda: audit_tables(sources),
         key_integrity=lambda: audit.key_integrity(sources),
         enriched_events=lambda: segments.enriched_events(events, visits, people),
         funnel_summary=lambda: funnel.funnel_summary(progress, users),
@@ -92,7 +92,7 @@ def table_audit(spark: SparkSession, folder: str, output: str | None = None) ->
     """Store a three-row preview of each source, and return the audit of all their columns."""
     sources, store = _sources(spark, folder), output_store(spark, output, "table-audit")
     write_tables(store, **{f"preview_{n}": partial(preview, df) for n, df in sources.items()})
-    return audit.table_audit(sources)
+    return audit_tables(sources)
 
 
 def export_and_reload(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Rebuilding the stored clean layer from the stage tables."""
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.operators.joins import lookup
-from funnelhouse.plans.load import require_finished_loads, stage_tables
+from funnelhouse.plans.load import stage_tables
+from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.plans.steps import (
     Published,
     layer_report,
@@ -19,7 +19,7 @@ from funnelhouse.plans.steps import (
 )
 from funnelhouse.sources.schemas import STAGE_PREFIX, STAGE_TABLES
 from funnelhouse.sources.store import Store
-from funnelhouse.sources.tables import InputFolder
+from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import cleaning, events
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
@@ -70,7 +70,7 @@ def _publish_clean(store: Store, name: str, rows: DataFrame) -> Published:
 
 
 def build_clean_layer(
-    stage: Mapping[str, DataFrame], store: Store, as_of: datetime
+    stage: Tables, store: Store, as_of: datetime
 ) -> dict[str, Published]:
     """Replace the clean tables, each after those it is checked against, and the quarantines."""
     warehouse, staged_events = Warehouse(stage, as_of), stage["stage_product_events"]
@@ -121,7 +121,7 @@ def refresh_transform_layer(
     given, store = InputFolder(spark, folder), output_store(spark, output, LAYER)
     with logged_layer(store, LAYER, as_of):
         check_inputs(given)
-        run_step("check_loads", lambda: require_finished_loads(store))
+        run_step("check_loads", LoadLog(store).require_finished)
         built = build_clean_layer(stage_tables(given, store), store, as_of)
     figures = dict.fromkeys(("row_count", "account_count", "unmapped_rows"), "bigint")
     return layer_report(spark, {name: built[name] for name in CLEAN_TABLES}, figures)

@@ -14,6 +14,8 @@ from funnelhouse.warehouse import events
 CLEAN_TABLE = "live_clean_product_events"
 FACT_TABLE = "live_fact_product_events"
 
+_AS_SENT = f"struct(batch_id, {', '.join(FEEDS['product_events'])})"
+
 
 def _keyed(arrivals: DataFrame) -> DataFrame:
     """Give rows without an id one from their place in their file, which needs no state."""
@@ -32,12 +34,12 @@ def ingest_events(arrivals: DataFrame, store: Store) -> DataFrame:
 
 def _fact_rows(keyed: DataFrame) -> DataFrame:
     """Rows of the fact, each with its batch and with the staged row by which deliveries rank."""
-    sent = derive(keyed, as_sent=f"struct(batch_id, {', '.join(FEEDS['product_events'])})")
-    return events.as_fact_rows(events.clean_keyed_events(sent, "as_sent"), "batch_id", "as_sent")
+    cleaned = events.clean_keyed_events(derive(keyed, as_sent=_AS_SENT), "as_sent")
+    return events.as_fact_rows(cleaned, "batch_id", "as_sent")
 
 
 def _without_beaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop the candidates for which an equal or earlier delivery is stored.
+    """Drop the keyed staged rows for which an equal or earlier delivery is stored.
 
     A stored row of an earlier batch wins outright, so of the long history only ids are read. Rows
     as sent are compared only within the candidates' own batches, which file statistics find.
@@ -51,8 +53,9 @@ def _without_beaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
             stored.where(f"batch_id < {first}").select("event_id"),
         ]
     )
-    met = rivals.join(candidates, "event_id", "left_semi").toDF("rival_id", "rival")
-    beats = F.expr("rival_id = event_id AND (rival IS NULL OR rival <= as_sent)")
+    arrived = candidates.selectExpr("event_key AS event_id")
+    met = rivals.join(arrived, "event_id", "left_semi").toDF("rival_id", "rival")
+    beats = F.expr(f"rival_id = event_key AND (rival IS NULL OR rival <= {_AS_SENT})")
     return candidates.join(met, beats, "left_anti")
 
 
@@ -67,10 +70,10 @@ def dedupe_events(arrivals: DataFrame, store: Store) -> DataFrame:
     table = KeyedTable(store, FACT_TABLE, ["event_id"], schema, cluster_by=["batch_id"])
 
     def merge(delivery: DataFrame, number: int) -> None:
-        candidates = _fact_rows(events.first_deliveries(delivery))
+        candidates = events.first_deliveries(delivery)
         if table.version() is not None:
             candidates = _without_beaten(checkpoint(candidates), table.history(before=number))
-        table.merge(candidates, number)
+        table.merge(_fact_rows(candidates), number)
 
     merge_deliveries(dated, table, merge)
     return table.read().drop("as_sent")

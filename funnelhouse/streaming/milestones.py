@@ -12,7 +12,7 @@ from funnelhouse.onboarding.steps import USER
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.store import Store
 from funnelhouse.streaming.arrivals import merge_deliveries
-from funnelhouse.warehouse.activation import ACCOUNT, milestone_measures, per_account
+from funnelhouse.warehouse.activation import ACCOUNT, event_milestones
 from funnelhouse.warehouse.events import normalise_events, real_events
 
 MILESTONE_TABLE = "live_account_milestones"
@@ -27,7 +27,7 @@ def _keep_current(aggregate: DataFrame, keys: Sequence[str], store: Store, name:
 
 def account_milestones(arrivals: DataFrame, store: Store) -> DataFrame:
     """Keep each account's first and last key events and used features current."""
-    milestones = per_account(normalise_events(real_events(arrivals)), **milestone_measures())
+    milestones = event_milestones(normalise_events(real_events(arrivals)))
     return _keep_current(milestones, ACCOUNT, store, MILESTONE_TABLE)
 
 

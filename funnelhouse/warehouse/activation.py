@@ -9,11 +9,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.dates import date_key, rounded_days, rounded_hours, within_days
-from funnelhouse.functions.logic import all_present, band, flag, literal, only_if
+from funnelhouse.functions.logic import all_present, band, flag, literal, one_of, only_if
 from funnelhouse.functions.numbers import rounded_percent
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.relational import derive, stack, summarise
-from funnelhouse.warehouse.events import IS_BEYOND_LOGIN, IS_CORE, is_event
+from funnelhouse.warehouse.events import IS_CORE, is_event
 from funnelhouse.warehouse.vocabulary import CORE_NAMES, FEATURE_FLAGS, LOGIN
 
 ACCOUNT = ["account_id"]
@@ -100,40 +100,74 @@ def per_account(df: DataFrame, /, **measures: str) -> DataFrame:
     return summarise(df.where("account_id IS NOT NULL"), ACCOUNT, **measures)
 
 
-def milestone_measures() -> dict[str, str]:
-    """Aggregates over an account's events that neither repeats nor arrival order can change."""
+def _milestones() -> dict[str, tuple[str, str]]:
+    """Each milestone as the min or max of a value, which neither repeats nor order can change.
 
-    def first_time(condition: str) -> str:
-        return f"min({only_if(condition, 'event_timestamp')})"
+    A first time per core name, instead of one for all with its name, keeps the aggregate's state
+    fixed in width, so that Spark hashes the events instead of sorting them.
+    """
+
+    def time_of(condition: str) -> str:
+        return only_if(condition, "event_timestamp")
 
-    # One first time per core name keeps the aggregate's state fixed in width, so that Spark can
-    # hash the events instead of sorting them.
-    came_first = {
-        name: f"{first_time(f'{IS_CORE} AND {is_event(name)}')} = {first_time(IS_CORE)}"
-        for name in sorted(CORE_NAMES)
-    }
     return {
-        "first_login_at": first_time(is_event(LOGIN)),
-        "first_core_event_at": first_time(IS_CORE),
-        "first_core_event_name": band(came_first),
-        "last_core_event_at": f"max({only_if(IS_CORE, 'event_timestamp')})",
-        "last_any_event_at": "max(event_timestamp)",
-        **{has: f"max({flag(is_event(name))})" for name, has in FEATURE_FLAGS.items()},
+        "first_login_at": ("min", time_of(is_event(LOGIN))),
+        **{f"first_{n}": ("min", time_of(f"{IS_CORE} AND {is_event(n)}")) for n in CORE_NAMES},
+        "last_core_event_at": ("max", time_of(IS_CORE)),
+        "last_any_event_at": ("max", "event_timestamp"),
+        **{has: ("max", flag(is_event(name))) for name, has in FEATURE_FLAGS.items()},
     }
 
 
+def _with_first_core_event(milestones: DataFrame, *others: str) -> DataFrame:
+    earliest = f"least({', '.join(f'first_{name}' for name in CORE_NAMES)})"
+    came_first = {name: f"first_{name} = {earliest}" for name in sorted(CORE_NAMES)}
+    return milestones.selectExpr(
+        *ACCOUNT,
+        "first_login_at",
+        f"{earliest} AS first_core_event_at",
+        f"{band(came_first)} AS first_core_event_name",
+        "last_core_event_at",
+        "last_any_event_at",
+        *FEATURE_FLAGS.values(),
+        *others,
+    )
+
+
+def event_milestones(events: DataFrame) -> DataFrame:
+    """Per account: its first and last key events and the features it used. Works on a stream."""
+    measures = {name: f"{pick}({value})" for name, (pick, value) in _milestones().items()}
+    return _with_first_core_event(per_account(events, **measures))
+
+
 def event_totals(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Per account, from the event fact: milestones, volume, features and recently active users."""
+    """Per account, from the event fact: milestones, volume, features and recently active users.
+
+    For two distinct counts Spark would triple every event. Instead events are grouped by their
+    recent user, tracked features are counted from their flags, and only the rare event with
+    another name gets a second row that is grouped by that name.
+    """
     window_start = date_key(literal(as_of - timedelta(days=ACTIVE_USER_DAYS)))
     recent_user = only_if(f"event_date_sk >= {window_start}", "user_id")
-    feature = only_if(IS_BEYOND_LOGIN, "event_name_canonical")
-    return per_account(
-        events,
-        **milestone_measures(),
-        total_event_count="sum(event_count)",
-        distinct_features_used=f"count(DISTINCT {feature})",
-        active_users_30d=f"count(DISTINCT {recent_user})",
+    is_tracked = one_of("event_name_canonical", [LOGIN, *FEATURE_FLAGS])
+    rows = derive(
+        events.where("account_id IS NOT NULL"),
+        by_name=f"explode(IF({is_tracked}, array(false), array(false, true)))",
     )
+    groups = summarise(
+        derive(rows, member=f"IF(by_name, event_name_canonical, {recent_user})"),
+        [*ACCOUNT, "by_name", "member"],
+        **{name: f"{pick}({value})" for name, (pick, value) in _milestones().items()},
+        events="sum(event_count)",
+    )
+    tracked_features = " + ".join(f"max({has})" for has in FEATURE_FLAGS.values())
+    counts = {
+        "total_event_count": f"sum({only_if('NOT by_name', 'events')})",
+        "distinct_features_used": f"{tracked_features} + count_if(by_name)",
+        "active_users_30d": f"count({only_if('NOT by_name', 'member')})",
+    }
+    overall = {name: f"{pick}({name})" for name, (pick, _) in _milestones().items()}
+    return _with_first_core_event(per_account(groups, **overall, **counts), *counts)
 
 
 def deal_totals(deals: DataFrame) -> DataFrame:

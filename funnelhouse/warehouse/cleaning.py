@@ -89,6 +89,7 @@ def latest_rows(
 
     `key` must be the table's first column. It comes back normalised by `rule`, and its original
     spelling as `key_as_sent`. With `within`, each value of those columns is reduced on its own.
+    Any column can decide a tie, so all are read unless nothing but the ids is used.
     """
     keyed = derive(staged, key_as_sent=key, **{key: rule(key)}).where(f"{key} IS NOT NULL")
     return first_per_key(keyed, [*within, key], [newest_first("loaded_at"), "key_as_sent"])
@@ -96,14 +97,15 @@ def latest_rows(
 
 def current_snapshot(stage: DataFrame, key: str) -> DataFrame:
     """The newest full reload, with one row per id. An id missing from it no longer exists."""
-    return latest_rows(latest_batch(stage), key)
+    return latest_rows(latest_batch(stage.drop("source_file")), key)
 
 
 def snapshot_rejects(stage: DataFrame, key: str) -> DataFrame:
     """The rows that `current_snapshot` drops from the newest reload, as sent, with the reason."""
-    kept = derive(current_snapshot(stage, key), **{key: "key_as_sent"}).drop("key_as_sent")
+    newest = latest_batch(stage)
+    kept = derive(latest_rows(newest, key), **{key: "key_as_sent"}).drop("key_as_sent")
     reason = band({"missing_key": f"{tidy(key)} IS NULL"}, otherwise="duplicate_key")
-    return derive(dropped_rows(latest_batch(stage), kept), reason=reason)
+    return derive(dropped_rows(newest, kept), reason=reason)
 
 
 def clean_geography(stage: DataFrame, default_market: str = DEFAULT_MARKET) -> DataFrame:

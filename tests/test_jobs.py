@@ -192,6 +192,7 @@ def test_a_new_warehouse_goes_from_csv_files_to_a_report(spark, tmp_path):
 
     places = {"input": tmp_path / "in", "output": tmp_path / "out"}
     login = ",login,u1,a1,,2026-05-30 08:00:00.000,,,,,,,0,"
+    # Made-up files, with one line deliberately broken.
     deliver("first", "accounts", 'a1,"Ash, Ltd",,,,,,,,,active,', "cut short")
     deliver("first", "product_events", "e1" + login, "e1" + login)
     deliver("second", "product_events", "e2" + login)

@@ -143,16 +143,18 @@ def test_a_repeated_or_null_key_fails_its_table(spark, tmp_path, key):
 def test_a_delivery_is_loaded_once_corrected_in_place_or_added_as_the_next_batch(spark, tmp_path):
     store = Store(spark, tmp_path / "out")
 
-    def rows_per_batch(copies, day):
-        lines = file_lines("geography/list.csv", *[COUNTRY] * copies)
+    def rows_per_batch(copies, day, name="list"):
+        lines = file_lines(f"geography/{name}.csv", *[COUNTRY] * copies)
         folder = write_folder(tmp_path / f"{copies}-{day}", extract_lines=lines, stage_users=[{}])
-        load.load_extracts(spark, folder, store.root, datetime(2026, 6, day))
+        log = load.load_extracts(spark, folder, store.root, datetime(2026, 6, day))
+        assert log.select("load_status", "rows_loaded").collect() == [("SUCCESS", copies)]
         return Counter(row.batch_id for row in store.read("stage_geography").collect())
 
     assert rows_per_batch(copies=2, day=1) == {2: 2}
     assert rows_per_batch(copies=2, day=2) == {2: 2}
-    assert rows_per_batch(copies=1, day=1) == {2: 1}
-    assert rows_per_batch(copies=4, day=2) == {2: 1, 3: 4}
+    assert rows_per_batch(copies=4, day=2) == {2: 2, 3: 4}
+    assert rows_per_batch(copies=1, day=1) == {2: 1, 3: 4}
+    assert rows_per_batch(copies=5, day=2, name="late") == {2: 1, 3: 4, 4: 5}
 
 
 def test_nothing_is_built_on_a_half_loaded_batch(spark, tmp_path, monkeypatch):
@@ -162,3 +164,6 @@ def test_nothing_is_built_on_a_half_loaded_batch(spark, tmp_path, monkeypatch):
         load.load_extracts(spark, folder, tmp_path / "out")
     with pytest.raises(steps.StepFailed, match="load batch 1 again"):
         transform.refresh_transform_layer(spark, folder, tmp_path / "out")
+    other = write_folder(tmp_path / "other", extract_lines=file_lines("geography/2.csv", COUNTRY))
+    with pytest.raises(steps.StepFailed, match="load batch 1 again"):
+        load.load_extracts(spark, other, tmp_path / "out", datetime(2026, 6, 1))
