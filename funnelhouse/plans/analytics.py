@@ -11,7 +11,7 @@ from funnelhouse.operators.dedupe import dropped_rows
 from funnelhouse.operators.joins import lookup
 from funnelhouse.operators.relational import derive, stack
 from funnelhouse.plans import load, transform
-from funnelhouse.plans.load_log import LoadLog
+from funnelhouse.plans.inputs import current_inputs
 from funnelhouse.plans.steps import (
     SUCCESS,
     Published,
@@ -114,11 +114,10 @@ def build_star(clean: Tables, store: Store, as_of: datetime) -> dict[str, Publis
 
 def _clean_layer(given: InputFolder, store: Store, as_of: datetime) -> dict[str, DataFrame]:
     """The clean layer as stored, if built for this instant since the last load, else as views."""
-    LoadLog(store).require_finished()
     latest = latest_run(store, load.LAYER, transform.LAYER)
     if latest and (latest.layer, latest.status, latest.as_of) == (transform.LAYER, SUCCESS, as_of):
         return {n: store.read(n) for n in (*CLEAN_TABLES, REPEATED_IDS, REPEATED_DELIVERIES)}
-    warehouse = Warehouse(load.stage_tables(given, store), as_of)
+    warehouse = Warehouse(current_inputs(given, store), as_of)
     staged_events = warehouse.tables["stage_product_events"]
     return {
         "clean_geography": warehouse.clean_geography,

@@ -1,10 +1,9 @@
 """Loading a night's delivered files into the stage tables.
 
-The stage tables in the input folder are history and are neither changed nor copied. Each load adds
-one partition per table under the output location, and `stage_tables` reads both as one.
+Each load adds one partition per stage table under the output location. Older batches stay where
+they are, and `current_inputs` reads them all as one table.
 """
 
-from collections import ChainMap
 from datetime import datetime
 from functools import partial
 
@@ -27,7 +26,7 @@ from funnelhouse.plans.steps import (
 )
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.csv_files import read_delivery
-from funnelhouse.sources.schemas import FEEDS, STAGE_PREFIX, STAGE_TABLES, ddl
+from funnelhouse.sources.schemas import FEEDS, STAGE_PREFIX, STAGE_TABLES
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import extracts
@@ -49,16 +48,6 @@ LOG_COLUMNS = (
 )
 
 
-def stage_tables(given: Tables, store: Store) -> Tables:
-    """The given tables, with the batches that were loaded into the store added to them."""
-    enlarged = {
-        name: stack([given[name], store.read_parts(name, BATCH, batches, ddl(schema))])
-        for name, schema in STAGE_TABLES.items()
-        if (batches := store.parts(name, BATCH))
-    }
-    return ChainMap(enlarged, given)
-
-
 def _next_batch(given: Tables, store: Store) -> int:
     tables = [given[name] for name in STAGE_TABLES]
     if (log := LoadLog(store).current()) is not None:

@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.operators.changes import changed_rows
-from funnelhouse.plans.load import stage_tables
-from funnelhouse.plans.load_log import LoadLog
+from funnelhouse.plans.inputs import current_inputs, stored_rates
 from funnelhouse.plans.steps import output_store, run_step, write_tables
 from funnelhouse.sources.keyed_table import KeyedTable
-from funnelhouse.sources.schemas import FEEDS, TABLES
+from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import cleaning, rates
@@ -34,11 +33,6 @@ def stored_deals(store: Store) -> KeyedTable:
     return KeyedTable(store, "deals", ["deal_id"], FEEDS["deals"])
 
 
-def stored_rates(store: Store) -> KeyedTable:
-    """The rate history that `roll_currency_rates` keeps."""
-    return KeyedTable(store, "currency_rates", rates.RATE_KEY, TABLES["currency_rates"])
-
-
 def _deal_state(stage: DataFrame, batch_id: int) -> DataFrame:
     snapshot = cleaning.latest_rows(stage.where(f"batch_id = {batch_id:d}"), "deal_id")
     return cleaning.normalise_deal_text(snapshot).selectExpr(*FEEDS["deals"])
@@ -59,8 +53,7 @@ def merge_deal_snapshot(spark: SparkSession, folder: str, output: str | None = N
     they are applied, so a repeated run changes nothing and returns the same report.
     """
     store = output_store(spark, output, "deal-merge")
-    run_step("check_loads", LoadLog(store).require_finished)
-    stage = stage_tables(InputFolder(spark, folder), store)["stage_deals"]
+    stage = current_inputs(InputFolder(spark, folder), store)["stage_deals"]
     deals = stored_deals(store)
     previous, newest = run_step("find_batches", lambda: _last_two_batches(stage))
 
@@ -94,9 +87,11 @@ def roll_currency_rates(
     """Merge new exchange rates into the stored history, and reprice all deals with the result.
 
     `updates` has currency_code, rate_to_eur and effective_from. The history starts as a copy of
-    the input table. Returns its rows, each with the number and value of the deals it prices.
+    the input table, which it then replaces for all jobs with the same output. Returns its rows,
+    each with the number and value of the deals it prices.
     """
-    warehouse, store = Warehouse.read(spark, folder), output_store(spark, output, "rates")
+    store = output_store(spark, output, "rates")
+    warehouse = Warehouse(current_inputs(InputFolder(spark, folder), store))
     history = stored_rates(store)
 
     def upsert() -> None:

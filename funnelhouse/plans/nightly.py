@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.plans import analytics, load, transform
-from funnelhouse.plans.load_log import LoadLog
+from funnelhouse.plans.inputs import current_inputs
 from funnelhouse.plans.steps import SUCCESS, latest_run, logged_layer, output_store
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
@@ -47,7 +47,7 @@ def nightly_warehouse_run(
         lines = load.delivered_lines(given, store, delivery)
         load.load_delivery(lines, given, store, as_of - LOAD_LEAD)
     with logged_layer(store, transform.LAYER, as_of):
-        clean = transform.build_clean_layer(load.stage_tables(given, store), store, as_of)
+        clean = transform.build_clean_layer(current_inputs(given, store), store, as_of)
     with logged_layer(store, analytics.LAYER, as_of):
         star = analytics.build_star({name: t.rows for name, t in clean.items()}, store, as_of)
     return star["fact_account_activation"].rows.selectExpr(*HEALTH_COLUMNS)
@@ -56,11 +56,10 @@ def nightly_warehouse_run(
 def published_tables(spark: SparkSession, folder: str, output: str) -> Tables:
     """A source for reports that has all that the jobs have added to the input folder.
 
-    That is the loaded batches and, if the star was rebuilt since the last load, the event fact.
+    That is new batches and rates and, if the star was rebuilt since the last load, the event fact.
     """
     store = Store(spark, output)
-    LoadLog(store).require_finished()
-    tables = load.stage_tables(InputFolder(spark, folder), store)
+    tables = current_inputs(InputFolder(spark, folder), store)
     latest = latest_run(store, load.LAYER, analytics.LAYER)
     if latest is None or (latest.layer, latest.status) != (analytics.LAYER, SUCCESS):
         return tables

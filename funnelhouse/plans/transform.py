@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.operators.joins import lookup
-from funnelhouse.plans.load import stage_tables
-from funnelhouse.plans.load_log import LoadLog
+from funnelhouse.plans.inputs import current_inputs
 from funnelhouse.plans.steps import (
     Published,
     layer_report,
@@ -121,7 +120,7 @@ def refresh_transform_layer(
     given, store = InputFolder(spark, folder), output_store(spark, output, LAYER)
     with logged_layer(store, LAYER, as_of):
         check_inputs(given)
-        run_step("check_loads", LoadLog(store).require_finished)
-        built = build_clean_layer(stage_tables(given, store), store, as_of)
+        stage = run_step("open_inputs", lambda: current_inputs(given, store))
+        built = build_clean_layer(stage, store, as_of)
     figures = dict.fromkeys(("row_count", "account_count", "unmapped_rows"), "bigint")
     return layer_report(spark, {name: built[name] for name in CLEAN_TABLES}, figures)

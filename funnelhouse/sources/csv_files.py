@@ -97,7 +97,8 @@ def read_inferred_csv(
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files FEED/NAME.csv under a folder as source_file, line_no and line_text."""
-    lines = spark.read.text(f"{folder}/*/*.csv").selectExpr(
+    files = spark.read.text(str(folder), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = files.selectExpr(
         "substring_index(_metadata.file_path, '/', -2) AS source_file",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",

@@ -15,6 +15,7 @@ from funnelhouse.plans.nightly import published_tables
 from funnelhouse.plans.steps import StepFailed
 from funnelhouse.sources.schemas import FEEDS, ONBOARDING_TABLES
 from funnelhouse.sources.store import Store
+from funnelhouse.warehouse import queries
 from funnelhouse.warehouse.rates import UPDATE_SCHEMA
 from tests.awkward import awkward_tables
 from tests.builders import write_folder, write_rows
@@ -68,6 +69,8 @@ def test_rolling_rates_closes_replaces_and_reprices_once(spark, tmp_path):
             ("SEK", old, None, 1, "given", 0, None),
         ]
     assert_same_rows(store.read("rate_conflicts").collect(), [("NOK", 2)])
+    repriced = queries.clean_deals(spark, published_tables(spark, folder, store.root))
+    assert repriced.where("deal_id = 'd0'").first().amount_eur == 20
     with pytest.raises(StepFailed, match="incomplete or repeated"):
         merges.roll_currency_rates(spark, folder, updates.union(updates), store.root)
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from funnelhouse.definitions import definition
-from funnelhouse.plans import analytics, load, nightly, steps, transform
+from funnelhouse.plans import analytics, inputs, load, nightly, steps, transform
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
@@ -51,14 +51,14 @@ def loaded_db(awkward):
 @pytest.fixture(scope="module")
 def night(spark, awkward, tmp_path_factory):
     """A night that fails while loading, fails again among the facts, and then runs through."""
-    store, inputs = Store(spark, tmp_path_factory.mktemp("night")), file_stamps(awkward)
+    store, stamps = Store(spark, tmp_path_factory.mktemp("night")), file_stamps(awkward)
     for module, function in [(extracts, "rejected_lines"), (star, "fact_deals")]:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(steps.StepFailed):
             patch.setattr(module, function, fail)
             nightly.nightly_warehouse_run(spark, awkward, store.root)
         assert not store.is_complete("fact_account_activation")
     health = nightly.nightly_warehouse_run(spark, awkward, store.root)
-    assert file_stamps(awkward) == inputs
+    assert file_stamps(awkward) == stamps
     return store, health
 
 
@@ -70,7 +70,7 @@ def test_the_night_returns_account_health(night, loaded_db):
 
 @pytest.mark.parametrize("feed", FEEDS)
 def test_restarts_load_every_line_once(spark, awkward, night, loaded_db, feed):
-    stage = load.stage_tables(InputFolder(spark, awkward), night[0])
+    stage = inputs.current_inputs(InputFolder(spark, awkward), night[0])
     assert_matches_sql(stage[f"stage_{feed}"], loaded_db, f"SELECT * FROM stage_{feed}")
 
 
