@@ -30,20 +30,21 @@ def _sums(extract: str, rows: DataFrame, /, **sums: str) -> DataFrame:
 class Extracts:
     """One method per extract in `SLICERS`.
 
-    Several extracts share account health with seats and the rows of the two facts and the users,
+    Several extracts share account health with seats and the rows of the star's large tables,
     so those should be checkpointed or stored. Each KPI rests on the same rows as its own report.
     """
 
     warehouse: Warehouse
     health: DataFrame
-    event_rows: DataFrame
-    deal_rows: DataFrame
+    account_rows: DataFrame
     user_rows: DataFrame
+    deal_rows: DataFrame
+    event_rows: DataFrame
 
     def _sliceable(self, extract: str, table: str, rows: DataFrame) -> DataFrame:
         star = {
             # Deals and events are placed by their own country, so accounts lend them no region.
-            "dim_account": self.health.drop("region", "sales_region", "market"),
+            "dim_account": self.account_rows.drop("region", "sales_region", "market"),
             "dim_geography": dim_geography(self.warehouse.clean_geography),
             "dim_user": self.user_rows,
         }
@@ -89,9 +90,7 @@ class Extracts:
 
     def activation_times(self) -> DataFrame:
         """Hours are kept to a tenth, which bounds the values that the median has to hold."""
-        accounts = trials.trials_with_first_core_action(
-            self.health.drop("first_core_event_at"), self.warehouse.events
-        )
+        accounts = trials.trials_with_first_core_action(self.account_rows, self.warehouse.events)
         activated = derive(
             accounts.where(activated_within(ACTIVATION_DAYS)),
             hours_to_first_core_event=rounded_hours("trial_start_date", "first_core_event_at"),

@@ -51,7 +51,10 @@ def _window_sums(
 
 
 def _carried_sums(pieces: DataFrame, by: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    """For each piece of a group that spans ranges: the sums before it and those of the group."""
+    """For each piece of a group that spans ranges: the sums before it and those of the group.
+
+    The window here sees one row per range of a group.
+    """
     own = summarise(pieces, ["_piece"], **{f"_own_{n}": f"sum({w})" for n, w in weights.items()})
     placed = _window_sums(
         own.selectExpr("*", "_piece.*"),

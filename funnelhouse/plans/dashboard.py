@@ -61,21 +61,16 @@ def dashboard_extracts(
     store = output_store(spark, output, "dashboard")
     warehouse = Warehouse(published_tables(spark, folder, store.root), as_of)
     activity = warehouse.activity_through("country_code")
-    facts = run_steps(
-        spark,
-        {
-            "event_rows": lambda: checkpoint(activity.selectExpr(*_EVENT_COLUMNS)),
-            "deal_rows": lambda: checkpoint(star.dated_deals(warehouse.priced_deals)),
-            "user_rows": lambda: checkpoint(warehouse.users),
-        },
-    )
-    scored = activation.account_health(
-        warehouse.dim_account, facts["event_rows"], facts["deal_rows"], as_of
-    )
-    health = run_step(
-        "account_health", lambda: checkpoint(activation.with_seats(scored, facts["user_rows"]))
-    )
-    extracts = Extracts(warehouse, health=health, **facts)
+    shared = {
+        "account_rows": lambda: checkpoint(warehouse.dim_account),
+        "user_rows": lambda: checkpoint(warehouse.users),
+        "deal_rows": lambda: checkpoint(star.dated_deals(warehouse.priced_deals)),
+        "event_rows": lambda: checkpoint(activity.selectExpr(*_EVENT_COLUMNS)),
+    }
+    accounts, users, deals, events = run_steps(spark, shared).values()
+    scored = activation.with_seats(activation.account_health(accounts, events, deals, as_of), users)
+    health = run_step("account_health", lambda: checkpoint(scored))
+    extracts = Extracts(warehouse, health, accounts, users, deals, events)
     recipes = {TABLE_PREFIX + name: getattr(extracts, name) for name in dashboard.SLICERS}
     written = write_tables(store, **recipes)
     return _catalogue({name: written[TABLE_PREFIX + name] for name in dashboard.SLICERS})

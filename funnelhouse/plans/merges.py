@@ -49,30 +49,27 @@ def _last_two_batches(stage: DataFrame) -> tuple[int, int]:
 def merge_deal_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Bring the stored deals up to the newest reload, writing only what changed; return that.
 
-    A table that doesn't exist yet starts from the reload before. The changes are stored before
-    they are applied, so a repeated run changes nothing and returns the same report.
+    A table that doesn't exist yet starts from the reload before. A repeated run finds the same
+    changes and stores them under the same version, so the table and the report stay as they are.
     """
     store = output_store(spark, output, "deal-merge")
     stage = current_inputs(InputFolder(spark, folder), store)["stage_deals"]
     deals = stored_deals(store)
     previous, newest = run_step("find_batches", lambda: _last_two_batches(stage))
 
-    def merge() -> DataFrame:
-        differences = changed_rows(deals.read(), _deal_state(stage, newest), deals.keys)
-        found = store.replace_part(DEAL_CHANGES, "batch_id", newest, differences)
-        upserts = found.where("new IS NOT NULL").selectExpr("deal_id", "new.*")
-        deals.merge(upserts, newest, deletes=found.where("new IS NULL"))
-        return found
-
-    if deals.version() is None:
-        old_state = _deal_state(stage, previous)
-        run_step("store_old_state", lambda: deals.write_base(old_state, previous))
-    if deals.version() > newest:
-        raise ValueError(f"the stored deals are at batch {deals.version()}, ahead of {newest}")
-    if deals.version() < newest:
-        changes = run_step("merge_changes", merge)
-    else:
-        changes = store.read_parts(DEAL_CHANGES, "batch_id", [newest])
+    def store_old_state() -> None:
+        if deals.version() is None:
+            deals.write_base(_deal_state(stage, previous), previous)
+
+    def find_changes() -> DataFrame:
+        deals.require_not_ahead_of(newest)
+        found = changed_rows(deals.read(before=newest), _deal_state(stage, newest), deals.keys)
+        return store.replace_part(DEAL_CHANGES, "batch_id", newest, found)
+
+    run_step("store_old_state", store_old_state)
+    changes = run_step("find_changes", find_changes)
+    upserts = changes.where("new IS NOT NULL").selectExpr("deal_id", "new.*")
+    run_step("apply_changes", lambda: deals.merge(upserts, newest, changes.where("new IS NULL")))
     sides = (
         f"{side}.{source} AS {side}_{name}"
         for name, source in REPORTED_COLUMNS.items()

@@ -96,7 +96,10 @@ def read_inferred_csv(
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files FEED/NAME.csv under a folder as source_file, line_no and line_text."""
+    """Read the files FEED/NAME.csv under a folder as source_file, line_no and line_text.
+
+    A large file is read in splits, each from start to end, so a retry gives the same numbers.
+    """
     files = spark.read.text(str(folder), recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = files.selectExpr(
         "substring_index(_metadata.file_path, '/', -2) AS source_file",

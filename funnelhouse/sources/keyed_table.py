@@ -5,18 +5,16 @@ from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import column
-from funnelhouse.operators.relational import derive, literal_table, stack
+from funnelhouse.operators.relational import derive, fits_one_task, literal_table, stack
 from funnelhouse.sources.schemas import Schema, ddl
 from funnelhouse.sources.store import Store
 
-_VERSION = "change_no"
-_DELETED = "is_deleted"
-
+MAX_BROADCAST_KEYS = 1_000_000
 
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(f"NOT {_DELETED}").drop(_VERSION, _DELETED)
+_VERSION = "change_no"
 
 
 @dataclass(frozen=True)
@@ -38,74 +36,86 @@ class KeyedTable:
     cluster_by: Sequence[str] = ()
     compact_after: int = 32
 
-    @property
-    def _bases(self) -> str:
-        return f"{self.name}/base"
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}/changes"
-
     def version(self) -> int | None:
         """The number of the last complete write, or None if the table doesn't exist yet."""
         base, changes = self._needed_parts(inf)
         return max([*base, *changes], default=None)
 
+    def require_not_ahead_of(self, version: int) -> None:
+        """Fail if a later version is stored, as when a stream has lost its saved progress."""
+        latest = self.version()
+        if latest is not None and latest > version:
+            raise ValueError(f"{self.name} is at version {latest}, ahead of {version}")
+
     def write_base(self, rows: DataFrame, version: int) -> None:
         """Store the table's whole content as of a version."""
         ranged = rows.repartitionByRange(*self.cluster_by, *self.keys) if self.cluster_by else rows
-        self._write(self._bases, version, ranged)
-
-    def merge(self, rows: DataFrame, version: int, deletes: DataFrame | None = None) -> DataFrame:
+        self._write("base", version, derive(ranged, change="'insert'"))
+
+    def merge(
+        self,
+        rows: DataFrame,
+        version: int,
+        deletes: DataFrame | None = None,
+        is_new: str = "false",
+    ) -> DataFrame:
         """Insert or replace the rows, and remove the keys of `deletes`; return the rows as written.
 
-        No key may come twice in one merge.
+        No key may come twice in one merge. `is_new` marks rows whose key is known never to have
+        been stored; readers pass those on without a shuffle.
         """
+        self.require_not_ahead_of(version)
         _, earlier = self._needed_parts(version)
         if len(earlier) >= self.compact_after:
             self.write_base(self.read(before=version), earlier[-1])
-        marked = [rows.selectExpr("*", f"false AS {_DELETED}")]
+        marked = [rows.selectExpr(*self._columns, f"IF({is_new}, 'insert', 'upsert') AS change")]
         if deletes is not None:
-            marked.append(deletes.selectExpr(*map(column, self.keys), f"true AS {_DELETED}"))
-        return _surviving(self._write(self._changes, version, stack(marked)))
+            marked.append(deletes.selectExpr(*map(column, self.keys), "'delete' AS change"))
+        return self._surviving(self._write("changes", version, stack(marked)))
 
     def read(self, before: float = inf) -> DataFrame:
         """The current rows, or those that were current before the given version."""
         base, changes = self._needed_parts(before)
-        if not changes:
-            return self._read_base(base)
-        log = self._read_changes(changes)
-        changed = _surviving(self._latest_changes(log) if len(changes) > 1 else log)
-        if not base:
-            return changed
-        return stack([changed, self._read_base(base).join(log, list(self.keys), "left_anti")])
+        log = self._read_log(base, changes)
+        if len(base) + len(changes) <= 1:
+            return self._surviving(log)
+
+        overriding = self._read_log([], changes).where("change <> 'insert'")
+        # A key has at most one row per merge since the base, which bounds this window.
+        keys = ", ".join(map(column, self.keys))
+        age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {_VERSION} DESC)"
+        latest = derive(overriding, _age=age).where("_age = 1")
+        if not fits_one_task(overriding) and overriding.count() <= MAX_BROADCAST_KEYS:
+            overriding = F.broadcast(overriding)
+        untouched = log.where("change = 'insert'").join(overriding, list(self.keys), "left_anti")
+        return self._surviving(stack([latest, untouched]))
 
     def history(self, before: int) -> DataFrame:
         """The rows stored before a version, some since replaced: a scan without a shuffle."""
-        base, changes = self._needed_parts(before)
-        later = [_surviving(self._read_changes(changes))] if changes else []
-        return stack([self._read_base(base), *later])
+        return self._surviving(self._read_log(*self._needed_parts(before)))
 
-    def _write(self, folder: str, version: int, rows: DataFrame) -> DataFrame:
-        ordered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-        return self.store.replace_part(folder, _VERSION, version, ordered)
+    @property
+    def _columns(self) -> list[str]:
+        return [column(name) for name in self.schema]
 
-    def _latest_changes(self, log: DataFrame) -> DataFrame:
-        # A key has at most one row per merge since the base, which bounds this window.
-        keys = ", ".join(map(column, self.keys))
-        age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {_VERSION} DESC)"
-        return derive(log, _age=age).where("_age = 1").drop("_age")
+    def _surviving(self, log: DataFrame) -> DataFrame:
+        return log.where("change <> 'delete'").selectExpr(*self._columns)
 
-    def _read_base(self, base: Sequence[int]) -> DataFrame:
-        if not base:
-            return literal_table(self.store.spark, self.schema, [])
-        return self.store.read_parts(self._bases, _VERSION, base, ddl(self.schema)).drop(_VERSION)
+    def _write(self, folder: str, version: int, rows: DataFrame) -> DataFrame:
+        ordered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+        return self.store.replace_part(f"{self.name}/{folder}", _VERSION, version, ordered)
 
-    def _read_changes(self, changes: Sequence[int]) -> DataFrame:
-        schema = ddl({**self.schema, _DELETED: "boolean"})
-        return self.store.read_parts(self._changes, _VERSION, changes, schema)
+    def _read_log(self, base: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        schema = {**self.schema, "change": "string", _VERSION: "bigint"}
+        parts = [
+            self.store.read_parts(f"{self.name}/{folder}", _VERSION, numbers, ddl(schema))
+            for folder, numbers in (("base", base), ("changes", changes))
+            if numbers
+        ]
+        return stack(parts) if parts else literal_table(self.store.spark, schema, [])
 
     def _needed_parts(self, before: float) -> tuple[list[int], list[int]]:
         """The latest base, if there is one, and the changes made since."""
-        base = self.store.parts(self._bases, _VERSION, below=before)[-1:]
-        return base, self.store.parts(self._changes, _VERSION, max(base, default=-inf), before)
+        base = self.store.parts(f"{self.name}/base", _VERSION, below=before)[-1:]
+        since = max(base, default=-inf)
+        return base, self.store.parts(f"{self.name}/changes", _VERSION, since, before)

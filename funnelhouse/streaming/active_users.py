@@ -42,7 +42,7 @@ def _count_users(events: DataFrame, period: str, store: Store, name: str) -> Dat
             known = counted.history(before=number).where(one_of(period, periods))
             newcomers = present.join(known, [*members], "left_anti")
             before = before.where(one_of(period, periods))
-        added = counted.merge(newcomers, number)
+        added = counted.merge(newcomers, number, is_new="true")
         # Counts only grow, so the greatest ever stored for a key is its current one.
         totals = summarise(
             stack([before, added]),

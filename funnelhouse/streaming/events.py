@@ -1,9 +1,10 @@
 """The clean event table and the event fact, from a stream of staged events."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from funnelhouse.operators.relational import derive, stack
+from funnelhouse.functions.logic import literal
+from funnelhouse.operators.joins import attach
+from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.schemas import FEEDS
@@ -14,7 +15,7 @@ from funnelhouse.warehouse import events
 CLEAN_TABLE = "live_clean_product_events"
 FACT_TABLE = "live_fact_product_events"
 
-_AS_SENT = f"struct(batch_id, {', '.join(FEEDS['product_events'])})"
+_AS_SENT = f"struct({', '.join(FEEDS['product_events'])})"
 
 
 def _keyed(arrivals: DataFrame) -> DataFrame:
@@ -32,31 +33,30 @@ def ingest_events(arrivals: DataFrame, store: Store) -> DataFrame:
     return store.read(CLEAN_TABLE, cleaned.schema)
 
 
-def _fact_rows(keyed: DataFrame) -> DataFrame:
+def _fact_rows(keyed: DataFrame, *keep: str) -> DataFrame:
     """Rows of the fact, each with its batch and with the staged row by which deliveries rank."""
-    cleaned = events.clean_keyed_events(derive(keyed, as_sent=_AS_SENT), "as_sent")
-    return events.as_fact_rows(cleaned, "batch_id", "as_sent")
+    cleaned = events.clean_keyed_events(derive(keyed, as_sent=_AS_SENT), "as_sent", *keep)
+    return events.as_fact_rows(cleaned, "batch_id", "as_sent", *keep)
 
 
-def _without_beaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop the keyed staged rows for which an equal or earlier delivery is stored.
+def _unbeaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keyed staged rows that rank before anything stored, and whether their id `is_new`.
 
-    A stored row of an earlier batch wins outright, so of the long history only ids are read. Rows
+    Against another batch the batch number decides, so of the long history only ids are read. Rows
     as sent are compared only within the candidates' own batches, which file statistics find.
     """
     first, last = candidates.selectExpr("min(batch_id)", "max(batch_id)").first()
-    if first is None:
-        return candidates
+    is_close = f"batch_id BETWEEN {literal(first)} AND {literal(last)}"
     rivals = stack(
         [
-            stored.where(f"batch_id BETWEEN {first} AND {last}").select("event_id", "as_sent"),
-            stored.where(f"batch_id < {first}").select("event_id"),
+            stored.where(is_close).selectExpr("event_id AS event_key", "batch_id", "as_sent"),
+            stored.where(f"NOT {is_close}").selectExpr("event_id AS event_key", "batch_id"),
         ]
     )
-    arrived = candidates.selectExpr("event_key AS event_id")
-    met = rivals.join(arrived, "event_id", "left_semi").toDF("rival_id", "rival")
-    beats = F.expr(f"rival_id = event_key AND (rival IS NULL OR rival <= {_AS_SENT})")
-    return candidates.join(met, beats, "left_anti")
+    met = rivals.join(candidates, "event_key", "left_semi")
+    best = summarise(met, ["event_key"], rival="min(struct(batch_id, as_sent))")
+    compared = derive(attach(candidates, [best], ["event_key"]), is_new="rival IS NULL")
+    return compared.where(f"is_new OR struct(batch_id, {_AS_SENT} AS as_sent) < rival")
 
 
 def dedupe_events(arrivals: DataFrame, store: Store) -> DataFrame:
@@ -71,9 +71,11 @@ def dedupe_events(arrivals: DataFrame, store: Store) -> DataFrame:
 
     def merge(delivery: DataFrame, number: int) -> None:
         candidates = events.first_deliveries(delivery)
-        if table.version() is not None:
-            candidates = _without_beaten(checkpoint(candidates), table.history(before=number))
-        table.merge(_fact_rows(candidates), number)
+        if table.version() is None:
+            winners = derive(candidates, is_new="true")
+        else:
+            winners = _unbeaten(checkpoint(candidates), table.history(before=number))
+        table.merge(_fact_rows(winners, "is_new"), number, is_new="is_new")
 
     merge_deliveries(dated, table, merge)
     return table.read().drop("as_sent")

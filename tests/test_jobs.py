@@ -33,7 +33,7 @@ def test_merged_deals_equal_each_reload_and_a_rerun_changes_nothing(spark, awkwa
         changes = merges.merge_deal_snapshot(spark, folder, store.root)
         assert_matches_definition(changes, folder, "deal_changes")
         assert_matches_sql(merges.stored_deals(store).read(), connect(folder), CURRENT_DEALS)
-    with pytest.raises(ValueError, match="ahead"):
+    with pytest.raises(StepFailed, match="ahead"):
         merges.merge_deal_snapshot(spark, awkward, store.root)
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from funnelhouse.functions.logic import one_of
 from funnelhouse.operators.relational import literal_table
 from funnelhouse.session import shared_folder
 from funnelhouse.sources import csv_files
@@ -100,19 +101,23 @@ def test_replacing_a_part_leaves_the_others(spark, tmp_path):
     assert_same_rows(store.read("t").collect(), [(0, 9), (1, 9), (0, 11)])
 
 
-def test_a_keyed_table_follows_a_dictionary_through_merges_and_compaction(spark, tmp_path):
-    rng, model = random.Random(3), {}
+def test_a_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, any_size):
+    rng, model, seen = random.Random(3), {}, set()
     table = KeyedTable(Store(spark, tmp_path), "t", ["k"], PAIR, cluster_by=["v"], compact_after=2)
     assert table.version() is None and table.read().collect() == []
     for version in range(6):
-        gone, *kept = rng.sample(range(6), 4)
+        gone, *kept = rng.sample(range(6 + version), 4)
         upserts = {key: rng.choice(["a", "b", None]) for key in kept}
         before, model = model, {k: v for k, v in (model | upserts).items() if k != gone}
         deletes = literal_table(spark, {"k": "int"}, [[gone]])
-        table.merge(literal_table(spark, PAIR, upserts.items()), version, deletes)
+        rows = literal_table(spark, PAIR, upserts.items())
+        table.merge(rows, version, deletes, is_new=f"NOT {one_of('k', seen)}")
+        seen |= {gone, *kept}
         assert dict(table.read().collect()) == model and table.read().count() == len(model)
     assert dict(table.read(before=5).collect()) == before
     assert table.store.parts("t/base", "change_no") == [1, 3]
+    with pytest.raises(ValueError, match="ahead"):
+        table.merge(rows, 0)
 
 
 def test_a_merge_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
