@@ -73,7 +73,8 @@ def new_account_growth(
     # A slice's map has at most one entry per calendar month.
     series = summarise(counts, SLICE, by_month="map_from_entries(collect_list((month, n)))")
     spanned = series.withColumn("span", scalar(dated, "struct(min(month) AS lo, max(month) AS hi)"))
-    months = derive(spanned, month="explode(sequence(span.lo, span.hi, INTERVAL 1 MONTH))")
+    steps = derive(spanned, step="explode(sequence(0, int(months_between(span.hi, span.lo))))")
+    months = derive(steps, month="add_months(span.lo, step)")
 
     def count_in(month: str) -> str:
         return f"coalesce(try_element_at(by_month, {month}), 0)"
@@ -82,6 +83,6 @@ def new_account_growth(
         *SLICE,
         f"{month_label('month')} AS cohort_month",
         f"{count_in('month')} AS new_accounts",
-        f"IF(month > span.lo, {count_in('add_months(month, -1)')}, NULL) AS prior_accounts",
+        f"IF(step > 0, {count_in('add_months(month, -1)')}, NULL) AS prior_accounts",
     )
     return derive(growth, growth_rate=percent("new_accounts - prior_accounts", "prior_accounts"))

@@ -7,6 +7,7 @@ import pytest
 from funnelhouse.definitions import defined_names, definition
 from funnelhouse.kpis import queries as kpis
 from funnelhouse.onboarding import queries as onboarding
+from funnelhouse.operators import joins
 from funnelhouse.plans import load, merges, onboarding_reports, usage_tables
 from funnelhouse.warehouse import queries as warehouse
 from tests.compare import assert_matches_definition
@@ -34,8 +35,9 @@ def test_on_sample_tables(spark, sample, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_awkward_tables_with_distributed_plans(
-    spark, awkward, as_if_large, configure, capsys, name
+    spark, awkward, as_if_large, configure, capsys, monkeypatch, name
 ):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     # In this zone the clocks change at midnight, on two days that the awkward rows fall on.
     configure("spark.sql.session.timeZone", "America/Havana")
     result = QUERIES[name](spark, awkward)

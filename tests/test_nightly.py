@@ -17,7 +17,7 @@ from tests.builders import file_lines, write_folder
 from tests.compare import assert_matches_definition, assert_matches_sql, connect, masked
 
 TONIGHT = DEFAULT_AS_OF + timedelta(days=1)
-COUNTRY = "SE,Sweden,North,Nordics,SEK,East"
+COUNTRY = "SE,Sweden,North,Baltic,SEK,East"
 
 
 def fail(*_):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,7 @@ from funnelhouse.sources.tables import InputFolder, SchemaMismatch
 from tests.compare import assert_same_rows
 
 PAIR = {"k": "int", "v": "string"}
+ODD_CHARACTERS = 'a ,"\\\n\r\t#\x00\ufeff'
 
 
 def test_a_lost_or_retyped_column_is_named(spark, tmp_path):
@@ -47,6 +49,14 @@ def test_exported_values_and_types_come_back(spark, tmp_path):
     assert_same_rows(loaded.collect(), rows)
 
 
+def test_any_short_text_survives_export_in_any_column(spark, tmp_path):
+    texts = ["".join(chars) for size in (1, 2, 3) for chars in product(ODD_CHARACTERS, repeat=size)]
+    rows = list(zip(texts, texts[::-1]))
+    Store(spark, tmp_path).replace_csv("out", spark.createDataFrame(rows, "a string, b string"))
+    loaded = csv_files.read_text_csv(spark, tmp_path / "out", line_end="\n")
+    assert_same_rows(loaded.collect(), rows)
+
+
 def test_inference_widens_and_forced_times_become_null(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes(b"a,b,c,d,e\r\n1,1,,2026-01-01,soon\r\n1.50,true,,2026-01-02,2026-01-02\r\n")
