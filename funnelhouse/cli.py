@@ -76,6 +76,7 @@ OPTIONS = {
     "updates": {"required": True, "help": f"a CSV file with {', '.join(UPDATE_SCHEMA)}"},
     "days": {"type": int, "help": "the length of the window after signup"},
     "test_from": {"type": date.fromisoformat, "help": "the first signup day not trained on"},
+    "state_partitions": {"type": int, "help": "how many parts the state has, from the first start"},
 }
 
 
@@ -118,7 +119,8 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     arrivals = arriving_files(spark, args.input, STREAMS[args.command], args.files_per_delivery)
-    args.command(arrivals, Store(spark, args.output)).show(args.rows, truncate=40)
+    stored = args.command(arrivals, Store(spark, args.output), **_given_options(args))
+    stored.show(args.rows, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:

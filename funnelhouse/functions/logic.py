@@ -69,4 +69,4 @@ def band(conditions: Mapping[Value, str], otherwise: Value = None) -> str:
 def translate(value: str, table: Mapping[Value, Value]) -> str:
     """Look the value up in a short constant table; null if it isn't listed."""
     entries = ", ".join(literals(entry) for entry in table.items())
-    return f"try_element_at(map({entries}), {value})"
+    return f"try_element_at(map({entries}), {value})" if table else "NULL"

@@ -1,12 +1,12 @@
 """How many accounts come and go each month?"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import month_label, month_start
-from funnelhouse.functions.logic import flag, one_of
+from funnelhouse.functions.logic import flag, one_of, translate
 from funnelhouse.functions.numbers import percent
 from funnelhouse.operators.relational import derive, scalar, summarise
 from funnelhouse.operators.reshape import ALL, SLICE, sliced, summarise_slices
@@ -14,12 +14,11 @@ from funnelhouse.warehouse.cleaning import latest_rows, normalise_account_text
 from funnelhouse.warehouse.star import CHURNED_STATUSES, IS_ACTIVE_ACCOUNT
 
 
-def _opening_batches(stage: DataFrame) -> DataFrame:
-    """The first batch of each month, and whether the month after has one too."""
+def _opening_batches(stage: DataFrame) -> dict[int, date]:
+    """The first batch of each calendar month, with that month."""
     batches = summarise(stage, ["batch_id"], month=month_start("min(loaded_at)"))
     openings = summarise(batches, ["month"], batch_id="min(batch_id)")
-    followed = openings.selectExpr("add_months(month, -1) AS month", "true AS is_followed")
-    return openings.join(followed, "month", "left")
+    return {row.batch_id: row.month for row in openings.collect()}
 
 
 def month_openings(stage_accounts: DataFrame) -> DataFrame:
@@ -28,9 +27,13 @@ def month_openings(stage_accounts: DataFrame) -> DataFrame:
     No churn date is recorded, so the month's first snapshot is compared with the next month's.
     An account that has vanished from it hasn't churned. A month without a next is left out.
     """
-    # One row per calendar month.
-    openings = F.broadcast(_opening_batches(stage_accounts))
-    snapshots = latest_rows(stage_accounts.join(openings, "batch_id"), "account_id", ["month"])
+    # As constants, the few batch ids let the scan skip all the other nights' reloads.
+    openings = _opening_batches(stage_accounts)
+    monthly = derive(
+        stage_accounts.where(one_of("batch_id", openings)),
+        month=f"date({translate('batch_id', openings)})",
+    )
+    snapshots = latest_rows(monthly, "account_id", ["month"])
     # An account has one row per month, which bounds this window.
     churned_in = f"IF({one_of('account_status', CHURNED_STATUSES)}, month, NULL)"
     next_churn = f"lead({churned_in}) OVER (PARTITION BY account_id ORDER BY month)"
@@ -39,7 +42,8 @@ def month_openings(stage_accounts: DataFrame) -> DataFrame:
         month_label=month_label("month"),
         has_churned=flag(f"{next_churn} = add_months(month, 1)"),
     )
-    return compared.where(f"is_followed AND {IS_ACTIVE_ACCOUNT}")
+    is_followed = one_of("add_months(month, 1)", openings.values())
+    return compared.where(f"{is_followed} AND {IS_ACTIVE_ACCOUNT}")
 
 
 def monthly_churn(

@@ -14,6 +14,9 @@ from funnelhouse.sources.tables import InputFolder, Tables
 # Files are loaded this long before the instant that the night's tables describe.
 LOAD_LEAD = timedelta(hours=1)
 
+# The largest table of each layer. Neither depends on the reporting instant.
+EVENT_TABLES = {transform.LAYER: "clean_product_events", analytics.LAYER: "fact_product_events"}
+
 HEALTH_COLUMNS = (
     "account_id",
     "account_status",
@@ -56,11 +59,13 @@ def nightly_warehouse_run(
 def published_tables(spark: SparkSession, folder: str, output: str) -> Tables:
     """A source for reports that has all that the jobs have added to the input folder.
 
-    That is new batches and rates and, if the star was rebuilt since the last load, the event fact.
+    That is new batches and rates, and the two event tables if they were built since the last load.
     """
     store = Store(spark, output)
     tables = current_inputs(InputFolder(spark, folder), store)
-    latest = latest_run(store, load.LAYER, analytics.LAYER)
-    if latest is None or (latest.layer, latest.status) != (analytics.LAYER, SUCCESS):
-        return tables
-    return ChainMap({"fact_product_events": store.read("fact_product_events")}, tables)
+    stored = {}
+    for layer, name in EVENT_TABLES.items():
+        latest = latest_run(store, load.LAYER, layer)
+        if latest and (latest.layer, latest.status) == (layer, SUCCESS):
+            stored[name] = store.read(name)
+    return ChainMap(stored, tables)

@@ -9,6 +9,8 @@ from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.schemas import TABLES, ddl
 from funnelhouse.sources.store import Store
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arriving_files(
     spark: SparkSession, inbox: str, table: str, files_per_delivery: int | None = None
@@ -20,15 +22,30 @@ def arriving_files(
     return reader.parquet(str(inbox))
 
 
-def catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
-    """Process all that has arrived since the saved progress of the named stream, then stop."""
+def catch_up(
+    writer: DataStreamWriter, store: Store, name: str, state_partitions: int | None = None
+) -> None:
+    """Process all that has arrived since the saved progress of the named stream, then stop.
+
+    A stream divides its state for good by the shuffle setting of its first start. That is usually
+    sized for batch jobs, so `state_partitions` can stand in for it.
+    """
     resuming = writer.option("checkpointLocation", store.path(f"progress/{name}"))
-    resuming.trigger(availableNow=True).start().awaitTermination()
+    usual = store.spark.conf.get(_SHUFFLE_PARTITIONS)
+    store.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    try:
+        running = resuming.trigger(availableNow=True).start()
+    finally:
+        store.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    running.awaitTermination()
 
 
 def merge_deliveries(
-    stream: DataFrame, table: KeyedTable, merge: Callable[[DataFrame, int], None] | None = None
+    stream: DataFrame,
+    table: KeyedTable,
+    merge: Callable[[DataFrame, int], object],
+    state_partitions: int | None = None,
 ) -> None:
-    """Hand the new or changed rows of each delivery, with its number, to the table or `merge`."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge or table.merge)
-    catch_up(writer, table.store, table.name)
+    """Hand the new or changed rows of each delivery, with its number, to `merge`."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge)
+    catch_up(writer, table.store, table.name, state_partitions)

@@ -19,18 +19,24 @@ MILESTONE_TABLE = "live_account_milestones"
 OUTCOME_TABLE = "live_onboarding_outcomes"
 
 
-def _keep_current(aggregate: DataFrame, keys: Sequence[str], store: Store, name: str) -> DataFrame:
+def _keep_current(
+    aggregate: DataFrame, keys: Sequence[str], store: Store, name: str, partitions: int | None
+) -> DataFrame:
     table = KeyedTable(store, name, keys, dict(aggregate.dtypes))
-    merge_deliveries(aggregate, table)
+    merge_deliveries(aggregate, table, table.merge, partitions)
     return table.read()
 
 
-def account_milestones(arrivals: DataFrame, store: Store) -> DataFrame:
+def account_milestones(
+    arrivals: DataFrame, store: Store, state_partitions: int | None = None
+) -> DataFrame:
     """Keep each account's first and last key events and used features current."""
     milestones = event_milestones(normalise_events(real_events(arrivals)))
-    return _keep_current(milestones, ACCOUNT, store, MILESTONE_TABLE)
+    return _keep_current(milestones, ACCOUNT, store, MILESTONE_TABLE, state_partitions)
 
 
-def onboarding_outcomes(arrivals: DataFrame, store: Store) -> DataFrame:
+def onboarding_outcomes(
+    arrivals: DataFrame, store: Store, state_partitions: int | None = None
+) -> DataFrame:
     """Keep each applicant's last event current. A lower id never replaces a higher one."""
-    return _keep_current(last_outcome(arrivals), USER, store, OUTCOME_TABLE)
+    return _keep_current(last_outcome(arrivals), USER, store, OUTCOME_TABLE, state_partitions)

@@ -20,7 +20,7 @@ class Warehouse:
 
     Nothing is stored, and a view opens only the tables it needs. Reports build on the leanest
     view that has their columns; the jobs in `funnelhouse.plans` store the full tables. If `tables`
-    has the stored event fact, it is read instead of being derived from the staged events again.
+    has the stored clean events or event fact, they are read instead of being derived again.
     """
 
     tables: Tables
@@ -94,7 +94,9 @@ class Warehouse:
 
     @cached_property
     def events(self) -> DataFrame:
-        """Clean events without ids, repeats included. Costs no shuffle."""
+        """Clean events, repeats included and ids not filled in. Costs no shuffle."""
+        if "clean_product_events" in self.tables:
+            return self.tables["clean_product_events"]
         return events.normalise_events(events.real_events(self.tables["stage_product_events"]))
 
     @cached_property

@@ -223,7 +223,9 @@ def test_a_report_runs_on_csv_sources_and_is_never_saved_over_a_folder(spark, sa
 
 def test_the_command_line_runs_a_stream_and_insists_on_a_reporting_instant(spark, tmp_path, capsys):
     write_rows(tmp_path / "inbox" / "1.parquet", "kyc_events", [{"event_id": 1, "user_id": "K7"}])
-    run("stream onboarding_outcomes", input=tmp_path / "inbox", output=tmp_path / "out")
+    run("stream onboarding_outcomes", input=tmp_path / "inbox", output=tmp_path, state_partitions=3)
+    assert len(list(tmp_path.glob("progress/*/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert "K7" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run("job nightly_warehouse_run", input=tmp_path, output=tmp_path / "out")

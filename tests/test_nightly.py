@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from funnelhouse.definitions import definition
+from funnelhouse.kpis import queries as kpis
 from funnelhouse.plans import analytics, inputs, load, nightly, steps, transform
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
-from funnelhouse.warehouse import events, extracts, star, usage
+from funnelhouse.warehouse import extracts, queries, star
 from funnelhouse.warehouse.model import DEFAULT_AS_OF
 from tests.builders import file_lines, write_folder
 from tests.compare import assert_matches_definition, assert_matches_sql, connect, masked
@@ -83,10 +84,13 @@ def test_every_stored_table_matches_its_definition(night, loaded_db, name):
     assert_matches_sql(masked(stored), loaded_db, tonight(name))
 
 
-def test_reports_can_run_on_the_stored_fact(night, loaded_db):
-    fact = events.stored_activity(night[0].read("fact_product_events"))
-    weekly = usage.weekly_account_usage(fact)
-    assert_matches_sql(weekly, loaded_db, tonight("weekly_account_usage"))
+@pytest.mark.parametrize(
+    "report", [kpis.feature_adoption, kpis.platform_split, queries.period_to_date_totals]
+)
+def test_reports_run_on_the_stored_event_tables(spark, awkward, night, loaded_db, report):
+    result = report(spark, nightly.published_tables(spark, awkward, night[0].root))
+    assert any("_product_events/" in path and "stage_" not in path for path in result.inputFiles())
+    assert_matches_sql(result, loaded_db, definition(report.__name__))
 
 
 def test_kept_and_quarantined_rows_add_up(night):

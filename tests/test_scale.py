@@ -64,6 +64,10 @@ def test_the_latest_batch_is_filtered_in_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(batch_id", plan)
 
 
+def test_monthly_churn_reads_only_the_opening_batches(spark, sample, plan_of):
+    assert "In(batch_id" in plan_of(kpis.monthly_churn(spark, sample("0.001")))
+
+
 def test_the_activation_fact_reads_the_events_once_and_only_in_part(spark, sample, plan_of):
     plan = plan_of(warehouse.fact_account_activation(spark, sample("0.001")))
     [scan] = [line for line in plan.splitlines() if "stage_product_events" in line]
