@@ -57,6 +57,16 @@ def week_start(day: str) -> str:
     return f"date_sub({day}, weekday({day}))"
 
 
+def week_number(day: str) -> str:
+    """Weeks from Monday to Sunday, numbered without gaps; the one that holds 1970-01-01 is 0."""
+    return f"floor((unix_date({day}) + 3) / 7D)"
+
+
+def monday_of_week(number: str) -> str:
+    """The first day of the week with a `week_number`."""
+    return f"date_from_unix_date(int({number} * 7 - 3))"
+
+
 def month_start(day: str) -> str:
     """The first day of the day's month."""
     return f"trunc({day}, 'month')"

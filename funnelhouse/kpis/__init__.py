@@ -1,5 +1,5 @@
 """Business measures over the warehouse.
 
-A function with a `by` argument computes its measure for each of those columns in turn, in one
-pass, and names the column in slice_by and its value in slice_value.
+`by` names the columns to break a measure down by. Where the result has slice_by and slice_value,
+the columns are taken in turn, in one pass. Elsewhere they are taken together and keep their names.
 """

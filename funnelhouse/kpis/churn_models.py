@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import band, flag, literal
-from funnelhouse.operators.joins import attach
+from funnelhouse.operators.joins import attach, daily_sums_in_window
 from funnelhouse.operators.logistic import odds_ratios
 from funnelhouse.operators.relational import stack, summarise
 from funnelhouse.operators.scorecard import predict_probability
@@ -49,18 +49,11 @@ def early_behaviour(
             deals.selectExpr(*ACCOUNT, "created_date AS day", "1 AS deals"),
         ]
     )
-    account_day = [*ACCOUNT, "day"]
-    totals = {name: f"sum({name})" for name in actions.columns if name not in account_day}
-    signups = accounts.selectExpr(*ACCOUNT, "date(account_created_at) AS signup_date")
-    early_days = (
-        summarise(actions, account_day, **totals)
-        .join(signups, ACCOUNT)
-        .where(f"datediff(day, signup_date) BETWEEN 0 AND {days:d}")
-    )
+    signups = accounts.selectExpr(*ACCOUNT, "date(account_created_at) AS start_date")
     return summarise(
-        early_days,
+        daily_sums_in_window(actions, signups, ACCOUNT, days),
         ACCOUNT,
-        **totals,
+        **{name: f"sum({name})" for name in ("events", "core_events", *FEATURE_FLAGS, "deals")},
         active_days="count(events)",
         core_days="count_if(core_events > 0)",
     )

@@ -84,15 +84,18 @@ def open_deal_value(
     )
 
 
-def deal_stage_conversion(deals: DataFrame) -> DataFrame:
+def deal_stage_conversion(deals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of deals that advance from each stage of a sales process.
 
     No stage history is kept, so a deal is taken to have passed all stages before its current one.
+    With `by`, each combination of those deal columns is measured on the stages that it has.
     """
-    stage = ["pipeline_id", "current_stage_id"]
-    counts = summarise(deals.where(all_present(stage)), stage, deals_at_stage="count(*)")
+    process = [*by, "pipeline_id"]
+    stage = [*process, "current_stage_id"]
+    placed = deals.where(all_present(["pipeline_id", "current_stage_id"]))
+    counts = summarise(placed, stage, deals_at_stage="count(*)")
     from_the_end = running_totals(
-        counts, stage[:1], [F.desc(stage[1])], deals_reached="deals_at_stage", stages="1"
+        counts, process, [F.desc("current_stage_id")], deals_reached="deals_at_stage", stages="1"
     )
     advanced = "deals_reached - deals_at_stage"
     return from_the_end.selectExpr(

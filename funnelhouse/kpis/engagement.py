@@ -5,11 +5,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.dates import iso_week_label, month_start, week_start
+from funnelhouse.functions.dates import (
+    iso_week_label,
+    monday_of_week,
+    month_start,
+    week_number,
+    week_start,
+)
 from funnelhouse.functions.logic import all_present, literal, one_of, only_if, or_default
 from funnelhouse.functions.numbers import percent
+from funnelhouse.operators.bitsets import pack, unite, unpack
 from funnelhouse.operators.joins import attach, densify
-from funnelhouse.operators.relational import derive, summarise
+from funnelhouse.operators.ordering import with_group_totals
+from funnelhouse.operators.relational import derive, reusable, summarise
 from funnelhouse.operators.reshape import ALL, SLICE, UNKNOWN, melt, sliced, summarise_slices
 from funnelhouse.warehouse.activation import ACCOUNT, per_account
 from funnelhouse.warehouse.cleaning import DORMANT, NEVER_SEEN, RECENCY_DAYS
@@ -37,12 +45,17 @@ FEATURE_COUNT = (
 SKETCH_BITS = 14
 
 
-def weekly_presence(events: DataFrame) -> DataFrame:
-    """One row per account, user and iso_week in which the user did more than log in there."""
+def active_weeks(events: DataFrame) -> DataFrame:
+    """Per account and user, the packed set of weeks in which the user did more than log in."""
     who = ["account_id", "user_id"]
     working = events.where(all_present([*who, "event_date"])).where(IS_BEYOND_LOGIN)
-    weeks = working.selectExpr(*who, f"{week_start('event_date')} AS week_start").distinct()
-    return derive(weeks, iso_week=iso_week_label("week_start"))
+    return reusable(pack(working, who, week_number("event_date")))
+
+
+def with_iso_week(weeks: DataFrame) -> DataFrame:
+    """Replace the week_no of unpacked `active_weeks` by its label."""
+    labelled = derive(weeks, week_no=iso_week_label(monday_of_week("week_no")))
+    return labelled.withColumnRenamed("week_no", "iso_week")
 
 
 def weekly_active_users(
@@ -53,17 +66,12 @@ def weekly_active_users(
 ) -> DataFrame:
     """Exact weekly active users. A user in two accounts counts in each, but once overall.
 
-    Nearly all users work in one account a week and are simply counted. Only the others' ids go
-    through the distinct count of every slice.
+    The joins and the slicing see one row per user and 64 weeks, not one per event or week.
     """
-    # This window holds one row per account that one user worked in during one week.
-    marked = derive(
-        weekly_presence(events), roams="count(*) OVER (PARTITION BY user_id, week_start) > 1"
-    )
-    star = {"fact_product_events": marked, "dim_account": accounts, "dim_user": users}
-    presence = with_attributes(star, "fact_product_events", [name for name in by if name != ALL])
-    people = f"count_if(NOT roams) + count(DISTINCT {only_if('roams', 'user_id')})"
-    return summarise_slices(presence, by, ["iso_week"], active_users=people)
+    star = {"fact_product_events": active_weeks(events), "dim_account": accounts, "dim_user": users}
+    members = with_attributes(star, "fact_product_events", [name for name in by if name != ALL])
+    presence = unpack(unite(sliced(members, by), [*SLICE, "user_id"]), "week_no")
+    return with_iso_week(summarise(presence, [*SLICE, "week_no"], active_users="count(*)"))
 
 
 def approx_active_users(events: DataFrame) -> DataFrame:
@@ -143,18 +151,18 @@ def multi_feature_adoption(
     )
 
 
-def platform_split(events: DataFrame) -> DataFrame:
-    """Each month's events, users and accounts by platform, from the event fact."""
+def platform_split(events: DataFrame, by: Sequence[str] = ("event_year_month",)) -> DataFrame:
+    """Events, users and accounts by platform, within each month or other group of the fact."""
     usage = summarise(
         derive(events, platform=or_default("platform", UNKNOWN)),
-        ["event_year_month", "platform"],
+        [*by, "platform"],
         event_count=ALL_EVENTS,
         core_events=CORE_EVENTS,
         user_count="count(DISTINCT user_id)",
         account_count="count(DISTINCT account_id)",
     )
-    month_total = "sum(event_count) OVER (PARTITION BY event_year_month)"
-    return derive(usage, event_share=percent("event_count", month_total))
+    totalled = with_group_totals(usage, by, all_events="sum(event_count)")
+    return derive(totalled, event_share=percent("event_count", "all_events")).drop("all_events")
 
 
 def admin_work(events: DataFrame) -> DataFrame:
@@ -168,8 +176,10 @@ def admin_work(events: DataFrame) -> DataFrame:
     )
 
 
-def admin_engagement(users: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
-    """Per account segment, how many administrators manage deals or set up automation."""
+def admin_engagement(
+    users: DataFrame, accounts: DataFrame, events: DataFrame, by: str = "segment"
+) -> DataFrame:
+    """How many administrators manage deals or set up automation, by a column of their account."""
     measures = {
         "admin_count": "count(*)",
         "deal_admins": "count_if(manages_deals)",
@@ -179,8 +189,8 @@ def admin_engagement(users: DataFrame, accounts: DataFrame, events: DataFrame) -
     admins = attach(users.where("is_admin = 1"), [admin_work(events)], ["user_id"])
     teams = attach(summarise(admins, ACCOUNT, **measures), [accounts], ACCOUNT)
     totals = summarise(
-        derive(teams, account_segment=or_default("segment", UNKNOWN)),
-        ["account_segment"],
+        derive(teams, **{f"account_{by}": or_default(by, UNKNOWN)}),
+        [f"account_{by}"],
         **{name: f"sum({name})" for name in measures},
     )
     return derive(totals, engagement_rate=percent("engaged_admins", "admin_count"))
@@ -189,18 +199,16 @@ def admin_engagement(users: DataFrame, accounts: DataFrame, events: DataFrame) -
 def cohort_retention(accounts: DataFrame, events: DataFrame, today: date) -> DataFrame:
     """The share of each signup cohort that is active in each week of its accounts' lives.
 
-    Events are reduced to active days first, so no account brings more rows than there are days.
+    Events are packed into sets of days first, so an account brings one row per 64 days to the join.
     """
     members = accounts.selectExpr(
         "account_id", "cohort_month", "date(account_created_at) AS signup_date"
     ).where(f"signup_date <= {literal(today)}")
-    active_days = events.where(f"event_date <= {literal(today)}").select(*ACCOUNT, "event_date")
-    active_weeks = derive(
-        active_days.distinct().join(members, ACCOUNT).where("event_date >= signup_date"),
-        week_no="int(datediff(event_date, signup_date) DIV 7)",
-    )
+    days = pack(events.where(f"event_date <= {literal(today)}"), ACCOUNT, "unix_date(event_date)")
+    ages = derive(unpack(days.join(members, ACCOUNT), "day"), age="day - unix_date(signup_date)")
+    weeks = pack(ages.where("age >= 0"), [*ACCOUNT, "cohort_month"], "age DIV 7")
     cell = ["cohort_month", "week_no"]
-    active = summarise(active_weeks, cell, active_accounts="count(DISTINCT account_id)")
+    active = summarise(unpack(weeks, "week_no"), cell, active_accounts="count(*)")
     cohorts = summarise(
         members,
         ["cohort_month"],

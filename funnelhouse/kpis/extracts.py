@@ -9,6 +9,7 @@ from funnelhouse.functions.logic import only_if, or_default
 from funnelhouse.kpis import engagement, growth, trials
 from funnelhouse.kpis.dashboard import SLICERS
 from funnelhouse.kpis.deals import IS_DECIDED, SECONDS_TO_CLOSE, WON_AMOUNT
+from funnelhouse.operators.bitsets import unpack
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.operators.reshape import UNKNOWN
@@ -20,10 +21,13 @@ from funnelhouse.warehouse.usage import ALL_EVENTS, CORE_EVENTS
 from funnelhouse.warehouse.vocabulary import FEATURE_FLAGS
 
 
-def _sums(extract: str, rows: DataFrame, /, **sums: str) -> DataFrame:
+def _labelled(extract: str, rows: DataFrame) -> DataFrame:
     texts = [name for name in SLICERS[extract] if (name, "string") in rows.dtypes]
-    labelled = derive(rows, **{name: or_default(name, UNKNOWN) for name in texts})
-    return summarise(labelled, SLICERS[extract], **sums)
+    return derive(rows, **{name: or_default(name, UNKNOWN) for name in texts})
+
+
+def _sums(extract: str, rows: DataFrame, /, **sums: str) -> DataFrame:
+    return summarise(_labelled(extract, rows), SLICERS[extract], **sums)
 
 
 @dataclass(frozen=True)
@@ -41,14 +45,16 @@ class Extracts:
     deal_rows: DataFrame
     event_rows: DataFrame
 
-    def _sliceable(self, extract: str, table: str, rows: DataFrame) -> DataFrame:
+    def _sliceable(self, extract: str, table: str, rows: DataFrame, but: str = "") -> DataFrame:
+        """Rows of a table with the extract's slicers, except the one named, from its parents."""
         star = {
             # Deals and events are placed by their own country, so accounts lend them no region.
             "dim_account": self.account_rows.drop("region", "sales_region", "market"),
             "dim_geography": dim_geography(self.warehouse.clean_geography),
             "dim_user": self.user_rows,
         }
-        return with_attributes(star | {table: rows}, table, SLICERS[extract])
+        slicers = [name for name in SLICERS[extract] if name != but]
+        return with_attributes(star | {table: rows}, table, slicers)
 
     def accounts(self) -> DataFrame:
         started, converted = trials.trial_outcomes(self.warehouse.as_of)
@@ -120,8 +126,10 @@ class Extracts:
         return _sums("open_deals", rows, deals="count(*)", open_eur="sum(amount_eur)")
 
     def usage(self) -> DataFrame:
-        rows = self._sliceable("usage", "fact_product_events", self.event_rows)
-        return _sums("usage", rows, events=ALL_EVENTS, core_events=CORE_EVENTS)
+        own = [name for name in SLICERS["usage"] if name in self.event_rows.columns]
+        sums = summarise(self.event_rows, own, events=ALL_EVENTS, core_events=CORE_EVENTS)
+        rows = self._sliceable("usage", "fact_product_events", sums)
+        return _sums("usage", rows, events="sum(events)", core_events="sum(core_events)")
 
     def users(self) -> DataFrame:
         rows = attach(self.user_rows, [engagement.admin_work(self.warehouse.events)], ["user_id"])
@@ -135,9 +143,10 @@ class Extracts:
         )
 
     def weekly_users(self) -> DataFrame:
-        presence = engagement.weekly_presence(self.warehouse.events)
-        rows = self._sliceable("weekly_users", "fact_product_events", presence)
-        return _sums("weekly_users", rows, user_weeks="count(*)")
+        weeks = engagement.active_weeks(self.warehouse.events)
+        members = self._sliceable("weekly_users", "fact_product_events", weeks, but="iso_week")
+        presence = unpack(_labelled("weekly_users", members), "week_no")
+        return engagement.with_iso_week(presence).select(*SLICERS["weekly_users"])
 
     def quality(self) -> DataFrame:
         staged_events = self.warehouse.tables["stage_product_events"]

@@ -69,17 +69,24 @@ def steps_taken(steps: Sequence[str] = ACTIVATION_STEPS) -> dict[str, str]:
 
 
 def activation_funnel(
-    accounts: DataFrame, events: DataFrame, steps: Sequence[str] = ACTIVATION_STEPS
+    accounts: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = (),
+    steps: Sequence[str] = ACTIVATION_STEPS,
 ) -> DataFrame:
-    """The share of trial accounts that ever took each step. Steps may be taken in any order."""
+    """The share of trial accounts that ever took each step, in whatever order.
+
+    With `by`, there is one funnel for each combination of those account columns.
+    """
     totals = summarise(
         attach(accounts.where(HAS_TRIAL), [per_account(events, **steps_taken(steps))], ACCOUNT),
-        [],
+        by,
         trial_accounts="count(*)",
         **{step: f"count_if(took_{step})" for step in steps},
     )
     per_step = melt(totals, "step_no", "accounts_with_event", dict(enumerate(steps, 1)))
     return per_step.selectExpr(
+        *by,
         f"elt(step_no, {literals(steps)}) AS step_name",
         "step_no",
         "accounts_with_event",

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.logic import literal, literals, one_of, only_if
+from funnelhouse.functions.logic import literal, one_of, only_if
 from funnelhouse.functions.numbers import ratio, rounded_percent
 from funnelhouse.functions.statistics import correlation
 from funnelhouse.onboarding.steps import (
     ABANDONED,
     DOCUMENT_STEPS,
     FAILED,
+    HAS_USER,
     PROCESS_STEPS,
     STATUSES,
     STEPS,
@@ -26,9 +27,10 @@ from funnelhouse.onboarding.steps import (
     step_number,
     step_table,
 )
+from funnelhouse.operators.bitsets import pack, unpack
 from funnelhouse.operators.distributions import describe
 from funnelhouse.operators.joins import attach, lookup
-from funnelhouse.operators.ordering import running_totals
+from funnelhouse.operators.ordering import running_totals, with_group_totals
 from funnelhouse.operators.relational import derive, literal_table, reusable, stack, summarise
 from funnelhouse.operators.reshape import by_attribute, by_metric
 
@@ -54,30 +56,33 @@ def status_mix(events: DataFrame) -> DataFrame:
     A user counts under each status they met, so user shares are over the sum of the three usual
     statuses' users; other statuses have none.
     """
-    cell = ["kyc_step", "status"]
-    per_user = count_events(at_steps(events).where("status IS NOT NULL"), [*cell, *USER])
-    seen = summarise(per_user, cell, counts="(sum(events) AS events, count(user_id) AS users)")
+    cell = ["step_no", "status"]
+    counted = derive(at_steps(events).where("status IS NOT NULL"), step_no=step_number())
+    met = unpack(pack(counted.where(HAS_USER), ["status", *USER], "step_no"), "step_no")
     usual = literal_table(events.sparkSession, {"status": "string"}, [[s] for s in STATUSES])
-    # A status has at most one entry per step.
-    entries = f"collect_list({only_if('kyc_step IS NOT NULL', '(kyc_step, counts)')})"
-    statuses = summarise(stack([seen, usual]), ["status"], by_step=f"map_from_entries({entries})")
-    grid = derive(
-        derive(statuses, kyc_step=f"explode(array({literals(STEPS)}))"),
-        event_count="coalesce(try_element_at(by_step, kyc_step).events, 0)",
-        user_count="coalesce(try_element_at(by_step, kyc_step).users, 0)",
-    )
+    seen = stack([count_events(counted, cell), summarise(met, cell, users="count(*)"), usual])
 
-    def share(count: str) -> str:
-        return ratio(count, f"sum({count}) OVER (PARTITION BY kyc_step)")
+    def at_step(number: int, count: str) -> str:
+        return f"sum(IF(step_no = {number}, coalesce({count}, 0), 0))"
 
-    return grid.selectExpr(
+    steps = ", ".join(
+        f"struct({literal(step)} AS kyc_step, {number} AS step_no, "
+        f"{at_step(number, 'events')} AS event_count, {at_step(number, 'users')} AS user_count)"
+        for number, step in enumerate(STEPS, 1)
+    )
+    per_status = summarise(seen, ["status"], steps=f"array({steps})")
+    grid = per_status.selectExpr("status", "inline(steps)")
+    usual_users = only_if(one_of("status", STATUSES), "user_count")
+    totalled = with_group_totals(
+        grid, ["step_no"], all_events="sum(event_count)", all_users=f"sum({usual_users})"
+    )
+    return totalled.selectExpr(
         "kyc_step",
-        f"{step_number()} AS step_no",
-        "status",
+        *cell,
         "event_count",
-        f"{share('event_count')} AS event_share",
+        f"{ratio('event_count', 'all_events')} AS event_share",
         "user_count",
-        f"{share(only_if(one_of('status', STATUSES), 'user_count'))} AS user_share",
+        f"{ratio(usual_users, 'all_users')} AS user_share",
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import one_of, translate
-from funnelhouse.operators.dedupe import count_ids
+from funnelhouse.operators.bitsets import count_ids
 from funnelhouse.operators.relational import literal_table
 
 # The steps in funnel order.

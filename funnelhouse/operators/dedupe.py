@@ -74,20 +74,3 @@ def with_surrogate_key(df: DataFrame, name: str, prefix: str) -> DataFrame:
     )
     keyed = derive(copies, **{name: f"concat({literal(prefix)}, _digest, '-', _copy)"})
     return keyed.drop("_copies", "_digest", "_first", "_copy")
-
-
-def count_ids(df: DataFrame, id_column: str, by: Sequence[str], /, **conditions: str) -> DataFrame:
-    """Per group and condition, the exact number of distinct values of a non-null integer id.
-
-    Each run of 64 ids is one word with a bit per id. Repeats set the same bit, and ids that lie
-    close together, as those of one user or session do, cross the shuffle as a single row.
-    """
-    ids = column(id_column)
-    bit = f"shiftleft(1L, int({ids} & 63))"
-    words = summarise(
-        df.selectExpr("*", f"shiftright(bigint({ids}), 6) AS _word"),
-        [*by, "_word"],
-        **{name: f"bit_or(IF({condition}, {bit}, 0))" for name, condition in conditions.items()},
-    )
-    counts = {name: f"coalesce(sum(bit_count({column(name)})), 0)" for name in conditions}
-    return summarise(words, by, **counts)

@@ -23,6 +23,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     sized_by: DataFrame | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Join many rows to a dimension that has at most one row per key. Null keys match nothing.
 
@@ -30,7 +31,8 @@ def lookup(
     of each hot key are spread over several tasks that each get a copy of its dimension row.
 
     `how` is left, inner, left_semi or left_anti. Hot keys are counted on `sized_by` if given: a
-    cheaper frame with about the same keys, such as the raw table from which `rows` come.
+    cheaper frame with about the same keys, such as the raw table from which `rows` come. Each of
+    its rows stands for `weight` rows.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -38,7 +40,7 @@ def lookup(
         return rows.join(F.broadcast(dimension), list(keys), how)
 
     key_hash = f"xxhash64({', '.join(map(column, keys))})"
-    hot = F.broadcast(_hot_keys(rows if sized_by is None else sized_by, key_hash))
+    hot = F.broadcast(_hot_keys(rows if sized_by is None else sized_by, key_hash, weight))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = derive(side, _key_hash=key_hash).join(hot, "_key_hash", "left")
@@ -51,9 +53,9 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: str, weight: str) -> DataFrame:
     """Hashes of the keys with too many rows for one task, and how many salts each needs."""
-    counts = summarise(rows.selectExpr(f"{key_hash} AS _key_hash"), ["_key_hash"], n="count(*)")
+    counts = summarise(derive(rows, _key_hash=key_hash), ["_key_hash"], n=f"sum({weight})")
     heaviest = counts.where(f"n > {ROWS_PER_SALT}").orderBy(F.desc("n"), "_key_hash")
     return heaviest.limit(MAX_HOT_KEYS).selectExpr(
         "_key_hash", f"CAST(least(ceil(n / {ROWS_PER_SALT}), {MAX_SALTS}) AS INT) AS _salts"
@@ -88,6 +90,27 @@ def densify(domain: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFr
     return derive(attach(domain, [counts], keys), **zero_filled)
 
 
+def daily_sums_in_window(
+    actions: DataFrame, starts: DataFrame, keys: Sequence[str], days: int
+) -> DataFrame:
+    """Per key and `day`, the sums of the other columns of `actions`, for days in the key's window.
+
+    `starts` has one row per key. Its window runs from `start_date` to `days` later, both included.
+    If the starts can be broadcast, other days are dropped before anything is shuffled. Otherwise
+    the sums come first, which bounds a key's rows in the join by the length of the history.
+    """
+    key_day = [*keys, "day"]
+    sums = {name: f"sum({column(name)})" for name in actions.columns if name not in key_day}
+
+    def in_window(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+        inside = f"datediff(day, start_date) BETWEEN 0 AND {days:d}"
+        return rows.join(anchors, list(keys)).where(inside).drop("start_date")
+
+    if fits_one_task(starts):
+        return summarise(in_window(actions, F.broadcast(starts)), key_day, **sums)
+    return in_window(summarise(actions, key_day, **sums), starts)
+
+
 def side_by_side(frames: Iterable[DataFrame], key: str) -> DataFrame:
     """The full outer join of frames that each have one row per key."""
     return reduce(lambda left, right: left.join(right, key, "full"), frames)

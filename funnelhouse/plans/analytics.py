@@ -55,10 +55,11 @@ def _publish_star(store: Store, name: str, rows: DataFrame, as_of: datetime) ->
 
 def _event_fact(clean: Tables) -> DataFrame:
     """The dated events that came once, and the first delivery of each of the others."""
-    repeated = clean[REPEATED_IDS].toDF("event_id")
+    repeated = clean[REPEATED_IDS].withColumnRenamed("event_key", "event_id")
     dated = clean["clean_product_events"].where("event_date IS NOT NULL")
+    once = lookup(dated, repeated, ["event_id"], "left_anti", repeated, weight="deliveries")
     firsts = events.clean_keyed_events(events.first_deliveries(clean[REPEATED_DELIVERIES]))
-    return events.as_fact_rows(stack([lookup(dated, repeated, ["event_id"], "left_anti"), firsts]))
+    return events.as_fact_rows(stack([once, firsts]))
 
 
 def _event_rejects(clean: Tables) -> DataFrame:

@@ -32,6 +32,12 @@ _EVENT_COLUMNS = (
 )
 
 
+def _event_rows(warehouse: Warehouse) -> DataFrame:
+    """The event fact for several readers: the stored one in place, or else derived only once."""
+    rows = warehouse.activity_through("country_code").selectExpr(*_EVENT_COLUMNS)
+    return rows if "fact_product_events" in warehouse.tables else checkpoint(rows)
+
+
 def _catalogue(extracts: Mapping[str, DataFrame]) -> DataFrame:
     def kpis_of(name: str, rows: DataFrame) -> DataFrame:
         values = ", ".join(
@@ -60,12 +66,11 @@ def dashboard_extracts(
     """
     store = output_store(spark, output, "dashboard")
     warehouse = Warehouse(published_tables(spark, folder, store.root), as_of)
-    activity = warehouse.activity_through("country_code")
     shared = {
         "account_rows": lambda: checkpoint(warehouse.dim_account),
         "user_rows": lambda: checkpoint(warehouse.users),
         "deal_rows": lambda: checkpoint(star.dated_deals(warehouse.priced_deals)),
-        "event_rows": lambda: checkpoint(activity.selectExpr(*_EVENT_COLUMNS)),
+        "event_rows": lambda: _event_rows(warehouse),
     }
     accounts, users, deals, events = run_steps(spark, shared).values()
     scored = activation.with_seats(activation.account_health(accounts, events, deals, as_of), users)

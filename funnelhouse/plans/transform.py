@@ -50,8 +50,8 @@ def write_repeated_events(staged_events: DataFrame, store: Store) -> dict[str, D
     """Store the event ids that were delivered more than once, and all their deliveries."""
     keyed = events.keyed_by_source(events.dated_events(staged_events))
     ids = store.replace(REPEATED_IDS, events.repeated_keys(keyed))
-    deliveries = store.replace(REPEATED_DELIVERIES, lookup(keyed, ids, ids.columns, "left_semi"))
-    return {REPEATED_IDS: ids, REPEATED_DELIVERIES: deliveries}
+    deliveries = lookup(keyed, ids, ["event_key"], "left_semi", sized_by=ids, weight="deliveries")
+    return {REPEATED_IDS: ids, REPEATED_DELIVERIES: store.replace(REPEATED_DELIVERIES, deliveries)}
 
 
 def _publish_clean(store: Store, name: str, rows: DataFrame) -> Published:
@@ -68,9 +68,7 @@ def _publish_clean(store: Store, name: str, rows: DataFrame) -> Published:
     )
 
 
-def build_clean_layer(
-    stage: Tables, store: Store, as_of: datetime
-) -> dict[str, Published]:
+def build_clean_layer(stage: Tables, store: Store, as_of: datetime) -> dict[str, Published]:
     """Replace the clean tables, each after those it is checked against, and the quarantines."""
     warehouse, staged_events = Warehouse(stage, as_of), stage["stage_product_events"]
     built: dict[str, Published] = {}

@@ -1,14 +1,15 @@
 """Exact active users per account and period, from a stream of staged events.
 
 An exact count that never closes must remember who was counted. That memory is a Parquet table
-rather than streaming state: it may grow without limit, a delivery reads only the periods it
-touches, and a busy user's events are reduced before they are shuffled.
+rather than streaming state, so it may grow without limit. It holds one bit per user and week, and
+a delivery reads only the weeks near those it touches.
 """
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.dates import iso_week_label, week_start
+from funnelhouse.functions.dates import iso_week_label, monday_of_week, week_number
 from funnelhouse.functions.logic import all_present, one_of
+from funnelhouse.operators.bitsets import BITS, WORD, pack, unite, unpack
 from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
@@ -20,46 +21,62 @@ from funnelhouse.warehouse.events import IS_BEYOND_LOGIN, normalise_events, real
 WEEKLY_TABLE = "live_weekly_active_users"
 ROLLING_TABLE = "live_rolling_active_users"
 
+_WHO = ["account_id", "user_id"]
+_MONDAY = monday_of_week("week_no")
+
 
 def _attributable_events(arrivals: DataFrame) -> DataFrame:
     cleaned = normalise_events(real_events(arrivals))
-    return cleaned.where(all_present(["account_id", "user_id", "event_date"]))
+    return cleaned.where(all_present([*_WHO, "event_date"]))
+
 
+def _count_users(events: DataFrame, monday: str, store: Store, name: str) -> DataFrame:
+    """Keep `active_users` per account and week_no current, and return the stored counts.
 
-def _count_users(events: DataFrame, period: str, store: Store, name: str) -> DataFrame:
-    """Keep `active_users` per account and `period` date current, and return the stored counts."""
-    keys = {"account_id": "string", period: "date"}
-    members = keys | {"user_id": "string"}
-    counts = KeyedTable(store, name, [*keys], keys | {"active_users": "bigint"}, [period])
-    counted = KeyedTable(store, f"{name}_counted", [*members], members, [period])
+    They name each week by its first day, in the column `monday`.
+    """
+    keys = {"account_id": "string", monday: "date"}
+    members = {"account_id": "string", "user_id": "string", WORD: "bigint"}
+    weeks = {"counted_weeks": "bigint", "gained_weeks": "bigint"}
+    counts = KeyedTable(store, name, [*keys], keys | {"active_users": "bigint"}, [monday])
+    counted = KeyedTable(store, f"{name}_counted", [*members], members | weeks, [WORD])
 
     def merge(delivery: DataFrame, number: int) -> None:
-        newcomers, before = delivery.distinct(), counts.history(before=number)
+        arrived = pack(delivery, _WHO, "week_no")
+        known, before = counted.history(before=number), counts.history(before=number)
         if counted.version() is not None:
-            present = checkpoint(newcomers)
-            # One value per calendar week.
-            periods = [row[0] for row in present.select(period).distinct().collect()]
-            known = counted.history(before=number).where(one_of(period, periods))
-            newcomers = present.join(known, [*members], "left_anti")
-            before = before.where(one_of(period, periods))
-        added = counted.merge(newcomers, number, is_new="true")
+            arrived = checkpoint(arrived)
+            # One row per calendar week.
+            touched = unpack(unite(arrived, []).selectExpr("*", f"{WORD} AS word"), "week_no")
+            found = touched.selectExpr("word", f"{_MONDAY} AS day").collect()
+            known = known.where(one_of(WORD, {week.word for week in found}))
+            before = before.where(one_of(monday, [week.day for week in found]))
+        earlier = "coalesce(bit_or(counted_weeks), 0)"
+        compared = summarise(
+            stack([known, arrived]),
+            [*members],
+            gained_weeks=f"bit_or({BITS}) & ~{earlier}",
+            counted_weeks=f"bit_or({BITS}) | {earlier}",
+        )
+        added = counted.merge(compared.where("gained_weeks <> 0"), number)
+        newcomers = derive(unpack(added, "week_no", "gained_weeks"), **{monday: _MONDAY})
         # Counts only grow, so the greatest ever stored for a key is its current one.
         totals = summarise(
-            stack([before, added]),
+            stack([before, newcomers]),
             [*keys],
             gained="count(user_id)",
             active_users="coalesce(max(active_users), 0) + count(user_id)",
         )
         counts.merge(totals.where("gained > 0").drop("gained"), number)
 
-    merge_deliveries(events.select(*members), counts, merge)
+    merge_deliveries(events.select(*_WHO, "week_no"), counts, merge)
     return counts.read()
 
 
 def weekly_active_users(arrivals: DataFrame, store: Store) -> DataFrame:
     """Keep current, per account and ISO week, the users who did more than log in."""
     working = _attributable_events(arrivals).where(IS_BEYOND_LOGIN)
-    by_week = derive(working, week_start=week_start("event_date"))
+    by_week = derive(working, week_no=week_number("event_date"))
     return _count_users(by_week, "week_start", store, WEEKLY_TABLE).selectExpr(
         "account_id", f"{iso_week_label('week_start')} AS iso_week", "week_start", "active_users"
     )
@@ -69,8 +86,11 @@ def rolling_active_users(
     arrivals: DataFrame, store: Store, days: int = ACTIVE_USER_DAYS
 ) -> DataFrame:
     """Keep current, per account and Monday, the users seen on that day or the `days` before."""
-    first_monday = week_start("date_add(event_date, 6)")
-    mondays = ", ".join(f"date_add({first_monday}, {ahead})" for ahead in range(0, days + 1, 7))
-    reported = derive(_attributable_events(arrivals), report_date=f"explode(array({mondays}))")
-    in_window = reported.where(f"datediff(report_date, event_date) <= {days:d}")
-    return _count_users(in_window, "report_date", store, ROLLING_TABLE)
+    reach = derive(
+        _attributable_events(arrivals),
+        first_week=week_number("date_add(event_date, 6)"),
+        last_week=week_number(f"date_add(event_date, {days:d})"),
+    )
+    weeks = ", ".join(f"first_week + {ahead}" for ahead in range(days // 7 + 1))
+    reported = derive(reach, week_no=f"explode(array({weeks}))").where("week_no <= last_week")
+    return _count_users(reported, "report_date", store, ROLLING_TABLE)

@@ -1,12 +1,13 @@
 """The clean event table and the event fact, from a stream of staged events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import literal
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.session import checkpoint
-from funnelhouse.sources.keyed_table import KeyedTable
+from funnelhouse.sources.keyed_table import MAX_BROADCAST_KEYS, KeyedTable
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
 from funnelhouse.streaming.arrivals import catch_up, merge_deliveries
@@ -15,9 +16,30 @@ from funnelhouse.warehouse import events
 CLEAN_TABLE = "live_clean_product_events"
 FACT_TABLE = "live_fact_product_events"
 
+# Deliveries rank by the row as it was sent, so the stored fact keeps that too. These of its fields
+# are stored only where cleaning changed them, and are otherwise read from the fact's own column.
+_CLEANED_AS = {
+    "event_id": "source_event_id",
+    "event_name": "event_name_raw",
+    "user_id": "user_id",
+    "account_id": "account_id",
+    "deal_id": "deal_id",
+    "event_timestamp": "event_timestamp",
+    "platform": "platform",
+    "device_type": "device_type",
+    "app_version": "app_version",
+    "source_system": "source_system",
+}
 _AS_SENT = f"struct({', '.join(FEEDS['product_events'])})"
 
 
+def _against_cleaned(function: str) -> str:
+    """The struct `as_sent`, with a function of each field and its cleaned value in its place."""
+    fields = {name: f"as_sent.{name}" for name in FEEDS["product_events"]}
+    fields |= {name: f"{function}({fields[name]}, {own})" for name, own in _CLEANED_AS.items()}
+    return "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in fields.items()) + ")"
+
+
 def _keyed(arrivals: DataFrame) -> DataFrame:
     """Give rows without an id one from their place in their file, which needs no state."""
     place = "concat(left(sha2(_metadata.file_path, 256), 32), '-', _metadata.row_index + 1)"
@@ -36,7 +58,8 @@ def ingest_events(arrivals: DataFrame, store: Store) -> DataFrame:
 def _fact_rows(keyed: DataFrame, *keep: str) -> DataFrame:
     """Rows of the fact, each with its batch and with the staged row by which deliveries rank."""
     cleaned = events.clean_keyed_events(derive(keyed, as_sent=_AS_SENT), "as_sent", *keep)
-    return events.as_fact_rows(cleaned, "batch_id", "as_sent", *keep)
+    trimmed = derive(cleaned, as_sent=_against_cleaned("nullif"))
+    return events.as_fact_rows(trimmed, "batch_id", "as_sent", *keep)
 
 
 def _unbeaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -45,15 +68,17 @@ def _unbeaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     Against another batch the batch number decides, so of the long history only ids are read. Rows
     as sent are compared only within the candidates' own batches, which file statistics find.
     """
-    first, last = candidates.selectExpr("min(batch_id)", "max(batch_id)").first()
+    first, last, count = candidates.selectExpr("min(batch_id)", "max(batch_id)", "count(*)").first()
     is_close = f"batch_id BETWEEN {literal(first)} AND {literal(last)}"
+    restored = derive(stored, event_key="event_id", as_sent=_against_cleaned("coalesce"))
     rivals = stack(
         [
-            stored.where(is_close).selectExpr("event_id AS event_key", "batch_id", "as_sent"),
-            stored.where(f"NOT {is_close}").selectExpr("event_id AS event_key", "batch_id"),
+            restored.where(is_close).select("event_key", "batch_id", "as_sent"),
+            restored.where(f"NOT {is_close}").select("event_key", "batch_id"),
         ]
     )
-    met = rivals.join(candidates, "event_key", "left_semi")
+    ids = candidates.select("event_key")
+    met = rivals.join(F.broadcast(ids) if count <= MAX_BROADCAST_KEYS else ids, "event_key", "semi")
     best = summarise(met, ["event_key"], rival="min(struct(batch_id, as_sent))")
     compared = derive(attach(candidates, [best], ["event_key"]), is_new="rival IS NULL")
     return compared.where(f"is_new OR struct(batch_id, {_AS_SENT} AS as_sent) < rival")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from funnelhouse.functions.dates import date_key, rounded_days, rounded_hours, within_days
 from funnelhouse.functions.logic import all_present, band, flag, literal, one_of, only_if
 from funnelhouse.functions.numbers import rounded_percent
-from funnelhouse.operators.joins import attach
+from funnelhouse.operators.joins import attach, daily_sums_in_window
 from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.warehouse.events import IS_CORE, is_event
 from funnelhouse.warehouse.vocabulary import CORE_NAMES, FEATURE_FLAGS, LOGIN
@@ -280,8 +280,7 @@ def two_signal_activation(
     """Whether each account both worked on a deal and created one within `days` of signing up.
 
     The window includes its first and last date. The account activates on the later of the two
-    first dates. Signals are counted per day before they meet the accounts, which bounds the rows
-    of any one account by the length of the history.
+    first dates.
     """
     signals = stack(
         [
@@ -291,27 +290,23 @@ def two_signal_activation(
             deals.selectExpr("account_id", "created_date AS day", "1 AS deals"),
         ]
     )
-    daily = summarise(signals, [*ACCOUNT, "day"], events="sum(events)", deals="sum(deals)")
-    signups = accounts.selectExpr("account_id", "date(created_at) AS created_date")
-    in_window = f"datediff(day, created_date) BETWEEN 0 AND {days:d}"
-    counts = {
-        f"core_events_in_first_{days}_days": f"coalesce(sum({only_if(in_window, 'events')}), 0)",
-        f"deals_in_first_{days}_days": f"coalesce(sum({only_if(in_window, 'deals')}), 0)",
-    }
-    early = summarise(
-        signups.join(daily, ACCOUNT, "left"),
-        signups.columns,
-        first_core_event_date=f"min({only_if(f'{in_window} AND events > 0', 'day')})",
-        first_deal_date=f"min({only_if(f'{in_window} AND deals > 0', 'day')})",
-        **counts,
+    signups = accounts.selectExpr(*ACCOUNT, "date(created_at) AS start_date")
+    early = per_account(
+        daily_sums_in_window(signals, signups, ACCOUNT, days),
+        first_core_event_date=f"min({only_if('events > 0', 'day')})",
+        first_deal_date=f"min({only_if('deals > 0', 'day')})",
+        early_events="sum(events)",
+        early_deals="sum(deals)",
     )
     firsts = ("first_core_event_date", "first_deal_date")
     activation_date = only_if(all_present(firsts), f"greatest({', '.join(firsts)})")
-    return early.selectExpr(
-        *signups.columns,
+    return attach(signups, [early], ACCOUNT).selectExpr(
+        *ACCOUNT,
+        "start_date AS created_date",
         *firsts,
         f"{activation_date} AS activation_date",
         f"{all_present(firsts)} AS is_activated",
-        f"datediff({activation_date}, created_date) AS time_to_value_days",
-        *counts,
+        f"datediff({activation_date}, start_date) AS time_to_value_days",
+        f"coalesce(early_events, 0) AS core_events_in_first_{days:d}_days",
+        f"coalesce(early_deals, 0) AS deals_in_first_{days:d}_days",
     )

@@ -182,9 +182,8 @@ def first_deliveries(keyed: DataFrame) -> DataFrame:
 
 
 def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """The values of `event_key` that more than one row carries."""
-    counts = summarise(keyed, ["event_key"], deliveries="count(*)")
-    return counts.where("deliveries > 1").select("event_key")
+    """The values of `event_key` that more than one row carries, with their `deliveries`."""
+    return summarise(keyed, ["event_key"], deliveries="count(*)").where("deliveries > 1")
 
 
 def _with_fact_keys(events: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 The functions take the event fact as `event_activity` or `stored_activity` give it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import week_start
-from funnelhouse.functions.logic import flag, one_of, only_if
+from funnelhouse.functions.logic import flag, literal, one_of, only_if
 from funnelhouse.functions.numbers import ratio
 from funnelhouse.operators.joins import attach, densify
-from funnelhouse.operators.relational import derive, stack, summarise
-from funnelhouse.warehouse.events import IS_CORE
+from funnelhouse.operators.relational import derive, scalar, stack, summarise
+from funnelhouse.operators.reshape import melt
+from funnelhouse.warehouse.calendars import PERIODS
 from funnelhouse.warehouse.star import dim_event_type
 from funnelhouse.warehouse.vocabulary import EVENT_TYPES, UNMAPPED
 
@@ -59,8 +61,10 @@ def event_type_usage(events: DataFrame) -> DataFrame:
     """The event type dimension with each type's use. Names it doesn't list count as unmapped."""
     key = "event_name_canonical"
     listed = one_of(key, [kind.name for kind in EVENT_TYPES])
+    typed = derive(events, **{key: f"IF({listed}, {key}, '{UNMAPPED.name}')"})
+    # Spark copies every row for each distinct count, so those run on the users' sums.
     counts = summarise(
-        derive(events, **{key: f"IF({listed}, {key}, '{UNMAPPED.name}')"}),
+        summarise(typed, [key, "account_id", "user_id"], event_count=ALL_EVENTS),
         [key],
         event_count=ALL_EVENTS,
         account_count="count(DISTINCT account_id)",
@@ -84,25 +88,49 @@ def daily_activity(
     return densify(calendar, summarise(dated, ["date_sk"], **totals), ["date_sk"])
 
 
+def _sums_per_period(
+    rows: DataFrame, periods: DataFrame, day: str, by: Sequence[str], /, **values: str
+) -> DataFrame:
+    """Per period_name and group, the sum of each value over the rows whose day is in the period.
+
+    Periods overlap, so their sums are kept side by side and become rows only afterwards.
+    """
+    bounds = ", ".join(
+        f"max({only_if(f'period_name = {literal(name)}', end)}) AS {name}_{end}"
+        for name in PERIODS
+        for end in ("first_date", "last_date")
+    )
+    sums = {}
+    for name in PERIODS:
+        inside = f"{day} BETWEEN bounds.{name}_first_date AND bounds.{name}_last_date"
+        fields = ", ".join(f"sum({only_if(inside, sql)}) AS {n}" for n, sql in values.items())
+        sums[name] = f"struct({fields})"
+    wide = summarise(rows.withColumn("bounds", scalar(periods, f"struct({bounds})")), by, **sums)
+    long = melt(wide, "period_name", "sums", {name: name for name in PERIODS})
+    return long.select("period_name", *by, "sums.*")
+
+
 def period_totals(periods: DataFrame, events: DataFrame, deals: DataFrame) -> DataFrame:
     """Usage and new deals in each reporting period. A row counts in every period that holds it."""
     period = ["period_name"]
-    each_day = "explode(sequence(first_date, last_date)) AS day"
-    # Six periods of at most a year each.
-    days = F.broadcast(periods.selectExpr(*period, each_day))
+    per_user = _sums_per_period(
+        events,
+        periods,
+        "event_date",
+        ["account_id", "user_id"],
+        events="event_count",
+        core="event_count * is_core_event",
+    )
     usage = summarise(
-        derive(events, day="event_date").join(days, "day"),
+        per_user.where("events > 0"),
         period,
-        event_count=ALL_EVENTS,
-        core_events=f"sum({only_if(IS_CORE, 'event_count')})",
+        event_count="sum(events)",
+        core_events="sum(core)",
         active_users="count(DISTINCT user_id)",
         active_accounts="count(DISTINCT account_id)",
     )
-    created = summarise(
-        derive(deals, day="created_date").join(days, "day"),
-        period,
-        deals_created="count(*)",
-        created_eur="sum(amount_eur)",
+    created = _sums_per_period(
+        deals, periods, "created_date", [], deals_created="1", created_eur="amount_eur"
     )
     totals = attach(densify(periods, usage, period), [created], period)
     return derive(totals, deals_created="coalesce(deals_created, 0)")

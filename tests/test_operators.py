@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import accumulate
 
 import numpy as np
@@ -9,7 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from funnelhouse.operators import dedupe, distributions, joins, ordering, profiling, reshape
+from funnelhouse.operators import (
+    bitsets,
+    dedupe,
+    distributions,
+    joins,
+    ordering,
+    profiling,
+    reshape,
+)
 from funnelhouse.operators.changes import changed_rows
 from funnelhouse.operators.keys import key_presence
 from funnelhouse.operators.relational import derive, fits_one_task, literal_table
@@ -82,12 +91,30 @@ def test_count_ids_is_exact_for_any_integers(spark, rng):
     ids = [*range(-130, 130), 2**63 - 1, -(2**63)]
     rows = [(rng.choice(GROUPS), rng.choice(ids)) for _ in range(900)] + [("a", i) for i in ids]
     df = literal_table(spark, {"g": "string", "id": "bigint"}, rows)
-    counted = dedupe.count_ids(df, "id", ["g"], every="true", positive="id > 0")
+    counted = bitsets.count_ids(df, "id", ["g"], every="true", positive="id > 0")
     own = {group: {i for g, i in rows if g == group} for group in GROUPS}
     expected = [(g, len(found), sum(i > 0 for i in found)) for g, found in own.items()]
     assert_same_rows(counted.collect(), expected)
 
 
+def test_packed_sets_give_back_their_members_and_their_union(spark, rng):
+    numbers = [*range(-70, 70), 2**63 - 1, -(2**63)]
+    rows = [(rng.choice(GROUPS), number) for number in numbers * 2]
+    packed = bitsets.pack(literal_table(spark, {"g": "string", "n": "bigint"}, rows), ["g"], "n")
+    assert_same_rows(bitsets.unpack(packed, "n").collect(), set(rows))
+    assert_same_rows(bitsets.unpack(bitsets.unite(packed, []), "n").collect(), zip(numbers))
+
+
+def test_daily_sums_keep_both_ends_of_each_window_and_nothing_else(spark, any_size):
+    days = [date(2026, 1, day) for day in range(1, 6)]
+    rows = [(key, day, 2) for key in ("a", "undated", "unknown", None) for day in [*days, None] * 2]
+    actions = literal_table(spark, {"k": "string", "day": "date", "n": "int"}, rows)
+    anchors = [("a", days[1]), ("undated", None), (None, days[1])]
+    starts = literal_table(spark, {"k": "string", "start_date": "date"}, anchors)
+    sums = joins.daily_sums_in_window(actions, starts, ["k"], days=2)
+    assert_same_rows(sums.collect(), [("a", day, 4) for day in days[1:4]])
+
+
 def test_running_totals_carry_across_ranges(spark, any_size, rng):
     rows = [(rng.choice(GROUPS), at, rng.randint(-3, 9)) for at in rng.sample(range(999), 300)]
     df = literal_table(spark, {"g": "string", "at": "int", "w": "int"}, rows)
