@@ -73,6 +73,7 @@ OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "required": True, "help": "the reporting instant"},
     "loaded_at": {"type": datetime.fromisoformat, "required": True, "help": "the load's time"},
     "delivery": {"help": "a folder of FEED/NAME.csv files, instead of the table extract_lines"},
+    "incremental": {"action": "store_true", "help": "append new events instead of rebuilding all"},
     "updates": {"required": True, "help": f"a CSV file with {', '.join(UPDATE_SCHEMA)}"},
     "days": {"type": int, "help": "the length of the window after signup"},
     "test_from": {"type": date.fromisoformat, "help": "the first signup day not trained on"},

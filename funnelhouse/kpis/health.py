@@ -1,20 +1,22 @@
 """Which accounts are doing well, and which are about to leave?"""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.dates import date_key
 from funnelhouse.functions.logic import band, literal, only_if, or_default
 from funnelhouse.functions.numbers import percent
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.ordering import number_rows
 from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.operators.reshape import ALL, UNKNOWN, summarise_slices
-from funnelhouse.warehouse.activation import ACCOUNT, per_account
-from funnelhouse.warehouse.events import IS_CORE
+from funnelhouse.warehouse.activation import ACCOUNT, ACTIVE_USER_DAYS, per_account, with_health
+from funnelhouse.warehouse.events import IS_BEYOND_LOGIN, IS_CORE, is_event
 from funnelhouse.warehouse.star import IS_ACTIVE_ACCOUNT
+from funnelhouse.warehouse.vocabulary import LOGIN
 
 # Bands of calendar days without a core event.
 SILENCE_BANDS = {
@@ -56,6 +58,35 @@ def engagement_distribution(health: DataFrame, by: str = "segment") -> DataFrame
     return bands.selectExpr(*bands.columns[:3], f"{share} AS {by}_share", *bands.columns[3:])
 
 
+def health_by_recent_use(health: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+    """How many accounts of each health band would move to which under a stricter score.
+
+    The usual score counts every feature ever used and the time since any event. The stricter one
+    counts only the features of the last 30 days, and the time since the last login.
+    """
+    window_start = date_key(literal(as_of - timedelta(days=ACTIVE_USER_DAYS)))
+    is_recent_work = f"event_date_sk >= {window_start} AND {IS_BEYOND_LOGIN}"
+    recent = per_account(
+        events,
+        recent_features=f"count(DISTINCT {only_if(is_recent_work, 'event_name_canonical')})",
+        last_login_at=f"max({only_if(is_event(LOGIN), 'event_timestamp')})",
+    )
+    stricter = derive(
+        attach(health, [recent], ACCOUNT),
+        usual_band="health_band",
+        usual_score="engagement_score_raw",
+        distinct_features_used="recent_features",
+        last_any_event_at="last_login_at",
+    )
+    return summarise(
+        derive(with_health(stricter, as_of), recent_use_band="health_band"),
+        ["usual_band", "recent_use_band"],
+        account_count="count(*)",
+        mean_usual_score="avg(usual_score)",
+        mean_recent_use_score="avg(engagement_score_raw)",
+    )
+
+
 def seat_utilisation(
     accounts: DataFrame, by: Sequence[str] = (ALL, "segment", "acquisition_channel", "country_code")
 ) -> DataFrame:

@@ -25,6 +25,12 @@ def time_to_first_core_action(spark: SparkSession, source: Source) -> DataFrame:
     return trials.time_to_first_core_action(warehouse.accounts, warehouse.events)
 
 
+def activation_targets(spark: SparkSession, source: Source) -> DataFrame:
+    """Which groups of trials miss the targets for how many activate and how fast."""
+    warehouse = Warehouse.read(spark, source)
+    return trials.activation_targets(warehouse.accounts, warehouse.events)
+
+
 def activation_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The share of trial accounts that ever took each activation step."""
     warehouse = Warehouse.read(spark, source)
@@ -162,6 +168,14 @@ def engagement_distribution(
     return health.engagement_distribution(Warehouse.read(spark, source, as_of).account_health)
 
 
+def health_by_recent_use(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """How health bands would shift if only recent features and logins earned points."""
+    warehouse = Warehouse.read(spark, source, as_of)
+    return health.health_by_recent_use(warehouse.account_health, warehouse.activity, as_of)
+
+
 def seat_utilisation(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -11,8 +11,8 @@ from funnelhouse.functions.logic import literal, literals, only_if
 from funnelhouse.functions.numbers import percent
 from funnelhouse.operators.distributions import describe
 from funnelhouse.operators.joins import attach
-from funnelhouse.operators.relational import summarise
-from funnelhouse.operators.reshape import SLICE, melt, sliced, summarise_slices
+from funnelhouse.operators.relational import derive, reusable, summarise
+from funnelhouse.operators.reshape import ALL, SLICE, melt, sliced, summarise_slices
 from funnelhouse.warehouse.activation import ACCOUNT, ACTIVATION_DAYS, activated_within, per_account
 from funnelhouse.warehouse.events import IS_CORE, is_event
 from funnelhouse.warehouse.star import IS_ACTIVE_ACCOUNT
@@ -22,6 +22,10 @@ ACTIVATION_STEPS = (LOGIN, *CORE_NAMES)
 HAS_TRIAL = "trial_start_date IS NOT NULL"
 FIRST_CORE_EVENT = f"min({only_if(IS_CORE, 'event_timestamp')})"
 
+# The targets: at least this percentage of trials activate, and their median wait stays below this.
+TARGET_ACTIVATION_RATE = 65
+TARGET_MEDIAN_HOURS = 24
+
 _SECONDS_TO_CORE_ACTION = elapsed_seconds("trial_start_date", "first_core_event_at")
 _HOURS_TO_CORE_ACTION = f"double({_SECONDS_TO_CORE_ACTION}) / {SECONDS_PER_HOUR}"
 
@@ -63,6 +67,29 @@ def time_to_first_core_action(
     return described.selectExpr(*SLICE, "value_count AS activated_accounts", *quartiles)
 
 
+def activation_targets(
+    accounts: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = (ALL, "segment", "acquisition_channel", "industry", "cohort_month"),
+    least_rate: int = TARGET_ACTIVATION_RATE,
+    below_hours: float = TARGET_MEDIAN_HOURS,
+) -> DataFrame:
+    """Whether each slice activates often and fast enough, and by how many accounts it is short."""
+    hours = only_if(activated_within(ACTIVATION_DAYS), _HOURS_TO_CORE_ACTION)
+    shown = [*(name for name in by if name != ALL), f"{hours} AS hours"]
+    waits = sliced(reusable(trials_with_first_core_action(accounts, events).selectExpr(*shown)), by)
+    counts = summarise(waits, SLICE, trial_accounts="count(*)", activated_accounts="count(hours)")
+    medians = describe(waits, SLICE, "hours", {"median_hours": 0.5})
+    needed = f"({least_rate:d} * trial_accounts + 99) DIV 100"
+    return derive(
+        attach(counts, [medians.select(*SLICE, "median_hours")], SLICE),
+        activation_rate=percent("activated_accounts", "trial_accounts"),
+        accounts_short=f"greatest({needed} - activated_accounts, 0)",
+        meets_rate_target=f"activated_accounts >= {needed}",
+        meets_speed_target=f"coalesce(median_hours < {literal(below_hours)}, false)",
+    )
+
+
 def steps_taken(steps: Sequence[str] = ACTIVATION_STEPS) -> dict[str, str]:
     """Aggregates over an account's events: a boolean took_STEP for each step."""
     return {f"took_{step}": f"bool_or({is_event(step)})" for step in steps}

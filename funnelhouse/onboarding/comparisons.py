@@ -1,6 +1,6 @@
 """Which kinds of applicants complete onboarding, and are the differences real?
 
-The functions join `user_progress` with `user_segments`, both one row per user.
+The functions join the users' progress or effort with `user_segments`, all one row per user.
 """
 
 from collections.abc import Sequence
@@ -8,16 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.buckets import Buckets
-from funnelhouse.functions.logic import one_of, only_if
+from funnelhouse.functions.logic import literal, one_of, only_if
 from funnelhouse.functions.numbers import ratio, rounded_percent
 from funnelhouse.functions.statistics import chi_square_tail
 from funnelhouse.onboarding.funnel import includes
 from funnelhouse.onboarding.steps import STEPS, TECHNICAL_STEPS, USER
-from funnelhouse.operators.distributions import quantile_buckets
+from funnelhouse.operators.distributions import describe, quantile_buckets
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.ordering import top_k, with_group_totals
 from funnelhouse.operators.relational import derive, reusable, summarise
-from funnelhouse.operators.reshape import by_attribute, melt
+from funnelhouse.operators.reshape import ALL, by_attribute, melt
 
 ATTRIBUTE_THEMES = {
     "profile": ("country", "age_band", "acquisition_source", "fraud_risk_bucket"),
@@ -79,6 +79,26 @@ def segment_significance(completion: DataFrame) -> DataFrame:
     return derive(tests, p_value=chi_square_tail("chi_square", "degrees_of_freedom"))
 
 
+def time_to_verify(
+    effort: DataFrame, segments: DataFrame, attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """What approval costs, overall and in each segment, from the rows of `effort_to_approval`."""
+    approved = reusable(attach(effort, [segments.select(*USER, *attributes)], USER))
+    members = by_attribute(derive(approved, **{ALL: literal(ALL)}), [ALL, *attributes])
+    totals = summarise(
+        members,
+        _SEGMENT,
+        approved_users="count(*)",
+        mean_steps=ratio("sum(steps_to_approval)", "count(*)"),
+        mean_sessions=ratio("sum(session_count)", "count(*)"),
+        retry_rate=ratio("sum(retried_events)", "sum(steps_to_approval)"),
+        mean_seconds=ratio("sum(seconds_to_verify)", "count(seconds_to_verify)"),
+    )
+    quantiles = {"median_seconds": 0.5, "p90_seconds": 0.9}
+    waits = describe(members, _SEGMENT, "seconds_to_verify", quantiles)
+    return attach(totals, [waits.select(*_SEGMENT, *quantiles)], _SEGMENT)
+
+
 def drop_rate_by_segment(
     progress: DataFrame, equipment: DataFrame, steps: Sequence[str] = TECHNICAL_STEPS
 ) -> DataFrame:

@@ -96,6 +96,13 @@ def effort_to_approval(spark: SparkSession, source: Source) -> DataFrame:
     return journeys.effort_to_approval(open_tables(spark, source)["kyc_events"])
 
 
+def time_to_verify(spark: SparkSession, source: Source) -> DataFrame:
+    """The typical steps, retries and time up to approval, overall and for each segment."""
+    tables = open_tables(spark, source)
+    effort = journeys.effort_to_approval(tables["kyc_events"])
+    return comparisons.time_to_verify(effort, _segments(tables))
+
+
 def status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The mix of statuses at each step, by events and by users."""
     return friction.status_mix(open_tables(spark, source)["kyc_events"])

@@ -16,6 +16,14 @@ MAX_SALTS = 65_536
 # is joined in full like any ordinary key.
 MAX_HOT_KEYS = 100_000
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark stored or checkpointed keys for broadcast, if their size or their count allows it."""
+    is_small = fits_one_task(keys) or keys.count() <= MAX_BROADCAST_KEYS
+    return F.broadcast(keys) if is_small else keys
+
 
 def lookup(
     rows: DataFrame,

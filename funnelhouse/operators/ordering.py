@@ -76,7 +76,7 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Order, name: str) -> Da
 
 def with_group_totals(df: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Add to every row aggregates over its group, such as the total of which it is a share."""
-    keys = ", ".join(map(column, by))
+    keys = ", ".join(map(column, by)) or "true"
     if fits_one_task(df):
         return derive(df, **{n: f"{a} OVER (PARTITION BY {keys})" for n, a in aggregates.items()})
     grouped = derive(checkpoint(df), _group=f"struct({keys})")

@@ -25,17 +25,24 @@ from funnelhouse.plans.steps import (
     run_steps,
     verify,
 )
-from funnelhouse.plans.transform import CLEAN_TABLES, REPEATED_DELIVERIES, REPEATED_IDS
+from funnelhouse.plans.transform import (
+    CLEAN_EVENTS,
+    CLEAN_TABLES,
+    REPEATED_DELIVERIES,
+    REPEATED_IDS,
+)
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import activation, calendars, events, star
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
 LAYER = "analytics"
+EVENT_FACT = "fact_product_events"
+EVENT_QUARANTINE = "quarantine_fact_product_events"
 
 # These hold no loaded data, so they are written once and may then be extended by hand.
 SEEDED_TABLES = ("dim_date", "dim_event_type")
-PARTITIONS = {"fact_product_events": ("event_year_month",)}
+PARTITIONS = {EVENT_FACT: ("event_year_month",)}
 EURO_COLUMNS = {"fact_deals": "amount_eur", "fact_account_activation": "total_pipeline_eur"}
 
 
@@ -56,16 +63,16 @@ def _publish_star(store: Store, name: str, rows: DataFrame, as_of: datetime) ->
 def _event_fact(clean: Tables) -> DataFrame:
     """The dated events that came once, and the first delivery of each of the others."""
     repeated = clean[REPEATED_IDS].withColumnRenamed("event_key", "event_id")
-    dated = clean["clean_product_events"].where("event_date IS NOT NULL")
+    dated = clean[CLEAN_EVENTS].where("event_date IS NOT NULL")
     once = lookup(dated, repeated, ["event_id"], "left_anti", repeated, weight="deliveries")
     firsts = events.clean_keyed_events(events.first_deliveries(clean[REPEATED_DELIVERIES]))
     return events.as_fact_rows(stack([once, firsts]))
 
 
-def _event_rejects(clean: Tables) -> DataFrame:
-    deliveries = clean[REPEATED_DELIVERIES]
-    later = dropped_rows(deliveries, events.first_deliveries(deliveries))
-    undated = clean["clean_product_events"].where("event_date IS NULL")
+def event_rejects(clean_events: DataFrame, deliveries: DataFrame, kept: DataFrame) -> DataFrame:
+    """What the fact leaves out: undated clean events, and the keyed deliveries that aren't kept."""
+    later = dropped_rows(deliveries, kept)
+    undated = clean_events.where("event_date IS NULL")
     return stack(
         [
             derive(undated, dropped_copies="1L", reason="'missing_date'"),
@@ -74,17 +81,27 @@ def _event_rejects(clean: Tables) -> DataFrame:
     )
 
 
+def _event_rejects(clean: Tables) -> DataFrame:
+    deliveries = clean[REPEATED_DELIVERIES]
+    return event_rejects(clean[CLEAN_EVENTS], deliveries, events.first_deliveries(deliveries))
+
+
 def _deal_rejects(clean: Tables) -> DataFrame:
     return derive(clean["clean_deals"].where("created_at IS NULL"), reason="'missing_date'")
 
 
 def _activation_fact(built: Mapping[str, Published], as_of: datetime) -> DataFrame:
-    sources = ("dim_account", "dim_user", "fact_deals", "fact_product_events")
+    sources = ("dim_account", "dim_user", "fact_deals", EVENT_FACT)
     return activation.fact_account_activation(*(built[name].rows for name in sources), as_of)
 
 
-def build_star(clean: Tables, store: Store, as_of: datetime) -> dict[str, Published]:
-    """Replace the dimensions, then the facts with their quarantines, and activation last."""
+def build_star(
+    clean: Tables, store: Store, as_of: datetime, with_events: bool = True
+) -> dict[str, Published]:
+    """Replace the dimensions, then the facts with their quarantines, and activation last.
+
+    If `with_events` is off, the event fact is used as it is stored.
+    """
     built: dict[str, Published] = {}
     geography = clean["clean_geography"]
     dimensions = {
@@ -96,10 +113,13 @@ def build_star(clean: Tables, store: Store, as_of: datetime) -> dict[str, Publis
     }
     facts = {
         "fact_deals": lambda: star.fact_deals(clean["clean_deals"]),
-        "fact_product_events": lambda: _event_fact(clean),
         "quarantine_fact_deals": lambda: _deal_rejects(clean),
-        "quarantine_fact_product_events": lambda: _event_rejects(clean),
     }
+    if with_events:
+        facts[EVENT_FACT] = lambda: _event_fact(clean)
+        facts[EVENT_QUARANTINE] = lambda: _event_rejects(clean)
+    else:
+        built[EVENT_FACT] = Published(store.read(EVENT_FACT), {})
     summary = {"fact_account_activation": lambda: _activation_fact(built, as_of)}
 
     def build(name: str, recipe: Recipe) -> None:
@@ -125,7 +145,7 @@ def _clean_layer(given: InputFolder, store: Store, as_of: datetime) -> dict[str,
         "clean_accounts": warehouse.clean_accounts,
         "clean_users": warehouse.clean_users,
         "clean_deals": warehouse.clean_deals,
-        "clean_product_events": events.clean_product_events(staged_events),
+        CLEAN_EVENTS: events.clean_product_events(staged_events),
         **transform.write_repeated_events(staged_events, Store(store.spark, store.path("work"))),
     }
 

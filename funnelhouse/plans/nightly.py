@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.plans import analytics, load, transform
+from funnelhouse.plans import analytics, increment, load, transform
 from funnelhouse.plans.inputs import current_inputs
-from funnelhouse.plans.steps import SUCCESS, latest_run, logged_layer, output_store
+from funnelhouse.plans.steps import SUCCESS, latest_run, logged_layer, output_store, run_step
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
 
@@ -15,7 +15,7 @@ from funnelhouse.sources.tables import InputFolder, Tables
 LOAD_LEAD = timedelta(hours=1)
 
 # The largest table of each layer. Neither depends on the reporting instant.
-EVENT_TABLES = {transform.LAYER: "clean_product_events", analytics.LAYER: "fact_product_events"}
+EVENT_TABLES = {transform.LAYER: transform.CLEAN_EVENTS, analytics.LAYER: analytics.EVENT_FACT}
 
 HEALTH_COLUMNS = (
     "account_id",
@@ -38,21 +38,34 @@ def nightly_warehouse_run(
     output: str | None = None,
     as_of: datetime = load.DEFAULT_LOADED_AT + LOAD_LEAD,
     delivery: str | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Load the delivered files, rebuild the clean layer and the star, and return account health.
 
     Each layer is recorded in the run log, and a failed step stops all later ones. A second run
     finds the delivery loaded and rebuilds the same tables.
+
+    With `incremental`, new events are appended to the stored event tables, which gives the same
+    rows for a fraction of the work. If those tables are missing or in doubt, they are rebuilt.
     """
     given, store = InputFolder(spark, folder), output_store(spark, output, "nightly")
     with logged_layer(store, load.LAYER, as_of):
         transform.check_inputs(given)
         lines = load.delivered_lines(given, store, delivery)
         load.load_delivery(lines, given, store, as_of - LOAD_LEAD)
-    with logged_layer(store, transform.LAYER, as_of):
-        clean = transform.build_clean_layer(current_inputs(given, store), store, as_of)
-    with logged_layer(store, analytics.LAYER, as_of):
-        star = analytics.build_star({name: t.rows for name, t in clean.items()}, store, as_of)
+        stage = run_step("open_inputs", lambda: current_inputs(given, store))
+
+    built_batch = None
+    if incremental:
+        built_batch = run_step("check_history", lambda: increment.last_built_batch(stage, store))
+    if built_batch is None:
+        with logged_layer(store, transform.LAYER, as_of):
+            clean = transform.build_clean_layer(stage, store, as_of)
+        with logged_layer(store, analytics.LAYER, as_of):
+            star = analytics.build_star({name: t.rows for name, t in clean.items()}, store, as_of)
+    else:
+        with logged_layer(store, increment.LAYER, as_of):
+            star = increment.extend_warehouse(stage, store, as_of, built_batch)
     return star["fact_account_activation"].rows.selectExpr(*HEALTH_COLUMNS)
 
 
@@ -65,7 +78,7 @@ def published_tables(spark: SparkSession, folder: str, output: str) -> Tables:
     tables = current_inputs(InputFolder(spark, folder), store)
     stored = {}
     for layer, name in EVENT_TABLES.items():
-        latest = latest_run(store, load.LAYER, layer)
-        if latest and (latest.layer, latest.status) == (layer, SUCCESS):
+        latest = latest_run(store, load.LAYER, layer, increment.LAYER)
+        if latest and latest.layer != load.LAYER and latest.status == SUCCESS:
             stored[name] = store.read(name)
     return ChainMap(stored, tables)

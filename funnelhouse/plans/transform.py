@@ -23,6 +23,7 @@ from funnelhouse.warehouse import cleaning, events
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
 LAYER = "transform"
+CLEAN_EVENTS = "clean_product_events"
 
 # The clean tables in build order, each with its unique key and its flag for unknown values.
 CLEAN_TABLES = {
@@ -30,7 +31,7 @@ CLEAN_TABLES = {
     "clean_accounts": ("account_id", "is_country_unmapped"),
     "clean_users": ("user_id", "is_account_unmapped"),
     "clean_deals": ("deal_id", "is_account_unmapped"),
-    "clean_product_events": (None, "is_event_unmapped"),
+    CLEAN_EVENTS: (None, "is_event_unmapped"),
 }
 SNAPSHOT_KEYS = {"accounts": "account_id", "users": "user_id", "deals": "deal_id"}
 
@@ -68,7 +69,9 @@ def _publish_clean(store: Store, name: str, rows: DataFrame) -> Published:
     )
 
 
-def build_clean_layer(stage: Tables, store: Store, as_of: datetime) -> dict[str, Published]:
+def build_clean_layer(
+    stage: Tables, store: Store, as_of: datetime, with_events: bool = True
+) -> dict[str, Published]:
     """Replace the clean tables, each after those it is checked against, and the quarantines."""
     warehouse, staged_events = Warehouse(stage, as_of), stage["stage_product_events"]
     built: dict[str, Published] = {}
@@ -81,7 +84,7 @@ def build_clean_layer(stage: Tables, store: Store, as_of: datetime) -> dict[str,
         "clean_deals": lambda: cleaning.clean_deals(
             warehouse.deals, stage["currency_rates"], built["clean_accounts"].rows
         ),
-        "clean_product_events": lambda: events.clean_product_events(staged_events),
+        CLEAN_EVENTS: lambda: events.clean_product_events(staged_events),
     }
 
     def build(name: str) -> None:
@@ -97,14 +100,11 @@ def build_clean_layer(stage: Tables, store: Store, as_of: datetime) -> dict[str,
 
     for name in ("clean_geography", "clean_accounts"):
         run_step(name, partial(build, name))
-    run_steps(
-        store.spark,
-        {
-            **{name: partial(build, name) for name in CLEAN_TABLES if name not in built},
-            **{f"quarantine_{feed}": partial(quarantine, feed) for feed in SNAPSHOT_KEYS},
-            "repeated_events": set_repeats_aside,
-        },
-    )
+    steps = {name: partial(build, name) for name in ("clean_users", "clean_deals")}
+    steps |= {f"quarantine_{feed}": partial(quarantine, feed) for feed in SNAPSHOT_KEYS}
+    if with_events:
+        steps |= {CLEAN_EVENTS: partial(build, CLEAN_EVENTS), "repeated_events": set_repeats_aside}
+    run_steps(store.spark, steps)
     return built
 
 

@@ -5,15 +5,13 @@ from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import column
-from funnelhouse.operators.relational import derive, fits_one_task, literal_table, stack
+from funnelhouse.operators.joins import broadcast_if_few
+from funnelhouse.operators.relational import derive, literal_table, stack
 from funnelhouse.sources.schemas import Schema, ddl
 from funnelhouse.sources.store import Store
 
-MAX_BROADCAST_KEYS = 1_000_000
-
 _VERSION = "change_no"
 
 
@@ -85,9 +83,8 @@ class KeyedTable:
         keys = ", ".join(map(column, self.keys))
         age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {_VERSION} DESC)"
         latest = derive(overriding, _age=age).where("_age = 1")
-        if not fits_one_task(overriding) and overriding.count() <= MAX_BROADCAST_KEYS:
-            overriding = F.broadcast(overriding)
-        untouched = log.where("change = 'insert'").join(overriding, list(self.keys), "left_anti")
+        changed = broadcast_if_few(overriding.select(*self.keys))
+        untouched = log.where("change = 'insert'").join(changed, list(self.keys), "left_anti")
         return self._surviving(stack([latest, untouched]))
 
     def history(self, before: int) -> DataFrame:

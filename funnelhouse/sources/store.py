@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelhouse.functions.logic import column
@@ -20,6 +20,13 @@ _REPLACE_OPTIONS = {
 }
 
 
+def _writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Rows are gathered by their partition first, or each task would leave a small file in all."""
+    if not partition_by:
+        return df.write
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
 class Store:
     """Named tables under one root. Only their own folders are written, never the root itself."""
 
@@ -48,14 +55,9 @@ class Store:
         return reader.parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table whole, and return it as it was written.
-
-        Rows are gathered by their partition first, or every task would leave a small file in each.
-        """
+        """Replace a table whole, and return it as it was written."""
         self._require_own_folder(name)
-        rows = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = rows.write.mode("overwrite").options(**_REPLACE_OPTIONS)
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        _writer(df, partition_by).options(**_REPLACE_OPTIONS).parquet(self.path(name), "overwrite")
         written = self.read(name, df.schema)
         return written.selectExpr(*map(column, df.columns)) if partition_by else written
 
@@ -64,9 +66,9 @@ class Store:
         self._require_own_folder(name)
         csv_writer(df).mode("overwrite").options(**_REPLACE_OPTIONS).save(self.path(name))
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table."""
-        df.write.mode("append").parquet(self.path(name))
+        _writer(df, partition_by).parquet(self.path(name), "append")
 
     def replace_part(self, name: str, key: str, number: int, df: DataFrame) -> DataFrame:
         """Replace the one partition of a table whose `key` is `number`, even by no rows.

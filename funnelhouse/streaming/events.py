@@ -1,13 +1,12 @@
 """The clean event table and the event fact, from a stream of staged events."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import literal
-from funnelhouse.operators.joins import attach
+from funnelhouse.operators.joins import attach, broadcast_if_few
 from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.session import checkpoint
-from funnelhouse.sources.keyed_table import MAX_BROADCAST_KEYS, KeyedTable
+from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
 from funnelhouse.streaming.arrivals import catch_up, merge_deliveries
@@ -68,7 +67,7 @@ def _unbeaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     Against another batch the batch number decides, so of the long history only ids are read. Rows
     as sent are compared only within the candidates' own batches, which file statistics find.
     """
-    first, last, count = candidates.selectExpr("min(batch_id)", "max(batch_id)", "count(*)").first()
+    first, last = candidates.selectExpr("min(batch_id)", "max(batch_id)").first()
     is_close = f"batch_id BETWEEN {literal(first)} AND {literal(last)}"
     restored = derive(stored, event_key="event_id", as_sent=_against_cleaned("coalesce"))
     rivals = stack(
@@ -77,8 +76,7 @@ def _unbeaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
             restored.where(f"NOT {is_close}").select("event_key", "batch_id"),
         ]
     )
-    ids = candidates.select("event_key")
-    met = rivals.join(F.broadcast(ids) if count <= MAX_BROADCAST_KEYS else ids, "event_key", "semi")
+    met = rivals.join(broadcast_if_few(candidates.select("event_key")), "event_key", "left_semi")
     best = summarise(met, ["event_key"], rival="min(struct(batch_id, as_sent))")
     compared = derive(attach(candidates, [best], ["event_key"]), is_new="rival IS NULL")
     return compared.where(f"is_new OR struct(batch_id, {_AS_SENT} AS as_sent) < rival")

@@ -4,12 +4,14 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from funnelhouse.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_folder
+from tests.nights import connect_after_load
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +73,9 @@ def sample() -> Callable[[str], str]:
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def loaded_db(awkward: str) -> duckdb.DuckDBPyConnection:
+    """The awkward tables in DuckDB as they stand after tonight's load."""
+    return connect_after_load(awkward, batch_id=10)

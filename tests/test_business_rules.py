@@ -2,10 +2,12 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from funnelhouse.kpis import deals as deal_kpis
+from funnelhouse.kpis import engagement, trials
 from funnelhouse.onboarding import funnel, journeys, segments
 from funnelhouse.operators.relational import literal_table
 from funnelhouse.sources.tables import InputFolder
@@ -143,6 +145,21 @@ def test_deals_without_a_euro_value_leave_the_average_alone(warehouse_of):
         deal_kpis.deal_performance(warehouse.fact_deals, warehouse.accounts, by=["colour"])
 
 
+def test_a_breakdown_equals_the_measure_on_one_group_alone(spark, awkward):
+    warehouse = Warehouse.read(spark, awkward)
+
+    def check(measure, rows):
+        group = "country_code = 'DE'"
+        alone = measure(rows.where(group), by=[]).collect()
+        broken_down = measure(rows, by=["country_code"]).where(group).drop("country_code")
+        assert alone
+        assert_same_rows(broken_down.collect(), alone)
+
+    check(partial(trials.activation_funnel, events=warehouse.events), warehouse.accounts)
+    check(deal_kpis.deal_stage_conversion, warehouse.dated_deals)
+    check(engagement.platform_split, warehouse.activity_through("country_code"))
+
+
 def test_several_updates_of_one_currency_close_each_other(spark, warehouse_of):
     days = [date(2026, month, 1) for month in (1, 4, 7)]
     current = {"currency_code": "GBP", "rate_to_eur": 1, "effective_from": days[0]}

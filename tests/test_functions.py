@@ -43,6 +43,8 @@ def evaluate(spark, expression, schema, rows):
         (dates.iso_week_label("DATE '2024-12-30'"), "2025-01"),
         (dates.iso_week_label("DATE '2027-01-01'", "-W"), "2026-W53"),
         (dates.week_start("DATE '2026-05-24'"), date(2026, 5, 18)),
+        (dates.monday_of_week(dates.week_number("DATE '2026-05-24'")), date(2026, 5, 18)),
+        (dates.monday_of_week(dates.week_number("DATE '1969-12-28'")), date(1969, 12, 22)),
         (dates.date_of_key(dates.date_key("DATE '2024-02-29'")), date(2024, 2, 29)),
         (dates.rounded_days(NOON, f"({NOON} + INTERVAL 36 HOURS)"), 2),
         (dates.rounded_days(NOON, f"({NOON} - INTERVAL 12 HOURS)"), -1),

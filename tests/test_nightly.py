@@ -1,8 +1,7 @@
 """The nightly run and its three layers: what they store, and how they stop and restart."""
 
 from collections import Counter
-from datetime import datetime, timedelta
-from pathlib import Path
+from datetime import datetime
 
 import pytest
 
@@ -13,42 +12,13 @@ from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import extracts, queries, star
-from funnelhouse.warehouse.model import DEFAULT_AS_OF
 from tests.builders import file_lines, write_folder
-from tests.compare import assert_matches_definition, assert_matches_sql, connect, masked
+from tests.compare import assert_matches_definition, assert_matches_sql, masked
+from tests.nights import TONIGHT, fail, file_stamps, tonight
 
-TONIGHT = DEFAULT_AS_OF + timedelta(days=1)
 COUNTRY = "SE,Sweden,North,Baltic,SEK,East"
 
 
-def fail(*_):
-    raise RuntimeError("made to fail")
-
-
-def file_stamps(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
-
-
-def tonight(name):
-    return definition(name).replace(str(DEFAULT_AS_OF), str(TONIGHT))
-
-
-@pytest.fixture(scope="module")
-def loaded_db(awkward):
-    """The awkward tables in DuckDB, with the sound delivered lines added to the stage tables."""
-    db = connect(awkward)
-    db.execute(f"CREATE TABLE lines AS {definition('checked_lines')}")
-    for feed, fields in FEEDS.items():
-        typed = ", ".join(f"nullif(fields[{n}], '')::{t}" for n, t in enumerate(fields.values(), 1))
-        db.execute(f"ALTER VIEW stage_{feed} RENAME TO given_{feed}")
-        db.execute(
-            f"CREATE VIEW stage_{feed} AS SELECT * FROM given_{feed} UNION ALL "
-            f"SELECT {typed.replace('_ntz', '')}, 10, TIMESTAMP '{load.DEFAULT_LOADED_AT}', "
-            f"source_file FROM lines WHERE feed = '{feed}' AND is_record AND reason IS NULL"
-        )
-    return db
-
-
 @pytest.fixture(scope="module")
 def night(spark, awkward, tmp_path_factory):
     """A night that fails while loading, fails again among the facts, and then runs through."""

@@ -12,6 +12,7 @@ from funnelhouse.onboarding import queries as onboarding
 from funnelhouse.operators import dedupe, joins, ordering
 from funnelhouse.session import checkpoint, shared_folder
 from funnelhouse.warehouse import queries as warehouse
+from tests.compare import assert_same_rows
 
 ROWS = 400_000
 
@@ -96,3 +97,40 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     assert folder.is_relative_to(urlparse(shared_folder(spark)).path)
     assert any(folder.glob("rdd-*/part-*"))
+
+
+def lose_the_executor(spark):
+    """Forget all shuffle output and cached rows, as happens when the machine holding them dies."""
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+@pytest.mark.parametrize(
+    "query", [kpis.churn_risk_ranking, warehouse.fact_product_events, onboarding.skipper_journeys]
+)
+def test_ranks_ids_and_salts_are_the_same_after_an_executor_is_lost(
+    spark, awkward, in_many_tasks, monkeypatch, query
+):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    result = query(spark, awkward)
+    before = result.collect()
+    lose_the_executor(spark)
+    assert before
+    assert_same_rows(result.collect(), before)
+
+
+def test_active_users_need_neither_a_window_nor_copies_of_the_events(spark, sample, plan_of):
+    for query in (kpis.weekly_active_users, kpis.cohort_retention):
+        assert not re.search("Window|Expand", plan_of(query(spark, sample("0.001"))))
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
+def test_keys_are_broadcast_only_up_to_their_limit(
+    spark, as_if_large, monkeypatch, plan_of, limit, is_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    met = spark.range(99).join(joins.broadcast_if_few(spark.range(10)), "id", "left_semi")
+    assert ("Broadcast" in plan_of(met), met.count()) == (is_broadcast, 10)
