@@ -10,6 +10,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.kpis import queries as kpi_queries
+from funnelhouse.kpis.dashboard import KPIS
 from funnelhouse.onboarding import queries as onboarding_queries
 from funnelhouse.plans import (
     analytics,
@@ -79,6 +80,7 @@ OPTIONS = {
     "test_from": {"type": date.fromisoformat, "help": "the first signup day not trained on"},
     "state_partitions": {"type": int, "help": "how many parts the state has, from the first start"},
 }
+_ROWS_OPTION = {"type": int, "default": 20, "help": "how many result rows to print"}
 
 
 def _reports(module: ModuleType) -> list[Command]:
@@ -124,6 +126,11 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     stored.show(args.rows, truncate=40)
 
 
+def _run_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    answer = dashboard.stored_kpi(spark, args.published, args.kpi, args.by, args.where)
+    answer.orderBy(*answer.columns).show(args.rows, truncate=40)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one group of commands for jobs, for streams and for each kind of report."""
     parser = argparse.ArgumentParser(prog="funnelhouse", description=__doc__)
@@ -142,6 +149,14 @@ def build_parser() -> argparse.ArgumentParser:
     add_group("stream", "process newly arrived files, then stop", list(STREAMS), _run_stream)
     for group, module in REPORT_GROUPS.items():
         add_group(group, f"compute one of the {group} reports", _reports(module), _run_report)
+
+    asking = groups.add_parser("dashboard", help="answer a KPI from the stored extracts")
+    asking.set_defaults(run=_run_dashboard)
+    asking.add_argument("kpi", choices=KPIS, metavar="KPI", help="one of: %(choices)s")
+    asking.add_argument("--published", required=True, help="the output of dashboard_extracts")
+    asking.add_argument("--by", nargs="+", default=(), help="the slicers to break it down by")
+    asking.add_argument("--where", default="true", help="a Spark SQL condition on the slicers")
+    asking.add_argument("--rows", **_ROWS_OPTION)
     return parser
 
 
@@ -157,7 +172,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command, run: Calla
         parser.add_argument("--save", help="a new folder: CSV if it ends in .csv, else Parquet")
     for name in _options_of(command):
         parser.add_argument("--" + name.replace("_", "-"), **OPTIONS[name])
-    parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+    parser.add_argument("--rows", **_ROWS_OPTION)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

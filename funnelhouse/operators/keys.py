@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.logic import column, literal, literals, only_if
+from funnelhouse.functions.logic import column, literal, only_if, translate
 from funnelhouse.operators.joins import densify
-from funnelhouse.operators.relational import literal_table, stack, summarise
+from funnelhouse.operators.relational import derive, literal_table, stack, summarise
 from funnelhouse.operators.reshape import melt
 
 
@@ -62,8 +62,14 @@ def check_relationships(
     relationships and reduced to distinct values before it meets its parents. In a child that has
     the `weight` column, each row counts that many times.
     """
+    # Each row is repeated per relationship, so a number stands in for its three names.
+    numbered = dict(enumerate(relationships))
     values = stack(
-        _foreign_values(tables[child], [r for r in relationships if r.child_table == child], weight)
+        _foreign_values(
+            tables[child],
+            {n: r.child_column for n, r in numbered.items() if r.child_table == child},
+            weight,
+        )
         for child in dict.fromkeys(r.child_table for r in relationships)
     )
     known = stack(
@@ -74,26 +80,28 @@ def check_relationships(
         )
         for parent in dict.fromkeys(r.parent_table for r in relationships)
     )
-    counted = summarise(values, [*Relationship._fields, "value"], n="sum(n)")
+    counted = derive(
+        summarise(values, ["number", "value"], n="sum(n)"),
+        parent_table=translate("number", {n: r.parent_table for n, r in numbered.items()}),
+    )
     dangles = "value IS NOT NULL AND is_known IS NULL"
     findings = summarise(
         counted.join(known, ["parent_table", "value"], "left"),
-        Relationship._fields,
+        ["number"],
         child_rows="sum(n)",
         null_rows=f"sum({only_if('value IS NULL', 'n')})",
         dangling_rows=f"sum({only_if(dangles, 'n')})",
         dangling_keys=f"count_if({dangles})",
     )
-    schema = dict.fromkeys(Relationship._fields, "string")
-    declared = literal_table(values.sparkSession, schema, relationships)
-    return densify(declared, findings, Relationship._fields)
+    schema = {"number": "int", **dict.fromkeys(Relationship._fields, "string")}
+    declared = literal_table(values.sparkSession, schema, [(n, *r) for n, r in numbered.items()])
+    return densify(declared, findings, ["number"]).drop("number")
 
 
-def _foreign_values(
-    child: DataFrame, relationships: Sequence[Relationship], weight: str | None
-) -> DataFrame:
-    rows = ", ".join(f"{literals(r)}, string({column(r.child_column)})" for r in relationships)
-    return child.selectExpr(
-        f"stack({len(relationships)}, {rows}) AS ({', '.join(Relationship._fields)}, value)",
+def _foreign_values(child: DataFrame, columns: Mapping[int, str], weight: str | None) -> DataFrame:
+    texts = {number: f"string({column(name)})" for number, name in columns.items()}
+    return melt(child, "_number", "_value", texts).selectExpr(
+        "_number AS number",
+        "_value AS value",
         f"{column(weight) if weight in child.columns else 1} AS n",
     )

@@ -1,6 +1,6 @@
 """Publishing the dashboard's extracts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from funnelhouse.operators.relational import stack, summarise
 from funnelhouse.plans.nightly import published_tables
 from funnelhouse.plans.steps import output_store, run_step, run_steps, write_tables
 from funnelhouse.session import checkpoint
+from funnelhouse.sources.store import Store
 from funnelhouse.warehouse import activation, star
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
@@ -79,3 +80,12 @@ def dashboard_extracts(
     recipes = {TABLE_PREFIX + name: getattr(extracts, name) for name in dashboard.SLICERS}
     written = write_tables(store, **recipes)
     return _catalogue({name: written[TABLE_PREFIX + name] for name in dashboard.SLICERS})
+
+
+def stored_kpi(
+    spark: SparkSession, output: str, kpi: str, by: Sequence[str] = (), where: str = "true"
+) -> DataFrame:
+    """Answer one KPI from the extracts stored at `output`, by any of its slicers."""
+    extract = dashboard.KPIS[kpi].extract
+    stored = Store(spark, output).read(TABLE_PREFIX + extract)
+    return dashboard.answer({extract: stored}, kpi, by, where)

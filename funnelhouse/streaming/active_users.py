@@ -65,9 +65,10 @@ def _count_users(events: DataFrame, monday: str, store: Store, name: str) -> Dat
             stack([before, newcomers]),
             [*keys],
             gained="count(user_id)",
+            is_new="count(active_users) = 0",
             active_users="coalesce(max(active_users), 0) + count(user_id)",
         )
-        counts.merge(totals.where("gained > 0").drop("gained"), number)
+        counts.merge(totals.where("gained > 0"), number, is_new="is_new")
 
     merge_deliveries(events.select(*_WHO, "week_no"), counts, merge)
     return counts.read()

@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
             # The tests' plans run too briefly for the optimising compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

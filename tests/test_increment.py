@@ -11,7 +11,7 @@ from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import star
 from tests.compare import assert_matches_sql, masked
-from tests.nights import TONIGHT, fail, file_stamps, tonight
+from tests.nights import fail, file_stamps, tonight
 
 EVENT_TABLES = (transform.CLEAN_EVENTS, analytics.EVENT_FACT, analytics.EVENT_QUARANTINE)
 

@@ -12,7 +12,7 @@ from funnelhouse.operators.relational import literal_table
 from funnelhouse.plans import merges, onboarding_reports
 from funnelhouse.plans.dashboard import TABLE_PREFIX, dashboard_extracts
 from funnelhouse.plans.nightly import published_tables
-from funnelhouse.plans.steps import StepFailed
+from funnelhouse.plans.steps import StepFailed, latest_run
 from funnelhouse.sources.schemas import FEEDS, ONBOARDING_TABLES
 from funnelhouse.sources.store import Store
 from funnelhouse.warehouse import queries
@@ -181,6 +181,14 @@ def run(command, **options):
     cli.main([*command.split(), *(f"--{n.replace('_', '-')}={v}" for n, v in options.items())])
 
 
+def test_the_command_line_answers_a_kpi_from_its_extract_alone(spark, tmp_path, capsys):
+    schema = {"segment": "string", "region": "string", "won": "int", "decided": "int"}
+    sums = [("smb", "North", 1, 2), ("smb", "North", 0, 6), ("smb", "South", 5, 5)]
+    Store(spark, tmp_path).replace(TABLE_PREFIX + "deals", literal_table(spark, schema, sums))
+    run("dashboard win_rate", published=tmp_path, by="segment", where="region = 'North'")
+    assert "smb|12.5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_new_warehouse_goes_from_csv_files_to_a_report(spark, tmp_path):
     def deliver(night, feed, *lines):
         path = tmp_path / night / feed / "1.csv"
@@ -210,6 +218,12 @@ def test_a_new_warehouse_goes_from_csv_files_to_a_report(spark, tmp_path):
     assert "fact_product_events" not in published_tables(spark, *places.values())
     assert event_counts("from_the_stage") == [("a1", 2)]
 
+    deliver("third", "product_events", "e1" + login, "e2" + login, "e3" + login)
+    night = {"delivery": tmp_path / "third", "as_of": "2026-06-03"}
+    run("job nightly_warehouse_run --incremental", **places, **night)
+    assert latest_run(Store(spark, places["output"]), "increment").status == "SUCCESS"
+    assert event_counts("from_the_extended_fact") == [("a1", 3)]
+
 
 def test_a_report_runs_on_csv_sources_and_is_never_saved_over_a_folder(spark, sample, tmp_path):
     for name in ("kyc_events", "kyc_users"):

@@ -1,5 +1,6 @@
 """Each stream against the batch result, through late files, replays and idle starts."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -67,3 +68,14 @@ def test_an_earlier_batch_wins_whenever_it_arrives(spark, tmp_path):
         fact = events.dedupe_events(arriving_files(spark, inbox, STAGED), store)
         kept += [row.batch_id for row in fact.collect()]
     assert kept == [5, 5, 2]
+
+
+def test_within_a_batch_the_least_row_as_sent_wins_although_both_clean_alike(spark, tmp_path):
+    store, inbox = Store(spark, tmp_path / "out"), tmp_path / "inbox"
+    sent = {"event_id": "e", "event_date": datetime(2026, 5, 1)}
+    kept = []
+    for number, (user, deal) in enumerate([("u", "d2"), (" u", "d3"), ("u", "d1")]):
+        write_rows(inbox / f"{number}.parquet", STAGED, [sent | {"user_id": user, "deal_id": deal}])
+        fact = events.dedupe_events(arriving_files(spark, inbox, STAGED), store)
+        kept += [row.deal_id for row in fact.collect()]
+    assert kept == ["d2", "d3", "d3"]
