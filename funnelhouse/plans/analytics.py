@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.functions.logic import literal
 from funnelhouse.operators.dedupe import dropped_rows
 from funnelhouse.operators.joins import lookup
-from funnelhouse.operators.relational import derive, stack
+from funnelhouse.operators.relational import derive, literal_table, stack
 from funnelhouse.plans import load, transform
 from funnelhouse.plans.inputs import current_inputs
 from funnelhouse.plans.steps import (
@@ -31,6 +31,7 @@ from funnelhouse.plans.transform import (
     REPEATED_DELIVERIES,
     REPEATED_IDS,
 )
+from funnelhouse.sources.schemas import STAGE_TABLES
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import activation, calendars, events, star
@@ -60,6 +61,13 @@ def _publish_star(store: Store, name: str, rows: DataFrame, as_of: datetime) ->
     return publish(store, name, rows, key, PARTITIONS.get(name, ()), **figures)
 
 
+def stored_event_fact(store: Store) -> DataFrame:
+    """The event fact as it was written. An empty one has no file that could tell its columns."""
+    nothing = literal_table(store.spark, STAGE_TABLES["stage_product_events"], [])
+    cleaned = events.clean_keyed_events(events.keyed_by_source(nothing))
+    return store.read(EVENT_FACT, events.as_fact_rows(cleaned, "loaded_at").schema)
+
+
 def _event_fact(clean: Tables) -> DataFrame:
     """The dated events that came once, and the first delivery of each of the others."""
     repeated = clean[REPEATED_IDS].withColumnRenamed("event_key", "event_id")
@@ -119,7 +127,7 @@ def build_star(
         facts[EVENT_FACT] = lambda: _event_fact(clean)
         facts[EVENT_QUARANTINE] = lambda: _event_rejects(clean)
     else:
-        built[EVENT_FACT] = Published(store.read(EVENT_FACT), {})
+        built[EVENT_FACT] = Published(stored_event_fact(store), {})
     summary = {"fact_account_activation": lambda: _activation_fact(built, as_of)}
 
     def build(name: str, recipe: Recipe) -> None:

@@ -13,7 +13,7 @@ from funnelhouse.functions.logic import literal
 from funnelhouse.operators.joins import broadcast_if_few
 from funnelhouse.operators.relational import derive, stack
 from funnelhouse.plans import analytics, transform
-from funnelhouse.plans.analytics import EVENT_FACT, EVENT_QUARANTINE
+from funnelhouse.plans.analytics import EVENT_FACT, EVENT_QUARANTINE, stored_event_fact
 from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.plans.steps import SUCCESS, Published, latest_run, run_step, run_steps
 from funnelhouse.plans.transform import CLEAN_EVENTS
@@ -23,6 +23,7 @@ from funnelhouse.sources.tables import Tables
 from funnelhouse.warehouse import events
 
 LAYER = "increment"
+EVENT_TABLES = (CLEAN_EVENTS, EVENT_FACT, EVENT_QUARANTINE)
 
 
 def last_built_batch(stage: Tables, store: Store) -> int | None:
@@ -32,7 +33,8 @@ def last_built_batch(stage: Tables, store: Store) -> int | None:
     whenever their rows don't add up to the staged ones.
     """
     builds = [latest_run(store, layer, LAYER) for layer in (transform.LAYER, analytics.LAYER)]
-    if not all(build and build.status == SUCCESS for build in builds):
+    has_finished = all(build and build.status == SUCCESS for build in builds)
+    if not has_finished or not all(map(store.is_complete, EVENT_TABLES)):
         return None
     last, cleaned = store.read(CLEAN_EVENTS).selectExpr("max(batch_id)", "count(*)").first()
     is_held = f"batch_id <= {literal(last)}"
@@ -44,7 +46,7 @@ def last_built_batch(stage: Tables, store: Store) -> int | None:
 
     staged = events.real_events(stage["stage_product_events"]).where(is_held).count()
     dropped = store.read(EVENT_QUARANTINE).selectExpr("coalesce(sum(dropped_copies), 0)").first()[0]
-    return last if staged == cleaned == store.read(EVENT_FACT).count() + dropped else None
+    return last if staged == cleaned == stored_event_fact(store).count() + dropped else None
 
 
 def _new_first_deliveries(keyed: DataFrame, fact: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def append_events(staged: DataFrame, store: Store, as_of: datetime) -> None:
     """Add the staged rows of new batches to the clean events, the fact and its quarantine."""
     dated = events.dated_events(staged)
     keyed, clean = events.keyed_by_source(dated), events.clean_product_events(staged)
-    kept = run_step("find_new_events", lambda: _new_first_deliveries(keyed, store.read(EVENT_FACT)))
+    stored = stored_event_fact(store)
+    kept = run_step("find_new_events", lambda: _new_first_deliveries(keyed, stored))
     unique = events.clean_keyed_events(stack([kept, events.keyed_by_content(dated)]))
     facts = derive(events.as_fact_rows(unique), loaded_at=literal(as_of))
     rejects = analytics.event_rejects(clean, keyed, kept)

@@ -14,9 +14,6 @@ from funnelhouse.sources.tables import InputFolder, Tables
 # Files are loaded this long before the instant that the night's tables describe.
 LOAD_LEAD = timedelta(hours=1)
 
-# The largest table of each layer. Neither depends on the reporting instant.
-EVENT_TABLES = {transform.LAYER: transform.CLEAN_EVENTS, analytics.LAYER: analytics.EVENT_FACT}
-
 HEALTH_COLUMNS = (
     "account_id",
     "account_status",
@@ -73,12 +70,18 @@ def published_tables(spark: SparkSession, folder: str, output: str) -> Tables:
     """A source for reports that has all that the jobs have added to the input folder.
 
     That is new batches and rates, and the two event tables if they were built since the last load.
+    Neither of those depends on the reporting instant.
     """
     store = Store(spark, output)
     tables = current_inputs(InputFolder(spark, folder), store)
-    stored = {}
-    for layer, name in EVENT_TABLES.items():
+
+    def is_current(layer: str) -> bool:
         latest = latest_run(store, load.LAYER, layer, increment.LAYER)
-        if latest and latest.layer != load.LAYER and latest.status == SUCCESS:
-            stored[name] = store.read(name)
+        return latest is not None and latest.layer != load.LAYER and latest.status == SUCCESS
+
+    stored = {}
+    if is_current(transform.LAYER):
+        stored[transform.CLEAN_EVENTS] = store.read(transform.CLEAN_EVENTS)
+    if is_current(analytics.LAYER):
+        stored[analytics.EVENT_FACT] = analytics.stored_event_fact(store)
     return ChainMap(stored, tables)

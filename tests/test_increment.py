@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from funnelhouse.plans import analytics, increment, inputs, load, nightly, steps, transform
+from funnelhouse.plans.increment import EVENT_TABLES
 from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
@@ -13,8 +14,6 @@ from funnelhouse.warehouse import star
 from tests.compare import assert_matches_sql, masked
 from tests.nights import fail, file_stamps, tonight
 
-EVENT_TABLES = (transform.CLEAN_EVENTS, analytics.EVENT_FACT, analytics.EVENT_QUARANTINE)
-
 
 @pytest.fixture(scope="module")
 def extended(spark, awkward, tmp_path_factory):

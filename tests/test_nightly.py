@@ -100,6 +100,14 @@ def test_the_star_is_the_same_from_views_and_from_the_stored_clean_layer(spark,
     assert file_stamps(output / "dim_date") == calendar
 
 
+def test_reports_run_on_a_published_star_that_has_no_events_yet(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", stage_accounts=[{"account_id": "a"}])
+    analytics.refresh_analytics_layer(spark, folder, tmp_path / "out")
+    published = nightly.published_tables(spark, folder, tmp_path / "out")
+    assert published[analytics.EVENT_FACT].isEmpty()
+    assert queries.fact_account_activation(spark, published).first().health_band == "Red"
+
+
 def test_a_wrong_schema_stops_the_refresh_before_anything_is_written(spark, tmp_path):
     folder, store = write_folder(tmp_path / "in"), Store(spark, tmp_path / "out")
     spark.range(1).write.mode("overwrite").parquet(f"{folder}/stage_users.parquet")
