@@ -32,6 +32,7 @@ def lookup(
     how: str = "left",
     sized_by: DataFrame | None = None,
     weight: str = "1",
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join many rows to a dimension that has at most one row per key. Null keys match nothing.
 
@@ -40,7 +41,8 @@ def lookup(
 
     `how` is left, inner, left_semi or left_anti. Hot keys are counted on `sized_by` if given: a
     cheaper frame with about the same keys, such as the raw table from which `rows` come. Each of
-    its rows stands for `weight` rows.
+    its rows stands for `weight` rows. Name the column `row_id` where the rows have an id: a hot
+    key is then spread evenly, and not only as far as the partitions that it already lies in.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -56,7 +58,8 @@ def lookup(
 
     # Salting by input partition also splits rows that are exact copies of each other. A retried
     # task reads the same partition again, so its rows get the same salts in whatever order.
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    origin = f"xxhash64({column(row_id)})" if row_id else "spark_partition_id()"
+    spread = salted(rows, f"CAST(pmod({origin}, coalesce(_salts, 1)) AS INT)")
     copied = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
