@@ -1,5 +1,8 @@
 """Looking at folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +24,21 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
     return sorted(name for name in names if name.startswith(prefix))
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute, percent-encoded URI, which names the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths, relative to the folder, of all files at any depth below it."""
+    file_system, location = _locate(spark, folder)
+
+    def walk(place: JavaObject, prefix: str) -> Iterator[str]:
+        for entry in file_system.listStatus(place):
+            name = prefix + entry.getPath().getName()
+            yield from walk(entry.getPath(), f"{name}/") if entry.isDirectory() else [name]
+
+    return sorted(walk(location, ""))
