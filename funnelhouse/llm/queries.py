@@ -2,10 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.llm import decontamination, packing, quality, simhash, substrings
+from funnelhouse.llm import (
+    chat,
+    decontamination,
+    language,
+    layouts,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    urls,
+    warc,
+)
 from funnelhouse.session import scratch_folder
 from funnelhouse.sources.tables import Source, open_tables
 
+URL_RULES = (
+    urls.Rule(urls.BLOCK, "net"),
+    urls.Rule(urls.ALLOW, "example.net", "/en/"),
+    urls.Rule(urls.BLOCK, "example.com", "/de/"),
+    urls.Rule(urls.ALLOW, "org", "/fr/"),
+)
+IS_HELD_OUT = "(crc32(CAST(doc_id AS STRING)) % 3 <=> 1)"
+
 
 def packed_pieces(spark: SparkSession, source: Source) -> DataFrame:
     """Every piece of every document, with its place in a sequence of 2,048 tokens."""
@@ -56,3 +76,60 @@ def benchmark_overlap(spark: SparkSession, source: Source) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Per JSON record, digests of the turns and the loss text read back from its formatted form."""
+    restored = chat.read_back(chat.format_conversations(layouts.canonical_turns(records)))
+    lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return restored.selectExpr(
+        "conv_id",
+        "CAST(array_size(turns) AS BIGINT) AS n_turns",
+        f"sha2({lines}, 256) AS turns_sha256",
+        "CAST(length(loss_text) AS BIGINT) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def shard_places(spark: SparkSession, source: Source) -> DataFrame:
+    """Per document, its place among 24 shards with equal row counts and equal source mixtures."""
+    described = open_tables(spark, source)["documents"].selectExpr(
+        "doc_id",
+        "source",
+        "octet_length(coalesce(text, '')) + 8L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+    )
+    return sharding.assign_shards(described).selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS INT) AS grown_shard",
+        "source",
+    )
+
+
+def predicted_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Per document, the nearest language under a model that a third of them were held out from."""
+    docs = open_tables(spark, source)["documents"]
+    model = language.fit_languages(docs.where(f"NOT {IS_HELD_OUT}"))
+    return language.identify_languages(docs, model).selectExpr(
+        "doc_id", f"{IS_HELD_OUT} AS held_out", "nearest_lang AS lang_pred", "score", "is_rejected"
+    )
+
+
+def url_verdicts(spark: SparkSession, source: Source, links: DataFrame | None = None) -> DataFrame:
+    """Per page, whether its url is allowed. `links` are host links known besides those in pages."""
+    pages = open_tables(spark, source)["pages"]
+    found = urls.host_links(pages)
+    return urls.judge_urls(pages, found if links is None else found.unionByName(links), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Archive the pages, by default in a new shared folder, and describe what reads back."""
+    folder = output or scratch_folder(spark, "warc")
+    warc.archive_pages(open_tables(spark, source)["pages"], folder)
+    return warc.read_pages(spark, folder).drop("url", "archive", "offset")
