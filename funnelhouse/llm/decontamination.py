@@ -47,7 +47,8 @@ def find_contamination(
     `n_words`, the longest `matches` with their word positions on both sides, `n_hit` (the words
     inside a match), `item_ids` (sorted, as strings) and `contaminated` (hits make up `hit_percent`
     of the words or more, and there is one). Null and empty texts have no words, on either side. A
-    null `item_id` reads as the empty string. Rows equal in id and text are one document.
+    null `item_id` reads as the empty string. Rows equal in id and text are one document. Long
+    texts are searched whole, other columns are ignored, and either table may be empty.
     """
     return _report(docs, benchmark, window, hit_percent, block_bytes).drop("key")
 

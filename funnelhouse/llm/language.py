@@ -100,7 +100,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is looked at, and all of it. `lang` is the nearest language unless that is
     rejected as too far, and then `und`. A null text or one without a letter is `und` in both, with
-    score 0. Ties go to the first language in alphabetical order. Nothing is shuffled.
+    score 0. Ties go to the first language in alphabetical order. Repeated rows are all returned,
+    other columns are ignored whatever their names, and no rows give no rows. Nothing is shuffled.
     """
     judged = _judged(docs, "doc_id", model).drop("size_class")
     return derive(judged, lang=f"IF(is_rejected, '{UNDETERMINED}', nearest_lang)")

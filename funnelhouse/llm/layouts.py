@@ -87,7 +87,8 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
 
     Only paths that some layout uses enter the fingerprint, so metadata may vary freely. A null
     role or text becomes empty. A record that is null, isn't JSON or fits no layout keeps its row,
-    with null layout and turns; `schema_census` shows what those look like. Nothing is shuffled.
+    with null layout and turns; `schema_census` shows what those look like. Long records are read
+    whole, other columns are ignored whatever their names, and no rows give no rows.
     """
     shapes: dict[Paths, str] = {}
     for name, parts in layouts.items():

@@ -27,7 +27,11 @@ _RUN = pa.struct([(name, pa.int64()) for name in _RUN_FIELDS])
 def pack_documents(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Tokenize documents and place their pieces; see `tokenize_pieces` and `place_pieces`."""
+    """Tokenize documents and place their pieces; see `tokenize_pieces` and `place_pieces`.
+
+    Only a text beyond the capacity is cut. A null or empty one is a piece of one token, every row
+    is packed even if it repeats or has no id, and other columns are ignored whatever their names.
+    """
     return place_pieces(tokenize_pieces(docs, capacity, tokenizer_file), capacity)
 
 

@@ -11,7 +11,6 @@ dealt into classes, and for every choice of k free classes a fingerprint goes to
 its other steps. A crowded cell is split the same way again, with its free classes halved.
 """
 
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -61,8 +60,10 @@ def close_pairs(points: DataFrame, max_distance: int, cell_size: int = CELL_SIZE
 
     groups = group_count(spark, total, MEMBERS_PER_GROUP)
     dealt = stack([*settled, members]).selectExpr("cell", "fingerprint", f"pmod(cell, {groups}) g")
-    search = partial(_search_cells, max_distance=max_distance)
-    return dealt.groupBy("g").applyInArrow(lambda t: search(t), "a bigint, b bigint").distinct()
+    pairs = dealt.groupBy("g").applyInArrow(
+        lambda cells: _search_cells(cells, max_distance), "a bigint, b bigint"
+    )
+    return pairs.distinct()
 
 
 def _chain_steps() -> str:

@@ -87,7 +87,8 @@ def build_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame
     Words are separated by ASCII white space. Lines end at a line feed and count if they hold a
     word. `n_dup_lines` counts lines equal to an earlier one, and `n_repeat_words` the words in
     three-word windows that the text has more than once. A null or empty text measures zero
-    throughout and is too short; a long one is measured whole. Nothing is shuffled.
+    throughout and is too short; a long one is measured whole. Other columns are ignored, whatever
+    their names, and an empty table gives no rows. Nothing is shuffled.
     """
     return _with_failure_bits(docs, "doc_id", insults)
 

@@ -26,7 +26,8 @@ def assign_shards(
 
     Row counts of shards are at most one apart. A null source is a source of its own. Rows with a
     null or repeated `doc_id` get slots like any other, and the order of rows never matters. All
-    columns are carried through the sorts, so pass narrow rows, as `write_shards` does.
+    columns are carried through the sorts, so pass narrow rows, as `write_shards` does. With
+    fewer rows than shards, or none, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -33,7 +33,8 @@ def near_duplicate_groups(
     Fingerprints link at `max_distance` differing bits or fewer, and groups follow chains of links.
     A-Z are lower-cased. A text with fewer words than a shingle is one shingle, and a null or empty
     text has the fingerprint zero, which links like any other. Repeated rows are all returned.
-    `component_id` is null only if no member has an id.
+    `component_id` is null only if no member has an id. Long texts count whole, and a tied vote
+    leaves its bit 0. Other columns are ignored, whatever their names; no rows give no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     return grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id")

@@ -64,7 +64,8 @@ def remove_repeats(
     `n_words`, `n_removed`, and the `removed` spans as half-open word numbers. Words are separated
     by ASCII white space and compared unchanged, always in the input texts. What is kept keeps its
     spacing. Null and empty texts come back as they are. A null id counts as the largest, and rows
-    with equal ids, like repeats within one text, don't remove each other.
+    with equal ids, like repeats within one text, don't remove each other. A long text makes its
+    chunk larger but is never cut short. Other columns may have any names; no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("a repeat needs at least one word")

@@ -66,7 +66,9 @@ def judge_urls(
     host's verdict. Hosts whose root the rules block are the blocked seeds, and other hosts that an
     allowing rule names are the trusted ones. Seeds keep their verdict, and all remaining hosts are
     judged by what reaches them over `links`, such as those of `host_links`. A url that is null or
-    has no `://` has an empty host and path, and is allowed.
+    has no `://` has an empty host and path, and is allowed. Null html has no links, and long html
+    is read whole. Repeated rows are all returned, other columns are ignored whatever their names,
+    and no rows give no rows.
     """
     ranked = sorted(rules, key=lambda rule: -len(rule.name))
     verdicts = {rule.name: rule.verdict for rule in reversed(ranked)}

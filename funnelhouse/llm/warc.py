@@ -48,7 +48,8 @@ def write_streams(
 
     Of the pages with equal payloads of `least_revisit_bytes` or more, that with the largest id is
     a response and the others revisit it. A null id is the smallest, and a repeated row gives its
-    record again. Null html is an empty payload, and a null url is `about:blank`.
+    record again. Null html is an empty payload, and a null url is `about:blank`. Payloads are
+    never cut short, other columns are ignored whatever their names, and no rows give no records.
     """
     key = f"struct(page_id, sha1({_PAYLOAD}) AS digest) AS key"
     large_enough = pages.where(f"octet_length({_PAYLOAD}) >= {least_revisit_bytes:d}")
