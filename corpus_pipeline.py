@@ -5,10 +5,13 @@ but the last return the columns they were given. The operators' docstrings say w
 nulls, empty and long texts and repeated rows; an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.llm import decontamination, packing, quality, simhash, substrings
 from funnelhouse.operators.relational import derive
+from funnelhouse.session import build_session
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import open_tables
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         is_done = store.is_complete(name)
         docs = store.read(name) if is_done else store.replace(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
