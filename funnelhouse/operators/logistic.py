@@ -1,4 +1,4 @@
-"""Logistic regression of an outcome on a few factors, solved exactly from counts."""
+"""Logistic regression of an outcome on a few factors, fitted to all rows in Spark."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -7,13 +7,18 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.logic import column, one_of
+from funnelhouse.functions.logic import column, literals, one_of
 from funnelhouse.operators.relational import derive, literal_table, summarise
+from funnelhouse.session import checkpoint
 
 INTERCEPT = "intercept"
-MAX_CELLS = 100_000
 
 _NEWTON_STEPS = 200
+
+# Newton's method squares its error, so after a step this short none is left.
+_LAST_STEP = 1e-7
+_ROUNDING = 1e-12
+
 _ODDS_SCHEMA = {
     "term": "string",
     "odds_ratio": "double",
@@ -37,52 +42,84 @@ def odds_ratios(
     trials: str = "1",
     strata: Strata | None = None,
 ) -> DataFrame:
-    """Fit the chance of a hit to factors that take few values; one row per term and intercept.
+    """Fit the chance of a hit to numeric factors; one row per term and intercept.
 
     A row stands for `trials` attempts of which `hits` hit. The fit minimises the summed log loss
-    plus half the sum of all squared coefficients, so it is unique even without rows. Spark reduces
-    the rows to counts per combination of factor values, which is all that the likelihood depends
-    on, and only those counts are fetched and solved.
+    plus half the sum of all squared coefficients, so it is unique even without rows. Rows with
+    equal factors are merged first. Each step of Newton's method is then one aggregate, and only
+    its loss, gradient and curvature are fetched.
     """
     if strata is None:
         whole = Strata("_all", [""])
         return odds_ratios(derive(df, _all="''"), hits, factors, trials, whole).drop(whole.name)
 
     terms = {**factors, INTERCEPT: "1"}
+    values = [f"x{place}" for place in range(len(terms))]
     design = df.where(one_of(column(strata.name), strata.values)).selectExpr(
-        f"{column(strata.name)} AS _stratum",
-        *(f"double({sql}) AS {column(term)}" for term, sql in terms.items()),
-        f"{trials} AS _trials",
-        f"{hits} AS _hits",
+        f"array_position(array({literals(strata.values)}), {column(strata.name)}) - 1 AS model",
+        *(f"double({sql}) AS {x}" for x, sql in zip(values, terms.values(), strict=True)),
+        f"{trials} AS trials",
+        f"{hits} AS hits",
     )
-    counts = summarise(design, ["_stratum", *terms], _trials="sum(_trials)", _hits="sum(_hits)")
-    cells = counts.take(MAX_CELLS + 1)
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the factors have over {MAX_CELLS} combinations; bucket them first")
+    sums = {"trials": "sum(trials)", "hits": "sum(hits)"}
+    cells = checkpoint(summarise(design, ["model", *values], **sums))
+    present = {x: f"sum(IF({x} <> 0, trials, 0))" for x in values}
+    counts = {row[0]: row[1:] for row in summarise(cells, ["model"], **present, **sums).collect()}
 
     rows = []
-    for stratum in strata.values:
-        own = sorted(cell[1:] for cell in cells if cell[0] == stratum)
-        table = np.array(own, dtype=float).reshape(-1, len(terms) + 2)
-        values, tried, hit = table[:, :-2], table[:, -2], table[:, -1]
-        fitted = zip(terms, _penalised_fit(values, tried, hit), tried @ (values != 0), strict=True)
+    for model, coefficients in enumerate(_penalised_fit(cells, values, len(strata.values))):
+        *with_term, tried, hit = counts.get(model, [0] * (len(terms) + 2))
         rows += [
-            (stratum, term, math.exp(coefficient), int(present), int(tried.sum()), int(hit.sum()))
-            for term, coefficient, present in fitted
+            (strata.values[model], term, math.exp(coefficient), n, tried, hit)
+            for term, coefficient, n in zip(terms, coefficients, with_term, strict=True)
         ]
     return literal_table(df.sparkSession, {strata.name: "string", **_ODDS_SCHEMA}, rows)
 
 
-def _penalised_fit(values: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    """Newton's method, with steps short enough that the loss falls in every one."""
-    coefficients = np.zeros(values.shape[1])
+def _penalised_fit(cells: DataFrame, values: Sequence[str], models: int) -> np.ndarray:
+    """Newton's method for all models at once. A step that raises the loss is halved."""
+    best, steps = np.zeros((2, models, len(values)))
+    least_loss = np.full(models, np.inf)
     for _ in range(_NEWTON_STEPS):
-        log_odds = values @ coefficients
-        hit, miss = np.exp(-np.logaddexp(0, -log_odds)), np.exp(-np.logaddexp(0, log_odds))
-        gradient = values.T @ ((trials - hits) * hit - hits * miss) + coefficients
-        curvature = (values.T * (trials * hit * miss)) @ values + np.eye(len(coefficients))
-        step = np.linalg.solve(curvature, gradient)
-        coefficients -= step / np.abs(values @ step).max(initial=1.0)
-        if np.abs(step).max() < 1e-12:
-            break
-    return coefficients
+        loss, gradient, curvature = _loss_and_derivatives(cells, values, best - steps)
+        better = loss <= least_loss * (1 + _ROUNDING)
+        best[better], least_loss[better] = (best - steps)[better], loss[better]
+        newton = np.linalg.solve(curvature, gradient[..., None])[..., 0]
+        steps = np.where(better[:, None], newton, steps / 2)
+        if np.abs(steps).max() < _LAST_STEP:
+            return best - steps
+    raise ArithmeticError(f"the fit hasn't converged after {_NEWTON_STEPS} steps")
+
+
+def _loss_and_derivatives(
+    cells: DataFrame, values: Sequence[str], coefficients: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms are summed as decimals, so the result is the same however the rows are partitioned."""
+    log_odds = " + ".join(
+        f"array({literals(own)})[model] * {x}" for x, own in zip(values, coefficients.T.tolist())
+    )
+    surprises = derive(
+        derive(cells, z=log_odds),
+        at_hit="greatest(-z, 0) + log1p(exp(-abs(z)))",
+        at_miss="greatest(z, 0) + log1p(exp(-abs(z)))",
+    )
+    scored = derive(
+        surprises,
+        error="(trials - hits) * exp(-at_hit) - hits * exp(-at_miss)",
+        weight="trials * exp(-at_hit - at_miss)",
+    )
+    first, second = np.triu_indices(len(values))
+    terms = [
+        "hits * at_hit + (trials - hits) * at_miss",
+        *(f"error * {x}" for x in values),
+        *(f"weight * {values[a]} * {values[b]}" for a, b in zip(first, second)),
+    ]
+    exact = {f"s{n}": f"sum(CAST({term} AS DECIMAL(38, 18)))" for n, term in enumerate(terms)}
+    sums = np.zeros((len(coefficients), len(terms)))
+    for model, *own in summarise(scored, ["model"], **exact).collect():
+        sums[model] = own
+    loss, gradient, products = np.split(sums, [1, 1 + len(values)], axis=1)
+    curvature = np.zeros((*coefficients.shape, len(values)))
+    curvature[:, first, second] = curvature[:, second, first] = products
+    penalty = (coefficients**2).sum(axis=1) / 2
+    return loss[:, 0] + penalty, gradient + coefficients, curvature + np.eye(len(values))

@@ -1,9 +1,9 @@
-"""A scorecard model, learned in two passes over the training rows.
+"""A scorecard model: weights of evidence, calibrated by logistic regression.
 
-The first pass gives every value of every trait a weight of evidence: how far it moves the log odds
-of the outcome. Traits of one theme overlap, so their weights can't simply be added up. The second
-pass fits how much each theme's sum should count. Both passes produce nothing but whole counts, so
-the scores are the same to the last digit however the rows are partitioned.
+Every value of every trait gets a weight of evidence: how far it moves the log odds of the outcome.
+Traits of one theme overlap, so their weights can't simply be added up, and a regression then fits
+how much each theme's sum should count. All sums are exact, so the scores are the same to the last
+digit however the rows are partitioned.
 """
 
 import math
@@ -11,46 +11,28 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.logic import literal, or_default, translate
+from funnelhouse.functions.logic import literal
+from funnelhouse.operators.joins import lookup
 from funnelhouse.operators.logistic import INTERCEPT, odds_ratios
 from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.operators.reshape import melt
 from funnelhouse.session import checkpoint
-
-# Values are hashed into this many slots per trait, which bounds the model whatever the data.
-SLOTS = 1024
+from funnelhouse.sources.store import Store
 
 # Each value starts with so many imagined rows at the overall rate, so rare ones weigh little.
 PRIOR_ROWS = 100
 
-# For the second pass a theme's score is cut into so many steps on either side of zero.
-SCORE_STEPS = 20
-
-
-def _log_odds(rate: float) -> float:
-    return math.log(rate / (1 - rate))
-
-
-def _weights_of_evidence(
-    training: DataFrame, label: str, traits: Sequence[str]
-) -> dict[str, dict[int, float]]:
-    """Per trait column, the weight of each slot that the training rows use."""
-    cells = melt(training, "_trait", "_slot", {trait: trait for trait in traits})
-    counts = summarise(cells, ["_trait", "_slot"], n="count(*)", hits=f"sum({label})").collect()
-    overall = (sum(cell.hits for cell in counts) + 1) / (sum(cell.n for cell in counts) + 2)
-    weights: dict[str, dict[int, float]] = {trait: {} for trait in traits}
-    for trait, slot, rows, hits in sorted(counts):
-        rate = (hits + PRIOR_ROWS * overall) / (rows + PRIOR_ROWS)
-        weights[trait][slot] = _log_odds(rate) - _log_odds(overall)
-    return weights
 
-
-def _theme_score(weights: Mapping[str, Mapping[int, float]]) -> tuple[str, float]:
-    """An expression for the summed weights of a theme's traits, and the size of its steps."""
-    known = {trait: slots for trait, slots in weights.items() if slots}
-    terms = [or_default(translate(trait, slots), 0) for trait, slots in known.items()]
-    reach = sum(max(map(abs, slots.values())) for slots in known.values())
-    return " + ".join(terms) or "0D", reach / SCORE_STEPS or 1.0
+def weights_of_evidence(training: DataFrame, label: str, traits: Sequence[str]) -> DataFrame:
+    """The `weight` of each `value` that the training rows have in each `trait` column."""
+    rows, hits = training.selectExpr("count(*)", f"coalesce(sum({label}), 0)").first()
+    overall = literal((hits + 1) / (rows + 2))
+    examples = training.selectExpr(f"{label} AS hit", *traits)
+    cells = melt(examples, "trait", "value", {trait: trait for trait in traits})
+    rate = f"(sum(hit) + {PRIOR_ROWS} * {overall}) / (count(*) + {PRIOR_ROWS})"
+    return summarise(cells, ["trait", "value"], rate=rate).selectExpr(
+        "trait", "value", f"ln(rate / (1 - rate)) - ln({overall} / (1 - {overall})) AS weight"
+    )
 
 
 def predict_probability(
@@ -58,30 +40,34 @@ def predict_probability(
 ) -> DataFrame:
     """Add the probability that a 0/1 label is 1, learned only from the training rows.
 
-    Each of up to three `themes` lists its traits: expressions whose values are categories. Null
-    is a category of its own, and one that training never saw has no weight.
+    Each of the `themes` lists its traits: expressions whose values are categories, however many.
+    Null is a category of its own, and one that training never saw has no weight.
     """
     columns = {
-        theme: {f"_{theme}{place}": trait for place, trait in enumerate(traits)}
+        f"_{theme}": {f"_{theme}{place}": trait for place, trait in enumerate(traits)}
         for theme, traits in themes.items()
     }
-    slots = {
-        slot: f"int(pmod(xxhash64(string({trait})), {SLOTS}))"
+    categories = {
+        key: f"coalesce(concat('=', string({trait})), '')"
         for traits in columns.values()
-        for slot, trait in traits.items()
-    }
-    rows = checkpoint(derive(df, **slots))
-    weights = _weights_of_evidence(rows.where(is_training), label, list(slots))
-
-    scores = {
-        f"_{theme}": _theme_score({slot: weights[slot] for slot in traits})
-        for theme, traits in columns.items()
+        for key, trait in traits.items()
     }
-    scored = derive(rows, **{score: total for score, (total, _) in scores.items()})
-    stepped = {score: f"rint({score} / {step}D) * {step}D" for score, (_, step) in scores.items()}
-    fitted = odds_ratios(scored.where(is_training), label, stepped).collect()
+    rows = checkpoint(derive(df, **categories))
+    learned = weights_of_evidence(rows.where(is_training), label, list(categories))
+    # As files the weights have a true size, by which each lookup decides whether to broadcast.
+    weights = Store.scratch(df.sparkSession, "scorecard").replace("weights", learned)
+
+    weighed = rows
+    for key in categories:
+        own = weights.where(f"trait = '{key}'").selectExpr(f"value AS {key}", "weight AS _weight")
+        joined = lookup(weighed, own, [key], sized_by=rows)
+        weighed = derive(joined, **{key: "coalesce(_weight, 0)"}).drop("_weight")
+    scored = derive(weighed, **{theme: " + ".join(traits) for theme, traits in columns.items()})
+    scored = checkpoint(scored.drop(*categories))
+
+    fitted = odds_ratios(scored.where(is_training), label, {theme: theme for theme in columns})
     log_odds = " + ".join(
         f"{literal(math.log(row.odds_ratio))} * {1 if row.term == INTERCEPT else row.term}"
-        for row in fitted
+        for row in fitted.collect()
     )
-    return derive(scored, **{name: f"1 / (1 + exp(-({log_odds})))"}).drop(*slots, *scores)
+    return derive(scored, **{name: f"1 / (1 + exp(-({log_odds})))"}).drop(*columns)

@@ -115,10 +115,11 @@ def test_the_fit_copes_with_no_rows_and_with_a_trillion_separable_ones(spark):
     assert 10**12 / (1 + odds["x"] * odds["intercept"]) == pytest.approx(np.log(odds["x"]))
 
 
-def test_factors_with_too_many_values_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_CELLS", 10)
-    with pytest.raises(ValueError, match="bucket"):
-        logistic.odds_ratios(spark.range(11), "id % 2", {"x": "id"})
+def test_a_factor_may_have_another_value_in_every_row(spark):
+    rows = spark.range(120_000).selectExpr("id / 1e4 AS x", "int(id % 997 * 120 < id) AS hit")
+    odds = dict(row[:2] for row in logistic.odds_ratios(rows, "hit", {"x": "x"}).collect())
+    table = rows.toArrow().to_pandas()
+    assert_optimal(odds, {"x": table.x}, table.hit)
 
 
 def area_under_curve(labels, scores):
@@ -187,3 +188,11 @@ def test_a_model_copes_without_training_rows_and_with_a_single_outcome(spark):
     rows = spark.range(50).selectExpr("id", "int(id >= 40) AS label")
     assert set(chances(rows, "false").values()) == {0.5}
     assert all(0 < chance < 0.1 for chance in chances(rows, "id < 40").values())
+
+
+def test_each_of_many_categories_has_its_own_weight_and_an_unseen_one_has_none(spark, any_size):
+    rows = spark.range(6000).selectExpr("id", "int(id % 2) AS label")
+    scored = predict_probability(rows, "label", "id < 5000", {"only": ["id"]}, "chance").collect()
+    [low], [high] = ({r.chance for r in scored if r.id < 5000 and r.label == n} for n in (0, 1))
+    [unseen] = {row.chance for row in scored if row.id >= 5000}
+    assert low < unseen < high and unseen == pytest.approx(0.5)
