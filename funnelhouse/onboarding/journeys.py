@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.aggregates import last_non_null
-from funnelhouse.functions.logic import flag, literal, one_of, only_if
+from funnelhouse.functions.logic import flag, literal, one_of, only_if, or_default
+from funnelhouse.functions.numbers import percent
 from funnelhouse.onboarding.steps import (
     FAILED,
     HAS_USER,
@@ -23,8 +24,12 @@ from funnelhouse.onboarding.steps import (
 )
 from funnelhouse.operators.dedupe import last_per_key
 from funnelhouse.operators.joins import attach, lookup
-from funnelhouse.operators.ordering import number_rows
+from funnelhouse.operators.ordering import number_rows, with_group_totals, with_next
 from funnelhouse.operators.relational import derive, summarise
+from funnelhouse.operators.reshape import UNKNOWN
+
+# What stands for the step and status before a user's first event and after their last.
+OUTSIDE = "None"
 
 _WHERE_AND_HOW = ("session_id", "kyc_step", "status")
 
@@ -88,6 +93,34 @@ def user_journeys(events: DataFrame, users: DataFrame) -> DataFrame:
     return numbered.selectExpr("event_id", *USER, "journey_no", *_WHERE_AND_HOW)
 
 
+def step_transitions(events: DataFrame) -> DataFrame:
+    """The moves from each step and status to the user's next event, with entries and exits.
+
+    `move_share` is a percentage of all moves from that step and status. Texts are taken as they
+    are, so unknown steps show, and a move is within one session only if that is named.
+    """
+    visits = derive(
+        distinct_events(events.where(HAS_USER), *USER, *_WHERE_AND_HOW),
+        **{name: or_default(name, UNKNOWN) for name in ("kyc_step", "status")},
+    )
+    linked = with_next(visits, USER, "event_id", "struct(session_id, kyc_step)")
+    onward = """CASE WHEN next IS NULL THEN 'exit'
+        WHEN next.session_id = session_id THEN 'same_session' ELSE 'other_session' END"""
+    move = {
+        "move_type": f"IF(enters, 'entry', {onward})",
+        "from_step": f"IF(enters, '{OUTSIDE}', kyc_step)",
+        "from_status": f"IF(enters, '{OUTSIDE}', status)",
+        "to_step": f"IF(enters, kyc_step, {or_default('next.kyc_step', OUTSIDE)})",
+    }
+    moves = derive(linked, enters="explode(IF(is_first, array(true, false), array(false)))")
+    counts = summarise(
+        derive(moves, **move), [*move], move_count="count(*)", user_count="count(DISTINCT user_id)"
+    )
+    totalled = with_group_totals(counts, ["from_step", "from_status"], all_moves="sum(move_count)")
+    share = percent("move_count", "all_moves")
+    return totalled.selectExpr(*counts.columns, f"{share} AS move_share")
+
+
 def effort_to_approval(events: DataFrame) -> DataFrame:
     """For each user who was ever approved: all that they did up to their first approval."""
     approvals = summarise(

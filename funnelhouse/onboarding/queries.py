@@ -80,6 +80,11 @@ def skipper_journeys(spark: SparkSession, source: Source) -> DataFrame:
     return journeys.user_journeys(events, journeys.step_skippers(events))
 
 
+def step_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """The paths that users take: where they enter, retry, go on, come back and leave."""
+    return journeys.step_transitions(open_tables(spark, source)["kyc_events"])
+
+
 def last_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's last event: approved, or the step where they stopped."""
     return journeys.last_outcome(open_tables(spark, source)["kyc_events"])

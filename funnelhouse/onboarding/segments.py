@@ -6,9 +6,10 @@ from funnelhouse.functions.buckets import Buckets
 from funnelhouse.functions.dates import daypart, weekday_name
 from funnelhouse.onboarding.steps import SESSION, USER, distinct_events, step_number
 from funnelhouse.operators.dedupe import last_per_key
-from funnelhouse.operators.joins import lookup, side_by_side
+from funnelhouse.operators.joins import attach, lookup, side_by_side
 from funnelhouse.operators.profiling import without_non_finite
-from funnelhouse.operators.relational import derive
+from funnelhouse.operators.relational import derive, fits_one_task, summarise
+from funnelhouse.session import checkpoint
 
 # Each bucket column, with the measurement it is cut from.
 BUCKETS = {
@@ -121,8 +122,27 @@ def session_timing(sessions: DataFrame) -> DataFrame:
 
 
 def enriched_events(events: DataFrame, sessions: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each event once, with its session's timing and its user's segments; null without a match."""
-    numbered = derive(distinct_events(events), step_no=step_number())
-    timed = lookup(numbered, sessions, SESSION, sized_by=events)
-    joined = lookup(timed, segments, USER, sized_by=events)
-    return session_timing(joined).selectExpr(*EVENT_COLUMNS, *TIMING_COLUMNS, *SEGMENT_COLUMNS)
+    """Each event once, with its session's timing and its user's segments; null without a match.
+
+    Events cross one shuffle. Unless both tables can be broadcast, they are first joined to the
+    events' distinct pairs of session and user, and copies are dropped where events meet those.
+    """
+    if fits_one_task(sessions) and fits_one_task(segments):
+        joined = lookup(lookup(distinct_events(events), sessions, SESSION), segments, USER)
+    else:
+        # As a struct, a pair also finds its own row if one of its ids is null.
+        pair = f"struct({', '.join(SESSION)})"
+        pairs = derive(checkpoint(summarise(events, SESSION, events="count(*)")), pair=pair)
+        timed = attach(pairs, [sessions], SESSION)
+        context = lookup(timed, segments, USER, sized_by=pairs, row_id="session_id")
+        joined = lookup(
+            derive(events, pair=pair).drop(*SESSION),
+            context.drop("events", *SESSION),
+            ["pair"],
+            sized_by=pairs,
+            weight="events",
+            row_id="event_id",
+            distinct=True,
+        ).select("*", "pair.*")
+    numbered = derive(session_timing(joined), step_no=step_number())
+    return numbered.selectExpr(*EVENT_COLUMNS, *TIMING_COLUMNS, *SEGMENT_COLUMNS)

@@ -19,10 +19,14 @@ MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether the size or the count of stored or checkpointed keys allows a broadcast."""
+    return fits_one_task(keys) or keys.count() <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark stored or checkpointed keys for broadcast, if their size or their count allows it."""
-    is_small = fits_one_task(keys) or keys.count() <= MAX_BROADCAST_KEYS
-    return F.broadcast(keys) if is_small else keys
+    """Mark keys for broadcast if they `are_few`."""
+    return F.broadcast(keys) if are_few(keys) else keys
 
 
 def lookup(
@@ -33,6 +37,7 @@ def lookup(
     sized_by: DataFrame | None = None,
     weight: str = "1",
     row_id: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join many rows to a dimension that has at most one row per key. Null keys match nothing.
 
@@ -43,14 +48,17 @@ def lookup(
     cheaper frame with about the same keys, such as the raw table from which `rows` come. Each of
     its rows stands for `weight` rows. Name the column `row_id` where the rows have an id: a hot
     key is then spread evenly, and not only as far as the partitions that it already lies in.
+    With an id, `distinct` also drops exact copies of rows, in the same shuffle.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    if distinct and row_id is None:
+        raise ValueError("copies only meet if rows are spread by their id")
     if fits_one_task(dimension):
-        return rows.join(F.broadcast(dimension), list(keys), how)
+        return (rows.distinct() if distinct else rows).join(F.broadcast(dimension), list(keys), how)
 
     key_hash = f"xxhash64({', '.join(map(column, keys))})"
-    hot = F.broadcast(_hot_keys(rows if sized_by is None else sized_by, key_hash, weight))
+    hot = F.broadcast(hot_keys(rows if sized_by is None else sized_by, key_hash, weight))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = derive(side, _key_hash=key_hash).join(hot, "_key_hash", "left")
@@ -60,12 +68,14 @@ def lookup(
     # task reads the same partition again, so its rows get the same salts in whatever order.
     origin = f"xxhash64({column(row_id)})" if row_id else "spark_partition_id()"
     spread = salted(rows, f"CAST(pmod({origin}, coalesce(_salts, 1)) AS INT)")
+    if distinct:
+        spread = spread.repartition(*map(column, keys), "_salt").distinct()
     copied = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, weight: str) -> DataFrame:
-    """Hashes of the keys with too many rows for one task, and how many salts each needs."""
+def hot_keys(rows: DataFrame, key_hash: str, weight: str = "1") -> DataFrame:
+    """The `_key_hash` of each key with too many rows for one task, and the `_salts` it needs."""
     counts = summarise(derive(rows, _key_hash=key_hash), ["_key_hash"], n=f"sum({weight})")
     heaviest = counts.where(f"n > {ROWS_PER_SALT}").orderBy(F.desc("n"), "_key_hash")
     return heaviest.limit(MAX_HOT_KEYS).selectExpr(

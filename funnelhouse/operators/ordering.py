@@ -25,8 +25,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, /, **weights:
     if by and fits_one_task(df):
         return _window_sums(df, by, order, weights)
 
-    piece = f"struct({', '.join([*map(column, by), 'spark_partition_id() AS _range'])})"
-    pieces = checkpoint(derive(df.repartitionByRange(*by, *order), _piece=piece))
+    pieces = _sorted_pieces(df, by, order)
     # Only a range's first and last group can continue elsewhere: at most two rows per range.
     carried = F.broadcast(_carried_sums(pieces, by, weights))
     local = _window_sums(pieces, ["_piece"], order, weights).join(carried, "_piece", "left")
@@ -37,6 +36,12 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Order, /, **weights:
     return derive(local, **corrected).drop(*carried.columns)
 
 
+def _sorted_pieces(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The rows in sorted ranges, with their group and the number of their range as `_piece`."""
+    piece = f"struct({', '.join([*map(column, by), 'spark_partition_id() AS _range'])})"
+    return checkpoint(derive(df.repartitionByRange(*by, *order), _piece=piece))
+
+
 def _window_sums(
     df: DataFrame, by: Sequence[str], order: Order, weights: Mapping[str, str]
 ) -> DataFrame:
@@ -74,6 +79,31 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Order, name: str) -> Da
     return running_totals(df, by, order, **{name: "1"}).drop(f"{name}_total")
 
 
+def with_next(df: DataFrame, by: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add `next`, a non-null expression's value in the group's following row, and `is_first`.
+
+    The column `order` must not tie within a group. Large groups are cut as in `running_totals`.
+    """
+    keys = ", ".join(map(column, by))
+
+    def within(rows: DataFrame, group: str, place: str, own: str) -> DataFrame:
+        window = f"OVER (PARTITION BY {group} ORDER BY {place})"
+        return derive(rows, next=f"lead({own}) {window}", is_first=f"row_number() {window} = 1")
+
+    if fits_one_task(df):
+        return within(df, keys, order, value)
+    pieces = _sorted_pieces(df, by, [order])
+    heads = summarise(pieces, ["_piece"], head=f"min_by({value}, {order})").select("*", "_piece.*")
+    # Only a range's first and last group can continue elsewhere: at most two rows per range.
+    seams = within(heads, keys, "_range", "head").where("next IS NOT NULL OR NOT is_first")
+    seams = F.broadcast(seams.selectExpr("_piece", "next AS _beyond", "is_first AS _opens"))
+    return derive(
+        within(pieces, "_piece", order, value).join(seams, "_piece", "left"),
+        next="coalesce(next, _beyond)",
+        is_first="is_first AND _opens IS NOT FALSE",
+    ).drop(*seams.columns)
+
+
 def with_group_totals(df: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Add to every row aggregates over its group, such as the total of which it is a share."""
     keys = ", ".join(map(column, by)) or "true"
