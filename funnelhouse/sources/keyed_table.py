@@ -32,7 +32,7 @@ class KeyedTable:
     keys: Sequence[str]
     schema: Schema
     cluster_by: Sequence[str] = ()
-    compact_after: int = 32
+    compact_after: float = 32
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if the table doesn't exist yet."""

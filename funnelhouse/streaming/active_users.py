@@ -2,14 +2,16 @@
 
 An exact count that never closes must remember who was counted. That memory is a Parquet table
 rather than streaming state, so it may grow without limit. It holds one bit per user and week, and
-a delivery reads only the weeks near those it touches.
+a delivery reads only the weeks near those it touches and shuffles only its own users' rows.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelhouse.functions.dates import iso_week_label, monday_of_week, week_number
 from funnelhouse.functions.logic import all_present, one_of
 from funnelhouse.operators.bitsets import BITS, WORD, pack, unite, unpack
+from funnelhouse.operators.joins import are_few
 from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
@@ -51,6 +53,10 @@ def _count_users(events: DataFrame, monday: str, store: Store, name: str) -> Dat
             found = touched.selectExpr("word", f"{_MONDAY} AS day").collect()
             known = known.where(one_of(WORD, {week.word for week in found}))
             before = before.where(one_of(monday, [week.day for week in found]))
+            # A delivery too large to broadcast is itself a fair part of those weeks.
+            if are_few(arrived):
+                known = known.join(F.broadcast(arrived), [*members], "left_semi")
+                before = before.join(F.broadcast(arrived), "account_id", "left_semi")
         earlier = "coalesce(bit_or(counted_weeks), 0)"
         compared = summarise(
             stack([known, arrived]),

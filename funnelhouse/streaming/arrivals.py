@@ -11,6 +11,14 @@ from funnelhouse.sources.store import Store
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State that never expires belongs on disk, and a delivery should save only what it has changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_files(
     spark: SparkSession, inbox: str, table: str, files_per_delivery: int | None = None
@@ -22,21 +30,33 @@ def arriving_files(
     return reader.parquet(str(inbox))
 
 
+def state_parts(spark: SparkSession, wanted: int | None) -> int:
+    """Into how many parts a new stream divides what it remembers."""
+    return wanted or int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def catch_up(
     writer: DataStreamWriter, store: Store, name: str, state_partitions: int | None = None
 ) -> None:
     """Process all that has arrived since the saved progress of the named stream, then stop.
 
     A stream divides its state for good by the shuffle setting of its first start. That is usually
-    sized for batch jobs, so `state_partitions` can stand in for it.
+    sized for batch jobs, so `state_partitions` can stand in for it. State is kept in RocksDB.
     """
     resuming = writer.option("checkpointLocation", store.path(f"progress/{name}"))
-    usual = store.spark.conf.get(_SHUFFLE_PARTITIONS)
-    store.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    conf = store.spark.conf
+    own = {_SHUFFLE_PARTITIONS: state_parts(store.spark, state_partitions), **_STATE_ON_DISK}
+    usual = {setting: conf.get(setting, None) for setting in own}
     try:
+        for setting, value in own.items():
+            conf.set(setting, value)
         running = resuming.trigger(availableNow=True).start()
     finally:
-        store.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        for setting, value in usual.items():
+            if value is None:
+                conf.unset(setting)
+            else:
+                conf.set(setting, value)
     running.awaitTermination()
 
 

@@ -1,19 +1,23 @@
 """The clean event table and the event fact, from a stream of staged events."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import literal
 from funnelhouse.operators.joins import attach, broadcast_if_few
-from funnelhouse.operators.relational import derive, stack, summarise
+from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
-from funnelhouse.streaming.arrivals import catch_up, merge_deliveries
+from funnelhouse.streaming.arrivals import catch_up, merge_deliveries, state_parts
+from funnelhouse.streaming.seen_ids import seen_ids
 from funnelhouse.warehouse import events
 
 CLEAN_TABLE = "live_clean_product_events"
 FACT_TABLE = "live_fact_product_events"
+ID_TABLE = "live_event_ids"
 
 # Deliveries rank by the row as it was sent, so the stored fact keeps that too. These of its fields
 # are stored only where cleaning changed them, and are otherwise read from the fact's own column.
@@ -64,41 +68,47 @@ def _fact_rows(keyed: DataFrame, *keep: str) -> DataFrame:
 def _unbeaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The keyed staged rows that rank before anything stored, and whether their id `is_new`.
 
-    Against another batch the batch number decides, so of the long history only ids are read. Rows
-    as sent are compared only within the candidates' own batches, which file statistics find.
+    Against another batch, the `stored_batch` of the id decides. Only within one batch are the rows
+    as sent compared, and file statistics find those batches in the stored fact.
     """
-    first, last = candidates.selectExpr("min(batch_id)", "max(batch_id)").first()
-    is_close = f"batch_id BETWEEN {literal(first)} AND {literal(last)}"
-    restored = derive(stored, event_key="event_id", as_sent=_against_cleaned("coalesce"))
-    rivals = stack(
-        [
-            restored.where(is_close).select("event_key", "batch_id", "as_sent"),
-            restored.where(f"NOT {is_close}").select("event_key", "batch_id"),
-        ]
+    earlier = derive(candidates, is_new="stored_batch IS NULL")
+    tied = candidates.where("batch_id = stored_batch")
+    first, last = tied.selectExpr("min(batch_id)", "max(batch_id)").first()
+    rivals = stored.where(f"batch_id BETWEEN {literal(first)} AND {literal(last)}").selectExpr(
+        "event_id AS event_key", "batch_id", f"{_against_cleaned('coalesce')} AS as_sent"
     )
-    met = rivals.join(broadcast_if_few(candidates.select("event_key")), "event_key", "left_semi")
-    best = summarise(met, ["event_key"], rival="min(struct(batch_id, as_sent))")
-    compared = derive(attach(candidates, [best], ["event_key"]), is_new="rival IS NULL")
-    return compared.where(f"is_new OR struct(batch_id, {_AS_SENT} AS as_sent) < rival")
+    key = ["event_key", "batch_id"]
+    met = rivals.join(broadcast_if_few(tied.select(*key)), key, "left_semi")
+    compared = attach(earlier, [summarise(met, ["event_key"], rival="min(as_sent)")], key[:1])
+    return compared.where(f"is_new OR batch_id < stored_batch OR {_AS_SENT} < rival")
 
 
-def dedupe_events(arrivals: DataFrame, store: Store) -> DataFrame:
+def dedupe_events(
+    arrivals: DataFrame, store: Store, state_partitions: int | None = None
+) -> DataFrame:
     """Merge the events that have arrived into the event fact, keeping each id's first delivery.
 
-    An earlier delivery that arrives later replaces the stored one. The stored fact is the only
-    state, so copies are recognised however far apart they come.
+    An earlier delivery that arrives later replaces the stored one. Every id is remembered, so
+    copies are recognised however far apart they come. Nearly all changes are inserts, which
+    compacting would only copy, so the fact is never rewritten.
     """
     dated = events.dated_events(_keyed(arrivals))
     schema = dict(_fact_rows(dated).dtypes)
-    table = KeyedTable(store, FACT_TABLE, ["event_id"], schema, cluster_by=["batch_id"])
+    table = KeyedTable(store, FACT_TABLE, ["event_id"], schema, ["batch_id"], compact_after=inf)
 
     def merge(delivery: DataFrame, number: int) -> None:
         candidates = events.first_deliveries(delivery)
         if table.version() is None:
             winners = derive(candidates, is_new="true")
         else:
-            winners = _unbeaten(checkpoint(candidates), table.history(before=number))
-        table.merge(_fact_rows(winners, "is_new"), number, is_new="is_new")
-
-    merge_deliveries(dated, table, merge)
+            stored = table.history(before=number)
+            if not store.is_complete(ids.folder):
+                ids.add(stored, number - 1)
+            known = ids.stored_batches(checkpoint(delivery.select("event_key").distinct()), number)
+            compared = checkpoint(attach(candidates, [known], ["event_key"]))
+            winners = _unbeaten(compared, stored)
+        ids.add(table.merge(_fact_rows(winners, "is_new"), number, is_new="is_new"), number)
+
+    with seen_ids(store, ID_TABLE, state_parts(store.spark, state_partitions)) as ids:
+        merge_deliveries(dated, table, merge)
     return table.read().drop("as_sent")

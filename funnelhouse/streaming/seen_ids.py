@@ -1,0 +1,66 @@
+"""The event ids that a stream has stored, in a narrow table that is bucketed by id."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from funnelhouse.functions.logic import literal, one_of
+from funnelhouse.operators.relational import summarise
+from funnelhouse.sources.files import full_uri, list_names
+from funnelhouse.sources.store import Store
+
+# Up to this many ids are looked up by value, which reads only their buckets.
+MAX_LISTED_IDS = 100
+
+
+@dataclass(frozen=True)
+class SeenIds:
+    """Each id with the batch of its stored row. Rows are only added, and repeats are harmless."""
+
+    table: str
+    folder: str
+    buckets: int
+
+    def add(self, facts: DataFrame, delivery: int) -> None:
+        """Remember the fact rows that a delivery has stored."""
+        ids = facts.selectExpr("source_event_id AS event_key", "batch_id", f"{delivery:d}L")
+        sent = ids.where("event_key IS NOT NULL")
+        sent.repartition(self.buckets, "event_key").write.insertInto(self.table)
+
+    def stored_batches(self, keys: DataFrame, before: int) -> DataFrame:
+        """The `stored_batch` of each `event_key` that an earlier delivery has brought.
+
+        The keys go to the buckets of the history, which stays where it is.
+        """
+        keys.sparkSession.catalog.refreshTable(self.table)
+        history = keys.sparkSession.table(self.table).where(f"delivery < {before:d}")
+        if len(listed := keys.take(MAX_LISTED_IDS + 1)) <= MAX_LISTED_IDS:
+            met = history.where(one_of("event_key", [row.event_key for row in listed]))
+        else:
+            dealt = keys.repartition(self.buckets, "event_key").hint("shuffle_hash")
+            met = history.join(dealt, "event_key", "left_semi")
+        return summarise(met, ["event_key"], stored_batch="min(batch_id)")
+
+
+@contextmanager
+def seen_ids(store: Store, name: str, buckets: int) -> Iterator[SeenIds]:
+    """Open the table in a store. It keeps the number of buckets that it was first given.
+
+    Spark knows of buckets only through its catalog, so the folder is listed there while in use.
+    """
+    for existing in list_names(store.spark, store.path(name), "buckets-"):
+        buckets = int(existing.removeprefix("buckets-"))
+    ids = SeenIds(f"seen_ids_{uuid.uuid4().hex}", f"{name}/buckets-{buckets:d}", buckets)
+    store.spark.sql(
+        f"CREATE TABLE {ids.table} (event_key string, batch_id bigint, delivery bigint) "
+        f"USING parquet CLUSTERED BY (event_key) SORTED BY (event_key) INTO {ids.buckets} BUCKETS "
+        f"LOCATION {literal(unquote(full_uri(store.spark, store.path(ids.folder))))}"
+    )
+    try:
+        yield ids
+    finally:
+        store.spark.sql(f"DROP TABLE {ids.table}")

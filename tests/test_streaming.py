@@ -8,6 +8,7 @@ import pytest
 from funnelhouse.sources.store import Store
 from funnelhouse.streaming import active_users, events, milestones
 from funnelhouse.streaming.arrivals import arriving_files
+from funnelhouse.streaming.seen_ids import seen_ids
 from tests.awkward import awkward_tables
 from tests.builders import write_rows
 from tests.compare import assert_matches_definition
@@ -50,6 +51,8 @@ def test_a_stream_ends_like_its_batch_twin(spark, awkward, tmp_path, name):
     catch_up()
 
     result = catch_up()
+    if job.__module__ == milestones.__name__:
+        assert any(Path(store.root).glob("progress/*/state/0/*/*.changelog"))
     if name == "fact_product_events":
         result = result.drop("batch_id")
     assert_matches_definition(result, awkward, name)
@@ -79,3 +82,18 @@ def test_within_a_batch_the_least_row_as_sent_wins_although_both_clean_alike(spa
         fact = events.dedupe_events(arriving_files(spark, inbox, STAGED), store)
         kept += [row.deal_id for row in fact.collect()]
     assert kept == ["d2", "d3", "d3"]
+
+
+def test_seen_ids_stay_in_their_buckets_and_a_few_read_only_theirs(spark, tmp_path, as_if_large):
+    store, rows = Store(spark, tmp_path / "my store"), spark.range(3_000)
+    with seen_ids(store, "ids", buckets=4) as ids:
+        ids.add(rows.selectExpr("string(id) AS source_event_id", "id % 5 AS batch_id"), 0)
+    with seen_ids(store, "ids", buckets=9) as ids:
+        for asked, read in ((1, "1 out of 4"), (2_000, "4 out of 4")):
+            keys = spark.range(asked).selectExpr("string(2 * id) AS event_key")
+            found = ids.stored_batches(keys, before=1)
+            expected = {str(n): n % 5 for n in range(0, min(2 * asked, 3_000), 2)}
+            assert dict(found.collect()) == expected
+            plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            assert f"SelectedBucketsCount: {read}" in plan and "ENSURE_REQUIREMENTS" not in plan
+        assert ids.stored_batches(keys, before=0).isEmpty()
