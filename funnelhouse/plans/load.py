@@ -8,15 +8,17 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import band, literal
 from funnelhouse.operators.joins import densify
-from funnelhouse.operators.relational import derive, stack, summarise
+from funnelhouse.operators.relational import derive, literal_table, stack, summarise
 from funnelhouse.plans.load_log import LOAD_LOG, LoadLog
 from funnelhouse.plans.steps import (
     FAILED,
     PENDING,
     SUCCESS,
+    StepFailed,
     logged_layer,
     output_store,
     run_step,
@@ -25,7 +27,8 @@ from funnelhouse.plans.steps import (
     write_table,
 )
 from funnelhouse.session import checkpoint
-from funnelhouse.sources.csv_files import read_delivery
+from funnelhouse.sources.csv_files import read_delivery, unreadable_file
+from funnelhouse.sources.files import list_files
 from funnelhouse.sources.schemas import FEEDS, STAGE_PREFIX, STAGE_TABLES
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
@@ -37,15 +40,22 @@ DEFAULT_LOADED_AT = datetime(2026, 5, 21, 2)
 LAYER = "load"
 QUARANTINE = "quarantine_lines"
 BATCH = "batch_id"
-LOG_COLUMNS = (
-    "source_file",
-    "table_name",
-    "batch_id",
-    "load_status",
-    "rows_loaded",
-    "rows_rejected",
-    "error_message",
-)
+EVENT_STAGE = "stage_product_events"
+LOG_COLUMNS = {
+    "source_file": "string",
+    "table_name": "string",
+    "batch_id": "bigint",
+    "load_status": "string",
+    "rows_loaded": "bigint",
+    "rows_rejected": "bigint",
+    "error_message": "string",
+}
+
+
+def stored_load_log(store: Store) -> DataFrame:
+    """The outcome of every file of every batch that was loaded into the store."""
+    log = LoadLog(store).current()
+    return literal_table(store.spark, LOG_COLUMNS, []) if log is None else log.select(*LOG_COLUMNS)
 
 
 def _next_batch(given: Tables, store: Store) -> int:
@@ -53,7 +63,9 @@ def _next_batch(given: Tables, store: Store) -> int:
     if (log := LoadLog(store).current()) is not None:
         tables.append(log)
     batches = stack(df.select(BATCH) for df in tables)
-    return batches.selectExpr(f"coalesce(max({BATCH}), 0) + 1").first()[0]
+    highest = batches.selectExpr(f"coalesce(max({BATCH}), 0)").first()[0]
+    # A delivery without files has no row in the log, but has used up its number.
+    return max([highest, *store.parts(QUARANTINE, BATCH)]) + 1
 
 
 def _write_batch(records: DataFrame, store: Store, batch_id: int, loaded_at: datetime) -> DataFrame:
@@ -85,7 +97,8 @@ def load_delivery(lines: DataFrame, given: Tables, store: Store, loaded_at: date
     """Load delivered lines as one batch and return its log, one row per file.
 
     The log is written first as PENDING and last with each file's outcome, so a batch counts as
-    loaded only once all its rows are stored. Loading it again then does nothing.
+    loaded only once all its rows are stored. Loading it again then does nothing. Events are only
+    ever added, so an event file that comes again beside new ones is logged with no rows.
     """
     log, started = LoadLog(store), utc_now()
     files = run_step("read_delivery", lambda: checkpoint(extracts.delivered_files(lines)))
@@ -99,7 +112,7 @@ def load_delivery(lines: DataFrame, given: Tables, store: Store, loaded_at: date
 
     batch_id, is_loaded = run_step("choose_batch", choose_batch)
     if is_loaded:
-        return log.current().where(f"{BATCH} = {batch_id}").selectExpr(*LOG_COLUMNS)
+        return stored_load_log(store).where(f"{BATCH} = {batch_id}")
 
     def record(entries: DataFrame, status: str, completed: datetime | None) -> DataFrame:
         stamped = derive(
@@ -113,18 +126,45 @@ def load_delivery(lines: DataFrame, given: Tables, store: Store, loaded_at: date
         )
         return run_step(LOAD_LOG, lambda: log.add(stamped))
 
+    has_history = log.current() is not None
     pending = record(derive(files, rows_loaded="0L", rows_rejected="0L"), literal(PENDING), None)
-    counts = _write_batch(extracts.readable_records(lines, pending), store, batch_id, loaded_at)
+    fresh = log.not_loaded_before(pending, EVENT_STAGE, batch_id) if has_history else pending
+    counts = _write_batch(extracts.readable_records(lines, fresh), store, batch_id, loaded_at)
     outcome = band({SUCCESS: "error_message IS NULL"}, otherwise=FAILED)
     finished = record(densify(files, counts, ["source_file"]), outcome, utc_now())
     return finished.selectExpr(*LOG_COLUMNS)
 
 
+def _land_files(store: Store, delivery: str) -> DataFrame:
+    """Store the lines of all files under a folder, and for each file an empty line 0.
+
+    That line gets a file into the log even if nothing can be read from it. When one proves
+    damaged, the landing starts again without it, so that no part of it is loaded.
+    """
+    spark = store.spark
+    names = list_files(spark, str(delivery))
+    listing = spark.range(1 if names else 0).select(
+        F.explode(F.split(F.lit("\0".join(names)), "\0")).alias("source_file"),
+        F.col("id").alias("line_no"),
+    )
+
+    def lines() -> DataFrame:
+        return stack([read_delivery(spark, delivery, names), listing])
+
+    while True:
+        try:
+            return write_table(store, "landed_lines", lines)
+        except StepFailed as error:
+            if (damaged := unreadable_file(error, names)) is None:
+                raise
+            names.remove(damaged)
+
+
 def delivered_lines(given: InputFolder, store: Store, delivery: str | None) -> DataFrame:
-    """The lines to load: the CSV files of a delivery folder, or the table `extract_lines`."""
+    """The lines to load: those of the files in a delivery folder, or the table `extract_lines`."""
     if delivery is None:
         return given["extract_lines"]
-    return write_table(store, "landed_lines", lambda: read_delivery(store.spark, delivery))
+    return run_step("list_delivery", lambda: _land_files(store, delivery))
 
 
 def load_extracts(

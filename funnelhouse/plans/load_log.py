@@ -50,6 +50,16 @@ class LoadLog:
         if log is not None and (stopped := log.where(is_stopped).first()):
             raise UnfinishedLoad(f"load batch {stopped.batch_id} again before going on")
 
+    def not_loaded_before(self, files: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """The files, less those of the table that another batch took with that path and content."""
+        log = self.current()
+        if log is None:
+            return files
+        taken = log.where(
+            f"table_name = '{table}' AND batch_id <> {batch_id} AND rows_loaded + rows_rejected > 0"
+        )
+        return files.join(taken, ["source_file", "checksum"], "left_anti")
+
     def earlier_batch(
         self, files: DataFrame, delivery_id: int, loaded_at: datetime
     ) -> tuple[int, bool] | None:

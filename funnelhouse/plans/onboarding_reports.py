@@ -104,7 +104,7 @@ def export_and_reload(spark: SparkSession, folder: str, output: str | None = Non
 
     def there_and_back(name: str) -> DataFrame:
         store.replace_csv(name, sources[name])
-        return read_inferred_csv(spark, store.path(name), TIME_COLUMNS, line_end="\n")
+        return read_inferred_csv(spark, store.path(name), TIME_COLUMNS, line_end="\n", exact=True)
 
     loaded = run_steps(spark, {name: partial(there_and_back, name) for name in sources})
     text_columns = [

@@ -1,14 +1,17 @@
 """CSV files: export, typed and inferred reading, and delivered files as numbered lines."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from funnelhouse.functions.logic import column, literal, only_if
 from funnelhouse.functions.records import matches
 from funnelhouse.operators.ordering import number_rows
-from funnelhouse.operators.relational import derive, summarise
-from funnelhouse.sources.schemas import TEXT, TIME, Schema
+from funnelhouse.operators.relational import derive, literal_table, summarise
+from funnelhouse.sources.files import full_uri, list_files
+from funnelhouse.sources.schemas import TABLES, TEXT, TIME, Schema
 
 # RFC 4180 quoting under a header, with text kept exactly as it is and null as an empty field.
 _DIALECT = {
@@ -63,51 +66,82 @@ def read_typed_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return apply_types(read_text_csv(spark, path).selectExpr(*map(column, schema)), schema)
 
 
-def _type_bit(value: str) -> str:
+def _type_bit(value: str, exact: bool) -> str:
     """The bit, in the order of `_TYPE_PATTERNS`, of the narrowest type that fits; -1 for text."""
+
+    def fits(data_type: str) -> str:
+        typed = f"try_cast({value} AS {data_type})"
+        return f"string({typed}) = {value}" if exact else f"{typed} IS NOT NULL"
+
     could_be_typed = matches(value, "|".join(_TYPE_PATTERNS.values()))
     cases = " ".join(
-        f"WHEN {matches(value, pattern)} AND try_cast({value} AS {data_type}) IS NOT NULL "
-        f"THEN {1 << place}"
+        f"WHEN {matches(value, pattern)} AND {fits(data_type)} THEN {1 << place}"
         for place, (data_type, pattern) in enumerate(_TYPE_PATTERNS.items())
     )
     return f"CASE WHEN {value} IS NULL THEN 0 WHEN NOT {could_be_typed} THEN -1 {cases} ELSE -1 END"
 
 
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """The narrowest type that fits all values of each text column, found in one pass."""
+def infer_types(text: DataFrame, exact: bool = False) -> dict[str, str]:
+    """The narrowest type that fits all values of each text column, found in one pass.
+
+    With `exact`, a type fits only if every value prints back as the same text. Then versions such
+    as 17, 17.1 and 17.10 stay apart.
+    """
 
     def common_type(bits: int | None) -> str:
         seen = [name for place, name in enumerate(_TYPE_PATTERNS) if (bits or 0) >> place & 1]
-        return seen[-1] if len(seen) == 1 or seen == ["bigint", "double"] else TEXT
+        widens = not exact and seen == ["bigint", "double"]
+        return seen[-1] if len(seen) == 1 or widens else TEXT
 
-    found = summarise(text, [], **{n: f"bit_or({_type_bit(column(n))})" for n in text.columns})
-    return {name: common_type(bits) for name, bits in found.first().asDict().items()}
+    fitting = {name: f"bit_or({_type_bit(column(name), exact)})" for name in text.columns}
+    found = summarise(text, [], **fitting).first()
+    return {name: common_type(bits) for name, bits in found.asDict().items()}
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, times: Sequence[str] = (), line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    times: Sequence[str] = (),
+    line_end: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
-    """Read CSV files, taking types from their content.
+    """Read CSV files, taking types from their content as `infer_types` does.
 
     Columns named in `times` are read as times in any case, an unreadable one becoming null.
     """
     text = read_text_csv(spark, path, line_end)
-    schema = infer_types(text) | {name: TIME for name in times if name in text.columns}
+    schema = infer_types(text, exact) | {name: TIME for name in times if name in text.columns}
     return apply_types(text, schema).drop("bad_columns")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files FEED/NAME.csv under a folder as source_file, line_no and line_text.
+def read_delivery(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the named files under a folder, by default all, as source_file, line_no and line_text.
 
+    source_file is the whole path within the folder. Compressed files are recognised by their
+    ending. Spark's readers pass over files whose name starts with a dot or an underscore.
     A large file is read in splits, each from start to end, so a retry gives the same numbers.
     """
-    files = spark.read.text(str(folder), recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = files.selectExpr(
-        "substring_index(_metadata.file_path, '/', -2) AS source_file",
+    folder = str(folder).rstrip("/")
+    names = list_files(spark, folder) if names is None else names
+    if not names:
+        return literal_table(spark, TABLES["extract_lines"], [])
+    paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", f"{folder}/{name}") for name in names]
+    root = unquote(urlparse(full_uri(spark, folder)).path).rstrip("/")
+    encoded = "regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', '')"
+    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+        f"substr(url_decode(replace({encoded}, '+', '%2B')), {len(root) + 2}) AS source_file",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )
     numbered = number_rows(lines, ["source_file"], ["split_start", "read_order"], "line_no")
     return numbered.select("source_file", "line_no", "line_text")
+
+
+def unreadable_file(error: Exception, names: Sequence[str]) -> str | None:
+    """Which of the files made a read fail, if that is what the error reports."""
+    found = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.\s", str(error))
+    blamed = [name for name in names if found and unquote(found[1]).endswith(f"/{name}")]
+    return max(blamed, key=len, default=None)

@@ -17,7 +17,7 @@ _FORMATS = ("parquet", "csv")
 
 
 class SchemaMismatch(ValueError):
-    """A table lacks a declared column, or stores it with another type."""
+    """A table lacks a declared column, or stores it or some of its values with another type."""
 
 
 class InputFolder(Tables):
@@ -26,13 +26,17 @@ class InputFolder(Tables):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._checked: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table with its declared columns. In CSV, a value that doesn't fit is read as null."""
+        """A table with its declared columns. A CSV table is refused if any value doesn't fit."""
         if name not in TABLES:
             return self.as_stored(name)
         if self._is_csv(name):
             typed = read_typed_csv(self.spark, self.path(name, "csv"), TABLES[name])
+            if name not in self._checked:
+                _require_sound_values(name, typed)
+                self._checked.add(name)
             return typed.drop("bad_columns")
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
@@ -74,6 +78,13 @@ class InputFolder(Tables):
         return has_csv and not exists(self.spark, self.path(name))
 
 
+def _require_sound_values(name: str, typed: DataFrame) -> None:
+    counts = typed.selectExpr("explode(bad_columns) AS field").groupBy("field").count().collect()
+    if counts:
+        problems = (f"{n} in {field} ({TABLES[name][field]})" for field, n in sorted(counts))
+        raise SchemaMismatch(f"{name} has values that don't fit their type: {'; '.join(problems)}")
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a source by name."""
     return source if isinstance(source, Mapping) else InputFolder(spark, source)

@@ -51,17 +51,19 @@ def delivered_files(lines: DataFrame) -> DataFrame:
     files = summarise(
         lines,
         ["source_file"],
+        has_lines="max(line_no) > 0",
         has_header=f"count_if(line_no = 1 AND {is_header}) > 0",
         checksum="bit_xor(xxhash64(source_file, line_no, line_text))",
     )
     problem = band(
         {
             "the folder names no known feed": "table_name IS NULL",
+            "the file is empty, damaged, or named like a hidden one": "NOT has_lines",
             "the header doesn't list the declared columns": "NOT has_header",
         }
     )
     named = derive(files, table_name=_by_feed(lambda feed: literal(STAGE_PREFIX + feed)))
-    return derive(named, error_message=problem).drop("has_header")
+    return derive(named, error_message=problem).drop("has_lines", "has_header")
 
 
 def readable_records(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -70,6 +70,19 @@ def test_inference_widens_and_forced_times_become_null(spark, tmp_path):
     )
 
 
+def test_exact_inference_keeps_number_like_text(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("os,mixed,speed\n17.1,17.1,17.1\n17.10,17,17.0\n17,,\n")
+    loaded = csv_files.read_inferred_csv(spark, tmp_path / "in.csv", exact=True).collect()
+    assert_same_rows(loaded, [("17.1", "17.1", 17.1), ("17.10", "17", 17.0), ("17", None, None)])
+
+
+def test_a_csv_table_with_bad_values_is_refused_with_their_column_and_count(spark, tmp_path):
+    lines = ["user_id,device_type,os,device_model,camera_quality_score", "a,,,,7", "b,,,,TRUE"]
+    (tmp_path / "kyc_devices.csv").write_text("\n".join(lines))
+    with pytest.raises(SchemaMismatch, match="1 in camera_quality_score"):
+        InputFolder(spark, tmp_path)["kyc_devices"]
+
+
 def test_typed_reading_names_bad_values_instead_of_failing(spark, tmp_path):
     (tmp_path / "in.csv").write_text("v,k\na,1\nb,one\n,\n")
     typed = csv_files.read_typed_csv(spark, tmp_path / "in.csv", PAIR)
