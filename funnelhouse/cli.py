@@ -20,6 +20,8 @@ from funnelhouse.plans import (
     merges,
     nightly,
     onboarding_reports,
+    remap,
+    restatement,
     transform,
     usage_tables,
 )
@@ -30,12 +32,14 @@ from funnelhouse.streaming import active_users, events, milestones
 from funnelhouse.streaming.arrivals import arriving_files
 from funnelhouse.warehouse import queries as warehouse_queries
 from funnelhouse.warehouse.rates import UPDATE_SCHEMA
+from funnelhouse.warehouse.spellings import ALIAS_SCHEMA
 
 Command = Callable[..., DataFrame]
 
 JOBS = (
     first_start.create_missing_inputs,
     nightly.nightly_warehouse_run,
+    nightly.incremental_warehouse_run,
     load.load_extracts,
     load.extract_rejects,
     load.stage_account_extract,
@@ -46,6 +50,8 @@ JOBS = (
     usage_tables.two_signal_activation,
     merges.merge_deal_snapshot,
     merges.roll_currency_rates,
+    restatement.extend_event_mapping,
+    remap.remap_unknown_keys,
     dashboard.dashboard_extracts,
     onboarding_reports.funnel_study,
     onboarding_reports.drop_off_report,
@@ -68,14 +74,19 @@ STREAMS = {
     milestones.onboarding_outcomes: "kyc_events",
 }
 
+CSV_OPTIONS = {"updates": UPDATE_SCHEMA, "aliases": ALIAS_SCHEMA}
+
 # A command gets those of these options that its function has as parameters.
 OPTIONS = {
     "output": {"required": True, "help": "the location of the stored tables"},
     "as_of": {"type": datetime.fromisoformat, "required": True, "help": "the reporting instant"},
     "loaded_at": {"type": datetime.fromisoformat, "required": True, "help": "the load's time"},
-    "delivery": {"help": "a folder of FEED/NAME.csv files, instead of the table extract_lines"},
-    "incremental": {"action": "store_true", "help": "append new events instead of rebuilding all"},
-    "updates": {"required": True, "help": f"a CSV file with {', '.join(UPDATE_SCHEMA)}"},
+    "delivery": {"help": "a folder with CSV files under FEED/, instead of the table extract_lines"},
+    "incremental": {"action": argparse.BooleanOptionalAction, "help": "only append new events"},
+    **{
+        name: {"required": True, "help": f"a CSV file with {', '.join(schema)}"}
+        for name, schema in CSV_OPTIONS.items()
+    },
     "days": {"type": int, "help": "the length of the window after signup"},
     "test_from": {"type": date.fromisoformat, "help": "the first signup day not trained on"},
     "state_partitions": {"type": int, "help": "how many parts the state has, from the first start"},
@@ -102,8 +113,8 @@ def _given_options(args: argparse.Namespace) -> dict:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _given_options(args)
-    if "updates" in options:
-        options["updates"] = read_typed_csv(spark, options["updates"], UPDATE_SCHEMA)
+    for name in options.keys() & CSV_OPTIONS.keys():
+        options[name] = read_typed_csv(spark, options[name], CSV_OPTIONS[name])
     args.command(spark, args.input, **options).show(args.rows, truncate=40)
 
 

@@ -2,7 +2,8 @@
 
 A rate can't be rolled up, but its numerator and denominator can. Each extract therefore holds sums
 at the grain of all its slicers together, and a KPI is a formula over those sums. The two KPIs that
-aren't sums keep what they need: a count per value for the median, and user ids for active users.
+aren't sums keep what they need: a count per value for the median, and for active users one row
+per user with a bit for each week.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.dates import SECONDS_PER_DAY
 from funnelhouse.functions.numbers import percent, ratio
+from funnelhouse.kpis.engagement import with_iso_week
 from funnelhouse.kpis.trials import ACTIVATION_STEPS
+from funnelhouse.operators.bitsets import unpack
 from funnelhouse.operators.relational import summarise
 from funnelhouse.warehouse.activation import SIXTHS
 from funnelhouse.warehouse.vocabulary import FEATURE_FLAGS
@@ -26,12 +29,18 @@ SLICERS = {
     "account_health": (*_PLACE, *_FIRM, "health_band", "activity_risk_band"),
     "activation_times": ("country_code", *_FIRM, "hours_to_first_core_event"),
     "churn": ("month_label", "country_code", *_FIRM, "employee_band"),
+    "growth": ("cohort_month", "country_code", *_FIRM),
+    "retention": ("cohort_month", "week_no", "segment", "acquisition_channel"),
+    "churn_risk": ("account_id", "account_name", "segment", "health_band", "activity_risk_band"),
+    "deal_stages": ("pipeline_id", "current_stage_id", "stage_no"),
     "deals": (*_PLACE, *_FIRM, "pipeline_id", "created_quarter", "source_system"),
     "open_deals": ("country_code", "segment", "pipeline_id", "current_stage_id", "owner_user_id"),
     "usage": (*_PLACE, "event_year_month", "feature_category", "platform"),
     "users": ("country_code", "segment", "job_role", "recency_band"),
     "weekly_users": ("iso_week", "country_code", "segment", "job_role", "account_id", "user_id"),
     "quality": ("table_name", "batch_id", "check_name"),
+    "unmapped_names": ("event_name_raw", "batch_id"),
+    "loads": ("table_name", "batch_id", "source_file", "load_status"),
 }
 
 
@@ -57,6 +66,7 @@ def _mean(extract: str, total: str, count: str, unit: int = 1) -> Kpi:
 PAGES: dict[str, dict[str, Kpi]] = {
     "executive_summary": {
         "new_accounts": _total("accounts", "accounts"),
+        "account_growth_rate": _rate("growth", "change", "prior_accounts"),
         "active_accounts": _total("accounts", "active"),
         "trial_conversion_rate": _rate("accounts", "trials_converted", "trials_started"),
         "monthly_churn_rate": _rate("churn", "churned", "active_at_start"),
@@ -71,6 +81,7 @@ PAGES: dict[str, dict[str, Kpi]] = {
     "feature_adoption": {
         "active_users": Kpi("weekly_users", "count(DISTINCT user_id)"),
         **{f"{f}_adoption_rate": _rate("accounts", f"using_{f}", "active") for f in FEATURE_FLAGS},
+        "retention_rate": _rate("retention", "active_accounts", "cohort_size"),
         "multi_feature_rate": _rate("accounts", "multi_feature", "accounts"),
         "admin_engagement_rate": _rate("users", "engaged_admins", "admins"),
         "core_event_share": _rate("usage", "core_events", "events"),
@@ -80,6 +91,7 @@ PAGES: dict[str, dict[str, Kpi]] = {
         "average_deal_value": _mean("deals", "won_eur", "won_with_value"),
         "mean_days_to_close": _mean("deals", "seconds_to_close", "closed", SECONDS_PER_DAY),
         "open_eur": _total("open_deals", "open_eur"),
+        "stage_conversion_rate": _rate("deal_stages", "deals_advanced", "deals_reached"),
     },
     "account_health": {
         "scored_accounts": _total("account_health", "accounts"),
@@ -87,13 +99,20 @@ PAGES: dict[str, dict[str, Kpi]] = {
         "mean_days_since_core_event": _mean("account_health", "silent_days", "ever_active"),
         "seat_utilisation_rate": _rate("account_health", "seats_in_use", "seats"),
         "invite_acceptance_rate": _rate("users", "accepted", "users"),
+        "churn_risk_rank": Kpi("churn_risk", "min(risk_rank)"),
     },
     "geography": {
         "won_eur": _total("deals", "won_eur"),
         "deals": _total("deals", "deals"),
         "events": _total("usage", "events"),
     },
-    "data_quality": {"flagged_rate": _rate("quality", "flagged_rows", "row_count")},
+    "data_quality": {
+        "flagged_rate": _rate("quality", "flagged_rows", "row_count"),
+        "unmapped_events": Kpi("unmapped_names", "coalesce(sum(events), 0)"),
+        "rows_loaded": Kpi("loads", "coalesce(sum(rows_loaded), 0)"),
+        "rows_rejected": Kpi("loads", "coalesce(sum(rows_rejected), 0)"),
+        "failed_files": Kpi("loads", "count(error_message)"),
+    },
 }
 KPIS = {name: kpi for page in PAGES.values() for name, kpi in page.items()}
 
@@ -105,4 +124,7 @@ def answer(
     extract, formula = KPIS[kpi]
     if unknown := [name for name in by if name not in SLICERS[extract]]:
         raise ValueError(f"{kpi} can't be sliced by {', '.join(unknown)}")
-    return summarise(extracts[extract].where(where), by, **{kpi: formula})
+    rows = extracts[extract]
+    if "iso_week" in SLICERS[extract] and ("iso_week" in by or "iso_week" in where.lower()):
+        rows = with_iso_week(unpack(rows, "week_no"))
+    return summarise(rows.where(where), by, **{kpi: formula})

@@ -40,6 +40,12 @@ FEATURE_COUNT = (
     f"count(DISTINCT nullif({or_default('event_name_canonical', UNMAPPED.name)}, '{LOGIN}'))"
 )
 
+# Aggregates over a user's events.
+ADMIN_WORK = {
+    "manages_deals": f"bool_or(feature_category = '{DEAL_CATEGORY}')",
+    "automates": f"bool_or(feature_category = '{AUTOMATION_CATEGORY}')",
+}
+
 # A sketch keeps 2^14 hashes. It is exact up to that many users, and beyond has a standard error
 # of 0.8%. Its estimate depends only on the set of users, not on repeats or their order.
 SKETCH_BITS = 14
@@ -168,12 +174,7 @@ def platform_split(events: DataFrame, by: Sequence[str] = ("event_year_month",))
 def admin_work(events: DataFrame) -> DataFrame:
     """Per user who ever did either: whether they managed deals and whether they automated."""
     relevant = events.where(one_of("feature_category", (DEAL_CATEGORY, AUTOMATION_CATEGORY)))
-    return summarise(
-        relevant.where("user_id IS NOT NULL"),
-        ["user_id"],
-        manages_deals=f"bool_or(feature_category = '{DEAL_CATEGORY}')",
-        automates=f"bool_or(feature_category = '{AUTOMATION_CATEGORY}')",
-    )
+    return summarise(relevant.where("user_id IS NOT NULL"), ["user_id"], **ADMIN_WORK)
 
 
 def admin_engagement(
@@ -196,27 +197,33 @@ def admin_engagement(
     return derive(totals, engagement_rate=percent("engaged_admins", "admin_count"))
 
 
-def cohort_retention(accounts: DataFrame, events: DataFrame, today: date) -> DataFrame:
+def cohort_retention(
+    accounts: DataFrame, events: DataFrame, today: date, by: Sequence[str] = ()
+) -> DataFrame:
     """The share of each signup cohort that is active in each week of its accounts' lives.
 
     Events are packed into sets of days first, so an account brings one row per 64 days to the join.
+    With `by`, cohorts are divided by those account columns, into parts that have all their weeks.
     """
     members = accounts.selectExpr(
-        "account_id", "cohort_month", "date(account_created_at) AS signup_date"
+        "account_id", "cohort_month", *by, "date(account_created_at) AS signup_date"
     ).where(f"signup_date <= {literal(today)}")
     days = pack(events.where(f"event_date <= {literal(today)}"), ACCOUNT, "unix_date(event_date)")
     ages = derive(unpack(days.join(members, ACCOUNT), "day"), age="day - unix_date(signup_date)")
-    weeks = pack(ages.where("age >= 0"), [*ACCOUNT, "cohort_month"], "age DIV 7")
-    cell = ["cohort_month", "week_no"]
+    weeks = pack(ages.where("age >= 0"), [*ACCOUNT, "cohort_month", *by], "age DIV 7")
+    cell = ["cohort_month", *by, "week_no"]
     active = summarise(unpack(weeks, "week_no"), cell, active_accounts="count(*)")
     cohorts = summarise(
         members,
-        ["cohort_month"],
+        ["cohort_month", *by],
         cohort_size="count(*)",
         last_week=f"int(datediff({literal(today)}, min(signup_date)) DIV 7)",
     )
+    if by:
+        aged = with_group_totals(cohorts, ["cohort_month"], oldest="max(last_week)")
+        cohorts = derive(aged, last_week="oldest")
     cells = cohorts.selectExpr(
-        "cohort_month", "explode(sequence(0, last_week)) AS week_no", "cohort_size"
+        "cohort_month", *by, "explode(sequence(0, last_week)) AS week_no", "cohort_size"
     )
     retained = densify(cells, active, cell)
     return derive(retained, retention_rate=percent("active_accounts", "cohort_size"))

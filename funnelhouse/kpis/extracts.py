@@ -1,24 +1,29 @@
 """The sums that the dashboard's KPIs are computed from."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.dates import rounded_hours
-from funnelhouse.functions.logic import only_if, or_default
+from funnelhouse.functions.dates import month_label, month_start, rounded_hours, week_number
+from funnelhouse.functions.logic import all_present, flag, one_of, only_if, or_default
 from funnelhouse.kpis import engagement, growth, trials
 from funnelhouse.kpis.dashboard import SLICERS
-from funnelhouse.kpis.deals import IS_DECIDED, SECONDS_TO_CLOSE, WON_AMOUNT
-from funnelhouse.operators.bitsets import unpack
+from funnelhouse.kpis.deals import IS_DECIDED, SECONDS_TO_CLOSE, WON_AMOUNT, deal_stage_conversion
+from funnelhouse.kpis.health import churn_risk_ranking
+from funnelhouse.operators.bitsets import BITS, WORD, bit_of, pack, unite, unpack
 from funnelhouse.operators.joins import attach
-from funnelhouse.operators.relational import derive, summarise
+from funnelhouse.operators.relational import derive, reusable, scalar, summarise
 from funnelhouse.operators.reshape import UNKNOWN
 from funnelhouse.warehouse.activation import ACCOUNT, ACTIVATION_DAYS, activated_within, per_account
+from funnelhouse.warehouse.events import IS_BEYOND_LOGIN
 from funnelhouse.warehouse.model import Warehouse
 from funnelhouse.warehouse.quality import quality_monitor
 from funnelhouse.warehouse.star import IS_ACTIVE_ACCOUNT, dim_geography, with_attributes
 from funnelhouse.warehouse.usage import ALL_EVENTS, CORE_EVENTS
-from funnelhouse.warehouse.vocabulary import FEATURE_FLAGS
+from funnelhouse.warehouse.vocabulary import FEATURE_FLAGS, LOGIN, UNMAPPED
+
+_TRACKED_NAMES = (LOGIN, *FEATURE_FLAGS)
 
 
 def _labelled(extract: str, rows: DataFrame) -> DataFrame:
@@ -30,12 +35,36 @@ def _sums(extract: str, rows: DataFrame, /, **sums: str) -> DataFrame:
     return summarise(_labelled(extract, rows), SLICERS[extract], **sums)
 
 
+def _dates(packed: DataFrame, bits: str = BITS) -> DataFrame:
+    return derive(unpack(packed, "day", bits), event_date="date_from_unix_date(int(day))")
+
+
+def usage_per_user(events: DataFrame, today: date) -> DataFrame:
+    """All that the extracts need of the clean events, from one scan.
+
+    An account's user has one row per 64 days, with the days of any event and the `work_days`
+    beyond logins as bits. Only events with an untracked `other_name` add further rows.
+    """
+    name, day = or_default("event_name_canonical", UNMAPPED.name), "unix_date(event_date)"
+    return pack(
+        derive(events, other_name=only_if(f"NOT {one_of(name, _TRACKED_NAMES)}", name)),
+        ["account_id", "user_id", "other_name"],
+        day,
+        work_days=f"bit_or({only_if(IS_BEYOND_LOGIN, bit_of(day))})",
+        first_core_event_at=trials.FIRST_CORE_EVENT,
+        **trials.steps_taken(_TRACKED_NAMES),
+        **engagement.features_used(today),
+        **engagement.ADMIN_WORK,
+    )
+
+
 @dataclass(frozen=True)
 class Extracts:
     """One method per extract in `SLICERS`.
 
-    Several extracts share account health with seats and the rows of the star's large tables,
-    so those should be checkpointed or stored. Each KPI rests on the same rows as its own report.
+    Several extracts share account health with seats, the rows of the star's large tables, the
+    `usage_per_user` and the `event_checks` by raw name, so those should be checkpointed or stored.
+    None reads the event log itself. Each KPI rests on the same rows as its own report.
     """
 
     warehouse: Warehouse
@@ -44,6 +73,9 @@ class Extracts:
     user_rows: DataFrame
     deal_rows: DataFrame
     event_rows: DataFrame
+    usage_rows: DataFrame
+    checked_events: DataFrame
+    load_log: DataFrame
 
     def _sliceable(self, extract: str, table: str, rows: DataFrame, but: str = "") -> DataFrame:
         """Rows of a table with the extract's slicers, except the one named, from its parents."""
@@ -58,12 +90,12 @@ class Extracts:
 
     def accounts(self) -> DataFrame:
         started, converted = trials.trial_outcomes(self.warehouse.as_of)
+        tracked_features = " + ".join(flag(f"bool_or(took_{name})") for name in FEATURE_FLAGS)
         usage = per_account(
-            self.warehouse.events,
-            first_core_event_at=trials.FIRST_CORE_EVENT,
-            features=engagement.FEATURE_COUNT,
-            **trials.steps_taken(),
-            **engagement.features_used(self.warehouse.as_of.date()),
+            self.usage_rows,
+            first_core_event_at="min(first_core_event_at)",
+            features=f"{tracked_features} + count(DISTINCT other_name)",
+            **{name: f"bool_or({name})" for name in (*trials.steps_taken(), *FEATURE_FLAGS)},
         )
         return _sums(
             "accounts",
@@ -96,7 +128,8 @@ class Extracts:
 
     def activation_times(self) -> DataFrame:
         """Hours are kept to a tenth, which bounds the values that the median has to hold."""
-        accounts = trials.trials_with_first_core_action(self.account_rows, self.warehouse.events)
+        firsts = per_account(self.usage_rows, first_core_event_at="min(first_core_event_at)")
+        accounts = attach(self.account_rows, [firsts], ACCOUNT)
         activated = derive(
             accounts.where(activated_within(ACTIVATION_DAYS)),
             hours_to_first_core_event=rounded_hours("trial_start_date", "first_core_event_at"),
@@ -107,6 +140,32 @@ class Extracts:
         openings = growth.month_openings(self.warehouse.tables["stage_accounts"])
         return _sums("churn", openings, active_at_start="count(*)", churned="sum(has_churned)")
 
+    def growth(self) -> DataFrame:
+        """An account counts for its own month, unless that is the first, and against the next."""
+        dated = derive(self.account_rows, month=month_start("account_created_at"))
+        span = scalar(dated, "struct(min(month) AS first, max(month) AS last)")
+        twice = derive(dated.withColumn("span", span), later="explode(array(0, 1))")
+        counted = twice.where("IF(later = 0, month > span.first, month < span.last)")
+        return _sums(
+            "growth",
+            derive(counted, cohort_month=month_label("add_months(month, later)")),
+            prior_accounts="sum(later)",
+            change="sum(1 - 2 * later)",
+        )
+
+    def retention(self) -> DataFrame:
+        accounts = _labelled("retention", self.account_rows)
+        today, by = self.warehouse.as_of.date(), SLICERS["retention"][2:]
+        days = _dates(unite(self.usage_rows, ACCOUNT))
+        return engagement.cohort_retention(accounts, days, today, by).drop("retention_rate")
+
+    def churn_risk(self) -> DataFrame:
+        return _labelled("churn_risk", churn_risk_ranking(self.health))
+
+    def deal_stages(self) -> DataFrame:
+        stages = deal_stage_conversion(self.deal_rows).where("conversion_rate IS NOT NULL")
+        return stages.drop("conversion_rate")
+
     def deals(self) -> DataFrame:
         timed = derive(self.deal_rows, seconds=only_if(IS_DECIDED, SECONDS_TO_CLOSE))
         return _sums(
@@ -132,7 +191,9 @@ class Extracts:
         return _sums("usage", rows, events="sum(events)", core_events="sum(core_events)")
 
     def users(self) -> DataFrame:
-        rows = attach(self.user_rows, [engagement.admin_work(self.warehouse.events)], ["user_id"])
+        work = {name: f"bool_or({name})" for name in engagement.ADMIN_WORK}
+        by_user = summarise(self.usage_rows, ["user_id"], **work)
+        rows = attach(self.user_rows, [by_user], ["user_id"])
         return _sums(
             "users",
             self._sliceable("users", "dim_user", rows),
@@ -143,11 +204,19 @@ class Extracts:
         )
 
     def weekly_users(self) -> DataFrame:
-        weeks = engagement.active_weeks(self.warehouse.events)
+        who = ["account_id", "user_id"]
+        days = _dates(self.usage_rows.where(all_present([*who, "work_days"])), "work_days")
+        weeks = reusable(pack(days, who, week_number("event_date")))
         members = self._sliceable("weekly_users", "fact_product_events", weeks, but="iso_week")
-        presence = unpack(_labelled("weekly_users", members), "week_no")
-        return engagement.with_iso_week(presence).select(*SLICERS["weekly_users"])
+        return _labelled("weekly_users", members).select(WORD, BITS, *SLICERS["weekly_users"][1:])
 
     def quality(self) -> DataFrame:
-        staged_events = self.warehouse.tables["stage_product_events"]
-        return quality_monitor(self.warehouse.flagged_tables, staged_events).drop("flagged_rate")
+        rates = quality_monitor(self.warehouse.flagged_tables, self.checked_events)
+        return rates.drop("flagged_rate")
+
+    def unmapped_names(self) -> DataFrame:
+        unmapped = self.checked_events.where("is_event_unmapped > 0")
+        return _sums("unmapped_names", unmapped, events="sum(is_event_unmapped)")
+
+    def loads(self) -> DataFrame:
+        return _labelled("loads", self.load_log)

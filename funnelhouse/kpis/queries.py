@@ -1,6 +1,6 @@
 """The KPIs with their usual slices, computed straight from the stage tables."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +74,8 @@ def feature_adoption(
 ) -> DataFrame:
     """The share of active accounts that used each feature in the last 30 days."""
     warehouse = Warehouse.read(spark, source, as_of)
-    return engagement.feature_adoption(warehouse.accounts, warehouse.events, as_of.date())
+    recent = warehouse.events_since(as_of.date() - timedelta(days=engagement.ADOPTION_DAYS))
+    return engagement.feature_adoption(warehouse.accounts, recent, as_of.date())
 
 
 def multi_feature_adoption(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,13 +18,18 @@ def _with_word(df: DataFrame, number: str) -> DataFrame:
     return derive(df, **{WORD: f"shiftright(bigint({number}), 6)"})
 
 
-def _bit(number: str) -> str:
+def bit_of(number: str) -> str:
+    """The bit that stands for an integer within its word."""
     return f"shiftleft(1L, int(({number}) & 63))"
 
 
-def pack(df: DataFrame, by: Sequence[str], number: str) -> DataFrame:
-    """Each group's set of values of a non-null integer expression, as rows of `WORD` and `BITS`."""
-    return summarise(_with_word(df, number), [*by, WORD], **{BITS: f"bit_or({_bit(number)})"})
+def pack(df: DataFrame, by: Sequence[str], number: str, /, **others: str) -> DataFrame:
+    """Each group's set of values of an integer expression, as rows of `WORD` and `BITS`.
+
+    Rows where it is null share a null word. `others` are further aggregates over each word's rows.
+    """
+    measures = {BITS: f"bit_or({bit_of(number)})", **others}
+    return summarise(_with_word(df, number), [*by, WORD], **measures)
 
 
 def unite(packed: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -44,7 +49,7 @@ def count_ids(df: DataFrame, id_column: str, by: Sequence[str], /, **conditions:
     words = summarise(
         _with_word(df, ids),
         [*by, WORD],
-        **{name: f"bit_or(IF({holds}, {_bit(ids)}, 0))" for name, holds in conditions.items()},
+        **{name: f"bit_or(IF({holds}, {bit_of(ids)}, 0))" for name, holds in conditions.items()},
     )
     counts = {name: f"coalesce(sum(bit_count({column(name)})), 0)" for name in conditions}
     return summarise(words, by, **counts)

@@ -1,7 +1,7 @@
 """Choosing among rows that share a key.
 
 These are aggregates rather than windows: each task reduces its own rows before the shuffle, so a
-key with any number of rows costs one row per task.
+key with any number of rows costs one row per task. Only keys known to be small meet a window.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import column, literal
+from funnelhouse.operators.joins import hot_keys
 from funnelhouse.operators.relational import derive, fits_one_task, scalar, stack, summarise
+from funnelhouse.session import checkpoint
 
 COPIES_PER_BLOCK = 50_000
 
@@ -36,6 +38,28 @@ def _extreme_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick:
     )
 
 
+def mark_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """All rows, with a boolean that is true for one per key: that which `first_per_key` picks.
+
+    Rows cross one shuffle. Those of hot keys go by their content instead of their key, and are
+    told which of them an aggregate has picked.
+    """
+    key = ", ".join(map(column, keys))
+    rank = ", ".join([*order, *(column(c) for c in df.columns if c not in (*keys, *order))])
+    by_window = {name: f"row_number() OVER (PARTITION BY {key} ORDER BY {rank}) = 1"}
+    if fits_one_task(df) or (hot := checkpoint(hot_keys(df, f"xxhash64({key})"))).isEmpty():
+        return derive(df, **by_window)
+
+    def rows(how: str) -> DataFrame:
+        return df.join(F.broadcast(hot), F.expr(f"xxhash64({key}) = _key_hash"), how)
+
+    named = checkpoint(with_surrogate_key(rows("left_semi"), "_row", ""))
+    picked = summarise(named, keys, _pick=f"min(struct({rank}, _row))._row").select("_pick")
+    marked = named.join(F.broadcast(picked), F.expr("_row = _pick"), "left")
+    marked = derive(marked, **{name: "_pick IS NOT NULL"}).drop("_row", "_pick")
+    return stack([derive(rows("left_anti"), **by_window), marked])
+
+
 def latest_batch(df: DataFrame, batch: str = "batch_id") -> DataFrame:
     """The rows of the table's highest batch. The filter reaches the scan, which skips the rest."""
     return df.where(F.col(batch) == scalar(df, f"max({column(batch)})"))

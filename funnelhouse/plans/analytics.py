@@ -1,20 +1,16 @@
 """Rebuilding the stored star schema from the clean layer."""
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import literal
-from funnelhouse.operators.dedupe import dropped_rows
-from funnelhouse.operators.joins import lookup
-from funnelhouse.operators.relational import derive, literal_table, stack
+from funnelhouse.operators.relational import derive
 from funnelhouse.plans import load, transform
 from funnelhouse.plans.inputs import current_inputs
 from funnelhouse.plans.steps import (
     SUCCESS,
-    Published,
     Recipe,
     latest_run,
     layer_report,
@@ -25,96 +21,70 @@ from funnelhouse.plans.steps import (
     run_steps,
     verify,
 )
-from funnelhouse.plans.transform import (
-    CLEAN_EVENTS,
-    CLEAN_TABLES,
-    REPEATED_DELIVERIES,
-    REPEATED_IDS,
-)
-from funnelhouse.sources.schemas import STAGE_TABLES
+from funnelhouse.plans.transform import CLEAN_EVENTS, CLEAN_TABLES
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import activation, calendars, events, star
+from funnelhouse.warehouse.events import FACT_STATUS, KEPT
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
 LAYER = "analytics"
 EVENT_FACT = "fact_product_events"
 EVENT_QUARANTINE = "quarantine_fact_product_events"
+ACTIVATION_FACT = "fact_account_activation"
 
 # These hold no loaded data, so they are written once and may then be extended by hand.
 SEEDED_TABLES = ("dim_date", "dim_event_type")
 PARTITIONS = {EVENT_FACT: ("event_year_month",)}
-EURO_COLUMNS = {"fact_deals": "amount_eur", "fact_account_activation": "total_pipeline_eur"}
+EURO_COLUMNS = {"fact_deals": "amount_eur", ACTIVATION_FACT: "total_pipeline_eur"}
 
 
-def _publish_star(store: Store, name: str, rows: DataFrame, as_of: datetime) -> Published:
-    key = star.STAR_KEYS[name]
+def publish_star_table(store: Store, name: str, rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Replace a table of the star, or one of its quarantines. Facts are stamped with `as_of`."""
+    if name not in star.STAR_KEYS:
+        return store.replace(name, rows)
     if name in SEEDED_TABLES and store.is_complete(name):
-        return verify(store.read(name), key)
-    figures = {}
-    if "account_id" in rows.columns:
-        figures["account_count"] = "count(DISTINCT account_id)"
-    if name in EURO_COLUMNS:
-        figures["total_eur"] = f"sum({EURO_COLUMNS[name]})"
+        return verify(store.read(name), star.STAR_KEYS[name])
     if name.startswith("fact_"):
         rows = derive(rows, loaded_at=literal(as_of))
-    return publish(store, name, rows, key, PARTITIONS.get(name, ()), **figures)
+    return publish(store, name, rows, star.STAR_KEYS[name], PARTITIONS.get(name, ()))
 
 
 def stored_event_fact(store: Store) -> DataFrame:
     """The event fact as it was written. An empty one has no file that could tell its columns."""
-    nothing = literal_table(store.spark, STAGE_TABLES["stage_product_events"], [])
-    cleaned = events.clean_keyed_events(events.keyed_by_source(nothing))
-    return store.read(EVENT_FACT, events.as_fact_rows(cleaned, "loaded_at").schema)
-
-
-def _event_fact(clean: Tables) -> DataFrame:
-    """The dated events that came once, and the first delivery of each of the others."""
-    repeated = clean[REPEATED_IDS].withColumnRenamed("event_key", "event_id")
-    dated = clean[CLEAN_EVENTS].where("event_date IS NOT NULL")
-    once = lookup(dated, repeated, ["event_id"], "left_anti", repeated, weight="deliveries")
-    firsts = events.clean_keyed_events(events.first_deliveries(clean[REPEATED_DELIVERIES]))
-    return events.as_fact_rows(stack([once, firsts]))
+    nothing = transform.no_clean_events(store.spark)
+    return store.read(EVENT_FACT, events.as_fact_rows(nothing, "loaded_at").schema)
 
 
-def event_rejects(clean_events: DataFrame, deliveries: DataFrame, kept: DataFrame) -> DataFrame:
-    """What the fact leaves out: undated clean events, and the keyed deliveries that aren't kept."""
-    later = dropped_rows(deliveries, kept)
-    undated = clean_events.where("event_date IS NULL")
-    return stack(
-        [
-            derive(undated, dropped_copies="1L", reason="'missing_date'"),
-            derive(events.clean_keyed_events(later, "dropped_copies"), reason="'duplicate_key'"),
-        ]
-    )
+def event_fact(judged: DataFrame) -> DataFrame:
+    """The rows that clean events with a fact status give the fact."""
+    return events.as_fact_rows(judged.where(f"{FACT_STATUS} = '{KEPT}'"))
 
 
-def _event_rejects(clean: Tables) -> DataFrame:
-    deliveries = clean[REPEATED_DELIVERIES]
-    return event_rejects(clean[CLEAN_EVENTS], deliveries, events.first_deliveries(deliveries))
+def event_rejects(judged: DataFrame) -> DataFrame:
+    """The clean events that the fact leaves out, with the reason."""
+    return judged.where(f"{FACT_STATUS} <> '{KEPT}'").withColumnRenamed(FACT_STATUS, "reason")
 
 
 def _deal_rejects(clean: Tables) -> DataFrame:
     return derive(clean["clean_deals"].where("created_at IS NULL"), reason="'missing_date'")
 
 
-def _activation_fact(built: Mapping[str, Published], as_of: datetime) -> DataFrame:
+def activation_fact(built: Tables, as_of: datetime) -> DataFrame:
+    """The activation fact, from the star's other tables."""
     sources = ("dim_account", "dim_user", "fact_deals", EVENT_FACT)
-    return activation.fact_account_activation(*(built[name].rows for name in sources), as_of)
+    return activation.fact_account_activation(*(built[name] for name in sources), as_of)
 
 
-def build_star(
-    clean: Tables, store: Store, as_of: datetime, with_events: bool = True
-) -> dict[str, Published]:
+def build_star(clean: Tables, warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
     """Replace the dimensions, then the facts with their quarantines, and activation last.
 
-    If `with_events` is off, the event fact is used as it is stored.
+    If `clean` has no events, the event fact is used as it is stored.
     """
-    built: dict[str, Published] = {}
-    geography = clean["clean_geography"]
+    built, geography, as_of = {}, clean["clean_geography"], warehouse.as_of
     dimensions = {
         "dim_date": lambda: calendars.dim_date(store.spark),
-        "dim_event_type": lambda: star.dim_event_type(store.spark),
+        "dim_event_type": lambda: star.dim_event_type(store.spark, warehouse.spellings),
         "dim_geography": lambda: star.dim_geography(geography),
         "dim_account": lambda: star.dim_account(clean["clean_accounts"], geography, as_of),
         "dim_user": lambda: star.dim_user(clean["clean_users"], dimensions["dim_account"]()),
@@ -123,48 +93,51 @@ def build_star(
         "fact_deals": lambda: star.fact_deals(clean["clean_deals"]),
         "quarantine_fact_deals": lambda: _deal_rejects(clean),
     }
-    if with_events:
-        facts[EVENT_FACT] = lambda: _event_fact(clean)
-        facts[EVENT_QUARANTINE] = lambda: _event_rejects(clean)
+    if CLEAN_EVENTS in clean:
+        facts[EVENT_FACT] = lambda: event_fact(clean[CLEAN_EVENTS])
+        facts[EVENT_QUARANTINE] = lambda: event_rejects(clean[CLEAN_EVENTS])
     else:
-        built[EVENT_FACT] = Published(stored_event_fact(store), {})
-    summary = {"fact_account_activation": lambda: _activation_fact(built, as_of)}
+        built[EVENT_FACT] = stored_event_fact(store)
+    summary = {ACTIVATION_FACT: lambda: activation_fact(built, as_of)}
 
-    def build(name: str, recipe: Recipe) -> None:
-        if name in star.STAR_KEYS:
-            built[name] = _publish_star(store, name, recipe(), as_of)
-        else:
-            store.replace(name, recipe())
+    def build(name: str, recipe: Recipe) -> DataFrame:
+        return publish_star_table(store, name, recipe(), as_of)
 
     for recipes in (dimensions, facts, summary):
-        run_steps(store.spark, {name: partial(build, name, r) for name, r in recipes.items()})
+        built |= run_steps(store.spark, {n: partial(build, n, r) for n, r in recipes.items()})
     return {name: built[name] for name in star.STAR_KEYS}
 
 
-def _clean_layer(given: InputFolder, store: Store, as_of: datetime) -> dict[str, DataFrame]:
+def _clean_layer(warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
     """The clean layer as stored, if built for this instant since the last load, else as views."""
     latest = latest_run(store, load.LAYER, transform.LAYER)
-    if latest and (latest.layer, latest.status, latest.as_of) == (transform.LAYER, SUCCESS, as_of):
-        return {n: store.read(n) for n in (*CLEAN_TABLES, REPEATED_IDS, REPEATED_DELIVERIES)}
-    warehouse = Warehouse(current_inputs(given, store), as_of)
-    staged_events = warehouse.tables["stage_product_events"]
+    wanted = (transform.LAYER, SUCCESS, warehouse.as_of)
+    is_built = latest and (latest.layer, latest.status, latest.as_of) == wanted
+    if is_built and store.is_complete(CLEAN_EVENTS):
+        snapshots = {name: store.read(name) for name in CLEAN_TABLES if name != CLEAN_EVENTS}
+        return snapshots | {CLEAN_EVENTS: transform.stored_clean_events(store)}
+    work = Store(store.spark, store.path("work"))
     return {
         "clean_geography": warehouse.clean_geography,
         "clean_accounts": warehouse.clean_accounts,
         "clean_users": warehouse.clean_users,
         "clean_deals": warehouse.clean_deals,
-        CLEAN_EVENTS: events.clean_product_events(staged_events),
-        **transform.write_repeated_events(staged_events, Store(store.spark, store.path("work"))),
+        CLEAN_EVENTS: transform.write_clean_events(warehouse, work),
     }
 
 
+def _total_eur(name: str) -> dict[str, str]:
+    total = f"sum({EURO_COLUMNS[name]})" if name in EURO_COLUMNS else "NULL"
+    return {"total_eur": f"CAST({total} AS DECIMAL(28, 2))"}
+
+
 def refresh_analytics_layer(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Rebuild the five dimensions and three facts, and return their rows, accounts and value."""
     given, store = InputFolder(spark, folder), output_store(spark, output, LAYER)
     with logged_layer(store, LAYER, as_of):
-        clean = run_step("read_clean_layer", lambda: _clean_layer(given, store, as_of))
-        built = build_star(clean, store, as_of)
-    figures = {"row_count": "bigint", "account_count": "bigint", "total_eur": "decimal(28,2)"}
-    return layer_report(spark, built, figures)
+        warehouse = Warehouse(run_step("open_inputs", lambda: current_inputs(given, store)), as_of)
+        clean = run_step("read_clean_layer", lambda: _clean_layer(warehouse, store))
+        built = build_star(clean, warehouse, store)
+    return layer_report(built, _total_eur)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import literal
 from funnelhouse.kpis import dashboard
-from funnelhouse.kpis.extracts import Extracts
+from funnelhouse.kpis.extracts import Extracts, usage_per_user
 from funnelhouse.operators.relational import stack, summarise
+from funnelhouse.plans.load import stored_load_log
 from funnelhouse.plans.nightly import published_tables
 from funnelhouse.plans.steps import output_store, run_step, run_steps, write_tables
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.store import Store
-from funnelhouse.warehouse import activation, star
+from funnelhouse.warehouse import activation, quality, star
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
 TABLE_PREFIX = "dashboard_"
@@ -39,6 +40,11 @@ def _event_rows(warehouse: Warehouse) -> DataFrame:
     return rows if "fact_product_events" in warehouse.tables else checkpoint(rows)
 
 
+def _checked_events(warehouse: Warehouse) -> DataFrame:
+    staged = warehouse.tables["stage_product_events"]
+    return checkpoint(quality.event_checks(staged, warehouse.spellings, ["event_name_raw"]))
+
+
 def _catalogue(extracts: Mapping[str, DataFrame]) -> DataFrame:
     def kpis_of(name: str, rows: DataFrame) -> DataFrame:
         values = ", ".join(
@@ -72,11 +78,14 @@ def dashboard_extracts(
         "user_rows": lambda: checkpoint(warehouse.users),
         "deal_rows": lambda: checkpoint(star.dated_deals(warehouse.priced_deals)),
         "event_rows": lambda: _event_rows(warehouse),
+        "usage_rows": lambda: checkpoint(usage_per_user(warehouse.events, as_of.date())),
+        "checked_events": lambda: _checked_events(warehouse),
     }
-    accounts, users, deals, events = run_steps(spark, shared).values()
+    accounts, users, deals, events, usage, checked = run_steps(spark, shared).values()
     scored = activation.with_seats(activation.account_health(accounts, events, deals, as_of), users)
     health = run_step("account_health", lambda: checkpoint(scored))
-    extracts = Extracts(warehouse, health, accounts, users, deals, events)
+    loads = stored_load_log(store)
+    extracts = Extracts(warehouse, health, accounts, users, deals, events, usage, checked, loads)
     recipes = {TABLE_PREFIX + name: getattr(extracts, name) for name in dashboard.SLICERS}
     written = write_tables(store, **recipes)
     return _catalogue({name: written[TABLE_PREFIX + name] for name in dashboard.SLICERS})

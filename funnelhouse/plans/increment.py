@@ -5,38 +5,45 @@ stored event row, and its own rows can simply be appended. The other tables come
 and are rebuilt as usual.
 """
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from funnelhouse.functions.logic import literal
-from funnelhouse.operators.joins import broadcast_if_few
-from funnelhouse.operators.relational import derive, stack
+from funnelhouse.operators.joins import broadcast_if_few, lookup
+from funnelhouse.operators.relational import derive
 from funnelhouse.plans import analytics, transform
 from funnelhouse.plans.analytics import EVENT_FACT, EVENT_QUARANTINE, stored_event_fact
 from funnelhouse.plans.load_log import LoadLog
-from funnelhouse.plans.steps import SUCCESS, Published, latest_run, run_step, run_steps
+from funnelhouse.plans.steps import SUCCESS, latest_run, run_step, run_steps
 from funnelhouse.plans.transform import CLEAN_EVENTS
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import Tables
 from funnelhouse.warehouse import events
+from funnelhouse.warehouse.events import FACT_STATUS, KEPT, REPEATED
+from funnelhouse.warehouse.model import Warehouse
 
-LAYER = "increment"
+# In the run log: appending events, rebuilding the other tables, and restating events' names.
+LAYER, SNAPSHOT_LAYER, RESTATEMENT_LAYER = "increment", "snapshots", "restatement"
 EVENT_TABLES = (CLEAN_EVENTS, EVENT_FACT, EVENT_QUARANTINE)
 
 
+def latest_build(store: Store, *layers: str) -> Row | None:
+    """The newest run of the layers, or of one that has changed the event tables since."""
+    return latest_run(store, *layers, LAYER, RESTATEMENT_LAYER)
+
+
 def last_built_batch(stage: Tables, store: Store) -> int | None:
     """The batch up to which the stored event tables are right, or None if they need rebuilding.
 
     They do after a build that didn't finish, after a batch that they hold was loaded again, and
     whenever their rows don't add up to the staged ones.
     """
-    builds = [latest_run(store, layer, LAYER) for layer in (transform.LAYER, analytics.LAYER)]
+    builds = [latest_build(store, layer) for layer in (transform.LAYER, analytics.LAYER)]
     has_finished = all(build and build.status == SUCCESS for build in builds)
     if not has_finished or not all(map(store.is_complete, EVENT_TABLES)):
         return None
-    last, cleaned = store.read(CLEAN_EVENTS).selectExpr("max(batch_id)", "count(*)").first()
+    clean = transform.stored_clean_events(store)
+    last, cleaned = clean.selectExpr("max(batch_id)", f"count({FACT_STATUS})").first()
     is_held = f"batch_id <= {literal(last)}"
 
     loads = LoadLog(store).current()
@@ -45,43 +52,35 @@ def last_built_batch(stage: Tables, store: Store) -> int | None:
         return None
 
     staged = events.real_events(stage["stage_product_events"]).where(is_held).count()
-    dropped = store.read(EVENT_QUARANTINE).selectExpr("coalesce(sum(dropped_copies), 0)").first()[0]
+    dropped = store.read(EVENT_QUARANTINE).count()
     return last if staged == cleaned == stored_event_fact(store).count() + dropped else None
 
 
-def _new_first_deliveries(keyed: DataFrame, fact: DataFrame) -> DataFrame:
-    """The first delivery of each id that the fact lacks. Of the fact, only the ids are read."""
-    firsts = checkpoint(events.first_deliveries(keyed))
-    stored_ids = fact.selectExpr("source_event_id AS event_key").where("event_key IS NOT NULL")
-    known = stored_ids.join(broadcast_if_few(firsts.select("event_key")), "event_key", "left_semi")
+def _judged_against(judged: DataFrame, fact: DataFrame) -> DataFrame:
+    """New clean events, of which those whose id the fact holds are repeats. Only ids are read."""
+    judged = checkpoint(judged)
+    stored_ids = fact.selectExpr("source_event_id").where("source_event_id IS NOT NULL")
+    new_ids = judged.where(f"{FACT_STATUS} = '{KEPT}'").selectExpr("event_id AS source_event_id")
+    held = stored_ids.join(broadcast_if_few(new_ids), "source_event_id", "left_semi")
+    held = held.selectExpr("source_event_id AS event_id", "true AS is_held")
+    marked = lookup(judged, held, ["event_id"])
+    status = f"IF(is_held AND {FACT_STATUS} = '{KEPT}', '{REPEATED}', {FACT_STATUS})"
     # The fact is about to grow, so what it lacks must be settled first.
-    return checkpoint(firsts.join(known, "event_key", "left_anti"))
+    return checkpoint(derive(marked, **{FACT_STATUS: status}).selectExpr(*judged.columns))
 
 
-def append_events(staged: DataFrame, store: Store, as_of: datetime) -> None:
-    """Add the staged rows of new batches to the clean events, the fact and its quarantine."""
-    dated = events.dated_events(staged)
-    keyed, clean = events.keyed_by_source(dated), events.clean_product_events(staged)
-    stored = stored_event_fact(store)
-    kept = run_step("find_new_events", lambda: _new_first_deliveries(keyed, stored))
-    unique = events.clean_keyed_events(stack([kept, events.keyed_by_content(dated)]))
-    facts = derive(events.as_fact_rows(unique), loaded_at=literal(as_of))
-    rejects = analytics.event_rejects(clean, keyed, kept)
+def append_events(warehouse: Warehouse, store: Store, after_batch: int) -> None:
+    """Add the staged rows of later batches to the clean events, the fact and its quarantine."""
+    staged = warehouse.tables["stage_product_events"].where(f"batch_id > {after_batch:d}")
+    alone, stored = events.judged_events(staged, warehouse.spellings), stored_event_fact(store)
+    clean = run_step("find_new_events", lambda: _judged_against(alone, stored))
+    facts = derive(analytics.event_fact(clean), loaded_at=literal(warehouse.as_of))
+    rejects = analytics.event_rejects(clean)
     run_steps(
         store.spark,
         {
-            CLEAN_EVENTS: lambda: store.append(CLEAN_EVENTS, clean),
+            CLEAN_EVENTS: lambda: store.append(CLEAN_EVENTS, clean, [FACT_STATUS], gather=False),
             EVENT_FACT: lambda: store.append(EVENT_FACT, facts, analytics.PARTITIONS[EVENT_FACT]),
             EVENT_QUARANTINE: lambda: store.append(EVENT_QUARANTINE, rejects),
         },
     )
-
-
-def extend_warehouse(
-    stage: Tables, store: Store, as_of: datetime, after_batch: int
-) -> dict[str, Published]:
-    """Append the events of the later batches and rebuild the other tables; return the star."""
-    append_events(stage["stage_product_events"].where(f"batch_id > {after_batch:d}"), store, as_of)
-    built = transform.build_clean_layer(stage, store, as_of, with_events=False)
-    clean = {name: table.rows for name, table in built.items()}
-    return analytics.build_star(clean, store, as_of, with_events=False)

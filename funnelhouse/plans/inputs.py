@@ -1,7 +1,7 @@
 """The input tables as jobs see them: the given history, plus what earlier jobs have added.
 
-The input folder is neither changed nor copied. New batches and new exchange rates are kept under
-the output location, and are read together with it.
+The input folder is neither changed nor copied. New batches, exchange rates and event aliases are
+kept under the output location, and are read together with it.
 """
 
 from collections import ChainMap
@@ -13,6 +13,7 @@ from funnelhouse.sources.schemas import STAGE_TABLES, TABLES, ddl
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import Tables
 from funnelhouse.warehouse.rates import RATE_KEY
+from funnelhouse.warehouse.spellings import ALIAS_SCHEMA, ALIAS_TABLE
 
 
 def stored_rates(store: Store) -> KeyedTable:
@@ -20,14 +21,20 @@ def stored_rates(store: Store) -> KeyedTable:
     return KeyedTable(store, "currency_rates", RATE_KEY, TABLES["currency_rates"])
 
 
+def stored_aliases(store: Store) -> KeyedTable:
+    """The event spellings that `extend_event_mapping` has added."""
+    return KeyedTable(store, ALIAS_TABLE, ["alias"], ALIAS_SCHEMA)
+
+
 def current_inputs(given: Tables, store: Store) -> Tables:
-    """The given tables with the store's batches and rates. Fails while a load is unfinished."""
+    """The given tables with the store's additions. Fails while a load is unfinished."""
     LoadLog(store).require_finished()
     changed = {
         name: stack([given[name], store.read_parts(name, "batch_id", batches, ddl(schema))])
         for name, schema in STAGE_TABLES.items()
         if (batches := store.parts(name, "batch_id"))
     }
-    if stored_rates(store).version() is not None:
-        changed["currency_rates"] = stored_rates(store).read()
+    for table in (stored_rates(store), stored_aliases(store)):
+        if table.version() is not None:
+            changed[table.name] = table.read()
     return ChainMap(changed, given)

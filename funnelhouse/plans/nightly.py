@@ -5,14 +5,22 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.operators.joins import attach, side_by_side
 from funnelhouse.plans import analytics, increment, load, transform
+from funnelhouse.plans.analytics import ACTIVATION_FACT
 from funnelhouse.plans.inputs import current_inputs
 from funnelhouse.plans.steps import SUCCESS, latest_run, logged_layer, output_store, run_step
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
+from funnelhouse.warehouse.activation import ACCOUNT, per_account
+from funnelhouse.warehouse.events import FACT_STATUS
+from funnelhouse.warehouse.model import Warehouse
 
 # Files are loaded this long before the instant that the night's tables describe.
 LOAD_LEAD = timedelta(hours=1)
+DEFAULT_NIGHT = load.DEFAULT_LOADED_AT + LOAD_LEAD
+
+BEFORE_NIGHT = "accounts_before_night"
 
 HEALTH_COLUMNS = (
     "account_id",
@@ -33,17 +41,17 @@ def nightly_warehouse_run(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    as_of: datetime = load.DEFAULT_LOADED_AT + LOAD_LEAD,
+    as_of: datetime = DEFAULT_NIGHT,
     delivery: str | None = None,
-    incremental: bool = False,
+    incremental: bool = True,
 ) -> DataFrame:
-    """Load the delivered files, rebuild the clean layer and the star, and return account health.
+    """Load the delivered files, update the clean layer and the star, and return account health.
 
     Each layer is recorded in the run log, and a failed step stops all later ones. A second run
-    finds the delivery loaded and rebuilds the same tables.
+    finds the delivery loaded and ends with the same tables.
 
-    With `incremental`, new events are appended to the stored event tables, which gives the same
-    rows for a fraction of the work. If those tables are missing or in doubt, they are rebuilt.
+    New events are appended to the stored event tables, which gives the same rows as rebuilding
+    them. They are rebuilt if they are missing or in doubt, or if `incremental` is off.
     """
     given, store = InputFolder(spark, folder), output_store(spark, output, "nightly")
     with logged_layer(store, load.LAYER, as_of):
@@ -52,36 +60,101 @@ def nightly_warehouse_run(
         load.load_delivery(lines, given, store, as_of - LOAD_LEAD)
         stage = run_step("open_inputs", lambda: current_inputs(given, store))
 
-    built_batch = None
+    warehouse, built_batch = Warehouse(stage, as_of), None
     if incremental:
         built_batch = run_step("check_history", lambda: increment.last_built_batch(stage, store))
     if built_batch is None:
-        with logged_layer(store, transform.LAYER, as_of):
-            clean = transform.build_clean_layer(stage, store, as_of)
-        with logged_layer(store, analytics.LAYER, as_of):
-            star = analytics.build_star({name: t.rows for name, t in clean.items()}, store, as_of)
+        star = _rebuild(warehouse, store)
     else:
         with logged_layer(store, increment.LAYER, as_of):
-            star = increment.extend_warehouse(stage, store, as_of, built_batch)
-    return star["fact_account_activation"].rows.selectExpr(*HEALTH_COLUMNS)
+            increment.append_events(warehouse, store, built_batch)
+        with logged_layer(store, increment.SNAPSHOT_LAYER, as_of):
+            clean = transform.build_clean_layer(warehouse, store, with_events=False)
+            star = analytics.build_star(clean, warehouse, store)
+    return star[ACTIVATION_FACT].selectExpr(*HEALTH_COLUMNS)
+
+
+def _rebuild(warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
+    with logged_layer(store, transform.LAYER, warehouse.as_of):
+        clean = transform.build_clean_layer(warehouse, store)
+    with logged_layer(store, analytics.LAYER, warehouse.as_of):
+        return analytics.build_star(clean, warehouse, store)
+
+
+def build_if_outdated(given: InputFolder, store: Store, as_of: datetime) -> None:
+    """Build both layers, unless the store has a star that was completed after its last load."""
+    completing = (analytics.LAYER, increment.SNAPSHOT_LAYER)
+    latest = latest_run(store, load.LAYER, transform.LAYER, increment.LAYER, *completing)
+    if not (latest and latest.layer in completing and latest.status == SUCCESS):
+        transform.check_inputs(given)
+        stage = run_step("open_inputs", lambda: current_inputs(given, store))
+        _rebuild(Warehouse(stage, as_of), store)
+
+
+def _account_states(store: Store) -> DataFrame:
+    """Events are counted on the fact, since an account's first ones can come before its row."""
+    held = per_account(analytics.stored_event_fact(store), held_events="count(*)")
+    health = store.read(ACTIVATION_FACT).selectExpr(
+        *ACCOUNT, "total_event_count AS previous_event_count", "health_band AS previous_health_band"
+    )
+    return side_by_side([held, health], *ACCOUNT)
+
+
+def incremental_warehouse_run(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_NIGHT,
+    delivery: str | None = None,
+) -> DataFrame:
+    """Run a night on top of the stored warehouse, and show how each account has changed.
+
+    If `output` holds no warehouse yet, yesterday's is built first. The accounts' state before the
+    night is stored once, so a repeated or restarted night reports the same changes.
+    """
+    given, store = InputFolder(spark, folder), output_store(spark, output, "increment")
+    before = f"{BEFORE_NIGHT}/night={as_of:%Y%m%d%H%M%S}"
+    if not store.is_complete(before):
+        build_if_outdated(given, store, as_of - timedelta(days=1))
+        run_step(BEFORE_NIGHT, lambda: store.replace(before, _account_states(store)))
+    nightly_warehouse_run(spark, folder, store.root, as_of, delivery)
+    return attach(store.read(ACTIVATION_FACT), [store.read(before)], ACCOUNT).selectExpr(
+        "account_id",
+        "account_status",
+        "coalesce(total_event_count, 0) - coalesce(held_events, 0) AS new_events",
+        "previous_event_count",
+        "total_event_count",
+        "first_core_event_at",
+        "last_core_event_at",
+        "distinct_features_used",
+        "active_users_30d",
+        "total_deals",
+        "total_pipeline_eur",
+        "total_users_provisioned",
+        "is_activated_7d",
+        "engagement_score_raw",
+        "previous_health_band",
+        "health_band",
+        "activity_risk_band",
+    )
 
 
 def published_tables(spark: SparkSession, folder: str, output: str) -> Tables:
     """A source for reports that has all that the jobs have added to the input folder.
 
-    That is new batches and rates, and the two event tables if they were built since the last load.
-    Neither of those depends on the reporting instant.
+    That is new batches, rates and aliases, and the two event tables if they were built since the
+    last load. Neither of those depends on the reporting instant.
     """
     store = Store(spark, output)
     tables = current_inputs(InputFolder(spark, folder), store)
 
     def is_current(layer: str) -> bool:
-        latest = latest_run(store, load.LAYER, layer, increment.LAYER)
+        latest = increment.latest_build(store, load.LAYER, layer)
         return latest is not None and latest.layer != load.LAYER and latest.status == SUCCESS
 
     stored = {}
     if is_current(transform.LAYER):
-        stored[transform.CLEAN_EVENTS] = store.read(transform.CLEAN_EVENTS)
+        stored[transform.CLEAN_EVENTS] = transform.stored_clean_events(store).drop(FACT_STATUS)
     if is_current(analytics.LAYER):
         stored[analytics.EVENT_FACT] = analytics.stored_event_fact(store)
     return ChainMap(stored, tables)

@@ -2,19 +2,20 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.logic import Value, one_of
-from funnelhouse.operators.relational import literal_table, summarise
+from funnelhouse.functions.logic import literal, one_of
+from funnelhouse.operators.relational import literal_table, stack, summarise
 from funnelhouse.sources.schemas import ddl
 from funnelhouse.sources.store import Store
 
@@ -27,6 +28,7 @@ RUN_LOG = "run_log"
 PENDING, SUCCESS, FAILED = "PENDING", "SUCCESS", "FAILED"
 MAX_PARALLEL_STEPS = 8
 
+_CANCEL_SECONDS = 0.02
 _RUN_LOG_SCHEMA = {
     "layer": "string",
     "as_of": "timestamp_ntz",
@@ -51,13 +53,6 @@ class BrokenKey(ValueError):
     """A written table has a null or repeated key."""
 
 
-class Published(NamedTuple):
-    """A table as it was written, and what was measured on it."""
-
-    rows: DataFrame
-    figures: dict[str, Value]
-
-
 def utc_now() -> datetime:
     """The wall-clock time, which only logs use."""
     return datetime.now(UTC).replace(tzinfo=None)
@@ -86,14 +81,27 @@ def run_step(name: str, action: Callable[[], Any]) -> Any:
 def run_steps(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
     """Run independent steps at once, so that small ones don't leave the cluster idle.
 
-    All of them end before this returns, also if one fails.
+    The first failure drops the waiting steps and cancels the Spark jobs of the running ones. It is
+    raised once they have all stopped.
     """
+    context, tag = spark.sparkContext, f"steps-{uuid.uuid4().hex}"
+
+    def run_tagged(name: str) -> Any:
+        context.addJobTag(tag)
+        return run_step(name, steps[name])
+
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(run_step), name, action)
-            for name, action in steps.items()
-        }
-    return {name: step.result() for name, step in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(run_tagged), n) for n in steps]
+        ended, unfinished = wait(running, return_when=FIRST_EXCEPTION)
+        pool.shutdown(wait=False, cancel_futures=True)
+        # A step may start several jobs, so cancelling once isn't enough.
+        while not all(step.done() for step in unfinished):
+            context.cancelJobsWithTag(tag)
+            time.sleep(_CANCEL_SECONDS)
+    for step in running:
+        if step in ended and step.exception():
+            raise step.exception()
+    return {name: step.result() for name, step in zip(steps, running, strict=True)}
 
 
 def write_table(store: Store, name: str, recipe: Recipe) -> DataFrame:
@@ -110,37 +118,38 @@ def _write(store: Store, name: str, recipe: Recipe) -> DataFrame:
     return store.replace(name, recipe())
 
 
-def verify(written: DataFrame, key: str | None, /, **figures: str) -> Published:
-    """Measure a table's row_count and other figures, and fail if its key is null or repeats."""
-    keys = f"count(DISTINCT {key})" if key else "count(*)"
-    measured = summarise(written, [], row_count="count(*)", keys=keys, **figures).first().asDict()
-    if broken := measured["row_count"] - measured.pop("keys"):
+def verify(written: DataFrame, key: str) -> DataFrame:
+    """Return a table, but fail if its key is null or repeats."""
+    if broken := written.selectExpr(f"count(*) - count(DISTINCT {key})").first()[0]:
         raise BrokenKey(f"{broken} rows have a null or repeated {key}")
-    return Published(written, measured)
+    return written
 
 
 def publish(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    key: str | None,
-    partition_by: Sequence[str] = (),
-    /,
-    **figures: str,
-) -> Published:
+    store: Store, name: str, rows: DataFrame, key: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace a table, then `verify` what was written."""
-    return verify(store.replace(name, rows, partition_by), key, **figures)
+    return verify(store.replace(name, rows, partition_by), key)
 
 
 def layer_report(
-    spark: SparkSession, tables: Mapping[str, Published], figures: Mapping[str, str]
+    tables: Mapping[str, DataFrame], figures: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:
-    """One row per table in build order, with the figures, given by name and type."""
-    rows = [
-        (name, number, *(table.figures.get(figure) for figure in figures))
-        for number, (name, table) in enumerate(tables.items(), 1)
-    ]
-    return literal_table(spark, {"table_name": "string", "step_no": "int", **figures}, rows)
+    """One row per table in build order: its rows, its accounts and the figures for its name."""
+
+    def measured(number: int, name: str) -> DataFrame:
+        has_accounts = "account_id" in tables[name].columns
+        return summarise(
+            tables[name],
+            [],
+            table_name=literal(name),
+            step_no=str(number),
+            row_count="count(*)",
+            account_count="count(DISTINCT account_id)" if has_accounts else "bigint(NULL)",
+            **figures(name),
+        )
+
+    return stack(measured(number, name) for number, name in enumerate(tables, 1))
 
 
 @contextmanager

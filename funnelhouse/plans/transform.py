@@ -5,10 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.operators.joins import lookup
+from funnelhouse.operators.relational import literal_table
 from funnelhouse.plans.inputs import current_inputs
 from funnelhouse.plans.steps import (
-    Published,
     layer_report,
     logged_layer,
     output_store,
@@ -18,7 +17,7 @@ from funnelhouse.plans.steps import (
 )
 from funnelhouse.sources.schemas import STAGE_PREFIX, STAGE_TABLES
 from funnelhouse.sources.store import Store
-from funnelhouse.sources.tables import InputFolder, Tables
+from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import cleaning, events
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 
@@ -35,11 +34,6 @@ CLEAN_TABLES = {
 }
 SNAPSHOT_KEYS = {"accounts": "account_id", "users": "user_id", "deals": "deal_id"}
 
-# Which delivery of an event counts is decided on the rows as they were sent. So that the star
-# needs nothing but the clean layer, it keeps the few repeated ids and their staged rows.
-REPEATED_IDS = "repeated_event_ids"
-REPEATED_DELIVERIES = "repeated_event_deliveries"
-
 
 def check_inputs(given: InputFolder) -> None:
     """Fail before anything is written if an input table isn't what it is declared to be."""
@@ -47,67 +41,66 @@ def check_inputs(given: InputFolder) -> None:
     run_steps(given.spark, {f"check_{name}": partial(given.check_schema, name) for name in names})
 
 
-def write_repeated_events(staged_events: DataFrame, store: Store) -> dict[str, DataFrame]:
-    """Store the event ids that were delivered more than once, and all their deliveries."""
-    keyed = events.keyed_by_source(events.dated_events(staged_events))
-    ids = store.replace(REPEATED_IDS, events.repeated_keys(keyed))
-    deliveries = lookup(keyed, ids, ["event_key"], "left_semi", sized_by=ids, weight="deliveries")
-    return {REPEATED_IDS: ids, REPEATED_DELIVERIES: store.replace(REPEATED_DELIVERIES, deliveries)}
+def write_clean_events(warehouse: Warehouse, store: Store) -> DataFrame:
+    """Replace the clean events. They are filed by their fact status, which the star goes by."""
+    judged = events.judged_events(warehouse.tables["stage_product_events"], warehouse.spellings)
+    return store.replace(CLEAN_EVENTS, judged, [events.FACT_STATUS], gather=False)
+
 
+def stored_clean_events(store: Store) -> DataFrame:
+    """The clean events as they were written. If empty, they have no file to tell their columns."""
+    schema = no_clean_events(store.spark).selectExpr("*", f"'' AS {events.FACT_STATUS}").schema
+    return store.read(CLEAN_EVENTS, schema)
 
-def _publish_clean(store: Store, name: str, rows: DataFrame) -> Published:
-    key, unmapped = CLEAN_TABLES[name]
-    if unmapped is None:
-        return publish(store, name, rows, key)
-    return publish(
-        store,
-        name,
-        rows,
-        key,
-        account_count="count(DISTINCT account_id)",
-        unmapped_rows=f"count_if({unmapped} = 1)",
-    )
+
+def no_clean_events(spark: SparkSession) -> DataFrame:
+    """The columns of the clean events, without rows."""
+    nothing = literal_table(spark, STAGE_TABLES["stage_product_events"], [])
+    return events.clean_keyed_events(events.keyed_by_source(nothing))
 
 
 def build_clean_layer(
-    stage: Tables, store: Store, as_of: datetime, with_events: bool = True
-) -> dict[str, Published]:
-    """Replace the clean tables, each after those it is checked against, and the quarantines."""
-    warehouse, staged_events = Warehouse(stage, as_of), stage["stage_product_events"]
-    built: dict[str, Published] = {}
+    warehouse: Warehouse, store: Store, with_events: bool = True
+) -> dict[str, DataFrame]:
+    """Replace the clean tables one after the other, the long event history last.
+
+    The quarantines depend on none of them and are written meanwhile.
+    """
+    stage, built = warehouse.tables, {}
     recipes = {
         "clean_geography": lambda: warehouse.clean_geography,
         "clean_accounts": lambda: cleaning.clean_accounts(
-            warehouse.current_accounts, built["clean_geography"].rows
+            warehouse.current_accounts, built["clean_geography"]
         ),
-        "clean_users": lambda: cleaning.clean_users(warehouse.users, built["clean_accounts"].rows),
+        "clean_users": lambda: cleaning.clean_users(warehouse.users, built["clean_accounts"]),
         "clean_deals": lambda: cleaning.clean_deals(
-            warehouse.deals, stage["currency_rates"], built["clean_accounts"].rows
+            warehouse.deals, stage["currency_rates"], built["clean_accounts"]
         ),
-        CLEAN_EVENTS: lambda: events.clean_product_events(staged_events),
     }
 
-    def build(name: str) -> None:
-        built[name] = _publish_clean(store, name, recipes[name]())
+    def build(name: str) -> DataFrame:
+        if name == CLEAN_EVENTS:
+            return write_clean_events(warehouse, store)
+        return publish(store, name, recipes[name](), CLEAN_TABLES[name][0])
+
+    def build_in_order() -> None:
+        for name in CLEAN_TABLES if with_events else recipes:
+            built[name] = run_step(name, partial(build, name))
 
     def quarantine(feed: str) -> None:
         rejects = cleaning.snapshot_rejects(stage[STAGE_PREFIX + feed], SNAPSHOT_KEYS[feed])
         store.replace(f"quarantine_{feed}", rejects)
 
-    def set_repeats_aside() -> None:
-        for name, rows in write_repeated_events(staged_events, store).items():
-            built[name] = Published(rows, {})
-
-    for name in ("clean_geography", "clean_accounts"):
-        run_step(name, partial(build, name))
-    steps = {name: partial(build, name) for name in ("clean_users", "clean_deals")}
-    steps |= {f"quarantine_{feed}": partial(quarantine, feed) for feed in SNAPSHOT_KEYS}
-    if with_events:
-        steps |= {CLEAN_EVENTS: partial(build, CLEAN_EVENTS), "repeated_events": set_repeats_aside}
-    run_steps(store.spark, steps)
+    quarantines = {f"quarantine_{feed}": partial(quarantine, feed) for feed in SNAPSHOT_KEYS}
+    run_steps(store.spark, {"clean_tables": build_in_order, **quarantines})
     return built
 
 
+def _unmapped_rows(name: str) -> dict[str, str]:
+    flag = CLEAN_TABLES[name][1]
+    return {"unmapped_rows": f"count_if({flag} = 1)" if flag else "bigint(NULL)"}
+
+
 def refresh_transform_layer(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -119,6 +112,5 @@ def refresh_transform_layer(
     with logged_layer(store, LAYER, as_of):
         check_inputs(given)
         stage = run_step("open_inputs", lambda: current_inputs(given, store))
-        built = build_clean_layer(stage, store, as_of)
-    figures = dict.fromkeys(("row_count", "account_count", "unmapped_rows"), "bigint")
-    return layer_report(spark, {name: built[name] for name in CLEAN_TABLES}, figures)
+        built = build_clean_layer(Warehouse(stage, as_of), store)
+    return layer_report(built, _unmapped_rows)

@@ -1,26 +1,45 @@
 """Jobs that each replace one table derived from the event log."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.plans.nightly import published_tables
 from funnelhouse.plans.steps import output_store, write_table
 from funnelhouse.warehouse import activation, usage
 from funnelhouse.warehouse.model import Warehouse
 
 
-def _replace(name: str, rows: DataFrame, output: str | None) -> DataFrame:
-    return write_table(output_store(rows.sparkSession, output, name), name, lambda: rows)
+def _replace(
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    name: str,
+    report: Callable[[Warehouse], DataFrame],
+) -> DataFrame:
+    """Store a report on the input folder together with all that has been loaded under `output`."""
+    store = output_store(spark, output, name)
+    return write_table(
+        store, name, lambda: report(Warehouse(published_tables(spark, folder, store.root)))
+    )
 
 
 def daily_user_usage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each user's core-value and surface events per day."""
-    rows = usage.daily_user_usage(Warehouse.read(spark, folder).activity)
-    return _replace("daily_user_usage", rows, output)
+
+    def report(warehouse: Warehouse) -> DataFrame:
+        return usage.daily_user_usage(warehouse.activity)
+
+    return _replace(spark, folder, output, "daily_user_usage", report)
 
 
 def weekly_account_usage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each account's usage per week, with the share of users who got core value."""
-    rows = usage.weekly_account_usage(Warehouse.read(spark, folder).activity)
-    return _replace("weekly_account_usage", rows, output)
+
+    def report(warehouse: Warehouse) -> DataFrame:
+        return usage.weekly_account_usage(warehouse.activity)
+
+    return _replace(spark, folder, output, "weekly_account_usage", report)
 
 
 def two_signal_activation(
@@ -30,8 +49,10 @@ def two_signal_activation(
     days: int = activation.SIGNUP_WINDOW_DAYS,
 ) -> DataFrame:
     """Store which accounts both worked on a deal and created one within `days` of signing up."""
-    warehouse = Warehouse.read(spark, folder)
-    rows = activation.two_signal_activation(
-        warehouse.current_accounts, warehouse.activity, warehouse.deals, days
-    )
-    return _replace("two_signal_activation", rows, output)
+
+    def report(warehouse: Warehouse) -> DataFrame:
+        return activation.two_signal_activation(
+            warehouse.current_accounts, warehouse.activity, warehouse.deals, days
+        )
+
+    return _replace(spark, folder, output, "two_signal_activation", report)

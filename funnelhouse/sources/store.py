@@ -20,11 +20,14 @@ _REPLACE_OPTIONS = {
 }
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rows are gathered by their partition first, or each task would leave a small file in all."""
+def _writer(df: DataFrame, partition_by: Sequence[str], gather: bool) -> DataFrameWriter:
+    """Rows are gathered by their partition first, or each task would leave a small file in all.
+
+    That shuffle isn't worth it for a handful of partitions, so `gather` can turn it off.
+    """
     if not partition_by:
         return df.write
-    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    return (df.hint("rebalance", *partition_by) if gather else df).write.partitionBy(*partition_by)
 
 
 class Store:
@@ -54,10 +57,13 @@ class Store:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), gather: bool = True
+    ) -> DataFrame:
         """Replace a table whole, and return it as it was written."""
         self._require_own_folder(name)
-        _writer(df, partition_by).options(**_REPLACE_OPTIONS).parquet(self.path(name), "overwrite")
+        writer = _writer(df, partition_by, gather).options(**_REPLACE_OPTIONS)
+        writer.parquet(self.path(name), "overwrite")
         written = self.read(name, df.schema)
         return written.selectExpr(*map(column, df.columns)) if partition_by else written
 
@@ -66,9 +72,11 @@ class Store:
         self._require_own_folder(name)
         csv_writer(df).mode("overwrite").options(**_REPLACE_OPTIONS).save(self.path(name))
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), gather: bool = True
+    ) -> None:
         """Add rows to a table."""
-        _writer(df, partition_by).parquet(self.path(name), "append")
+        _writer(df, partition_by, gather).parquet(self.path(name), "append")
 
     def replace_part(self, name: str, key: str, number: int, df: DataFrame) -> DataFrame:
         """Replace the one partition of a table whose `key` is `number`, even by no rows.

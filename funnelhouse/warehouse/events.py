@@ -5,19 +5,31 @@ repeats can't change. `event_activity` counts each event once and shuffles only
 reports use. `clean_product_events` and `fact_product_events` are the full tables, with ids.
 """
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame
 
 from funnelhouse.functions.dates import date_key, date_of_key, iso_week_label, month_key
-from funnelhouse.functions.logic import flag, one_of, or_default, translate
+from funnelhouse.functions.logic import band, flag, literal, one_of, or_default, translate
 from funnelhouse.functions.text import is_absent, tidy, tidy_lower, tidy_upper
-from funnelhouse.operators.dedupe import first_per_key, row_digest, with_surrogate_key
+from funnelhouse.operators.dedupe import first_per_key, mark_first, row_digest, with_surrogate_key
 from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.sources.schemas import FEEDS
-from funnelhouse.warehouse.vocabulary import AUTH_NAMES, LOGIN, TYPE_BY_SPELLING, UNMAPPED
+from funnelhouse.warehouse.vocabulary import (
+    AUTH_NAMES,
+    LOGIN,
+    TYPE_BY_SPELLING,
+    UNMAPPED,
+    Spellings,
+)
 
 SURROGATE_PREFIX = "SYS-"
 UNKNOWN_COUNTRY = "ZZ"
 
+# What the fact does with a clean event: it keeps it, or leaves it out for one of two reasons.
+FACT_STATUS = "fact_status"
+KEPT, REPEATED, UNDATED = "kept", "duplicate_key", "missing_date"
+
 IS_REAL_EVENT = "(is_test_event IS NULL OR is_test_event = 0)"
 IS_DATED = "(event_date IS NOT NULL OR event_timestamp IS NOT NULL)"
 IS_CORE = "is_core_event = 1"
@@ -105,12 +117,19 @@ def dated_events(stage: DataFrame) -> DataFrame:
     return stage.where(f"{IS_REAL_EVENT} AND {IS_DATED}")
 
 
-def with_canonical_names(events: DataFrame) -> DataFrame:
+def staged_since(stage: DataFrame, day: date) -> DataFrame:
+    """The staged rows whose clean date is `day` or later, by a condition that reaches the scan."""
+    start = literal(datetime.combine(day, time()))
+    by_time = f"event_date IS NULL AND event_timestamp >= {start}"
+    return stage.where(f"event_date >= {start} OR ({by_time})")
+
+
+def with_canonical_names(events: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """Classify event_name_raw. An unlisted spelling is lower-cased, but is never a core event."""
     raw = "event_name_raw"
-    names = {spelling: kind.name for spelling, kind in TYPE_BY_SPELLING.items()}
-    categories = {spelling: kind.category for spelling, kind in TYPE_BY_SPELLING.items()}
-    core = [spelling for spelling, kind in TYPE_BY_SPELLING.items() if kind.is_core]
+    names = {spelling: kind.name for spelling, kind in spellings.items()}
+    categories = {spelling: kind.category for spelling, kind in spellings.items()}
+    core = [spelling for spelling, kind in spellings.items() if kind.is_core]
     return derive(
         events,
         event_name_canonical=f"coalesce({translate(raw, names)}, lower({raw}))",
@@ -121,11 +140,11 @@ def with_canonical_names(events: DataFrame) -> DataFrame:
     )
 
 
-def event_name_mapping(stage: DataFrame) -> DataFrame:
+def event_name_mapping(stage: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """Every event name in use, how it is classified, and the number of rows that carry it."""
     names = derive(real_events(stage), event_name_raw=tidy("event_name"))
     counted = summarise(names, ["event_name_raw"], event_count="count(*)")
-    return with_canonical_names(counted).selectExpr(
+    return with_canonical_names(counted, spellings).selectExpr(
         "event_name_raw",
         "event_name_canonical",
         "feature_category",
@@ -135,7 +154,7 @@ def event_name_mapping(stage: DataFrame) -> DataFrame:
     )
 
 
-def normalise_events(staged: DataFrame) -> DataFrame:
+def normalise_events(staged: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """Clean staged rows one by one. The sender's date wins over the day of the timestamp."""
     tidied = derive(
         staged,
@@ -148,7 +167,7 @@ def normalise_events(staged: DataFrame) -> DataFrame:
         is_deal_unlinked=flag(is_absent("deal_id")),
     )
     return derive(
-        with_canonical_names(tidied),
+        with_canonical_names(tidied, spellings),
         iso_week=iso_week_label("event_date"),
         event_year_month=month_key("event_date"),
     )
@@ -164,16 +183,29 @@ def keyed_by_content(staged: DataFrame) -> DataFrame:
     return with_surrogate_key(staged.where(f"{SOURCE_ID} IS NULL"), "event_key", SURROGATE_PREFIX)
 
 
-def clean_keyed_events(keyed: DataFrame, *keep: str) -> DataFrame:
+def clean_keyed_events(
+    keyed: DataFrame, *keep: str, spellings: Spellings = TYPE_BY_SPELLING
+) -> DataFrame:
     """Turn staged rows that have an `event_key` into rows of the clean table."""
-    cleaned = derive(normalise_events(keyed), event_id="event_key")
+    cleaned = derive(normalise_events(keyed, spellings), event_id="event_key")
     return cleaned.selectExpr(*CLEAN_EVENT_COLUMNS, *keep)
 
 
-def clean_product_events(stage: DataFrame) -> DataFrame:
+def clean_product_events(stage: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """The whole log without tests. Repeated deliveries stay; rows with an id aren't shuffled."""
     real = real_events(stage)
-    return clean_keyed_events(stack([keyed_by_source(real), keyed_by_content(real)]))
+    keyed = stack([keyed_by_source(real), keyed_by_content(real)])
+    return clean_keyed_events(keyed, spellings=spellings)
+
+
+def judged_events(stage: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
+    """The clean events with their `FACT_STATUS`, which only the rows as sent can decide."""
+    real = real_events(stage)
+    order = [f"NOT {IS_DATED}", "batch_id"]
+    deliveries = mark_first(keyed_by_source(real), ["event_key"], order, "is_first")
+    status = band({UNDATED: f"NOT {IS_DATED}", REPEATED: "NOT is_first"}, otherwise=KEPT)
+    keyed = derive(stack([deliveries, keyed_by_content(real)]), **{FACT_STATUS: status})
+    return clean_keyed_events(keyed, FACT_STATUS, spellings=spellings)
 
 
 def first_deliveries(keyed: DataFrame) -> DataFrame:
@@ -181,11 +213,6 @@ def first_deliveries(keyed: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["event_key"], ["batch_id"])
 
 
-def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """The values of `event_key` that more than one row carries, with their `deliveries`."""
-    return summarise(keyed, ["event_key"], deliveries="count(*)").where("deliveries > 1")
-
-
 def _with_fact_keys(events: DataFrame) -> DataFrame:
     catch_alls = {"event_name_canonical": UNMAPPED.name, "country_code": UNKNOWN_COUNTRY}
     return derive(
@@ -200,14 +227,16 @@ def as_fact_rows(clean: DataFrame, *keep: str) -> DataFrame:
     return derive(_with_fact_keys(clean), event_count="1").selectExpr(*FACT_EVENT_COLUMNS, *keep)
 
 
-def fact_product_events(stage: DataFrame) -> DataFrame:
+def fact_product_events(stage: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """One dated row per event: the first delivery of each id, and every row without an id."""
     dated = dated_events(stage)
     unique = stack([first_deliveries(keyed_by_source(dated)), keyed_by_content(dated)])
-    return as_fact_rows(clean_keyed_events(unique))
+    return as_fact_rows(clean_keyed_events(unique, spellings=spellings))
 
 
-def event_activity(stage: DataFrame, through: str = "event_date") -> DataFrame:
+def event_activity(
+    stage: DataFrame, through: str = "event_date", spellings: Spellings = TYPE_BY_SPELLING
+) -> DataFrame:
     """The event fact for aggregation: without ids, and with the staged columns up to `through`.
 
     Deliveries are compared column by column, so those after `through` can't change the result
@@ -222,7 +251,7 @@ def event_activity(stage: DataFrame, through: str = "event_date") -> DataFrame:
     )
     first = summarise(deliveries, ["event_key"], kept="min(delivery)", copies="count(*)")
     counted = first.selectExpr("kept.*", "IF(startswith(event_key, ' '), copies, 1) AS event_count")
-    return _with_fact_keys(normalise_events(counted))
+    return _with_fact_keys(normalise_events(counted, spellings))
 
 
 def stored_activity(fact: DataFrame) -> DataFrame:

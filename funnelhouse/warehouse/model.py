@@ -1,14 +1,17 @@
 """How the warehouse's tables derive from one another."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.functions.logic import literal
 from funnelhouse.sources.tables import Source, Tables, open_tables
 from funnelhouse.warehouse import activation, cleaning, events, rates, star
+from funnelhouse.warehouse.spellings import ALIAS_TABLE, with_aliases
+from funnelhouse.warehouse.vocabulary import TYPE_BY_SPELLING, Spellings
 
 # The reporting instant for callers that name none. No result depends on the wall clock.
 DEFAULT_AS_OF = datetime(2026, 5, 20, 3)
@@ -92,12 +95,33 @@ class Warehouse:
     def fact_deals(self) -> DataFrame:
         return star.fact_deals(self.priced_deals)
 
+    @cached_property
+    def spellings(self) -> Spellings:
+        """The built-in event spellings, and those of the alias table if there is one."""
+        if ALIAS_TABLE in self.tables:
+            return with_aliases(TYPE_BY_SPELLING, self.tables[ALIAS_TABLE])
+        return TYPE_BY_SPELLING
+
     @cached_property
     def events(self) -> DataFrame:
         """Clean events, repeats included and ids not filled in. Costs no shuffle."""
         if "clean_product_events" in self.tables:
             return self.tables["clean_product_events"]
-        return events.normalise_events(events.real_events(self.tables["stage_product_events"]))
+        real = events.real_events(self.tables["stage_product_events"])
+        return events.normalise_events(real, self.spellings)
+
+    def events_since(self, day: date) -> DataFrame:
+        """The `events` from a day on. Earlier ones are skipped in the scan."""
+        if "clean_product_events" in self.tables:
+            return self.events.where(f"event_date >= {literal(day)}")
+        recent = events.staged_since(self.tables["stage_product_events"], day)
+        return events.normalise_events(events.real_events(recent), self.spellings)
+
+    @cached_property
+    def fact_product_events(self) -> DataFrame:
+        if "fact_product_events" in self.tables:
+            return self.tables["fact_product_events"]
+        return events.fact_product_events(self.tables["stage_product_events"], self.spellings)
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -108,7 +132,8 @@ class Warehouse:
         """The event fact with at least the staged columns up to the named one."""
         if "fact_product_events" in self.tables:
             return events.stored_activity(self.tables["fact_product_events"])
-        return events.event_activity(self.tables["stage_product_events"], last_column)
+        staged = self.tables["stage_product_events"]
+        return events.event_activity(staged, last_column, self.spellings)
 
     @cached_property
     def account_health(self) -> DataFrame:
@@ -123,10 +148,9 @@ class Warehouse:
 
     @cached_property
     def flagged_tables(self) -> dict[str, DataFrame]:
-        """The clean tables that carry quality flags, by name."""
+        """The clean snapshot tables that carry quality flags, by name."""
         return {
             "clean_accounts": self.clean_accounts,
             "clean_users": self.clean_users,
             "clean_deals": self.clean_deals,
-            "clean_product_events": self.events,
         }

@@ -1,6 +1,6 @@
 """Data quality of the warehouse: inventory, broken constraints and flag rates."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +11,15 @@ from funnelhouse.operators.dedupe import latest_batch
 from funnelhouse.operators.keys import key_violations
 from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.operators.reshape import melt
-from funnelhouse.warehouse.events import IS_DATED, IS_REAL_EVENT, SOURCE_ID, real_events
+from funnelhouse.warehouse.events import (
+    IS_DATED,
+    IS_REAL_EVENT,
+    SOURCE_ID,
+    normalise_events,
+    real_events,
+)
 from funnelhouse.warehouse.rates import conflicting_rates
+from funnelhouse.warehouse.vocabulary import Spellings
 
 # The flags of each clean table whose rates are watched.
 MONITORED_FLAGS = {
@@ -29,13 +36,8 @@ MONITORED_FLAGS = {
         "is_account_unmapped",
         "is_currency_unmapped",
     ),
-    "clean_product_events": (
-        "is_anonymous_event",
-        "is_account_missing",
-        "is_deal_unlinked",
-        "is_event_unmapped",
-    ),
 }
+EVENT_FLAGS = ("is_anonymous_event", "is_account_missing", "is_deal_unlinked", "is_event_unmapped")
 
 # Defects that cleaning removes or repairs, and that must so be counted on the staged events.
 STAGED_EVENT_CHECKS = {
@@ -112,24 +114,47 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _check_rates(df: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    counts = {name: f"count_if({condition})" for name, condition in checks.items()}
-    per_batch = summarise(df, ["batch_id"], row_count="count(*)", **counts)
-    per_check = melt(per_batch, "check_name", "flagged_rows", {name: name for name in checks})
+def event_checks(staged: DataFrame, spellings: Spellings, by: Sequence[str] = ()) -> DataFrame:
+    """Per batch and clean `by` columns, the counts of all checks on events, from one scan."""
+    checked = normalise_events(derive(staged, **STAGED_EVENT_CHECKS), spellings)
+    return summarise(
+        checked,
+        ["batch_id", *by],
+        staged_rows="count(*)",
+        clean_rows=f"count_if({IS_REAL_EVENT})",
+        **{name: f"count_if({name})" for name in STAGED_EVENT_CHECKS},
+        **{name: f"count_if({IS_REAL_EVENT} AND {name} = 1)" for name in EVENT_FLAGS},
+    )
+
+
+def _check_rates(per_batch: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """`checks` gives for each count column its table, and the column with that table's rows."""
+    cases = {
+        name: f"struct('{table}' AS table_name, {rows} AS row_count, {name} AS flagged_rows)"
+        for name, (table, rows) in checks.items()
+    }
+    per_check = melt(per_batch, "check_name", "counts", cases).where("counts.row_count > 0")
     return per_check.selectExpr(
+        "counts.table_name",
         "batch_id",
         "check_name",
-        "row_count",
-        "flagged_rows",
-        f"{percent('flagged_rows', 'row_count')} AS flagged_rate",
+        "counts.row_count",
+        "counts.flagged_rows",
+        f"{percent('counts.flagged_rows', 'counts.row_count')} AS flagged_rate",
     )
 
 
-def quality_monitor(clean: Mapping[str, DataFrame], staged_events: DataFrame) -> DataFrame:
-    """Per table, batch and check: how many rows are flagged, and their share."""
-    reports = {
-        table: _check_rates(clean[table], {name: f"{name} = 1" for name in flags})
-        for table, flags in MONITORED_FLAGS.items()
-    }
-    reports["stage_product_events"] = _check_rates(staged_events, STAGED_EVENT_CHECKS)
-    return _by_table(reports)
+def quality_monitor(clean: Mapping[str, DataFrame], checked_events: DataFrame) -> DataFrame:
+    """Per table, batch and check: how many rows are flagged, and their share.
+
+    `checked_events` are the counts of `event_checks`.
+    """
+    reports = []
+    for table, flags in MONITORED_FLAGS.items():
+        counts = {name: f"count_if({name} = 1)" for name in flags}
+        per_batch = summarise(clean[table], ["batch_id"], rows="count(*)", **counts)
+        reports.append(_check_rates(per_batch, dict.fromkeys(flags, (table, "rows"))))
+    checks = dict.fromkeys(EVENT_FLAGS, ("clean_product_events", "clean_rows"))
+    checks |= dict.fromkeys(STAGED_EVENT_CHECKS, ("stage_product_events", "staged_rows"))
+    sums = {name: f"sum({name})" for name in ("staged_rows", "clean_rows", *checks)}
+    return stack([*reports, _check_rates(summarise(checked_events, ["batch_id"], **sums), checks)])

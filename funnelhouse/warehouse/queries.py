@@ -1,5 +1,6 @@
 """The warehouse's tables and quality reports, computed straight from the stage tables."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,19 @@ from funnelhouse.sources.schemas import STAGE_PREFIX
 from funnelhouse.sources.tables import InputFolder, Source, open_tables
 from funnelhouse.warehouse import activation, calendars, events, quality, rates, star, usage
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
+from funnelhouse.warehouse.vocabulary import Spellings
 
 
 def _staged_events(spark: SparkSession, source: Source) -> DataFrame:
     return open_tables(spark, source)["stage_product_events"]
 
 
+def _from_staged_events(
+    spark: SparkSession, source: Source, report: Callable[[DataFrame, Spellings], DataFrame]
+) -> DataFrame:
+    return report(_staged_events(spark, source), Warehouse.read(spark, source).spellings)
+
+
 def _stage_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     tables = open_tables(spark, source)
     read = tables.as_stored if isinstance(tables, InputFolder) else tables.get
@@ -45,12 +53,12 @@ def clean_deals(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_A
 
 def clean_product_events(spark: SparkSession, source: Source) -> DataFrame:
     """The event log without tests, with ids, dates, canonical names and quality flags."""
-    return events.clean_product_events(_staged_events(spark, source))
+    return _from_staged_events(spark, source, events.clean_product_events)
 
 
 def event_name_mapping(spark: SparkSession, source: Source) -> DataFrame:
     """Every event name in use and its volume, to find the spellings that still need mapping."""
-    return events.event_name_mapping(_staged_events(spark, source))
+    return _from_staged_events(spark, source, events.event_name_mapping)
 
 
 def deals_at_historic_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,7 +84,7 @@ def fact_deals(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS
 
 def fact_product_events(spark: SparkSession, source: Source) -> DataFrame:
     """The event fact: each dated event once, however often it was delivered."""
-    return events.fact_product_events(_staged_events(spark, source))
+    return _from_staged_events(spark, source, events.fact_product_events)
 
 
 def account_milestones(
@@ -109,7 +117,8 @@ def fact_account_activation(
 
 def event_type_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The event type dimension, with the events, accounts and users of each type."""
-    return usage.event_type_usage(Warehouse.read(spark, source).activity)
+    warehouse = Warehouse.read(spark, source)
+    return usage.event_type_usage(warehouse.activity, warehouse.spellings)
 
 
 def calendar_daily_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -151,8 +160,8 @@ def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
 def quality_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Rates of missing and unmapped values, and of test events, per table and batch."""
     warehouse = Warehouse.read(spark, source)
-    staged_events = warehouse.tables["stage_product_events"]
-    return quality.quality_monitor(warehouse.flagged_tables, staged_events)
+    checked = quality.event_checks(warehouse.tables["stage_product_events"], warehouse.spellings)
+    return quality.quality_monitor(warehouse.flagged_tables, checked)
 
 
 def star_relationship_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,7 +170,7 @@ def star_relationship_check(spark: SparkSession, source: Source) -> DataFrame:
     # Only keys are checked, so each table is stood in for by the leanest view with its keys.
     tables = {
         "dim_date": calendars.dim_date(spark),
-        "dim_event_type": star.dim_event_type(spark),
+        "dim_event_type": star.dim_event_type(spark, warehouse.spellings),
         "dim_geography": star.dim_geography(warehouse.clean_geography),
         "dim_account": warehouse.accounts,
         "dim_user": warehouse.users,

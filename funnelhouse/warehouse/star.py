@@ -17,7 +17,13 @@ from funnelhouse.operators.relational import derive, literal_table, stack
 from funnelhouse.operators.reshape import UNKNOWN
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.warehouse.events import UNKNOWN_COUNTRY
-from funnelhouse.warehouse.vocabulary import EVENT_TYPES, LOGIN, SHORT_CATEGORIES, UNMAPPED
+from funnelhouse.warehouse.vocabulary import (
+    LOGIN,
+    SHORT_CATEGORIES,
+    TYPE_BY_SPELLING,
+    UNMAPPED,
+    Spellings,
+)
 
 UNKNOWN_ACCOUNT = "UNKNOWN"
 CHURNED_STATUSES = ("churned", "cancelled")
@@ -107,7 +113,7 @@ FACT_DEAL_COLUMNS = (
 )
 
 
-def dim_event_type(spark: SparkSession) -> DataFrame:
+def dim_event_type(spark: SparkSession, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """The tracked event types, and one row for everything else."""
     schema = {
         "event_name_canonical": "string",
@@ -126,7 +132,7 @@ def dim_event_type(spark: SparkSession) -> DataFrame:
             "Unmapped Event" if kind is UNMAPPED else kind.name.replace("_", " ").title(),
             kind.sort_order,
         )
-        for kind in (*EVENT_TYPES, UNMAPPED)
+        for kind in (*dict.fromkeys(spellings.values()), UNMAPPED)
     ]
     return literal_table(spark, schema, rows)
 

@@ -6,8 +6,9 @@ The functions take the event fact as `event_activity` or `stored_activity` give
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from funnelhouse.functions.dates import week_start
+from funnelhouse.functions.dates import month_key, week_start
 from funnelhouse.functions.logic import flag, literal, one_of, only_if
 from funnelhouse.functions.numbers import ratio
 from funnelhouse.operators.joins import attach, densify
@@ -15,7 +16,7 @@ from funnelhouse.operators.relational import derive, scalar, stack, summarise
 from funnelhouse.operators.reshape import melt
 from funnelhouse.warehouse.calendars import PERIODS
 from funnelhouse.warehouse.star import dim_event_type
-from funnelhouse.warehouse.vocabulary import EVENT_TYPES, UNMAPPED
+from funnelhouse.warehouse.vocabulary import TYPE_BY_SPELLING, UNMAPPED, Spellings
 
 ALL_EVENTS = "sum(event_count)"
 CORE_EVENTS = "sum(event_count * is_core_event)"
@@ -57,10 +58,10 @@ def weekly_account_usage(events: DataFrame) -> DataFrame:
     return derive(totals, value_user_ratio=ratio("value_users", "active_users"))
 
 
-def event_type_usage(events: DataFrame) -> DataFrame:
+def event_type_usage(events: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """The event type dimension with each type's use. Names it doesn't list count as unmapped."""
     key = "event_name_canonical"
-    listed = one_of(key, [kind.name for kind in EVENT_TYPES])
+    listed = one_of(key, sorted({kind.name for kind in spellings.values()}))
     typed = derive(events, **{key: f"IF({listed}, {key}, '{UNMAPPED.name}')"})
     # Spark copies every row for each distinct count, so those run on the users' sums.
     counts = summarise(
@@ -70,7 +71,7 @@ def event_type_usage(events: DataFrame) -> DataFrame:
         account_count="count(DISTINCT account_id)",
         user_count="count(DISTINCT user_id)",
     )
-    return densify(dim_event_type(events.sparkSession), counts, [key])
+    return densify(dim_event_type(events.sparkSession, spellings), counts, [key])
 
 
 def daily_activity(
@@ -113,8 +114,10 @@ def _sums_per_period(
 def period_totals(periods: DataFrame, events: DataFrame, deals: DataFrame) -> DataFrame:
     """Usage and new deals in each reporting period. A row counts in every period that holds it."""
     period = ["period_name"]
+    # The stored fact is partitioned by month, so its older months aren't read.
+    first_month = scalar(periods, month_key("min(first_date)"))
     per_user = _sums_per_period(
-        events,
+        events.where(F.col("event_year_month") >= first_month),
         periods,
         "event_date",
         ["account_id", "user_id"],

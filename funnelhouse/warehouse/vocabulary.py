@@ -1,5 +1,6 @@
 """The product's event types, and the spellings under which senders report them."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 
@@ -13,6 +14,9 @@ class EventType(NamedTuple):
     other_spellings: tuple[str, ...] = ()
 
 
+# The event type that each exact spelling stands for.
+Spellings = Mapping[str, EventType]
+
 LOGIN = "login"
 DEAL_CATEGORY = "Pipeline Management"
 AUTOMATION_CATEGORY = "Workflow Automation"

@@ -8,7 +8,7 @@ from funnelhouse.definitions import defined_names, definition
 from funnelhouse.kpis import queries as kpis
 from funnelhouse.onboarding import queries as onboarding
 from funnelhouse.operators import joins
-from funnelhouse.plans import load, merges, onboarding_reports, usage_tables
+from funnelhouse.plans import load, merges, onboarding_reports, remap, usage_tables
 from funnelhouse.warehouse import queries as warehouse
 from tests.compare import assert_matches_definition
 
@@ -22,6 +22,7 @@ QUERIES = {
     "stage_account_extract": load.stage_account_extract,
     "load_log": load.load_extracts,
     "deal_changes": merges.merge_deal_snapshot,
+    "remapped_values": remap.remap_unknown_keys,
     "kyc_table_audit": onboarding_reports.table_audit,
 }
 

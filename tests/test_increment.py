@@ -5,25 +5,25 @@ from pathlib import Path
 
 import pytest
 
+from funnelhouse.definitions import definition
 from funnelhouse.plans import analytics, increment, inputs, load, nightly, steps, transform
 from funnelhouse.plans.increment import EVENT_TABLES
 from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import star
-from tests.compare import assert_matches_sql, masked
+from tests.compare import assert_matches_sql, assert_same_rows, connect, masked
 from tests.nights import fail, file_stamps, tonight
 
 
 @pytest.fixture(scope="module")
 def extended(spark, awkward, tmp_path_factory):
-    """Yesterday's warehouse with tonight added to it, and the files that its event tables had."""
+    """Yesterday's warehouse with tonight added, its event tables' old files, and the report."""
     store = Store(spark, tmp_path_factory.mktemp("increment"))
     transform.refresh_transform_layer(spark, awkward, store.root)
     analytics.refresh_analytics_layer(spark, awkward, store.root)
     yesterday = {name: file_stamps(store.path(name)) for name in EVENT_TABLES}
-    nightly.nightly_warehouse_run(spark, awkward, store.root, incremental=True)
-    return store, yesterday
+    return store, yesterday, nightly.incremental_warehouse_run(spark, awkward, store.root).collect()
 
 
 @pytest.fixture
@@ -42,15 +42,29 @@ def test_every_table_is_as_a_rebuild_would_leave_it(extended, loaded_db, name):
 
 
 def test_the_event_tables_only_gain_files_and_reports_read_them(spark, awkward, extended):
-    store, yesterday = extended
+    store, yesterday, _ = extended
     for name in EVENT_TABLES:
         assert yesterday[name].items() < file_stamps(store.path(name)).items()
     assert analytics.EVENT_FACT in nightly.published_tables(spark, awkward, store.root)
 
 
-def test_a_second_run_adds_nothing(spark, awkward, own_copy):
+def test_the_report_compares_each_account_with_yesterday(awkward, extended, loaded_db):
+    columns = "account_id, (total_event_count, health_band)"
+    sql = f"SELECT {columns} FROM ({definition('fact_account_activation')})"
+    yesterday = dict(connect(awkward).execute(sql).fetchall())
+    sql = f"SELECT account_id, count(*) FROM ({tonight('first_event_deliveries')})"
+    added = dict(loaded_db.execute(f"{sql} WHERE batch_id = 10 GROUP BY 1").fetchall())
+    assert any(row.new_events for row in extended[2])
+    for row in extended[2]:
+        assert row.new_events == added.get(row.account_id, 0)
+        previous = yesterday.get(row.account_id, (None, None))
+        assert (row.previous_event_count, row.previous_health_band) == previous
+
+
+def test_a_second_run_adds_nothing(spark, awkward, extended, own_copy):
     before = [own_copy.read(name).count() for name in EVENT_TABLES]
-    nightly.nightly_warehouse_run(spark, awkward, own_copy.root, incremental=True)
+    again = nightly.incremental_warehouse_run(spark, awkward, own_copy.root)
+    assert_same_rows(again.collect(), extended[2])
     assert steps.latest_run(own_copy, analytics.LAYER, increment.LAYER).layer == increment.LAYER
     assert [own_copy.read(name).count() for name in EVENT_TABLES] == before
 

@@ -9,8 +9,9 @@ from funnelhouse import cli
 from funnelhouse.definitions import definition, self_contained
 from funnelhouse.kpis import dashboard
 from funnelhouse.operators.relational import literal_table
-from funnelhouse.plans import merges, onboarding_reports
+from funnelhouse.plans import merges, onboarding_reports, usage_tables
 from funnelhouse.plans.dashboard import TABLE_PREFIX, dashboard_extracts
+from funnelhouse.plans.load import stored_load_log
 from funnelhouse.plans.nightly import published_tables
 from funnelhouse.plans.steps import StepFailed, latest_run
 from funnelhouse.sources.schemas import FEEDS, ONBOARDING_TABLES
@@ -122,6 +123,7 @@ def extracts(spark, awkward, tmp_path_factory):
         ("trial_conversion_rate", "cohort_month", "trial_conversion", "conversion_rate"),
         ("monthly_churn_rate", "segment month_label", "monthly_churn", "churn_rate"),
         ("active_users", "country_code iso_week", "weekly_active_users", "active_users"),
+        ("account_growth_rate", "segment cohort_month", "new_account_growth", "growth_rate"),
         ("win_rate", "acquisition_channel", "deal_performance", "win_rate"),
         ("average_deal_value", "country_code", "deal_performance", "average_deal_value"),
         ("mean_days_to_close", "segment", "deal_velocity", "mean_days"),
@@ -168,6 +170,98 @@ def test_extracts_answer_a_filtered_combination_of_slicers(extracts, awkward, kp
     assert_same_rows(answers, connect(awkward).execute(sql).fetchall())
 
 
+def overall(value, report, slicer="segment"):
+    return f"{value} FROM {report} WHERE slice_by = '{slicer}'"
+
+
+# Each KPI without any slicer, from the definitions of the reports and tables.
+OVERALL = {
+    "new_accounts": "count(*) FROM dim_account",
+    "account_growth_rate": overall(
+        "100 * sum(new_accounts - prior_accounts) / sum(prior_accounts)", "new_account_growth"
+    ),
+    "active_accounts": "count_if(account_status = 'active') FROM dim_account",
+    "trial_conversion_rate": overall(
+        "weighted_avg(conversion_rate, trials_started)", "trial_conversion"
+    ),
+    "monthly_churn_rate": overall("weighted_avg(churn_rate, active_at_start)", "monthly_churn"),
+    "trial_activation_rate": "100 * count_if(hours_taken <= 168) / count(*) FROM trial_accounts",
+    "median_hours_to_core_action": "median(round(hours_taken, 1)) FROM trial_accounts "
+    "WHERE hours_taken <= 168",
+    **{
+        f"{step}_step_rate": f"completion_rate FROM activation_funnel WHERE step_name = '{step}'"
+        for step in dashboard.ACTIVATION_STEPS
+    },
+    "active_users": "count(DISTINCT user_id) FROM clean_product_events WHERE account_id NOT NULL "
+    "AND event_date NOT NULL AND event_name_canonical IS DISTINCT FROM 'login'",
+    **{
+        f"{name}_adoption_rate": overall(
+            "weighted_avg(adoption_rate, active_accounts)",
+            f"(FROM feature_adoption WHERE feature = '{name}')",
+        )
+        for name in dashboard.FEATURE_FLAGS
+    },
+    "retention_rate": "weighted_avg(retention_rate, cohort_size) FROM cohort_retention",
+    "multi_feature_rate": "weighted_avg(multi_feature_rate, account_count) "
+    "FROM multi_feature_adoption",
+    "admin_engagement_rate": "weighted_avg(engagement_rate, admin_count) FROM admin_engagement",
+    "core_event_share": "100 * avg(is_core_event) FROM fact_product_events",
+    "win_rate": "100 * sum(is_won) / sum(is_won + is_lost) FROM fact_deals",
+    "average_deal_value": "avg(amount_eur) FROM fact_deals WHERE is_won = 1",
+    "mean_days_to_close": overall("weighted_avg(mean_days, closed_deals)", "deal_velocity"),
+    "open_eur": "sum(amount_eur) FROM fact_deals WHERE is_open = 1",
+    "stage_conversion_rate": "weighted_avg(conversion_rate, deals_reached) "
+    "FROM deal_stage_conversion",
+    "scored_accounts": "count(*) FROM fact_account_activation",
+    "mean_engagement": "avg(engagement_score_raw) FROM fact_account_activation",
+    "mean_days_since_core_event": "avg(days_since_last_core_event) FROM fact_account_activation",
+    "seat_utilisation_rate": "100 * sum(active_users_30d) / sum(total_users_provisioned) "
+    "FROM fact_account_activation WHERE total_users_provisioned > 0",
+    "invite_acceptance_rate": overall("acceptance_rate", "team_acceptance_and_recency", "all"),
+    "churn_risk_rank": "min(risk_rank) FROM churn_risk_ranking",
+    "won_eur": "sum(amount_eur) FROM fact_deals WHERE is_won = 1",
+    "deals": "count(*) FROM fact_deals",
+    "events": "count(*) FROM fact_product_events",
+    "flagged_rate": "weighted_avg(flagged_rate, row_count) FROM quality_monitor",
+    "unmapped_events": "sum(is_event_unmapped) FROM clean_product_events",
+    **dict.fromkeys(("rows_loaded", "rows_rejected", "failed_files"), "0"),
+}
+
+
+def test_every_kpi_has_its_defined_value(extracts, awkward):
+    db = connect(awkward)
+    for kpi in dashboard.KPIS:
+        expected = db.execute(self_contained(f"SELECT '{kpi}', {OVERALL[kpi]}")).fetchall()
+        assert_same_rows([(kpi, *dashboard.answer(extracts, kpi).first())], expected)
+
+
+@pytest.mark.parametrize(
+    ("kpi", "by", "measure", "report"),
+    [
+        ("retention_rate", "cohort_month, week_no", "retention_rate", "cohort_retention"),
+        ("churn_risk_rank", "account_id", "risk_rank", "churn_risk_ranking"),
+        (
+            "stage_conversion_rate",
+            "pipeline_id, current_stage_id",
+            "conversion_rate",
+            "deal_stage_conversion WHERE conversion_rate NOT NULL",
+        ),
+        (
+            "unmapped_events",
+            "event_name_raw",
+            "event_count",
+            "(SELECT * REPLACE (coalesce(event_name_raw, 'Unknown') AS event_name_raw) "
+            "FROM event_name_mapping WHERE is_event_unmapped = 1)",
+        ),
+    ],
+)
+def test_extracts_give_the_pages_lists(extracts, awkward, kpi, by, measure, report):
+    expected = connect(awkward).execute(self_contained(f"SELECT {by}, {measure} FROM {report}"))
+    answers = dashboard.answer(extracts, kpi, by.split(", ")).collect()
+    assert answers
+    assert_same_rows(answers, expected.fetchall())
+
+
 def test_deals_are_placed_by_their_own_country(extracts, awkward):
     sql = f"SELECT sales_region, market, won_eur FROM ({definition('revenue_by_region')})"
     expected = connect(awkward).execute(f"{sql} WHERE grain = 'market'").fetchall()
@@ -201,10 +295,19 @@ def test_a_new_warehouse_goes_from_csv_files_to_a_report(spark, tmp_path):
         report = spark.read.parquet(str(tmp_path / saved))
         return report.select("account_id", "total_event_count").collect()
 
+    def events_in_usage_tables():
+        counts = {
+            usage_tables.daily_user_usage: "surface_events",
+            usage_tables.weekly_account_usage: "surface_events",
+            usage_tables.two_signal_activation: "core_events_in_first_14_days",
+        }
+        return [job(spark, *places.values()).first()[name] for job, name in counts.items()]
+
     places = {"input": tmp_path / "in", "output": tmp_path / "out"}
-    login = ",login,u1,a1,,2026-05-30 08:00:00.000,,,,,,,0,"
+    login = ",login,u1,a1,d1,2026-05-30 08:00:00.000,,,,,,,0,"
     # Made-up files, with one line deliberately broken.
-    deliver("first", "accounts", 'a1,"Ash, Ltd",,,,,,,,,active,', "cut short")
+    account = 'a1,"Ash, Ltd",,,,,,2026-05-29 00:00:00.000,,,active,'
+    deliver("first", "accounts", account, "cut short")
     deliver("first", "product_events", "e1" + login, "e1" + login)
     deliver("second", "product_events", "e2" + login)
 
@@ -217,12 +320,17 @@ def test_a_new_warehouse_goes_from_csv_files_to_a_report(spark, tmp_path):
     run("job load_extracts", **places, delivery=tmp_path / "second", loaded_at="2026-06-02")
     assert "fact_product_events" not in published_tables(spark, *places.values())
     assert event_counts("from_the_stage") == [("a1", 2)]
+    assert events_in_usage_tables() == [2, 2, 2]
 
     deliver("third", "product_events", "e1" + login, "e2" + login, "e3" + login)
     night = {"delivery": tmp_path / "third", "as_of": "2026-06-03"}
     run("job nightly_warehouse_run --incremental", **places, **night)
     assert latest_run(Store(spark, places["output"]), "increment").status == "SUCCESS"
     assert event_counts("from_the_extended_fact") == [("a1", 3)]
+    assert events_in_usage_tables() == [3, 3, 3]
+    loads = {"loads": stored_load_log(Store(spark, places["output"]))}
+    by_batch = dashboard.answer(loads, "rows_loaded", ["batch_id"]).collect()
+    assert sorted(by_batch) == [(1, 3), (2, 1), (3, 3)]
 
 
 def test_a_report_runs_on_csv_sources_and_is_never_saved_over_a_folder(spark, sample, tmp_path):

@@ -1,5 +1,7 @@
 """The nightly run and its three layers: what they store, and how they stop and restart."""
 
+import re
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -7,13 +9,13 @@ import pytest
 
 from funnelhouse.definitions import definition
 from funnelhouse.kpis import queries as kpis
-from funnelhouse.plans import analytics, inputs, load, nightly, steps, transform
+from funnelhouse.plans import analytics, inputs, load, nightly, remap, steps, transform
 from funnelhouse.sources.schemas import FEEDS
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
-from funnelhouse.warehouse import extracts, queries, star
+from funnelhouse.warehouse import cleaning, events, extracts, queries, star
 from tests.builders import file_lines, write_folder
-from tests.compare import assert_matches_definition, assert_matches_sql, masked
+from tests.compare import assert_matches_definition, assert_matches_sql, assert_same_rows, masked
 from tests.nights import TONIGHT, fail, file_stamps, tonight
 
 COUNTRY = "SE,Sweden,North,Baltic,SEK,East"
@@ -47,7 +49,7 @@ def test_restarts_load_every_line_once(spark, awkward, night, loaded_db, feed):
 
 @pytest.mark.parametrize("name", [*transform.CLEAN_TABLES, *star.STAR_KEYS])
 def test_every_stored_table_matches_its_definition(night, loaded_db, name):
-    stored = night[0].read(name)
+    stored = night[0].read(name).drop(events.FACT_STATUS)
     if name.startswith("fact_"):
         assert {row.loaded_at for row in stored.collect()} == {TONIGHT}
         stored = stored.select(*loaded_db.sql(tonight(name)).columns)
@@ -108,6 +110,43 @@ def test_reports_run_on_a_published_star_that_has_no_events_yet(spark, tmp_path)
     assert queries.fact_account_activation(spark, published).first().health_band == "Red"
 
 
+def test_a_failed_clean_table_stops_the_later_ones(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "clean_users", fail)
+    with pytest.raises(steps.StepFailed, match="step clean_users"):
+        transform.refresh_transform_layer(spark, awkward, tmp_path)
+    written = list(filter(Store(spark, tmp_path).is_complete, transform.CLEAN_TABLES))
+    assert written == ["clean_geography", "clean_accounts"]
+
+
+def test_a_failure_cancels_the_steps_running_beside_it(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    endless = spark.range(10**15).selectExpr("max(xxhash64(id)) AS top")
+    beside = {"slow": lambda: store.replace("slow", endless), "bad": lambda: fail(time.sleep(1))}
+    with pytest.raises(steps.StepFailed, match="step bad"):
+        steps.run_steps(spark, beside)
+    assert not store.is_complete("slow")
+
+
+def test_period_totals_skip_the_stored_facts_older_months(spark, awkward, night, capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    published = nightly.published_tables(spark, awkward, night[0].root)
+    queries.period_to_date_totals(spark, published).explain()
+    assert re.search(r"PartitionFilters: \[[^]]*event_year_month#\d+ >=", capsys.readouterr().out)
+
+
+def test_remapped_facts_lose_no_row_and_have_no_dangling_country(spark, awkward, night):
+    store, stamps = night[0], file_stamps(night[0].path(analytics.EVENT_FACT))
+    remap.remap_unknown_keys(spark, awkward, store.root, TONIGHT)
+    assert file_stamps(store.path(analytics.EVENT_FACT)) == stamps
+    for name in ("fact_deals", analytics.EVENT_FACT):
+        fact, copy = store.read(name), store.read(name + remap.SUFFIX)
+        for rows, is_sound in ((fact, False), (copy, True)):
+            dangling = rows.join(store.read("dim_geography"), "country_code", "left_anti")
+            assert dangling.isEmpty() == is_sound
+        undone = [f"original_{c}" if f"original_{c}" in copy.columns else c for c in fact.columns]
+        assert_same_rows(copy.select(undone).collect(), fact.collect())
+
+
 def test_a_wrong_schema_stops_the_refresh_before_anything_is_written(spark, tmp_path):
     folder, store = write_folder(tmp_path / "in"), Store(spark, tmp_path / "out")
     spark.range(1).write.mode("overwrite").parquet(f"{folder}/stage_users.parquet")

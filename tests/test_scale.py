@@ -11,6 +11,8 @@ from funnelhouse.kpis import queries as kpis
 from funnelhouse.onboarding import queries as onboarding
 from funnelhouse.operators import dedupe, joins, ordering
 from funnelhouse.session import checkpoint, shared_folder
+from funnelhouse.sources.tables import InputFolder
+from funnelhouse.warehouse import events
 from funnelhouse.warehouse import queries as warehouse
 from tests.compare import assert_same_rows
 
@@ -47,6 +49,44 @@ def test_lookup_spreads_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, sk
     assert largest_task_share(joins.lookup(skewed, dimension, ["k"]), "v") < 0.15
 
 
+def test_a_row_id_spreads_a_hot_key_that_lies_in_one_partition(spark, skewed):
+    rows = spark.range(ROWS, numPartitions=1).selectExpr("IF(id % 3 = 0, 0, id) AS k", "id")
+    dimension = spark.range(ROWS).selectExpr("id AS k", "-id AS v")
+    joined = joins.lookup(rows.union(rows), dimension, ["k"], row_id="id", distinct=True)
+    assert largest_task_share(joined, "v") < 0.15
+
+
+def test_first_rows_and_next_values_are_found_without_gathering_a_hot_key(spark, skewed):
+    rows = spark.range(ROWS).selectExpr("IF(id % 3 = 0, 0, id) AS k", "id")
+    marked = dedupe.mark_first(rows, ["k"], ["id"], "is_first")
+    linked = ordering.with_next(rows, ["k"], "id", "id")
+    for result in (marked, linked):
+        assert largest_task_share(checkpoint(result), "is_first") < 0.15
+        assert result.where("is_first <> (k = id)").isEmpty()
+    assert linked.where(f"NOT next <=> IF(k = 0 AND id + 3 < {ROWS}, id + 3, NULL)").isEmpty()
+
+
+def shuffles_of(df, column, capsys):
+    """How many shuffles of the plan carry the column."""
+    df.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", capsys.readouterr().out))
+
+
+def test_enriched_events_cross_one_shuffle(spark, sample, as_if_large, capsys):
+    enriched = onboarding.enriched_events(spark, sample("0.001"))
+    assert shuffles_of(enriched, "error_code", capsys) == 1
+
+
+def test_product_events_with_an_id_cross_one_shuffle(spark, sample, as_if_large, capsys):
+    judged = events.judged_events(InputFolder(spark, sample("0.001"))["stage_product_events"])
+    assert shuffles_of(judged, "event_key", capsys) == 1
+
+
+def test_feature_adoption_filters_its_days_in_the_scan(spark, sample, plan_of):
+    plan = plan_of(kpis.feature_adoption(spark, sample("0.001")))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(event_date,2026-04-20", plan)
+
+
 def test_numbering_spreads_a_hot_group(spark, skewed):
     rows = spark.range(ROWS).selectExpr("IF(id % 3 = 0, 0, id) AS k", "id")
     numbered = ordering.number_rows(rows, ["k"], ["id"], "n")
