@@ -12,6 +12,7 @@ from funnelhouse.session import checkpoint
 
 DAMPING_PERCENT = 85
 ITERATIONS = 20
+ROWS_PER_TASK = 500_000
 
 # Rank is handed on in whole units, so that sums don't depend on the order of rows.
 _UNITS = 10**16
@@ -33,17 +34,24 @@ def host_scores(
     """
     directed = "struct(true AS is_trust, source AS host, target AS receiver)"
     reverse = "struct(false AS is_trust, target AS host, source AS receiver)"
-    distinct = links.where("source != target").select("source", "target").distinct()
-    edges = checkpoint(distinct).selectExpr(f"inline(array({directed}, {reverse}))")
-    degrees = checkpoint(summarise(edges, _NODE, degree="count(*)"))
+    links = checkpoint(links.where("source != target").select("source", "target").distinct())
+    start = _seed_ranks(seeds)
+    # The graph is far smaller than the pages that the session's partitions are sized for.
+    tasks = (2 * links.count() + start.count()) // ROWS_PER_TASK + 1
+
+    def summed(*parts: DataFrame) -> DataFrame:
+        sums = summarise(stack(parts), _NODE, rank="coalesce(sum(rank), 0)", degree="max(degree)")
+        return sums.coalesce(tasks)
+
+    edges = links.coalesce(tasks).selectExpr(f"inline(array({directed}, {reverse}))")
+    nodes = checkpoint(summed(start, summarise(edges, _NODE, degree="count(*)")))
     # The edges of a host with many are spread over salts, to each of which it sends its share.
     salts = f"(degree - 1) DIV {links_per_salt:d} + 1"
-    salted = lookup(edges, degrees, _NODE, sized_by=degrees, weight="degree", row_id="receiver")
-    edges = checkpoint(derive(salted, salt=f"pmod(xxhash64(receiver), {salts})").drop("degree"))
+    sized = lookup(edges, nodes, _NODE, sized_by=nodes, weight="degree", row_id="receiver")
+    salted = sized.selectExpr(*edges.columns, f"pmod(xxhash64(receiver), {salts}) AS salt")
+    edges = checkpoint(salted.coalesce(tasks))
 
-    start = _seed_ranks(seeds)
-    restart = derive(start, rank=f"rank * {100 - DAMPING_PERCENT} DIV 100")
-    ranks = _summed([start, degrees])
+    ranks, restart = nodes, derive(nodes, rank=f"rank * {100 - DAMPING_PERCENT} DIV 100")
     for done in range(1, iterations + 1):
         shares = ranks.where("rank > 0 AND degree > 0").selectExpr(
             *_NODE,
@@ -51,7 +59,7 @@ def host_scores(
             f"explode(sequence(0L, {salts} - 1)) AS salt",
         )
         sent = edges.join(shares, [*_NODE, "salt"])
-        ranks = _summed([sent.selectExpr("is_trust", "receiver AS host", "rank"), restart, degrees])
+        ranks = summed(sent.selectExpr("is_trust", "receiver AS host", "rank"), restart)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             ranks = checkpoint(ranks)
     return summarise(
@@ -67,7 +75,3 @@ def _seed_ranks(seeds: DataFrame) -> DataFrame:
     seeds = checkpoint(seeds.selectExpr("is_trusted AS is_trust", "host").dropna().distinct())
     trusted, blocked = seeds.selectExpr("count_if(is_trust)", "count_if(NOT is_trust)").first()
     return derive(seeds, rank=f"{_UNITS}L DIV greatest(IF(is_trust, {trusted}, {blocked}), 1)")
-
-
-def _summed(parts: list[DataFrame]) -> DataFrame:
-    return summarise(stack(parts), _NODE, rank="coalesce(sum(rank), 0)", degree="max(degree)")
