@@ -13,7 +13,7 @@ block. So only those non-overlapping blocks are indexed. The work goes in five s
    where the next block takes over.
 5. Chunks chain the extended hits into maximal repeats and cut them out.
 
-The texts cross one shuffle, which steps 1, 3 and 5 all read.
+The texts cross one shuffle, each compressed on its own, and steps 1, 3 and 5 all read that.
 """
 
 from dataclasses import dataclass
@@ -22,8 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from funnelhouse.functions.logic import column
 from funnelhouse.llm.arrays import (
@@ -35,7 +37,7 @@ from funnelhouse.llm.arrays import (
     run_heads,
     unpack,
 )
-from funnelhouse.llm.tasks import group_count, share_library
+from funnelhouse.llm.tasks import group_count, text_function
 from funnelhouse.llm.words import Words, split_words
 
 MIN_WORDS = 13
@@ -52,7 +54,8 @@ _PROBES = "bucket bigint, chunk bigint, hashes binary, counts binary"
 _ANCHORS = "chunk bigint, keys binary"
 _CONTEXTS = "route bigint, chunk bigint, doc_id bigint, starts array<int>, lead int, size int"
 _HITS = "chunk bigint, spans binary"
-_REPORT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_REPORT = f"text string, n_words bigint, n_removed bigint, removed {_SPANS}"
 
 
 def remove_repeats(
@@ -60,7 +63,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out every run of `min_words` or more words that a document with a smaller id has too.
 
-    Returns for every row `doc_id`, the remaining `text`, the row's `other` columns as a struct,
+    Returns for every row `doc_id`, the row's `other` columns as a struct, the remaining `text`,
     `n_words`, `n_removed`, and the `removed` spans as half-open word numbers. Words are separated
     by ASCII white space and compared unchanged, always in the input texts. What is kept keeps its
     spacing. Null and empty texts come back as they are. A null id counts as the largest, and rows
@@ -70,16 +73,15 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("a repeat needs at least one word")
     spark = docs.sparkSession
-    share_library(spark)
     size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 64L)").first()[0] or 0
     search = _Search(min_words, group_count(spark, size, chunk_bytes), crowd)
-    dealt = docs.selectExpr(
-        f"pmod(xxhash64(doc_id, text), {search.groups}) AS chunk",
+    dealt = docs.select(
+        F.expr(f"pmod(xxhash64(doc_id, text), {search.groups}) AS chunk"),
         "doc_id",
-        "text",
-        "struct(* EXCEPT (text)) AS other",
+        F.expr("struct(* EXCEPT (text)) AS other"),
+        text_function(spark, _compressed, "binary")("text").alias("compressed"),
     )
-    result = StructType([*dealt.drop("chunk").schema, *StructType.fromDDL(_REPORT)])
+    result = StructType([*dealt.select("doc_id", "other").schema, *StructType.fromDDL(_REPORT)])
     chunks = dealt.groupBy("chunk")
     probes = chunks.applyInArrow(lambda rows: search.hash_windows(rows), _PROBES)
     anchors = probes.groupBy("bucket").applyInArrow(lambda rows: search.probe(rows), _ANCHORS)
@@ -115,7 +117,7 @@ class _Search:
 
     def hash_windows(self, rows: pa.Table) -> pa.Table:
         """A chunk's distinct keys with their counts, marked for blocks, in one row per bucket."""
-        words = split_words(rows["text"])
+        words = split_words(_texts(rows))
         starts, keys = self._window_keys(words)
         is_block = (starts - words.firsts[words.owners[starts]]) % self.block == 0
         keys, counts = np.unique(keys | is_block, return_counts=True)
@@ -150,7 +152,7 @@ class _Search:
         already known to be repeated, and passes through step 4 as a bare span.
         """
         rows = _in_order(rows)
-        words = split_words(rows["text"])
+        words = split_words(_texts(rows))
         starts, ends, leads, keys = self._anchored_runs(words, unpack(anchors["keys"], "<u8")[0])
         spelled = pc.dictionary_encode(pa.array(words.phrases(starts, ends), pa.binary()))
         codes = spelled.indices.to_numpy()
@@ -260,7 +262,8 @@ class _Search:
 def _cut_repeats(rows: pa.Table, hits: pa.Table) -> pa.Table:
     """Step 5. A repeat is cut from its first word up to the next word that stays."""
     rows = _in_order(rows)
-    words = split_words(rows["text"])
+    originals = _texts(rows)
+    words = split_words(originals)
     spans, _ = unpack(hits["spans"], "<i4")
     gone = covered(spans[0::2], spans[1::2], len(words))
     edges = np.append(np.flatnonzero(run_heads(gone) | run_heads(words.owners)), len(words))
@@ -268,7 +271,7 @@ def _cut_repeats(rows: pa.Table, hits: pa.Table) -> pa.Table:
     owners = words.owners[starts]
     offsets = offsets_of(np.bincount(owners, minlength=len(rows)))
 
-    texts = rows["text"].cast(pa.large_binary()).to_pylist()
+    texts = originals.to_pylist()
     for row in np.unique(owners):
         own = slice(offsets[row], offsets[row + 1])
         resumes = words.origins[ends[own][ends[own] < words.firsts[row + 1]]]
@@ -278,8 +281,8 @@ def _cut_repeats(rows: pa.Table, hits: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": rows["doc_id"],
-            "text": pa.array(texts, pa.binary()).view(pa.string()),
             "other": rows["other"],
+            "text": pa.array(texts, pa.binary()).view(pa.string()),
             "n_words": words.counts,
             "n_removed": words.sums(gone),
             "removed": pa.ListArray.from_arrays(
@@ -289,9 +292,19 @@ def _cut_repeats(rows: pa.Table, hits: pa.Table) -> pa.Table:
     )
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    compress = ZstdCompressor(level=1).compress
+    return pa.array([t and compress(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def _texts(rows: pa.Table) -> pa.Array:
+    restore = ZstdDecompressor().decompress
+    return pa.array([t and restore(t) for t in rows["compressed"].to_pylist()], pa.binary())
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     """A fixed order, so that every step and every retry numbers a chunk's words alike."""
-    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return rows.sort_by([("doc_id", "ascending"), ("compressed", "ascending")])
 
 
 def _hash_each(values: pa.Array) -> np.ndarray:
