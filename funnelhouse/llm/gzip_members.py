@@ -69,7 +69,7 @@ def normalise_archives(
         for batch in batches:
             yield pa.RecordBatch.from_pylist([*map(rewrite, batch["uri"].to_pylist())], _MANIFEST)
 
-    spread = files.repartition(max(files.count(), 1))
+    spread = files.repartitionByRange(max(files.count(), 1), "uri")
     spread.mapInArrow(rewrite_all, from_arrow_schema(_MANIFEST)).write.parquet(f"{target}/manifest")
     return spark.read.parquet(f"{target}/manifest")
 
