@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.logic import translate
+from funnelhouse.functions.logic import only_if, translate
 from funnelhouse.llm.arrays import owners_of, pack, unpack
 from funnelhouse.llm.ngrams import FEATURES, Vectors, count_ngrams
 from funnelhouse.llm.tasks import portions, share_library, text_function
@@ -166,12 +166,13 @@ def _rejection_radii(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
 
     A class with too few examples takes the radius of the next smaller one.
     """
-    right = _judged(labelled, "lang", model).where("lang = nearest_lang AND score > 0")
+    # As a filter, this condition would make Spark judge every text a second time.
+    distance = only_if("lang = nearest_lang AND score > 0", "1 - score")
     spreads = summarise(
-        right,
+        derive(_judged(labelled, "lang", model), distance=distance),
         ["lang", "size_class"],
-        examples="count(*)",
-        radius=f"avg(1 - score) + {_DEVIATIONS} * greatest(stddev(score), {_LEAST_DEVIATION})",
+        examples="count(distance)",
+        radius=f"avg(distance) + {_DEVIATIONS} * greatest(stddev(distance), {_LEAST_DEVIATION})",
     )
     radii = model.radii.copy()
     for row in sorted(spreads.where(f"examples >= {_LEAST_EXAMPLES}").collect()):
