@@ -8,6 +8,7 @@ import pytest
 from funnelhouse.llm import definitions, queries
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force
+from tests.test_scale import lose_the_executor
 
 
 @pytest.fixture
@@ -69,3 +70,13 @@ def test_shard_places_describe_their_texts(spark, folder, rows):
 def test_archived_pages_keep_their_sizes(spark, folder, db):
     sizes = queries.archived_pages(spark, folder).select("page_id", "payload_bytes")
     assert_matches_sql(sizes, db, "SELECT page_id, strlen(html) AS payload_bytes FROM pages")
+
+
+@pytest.mark.parametrize(
+    "query", [queries.repeated_passages, queries.packed_pieces, queries.shard_places]
+)
+def test_results_are_the_same_after_an_executor_is_lost(spark, folder, in_many_tasks, query):
+    result = query(spark, folder)
+    before = result.collect()
+    lose_the_executor(spark)
+    assert_same_rows(result.collect(), before)
