@@ -87,7 +87,7 @@ def step_skippers(events: DataFrame, skipped: str = STEPS[0], reached: str = STE
 
 def user_journeys(events: DataFrame, users: DataFrame) -> DataFrame:
     """The whole history of the given distinct users, numbered by session id and then event id."""
-    theirs = lookup(events, users.select(*USER), USER, "left_semi")
+    theirs = lookup(events, users.select(*USER), USER, "left_semi", row_id="event_id")
     unique = distinct_events(theirs, *USER, *_WHERE_AND_HOW)
     numbered = number_rows(unique, USER, [F.asc_nulls_last("session_id"), "event_id"], "journey_no")
     return numbered.selectExpr("event_id", *USER, "journey_no", *_WHERE_AND_HOW)
@@ -126,7 +126,8 @@ def effort_to_approval(events: DataFrame) -> DataFrame:
     approvals = summarise(
         events.where(f"{HAS_USER} AND {IS_APPROVAL}"), USER, approval_event_id="min(event_id)"
     )
-    on_the_way = lookup(events, approvals, USER, "inner").where("event_id <= approval_event_id")
+    theirs = lookup(events, approvals, USER, "inner", row_id="event_id")
+    on_the_way = theirs.where("event_id <= approval_event_id")
     effort = distinct_events(
         on_the_way, *approvals.columns, "session_id", "status", "retry_count", "duration_seconds"
     )

@@ -6,7 +6,7 @@ from funnelhouse.functions.buckets import Buckets
 from funnelhouse.functions.dates import daypart, weekday_name
 from funnelhouse.onboarding.steps import SESSION, USER, distinct_events, step_number
 from funnelhouse.operators.dedupe import last_per_key
-from funnelhouse.operators.joins import attach, lookup, side_by_side
+from funnelhouse.operators.joins import ROWS_PER_SALT, attach, lookup, side_by_side
 from funnelhouse.operators.profiling import without_non_finite
 from funnelhouse.operators.relational import derive, fits_one_task, summarise
 from funnelhouse.session import checkpoint
@@ -132,12 +132,16 @@ def enriched_events(events: DataFrame, sessions: DataFrame, segments: DataFrame)
     else:
         # As a struct, a pair also finds its own row if one of its ids is null.
         pair = f"struct({', '.join(SESSION)})"
-        pairs = derive(checkpoint(summarise(events, SESSION, events="count(*)")), pair=pair)
+        counts = {"events": "count(*)", "ids": "approx_count_distinct(event_id, 0.2)"}
+        pairs = derive(checkpoint(summarise(events, SESSION, **counts)), pair=pair)
+        # Copies of an event share a salt, so a flood of them has to be merged beforehand.
+        if not pairs.where(f"events > 2 * ids + {ROWS_PER_SALT}").isEmpty():
+            events = distinct_events(events)
         timed = attach(pairs, [sessions], SESSION)
         context = lookup(timed, segments, USER, sized_by=pairs, row_id="session_id")
         joined = lookup(
             derive(events, pair=pair).drop(*SESSION),
-            context.drop("events", *SESSION),
+            context.drop(*counts, *SESSION),
             ["pair"],
             sized_by=pairs,
             weight="events",

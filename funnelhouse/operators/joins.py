@@ -66,7 +66,9 @@ def lookup(
 
     # Salting by input partition also splits rows that are exact copies of each other. A retried
     # task reads the same partition again, so its rows get the same salts in whatever order.
-    origin = f"xxhash64({column(row_id)})" if row_id else "spark_partition_id()"
+    origin = "0" if distinct else "spark_partition_id()"
+    if row_id:
+        origin = f"xxhash64({column(row_id)}, {origin})"
     spread = salted(rows, f"CAST(pmod({origin}, coalesce(_salts, 1)) AS INT)")
     if distinct:
         spread = spread.repartition(*map(column, keys), "_salt").distinct()
@@ -83,9 +85,11 @@ def hot_keys(rows: DataFrame, key_hash: str, weight: str = "1") -> DataFrame:
     )
 
 
-def flag_unmapped(rows: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
+def flag_unmapped(
+    rows: DataFrame, parent: DataFrame, key: str, name: str, row_id: str | None = None
+) -> DataFrame:
     """Add a flag that is 1 where the key is null or has no row in `parent`."""
-    matched = lookup(rows, parent.selectExpr(column(key), "true AS _known"), [key])
+    matched = lookup(rows, parent.selectExpr(column(key), "true AS _known"), [key], row_id=row_id)
     return derive(matched, **{name: flag("_known IS NULL")}).drop("_known")
 
 

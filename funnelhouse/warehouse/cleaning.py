@@ -166,7 +166,7 @@ def normalise_users(snapshot: DataFrame, as_of: datetime) -> DataFrame:
 
 def clean_users(users: DataFrame, accounts: DataFrame) -> DataFrame:
     """Complete normalised users with the flag for an account that was named but is unknown."""
-    flagged = flag_unmapped(users, accounts, "account_id", "lacks_account")
+    flagged = flag_unmapped(users, accounts, "account_id", "lacks_account", "user_id")
     unmapped = flag("lacks_account = 1 AND is_orphaned_user = 0")
     return derive(flagged, is_account_unmapped=unmapped).selectExpr(*USER_COLUMNS)
 
@@ -203,5 +203,5 @@ def normalise_deals(snapshot: DataFrame, as_of: datetime) -> DataFrame:
 
 def clean_deals(deals: DataFrame, rates: DataFrame, accounts: DataFrame) -> DataFrame:
     """Complete normalised deals with their euro value and the flags for unknown keys."""
-    flagged = flag_unmapped(deals, accounts, "account_id", "is_account_unmapped")
+    flagged = flag_unmapped(deals, accounts, "account_id", "is_account_unmapped", "deal_id")
     return price_deals(flagged, rates).selectExpr(*DEAL_COLUMNS)

@@ -70,7 +70,7 @@ def readable_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of the readable files, without headers and empty lines."""
     readable = files.where("error_message IS NULL").select("source_file")
     filled = lines.where("line_no <> 1 AND line_text <> ''")
-    return lookup(filled, readable, ["source_file"], "left_semi")
+    return lookup(filled, readable, ["source_file"], "left_semi", row_id="line_no")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def dim_user(users: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per user, with attributes from the account dimension; null without an account."""
     inherited = ("segment", "acquisition_channel", "country_code", "region")
     of_account = accounts.selectExpr("account_id", *(f"{n} AS account_{n}" for n in inherited))
-    return lookup(users, of_account, ["account_id"]).selectExpr(
+    return lookup(users, of_account, ["account_id"], row_id="user_id").selectExpr(
         "user_id",
         "account_id",
         "full_name",

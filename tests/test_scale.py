@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from funnelhouse.kpis import queries as kpis
 from funnelhouse.onboarding import queries as onboarding
 from funnelhouse.operators import dedupe, joins, ordering
+from funnelhouse.plans import analytics
 from funnelhouse.session import checkpoint, shared_folder
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import events
 from funnelhouse.warehouse import queries as warehouse
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows
 
 ROWS = 400_000
 
@@ -82,6 +83,13 @@ def test_product_events_with_an_id_cross_one_shuffle(spark, sample, as_if_large,
     assert shuffles_of(judged, "event_key", capsys) == 1
 
 
+def test_hot_event_ids_get_the_same_first_deliveries(spark, awkward, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    judged = checkpoint(events.judged_events(InputFolder(spark, awkward)["stage_product_events"]))
+    assert_matches_definition(judged.drop(events.FACT_STATUS), awkward, "clean_product_events")
+    assert_matches_definition(analytics.event_fact(judged), awkward, "fact_product_events")
+
+
 def test_feature_adoption_filters_its_days_in_the_scan(spark, sample, plan_of):
     plan = plan_of(kpis.feature_adoption(spark, sample("0.001")))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(event_date,2026-04-20", plan)
