@@ -17,6 +17,7 @@ The texts cross one shuffle, each compressed on its own, and steps 1, 3 and 5 al
 """
 
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ CHUNK_BYTES = 3 << 20
 # An anchor with more occurrences than this is extended in many tasks instead of one.
 CROWD = 2048
 
+_BYTES_PER_WORD = 6
 _NO_ID = np.iinfo(np.int64).max
 _NO_ANCHOR = np.iinfo(np.uint64).max
 _MARK = np.uint64(1)
@@ -74,6 +76,8 @@ def remove_repeats(
         raise ValueError("a repeat needs at least one word")
     spark = docs.sparkSession
     size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 64L)").first()[0] or 0
+    # With no more chunks than a chunk has words, a hash that all send at most doubles its bucket.
+    chunk_bytes = max(chunk_bytes, isqrt(size * _BYTES_PER_WORD))
     search = _Search(min_words, group_count(spark, size, chunk_bytes), crowd)
     dealt = docs.select(
         F.expr(f"pmod(xxhash64(doc_id, text), {search.groups}) AS chunk"),
@@ -184,7 +188,11 @@ class _Search:
         """For each chunk, the spans of its contexts that an earlier document has too."""
         rows = rows.sort_by("chunk")
         begins, ends = np.zeros(len(rows), np.int64), rows["size"].to_numpy().astype(np.int64)
-        is_open = rows["context"].is_valid().to_numpy()
+        is_open = rows["context"].is_valid().to_numpy().copy()
+        # Of equal contexts from many chunks, only the earliest needs extending.
+        codes = pc.dictionary_encode(rows["context"].drop_null()).combine_chunks().indices
+        ids = rows["doc_id"].to_numpy()[is_open]
+        is_open[np.flatnonzero(is_open)] = ids == _least_per_class(codes.to_numpy(), ids)
         begins[is_open], ends[is_open] = self._repeated_extents(rows.filter(is_open))
 
         owners = owners_of(pc.list_value_length(rows["starts"]).to_numpy())
