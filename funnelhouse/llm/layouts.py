@@ -13,7 +13,7 @@ from itertools import combinations, product
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from funnelhouse.functions.logic import literal, literals, translate
+from funnelhouse.functions.logic import literal, literals, only_if, translate
 from funnelhouse.llm.tasks import text_function
 from funnelhouse.operators.relational import derive, summarise
 
@@ -107,7 +107,8 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         fingerprint=f"left(sha2(array_join({known}, ' '), 256), 16)",
         parsed="try_parse_json(record)",
     )
-    return derive(hashed, layout=translate("fingerprint", by_fingerprint)).selectExpr(
+    layout = only_if("parsed IS NOT NULL", translate("fingerprint", by_fingerprint))
+    return derive(hashed, layout=layout).selectExpr(
         "conv_id", "paths", "fingerprint", "layout", f"CASE layout {mappings} END AS turns"
     )
 

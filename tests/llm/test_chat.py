@@ -60,6 +60,11 @@ def test_each_layout_gives_its_turns_and_the_rest_is_counted(spark):
     }
 
 
+def test_a_record_with_a_repeated_field_is_not_read_as_empty_turns(spark):
+    ambiguous = records(spark, ['{"prompt": "a", "prompt": "b", "completion": "c"}'])
+    assert layouts.canonical_turns(ambiguous).first()[-2:] == (None, None)
+
+
 def test_layouts_that_cannot_be_told_apart_are_refused(spark):
     twins = {"a": [layouts.Turn("user", "text")], "b": [layouts.Turn("assistant", "text")]}
     with pytest.raises(ValueError, match="same fields"):
