@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.functions.logic import column
 from funnelhouse.operators.dedupe import row_digest
-from funnelhouse.operators.joins import lookup
 from funnelhouse.operators.ordering import running_totals
 from funnelhouse.operators.relational import derive
 from funnelhouse.session import checkpoint
@@ -55,7 +54,7 @@ def write_shards(
     narrow = docs.selectExpr("doc_id", f"{column(by)} AS source", digest)
     places = assign_shards(narrow, shards, seed=seed).select("digest", "shard", "slot")
     contents = docs.selectExpr(digest, "struct(*) AS row").dropDuplicates(["digest"])
-    placed = lookup(checkpoint(places), contents, ["digest"], "inner", row_id="slot")
+    placed = contents.join(places, "digest")
     ordered = placed.selectExpr(*_own_columns(docs), "shard", "slot").orderBy("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
