@@ -22,6 +22,7 @@ from funnelhouse.plans.steps import (
     verify,
 )
 from funnelhouse.plans.transform import CLEAN_EVENTS, CLEAN_TABLES
+from funnelhouse.sources.seen_ids import seen_ids
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder, Tables
 from funnelhouse.warehouse import activation, calendars, events, star
@@ -31,6 +32,7 @@ from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 LAYER = "analytics"
 EVENT_FACT = "fact_product_events"
 EVENT_QUARANTINE = "quarantine_fact_product_events"
+EVENT_IDS = "event_ids"
 ACTIVATION_FACT = "fact_account_activation"
 
 # These hold no loaded data, so they are written once and may then be extended by hand.
@@ -47,7 +49,19 @@ def publish_star_table(store: Store, name: str, rows: DataFrame, as_of: datetime
         return verify(store.read(name), star.STAR_KEYS[name])
     if name.startswith("fact_"):
         rows = derive(rows, loaded_at=literal(as_of))
-    return publish(store, name, rows, star.STAR_KEYS[name], PARTITIONS.get(name, ()))
+    if name != EVENT_FACT:
+        return publish(store, name, rows, star.STAR_KEYS[name])
+    fact = store.replace(name, rows, PARTITIONS[name])
+    # The shuffle that checking the key takes also files the ids for the nights to come.
+    with seen_ids(store, EVENT_IDS) as ids:
+        ids.add(event_ids(fact), replace=True)
+        verify(store.spark.table(ids.table), "event_key")
+    return fact
+
+
+def event_ids(fact: DataFrame) -> DataFrame:
+    """The fact's rows for its id table. Batches are built in order, so theirs isn't needed."""
+    return fact.selectExpr("event_id AS event_key", "bigint(NULL) AS batch_id")
 
 
 def stored_event_fact(store: Store) -> DataFrame:

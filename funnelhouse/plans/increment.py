@@ -8,14 +8,15 @@ and are rebuilt as usual.
 from pyspark.sql import DataFrame, Row
 
 from funnelhouse.functions.logic import literal
-from funnelhouse.operators.joins import broadcast_if_few, lookup
+from funnelhouse.operators.joins import lookup
 from funnelhouse.operators.relational import derive
 from funnelhouse.plans import analytics, transform
-from funnelhouse.plans.analytics import EVENT_FACT, EVENT_QUARANTINE, stored_event_fact
+from funnelhouse.plans.analytics import EVENT_FACT, EVENT_IDS, EVENT_QUARANTINE, stored_event_fact
 from funnelhouse.plans.load_log import LoadLog
 from funnelhouse.plans.steps import SUCCESS, latest_run, run_step, run_steps
 from funnelhouse.plans.transform import CLEAN_EVENTS
 from funnelhouse.session import checkpoint
+from funnelhouse.sources.seen_ids import SeenIds, has_seen_ids, seen_ids
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import Tables
 from funnelhouse.warehouse import events
@@ -40,7 +41,8 @@ def last_built_batch(stage: Tables, store: Store) -> int | None:
     """
     builds = [latest_build(store, layer) for layer in (transform.LAYER, analytics.LAYER)]
     has_finished = all(build and build.status == SUCCESS for build in builds)
-    if not has_finished or not all(map(store.is_complete, EVENT_TABLES)):
+    is_whole = all(map(store.is_complete, EVENT_TABLES)) and has_seen_ids(store, EVENT_IDS)
+    if not (has_finished and is_whole):
         return None
     clean = transform.stored_clean_events(store)
     last, cleaned = clean.selectExpr("max(batch_id)", f"count({FACT_STATUS})").first()
@@ -56,31 +58,32 @@ def last_built_batch(stage: Tables, store: Store) -> int | None:
     return last if staged == cleaned == stored_event_fact(store).count() + dropped else None
 
 
-def _judged_against(judged: DataFrame, fact: DataFrame) -> DataFrame:
-    """New clean events, of which those whose id the fact holds are repeats. Only ids are read."""
+def _judged_against(judged: DataFrame, ids: SeenIds) -> DataFrame:
+    """New clean events, of which those whose id the fact holds are repeats."""
     judged = checkpoint(judged)
-    stored_ids = fact.selectExpr("source_event_id").where("source_event_id IS NOT NULL")
-    new_ids = judged.where(f"{FACT_STATUS} = '{KEPT}'").selectExpr("event_id AS source_event_id")
-    held = stored_ids.join(broadcast_if_few(new_ids), "source_event_id", "left_semi")
-    held = held.selectExpr("source_event_id AS event_id", "true AS is_held")
+    new_ids = judged.where(f"{FACT_STATUS} = '{KEPT}'").selectExpr("event_id AS event_key")
+    held = ids.stored_batches(new_ids).selectExpr("event_key AS event_id", "true AS is_held")
     marked = lookup(judged, held, ["event_id"])
     status = f"IF(is_held AND {FACT_STATUS} = '{KEPT}', '{REPEATED}', {FACT_STATUS})"
-    # The fact is about to grow, so what it lacks must be settled first.
+    # The ids are about to grow, so what they lack must be settled first.
     return checkpoint(derive(marked, **{FACT_STATUS: status}).selectExpr(*judged.columns))
 
 
 def append_events(warehouse: Warehouse, store: Store, after_batch: int) -> None:
-    """Add the staged rows of later batches to the clean events, the fact and its quarantine."""
+    """Add the staged rows of later batches to the clean events, the fact and its quarantine.
+
+    Of the history only the bucketed ids are read, and nothing of it is shuffled.
+    """
     staged = warehouse.tables["stage_product_events"].where(f"batch_id > {after_batch:d}")
-    alone, stored = events.judged_events(staged, warehouse.spellings), stored_event_fact(store)
-    clean = run_step("find_new_events", lambda: _judged_against(alone, stored))
-    facts = derive(analytics.event_fact(clean), loaded_at=literal(warehouse.as_of))
-    rejects = analytics.event_rejects(clean)
-    run_steps(
-        store.spark,
-        {
+    alone = events.judged_events(staged, warehouse.spellings)
+    with seen_ids(store, EVENT_IDS) as ids:
+        clean = run_step("find_new_events", lambda: _judged_against(alone, ids))
+        facts = derive(analytics.event_fact(clean), loaded_at=literal(warehouse.as_of))
+        rejects = analytics.event_rejects(clean)
+        appends = {
             CLEAN_EVENTS: lambda: store.append(CLEAN_EVENTS, clean, [FACT_STATUS], gather=False),
             EVENT_FACT: lambda: store.append(EVENT_FACT, facts, analytics.PARTITIONS[EVENT_FACT]),
             EVENT_QUARANTINE: lambda: store.append(EVENT_QUARANTINE, rejects),
-        },
-    )
+            EVENT_IDS: lambda: ids.add(analytics.event_ids(facts)),
+        }
+        run_steps(store.spark, appends)

@@ -3,7 +3,7 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -125,11 +125,9 @@ def verify(written: DataFrame, key: str) -> DataFrame:
     return written
 
 
-def publish(
-    store: Store, name: str, rows: DataFrame, key: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def publish(store: Store, name: str, rows: DataFrame, key: str) -> DataFrame:
     """Replace a table, then `verify` what was written."""
-    return verify(store.replace(name, rows, partition_by), key)
+    return verify(store.replace(name, rows), key)
 
 
 def layer_report(

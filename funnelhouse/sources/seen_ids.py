@@ -1,4 +1,4 @@
-"""The event ids that a stream has stored, in a narrow table that is bucketed by id."""
+"""The ids that an event fact holds, in a narrow table that is bucketed by id."""
 
 import uuid
 from collections.abc import Iterator
@@ -19,19 +19,17 @@ MAX_LISTED_IDS = 100
 
 @dataclass(frozen=True)
 class SeenIds:
-    """Each id with the batch of its stored row. Rows are only added, and repeats are harmless."""
+    """Each `event_key` with the `batch_id` of its stored row and the delivery that brought it."""
 
     table: str
-    folder: str
     buckets: int
 
-    def add(self, facts: DataFrame, delivery: int) -> None:
-        """Remember the fact rows that a delivery has stored."""
-        ids = facts.selectExpr("source_event_id AS event_key", "batch_id", f"{delivery:d}L")
-        sent = ids.where("event_key IS NOT NULL")
-        sent.repartition(self.buckets, "event_key").write.insertInto(self.table)
+    def add(self, ids: DataFrame, delivery: int = 0, replace: bool = False) -> None:
+        """Remember rows of `event_key` and `batch_id`, besides or instead of the earlier ones."""
+        rows = ids.selectExpr("event_key", "batch_id", f"{delivery:d}L")
+        rows.repartition(self.buckets, "event_key").write.insertInto(self.table, replace)
 
-    def stored_batches(self, keys: DataFrame, before: int) -> DataFrame:
+    def stored_batches(self, keys: DataFrame, before: int = 1) -> DataFrame:
         """The `stored_batch` of each `event_key` that an earlier delivery has brought.
 
         The keys go to the buckets of the history, which stays where it is.
@@ -46,19 +44,28 @@ class SeenIds:
         return summarise(met, ["event_key"], stored_batch="min(batch_id)")
 
 
+def has_seen_ids(store: Store, name: str) -> bool:
+    """Whether the table has been written."""
+    folders = list_names(store.spark, store.path(name), "buckets-")
+    return any(store.is_complete(f"{name}/{folder}") for folder in folders)
+
+
 @contextmanager
-def seen_ids(store: Store, name: str, buckets: int) -> Iterator[SeenIds]:
+def seen_ids(store: Store, name: str, buckets: int | None = None) -> Iterator[SeenIds]:
     """Open the table in a store. It keeps the number of buckets that it was first given.
 
+    That is by default the session's number of shuffle partitions.
     Spark knows of buckets only through its catalog, so the folder is listed there while in use.
     """
+    buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     for existing in list_names(store.spark, store.path(name), "buckets-"):
         buckets = int(existing.removeprefix("buckets-"))
-    ids = SeenIds(f"seen_ids_{uuid.uuid4().hex}", f"{name}/buckets-{buckets:d}", buckets)
+    ids = SeenIds(f"seen_ids_{uuid.uuid4().hex}", buckets)
+    folder = unquote(full_uri(store.spark, store.path(f"{name}/buckets-{buckets:d}")))
     store.spark.sql(
         f"CREATE TABLE {ids.table} (event_key string, batch_id bigint, delivery bigint) "
         f"USING parquet CLUSTERED BY (event_key) SORTED BY (event_key) INTO {ids.buckets} BUCKETS "
-        f"LOCATION {literal(unquote(full_uri(store.spark, store.path(ids.folder))))}"
+        f"LOCATION {literal(folder)}"
     )
     try:
         yield ids

@@ -30,11 +30,6 @@ def arriving_files(
     return reader.parquet(str(inbox))
 
 
-def state_parts(spark: SparkSession, wanted: int | None) -> int:
-    """Into how many parts a new stream divides what it remembers."""
-    return wanted or int(spark.conf.get(_SHUFFLE_PARTITIONS))
-
-
 def catch_up(
     writer: DataStreamWriter, store: Store, name: str, state_partitions: int | None = None
 ) -> None:
@@ -45,7 +40,7 @@ def catch_up(
     """
     resuming = writer.option("checkpointLocation", store.path(f"progress/{name}"))
     conf = store.spark.conf
-    own = {_SHUFFLE_PARTITIONS: state_parts(store.spark, state_partitions), **_STATE_ON_DISK}
+    own = {_SHUFFLE_PARTITIONS: state_partitions or conf.get(_SHUFFLE_PARTITIONS), **_STATE_ON_DISK}
     usual = {setting: conf.get(setting, None) for setting in own}
     try:
         for setting, value in own.items():

@@ -10,9 +10,9 @@ from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.session import checkpoint
 from funnelhouse.sources.keyed_table import KeyedTable
 from funnelhouse.sources.schemas import FEEDS
+from funnelhouse.sources.seen_ids import has_seen_ids, seen_ids
 from funnelhouse.sources.store import Store
-from funnelhouse.streaming.arrivals import catch_up, merge_deliveries, state_parts
-from funnelhouse.streaming.seen_ids import seen_ids
+from funnelhouse.streaming.arrivals import catch_up, merge_deliveries
 from funnelhouse.warehouse import events
 
 CLEAN_TABLE = "live_clean_product_events"
@@ -65,6 +65,11 @@ def _fact_rows(keyed: DataFrame, *keep: str) -> DataFrame:
     return events.as_fact_rows(trimmed, "batch_id", "as_sent", *keep)
 
 
+def _sent_ids(facts: DataFrame) -> DataFrame:
+    ids = facts.selectExpr("source_event_id AS event_key", "batch_id")
+    return ids.where("event_key IS NOT NULL")
+
+
 def _unbeaten(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The keyed staged rows that rank before anything stored, and whether their id `is_new`.
 
@@ -102,13 +107,15 @@ def dedupe_events(
             winners = derive(candidates, is_new="true")
         else:
             stored = table.history(before=number)
-            if not store.is_complete(ids.folder):
-                ids.add(stored, number - 1)
+            if not has_seen_ids(store, ID_TABLE):
+                ids.add(_sent_ids(stored), number - 1)
             known = ids.stored_batches(checkpoint(delivery.select("event_key").distinct()), number)
             compared = checkpoint(attach(candidates, [known], ["event_key"]))
             winners = _unbeaten(compared, stored)
-        ids.add(table.merge(_fact_rows(winners, "is_new"), number, is_new="is_new"), number)
+        written = table.merge(_fact_rows(winners, "is_new"), number, is_new="is_new")
+        # A replayed delivery adds its ids again, which changes no lookup.
+        ids.add(_sent_ids(written), number)
 
-    with seen_ids(store, ID_TABLE, state_parts(store.spark, state_partitions)) as ids:
+    with seen_ids(store, ID_TABLE, state_partitions) as ids:
         merge_deliveries(dated, table, merge)
     return table.read().drop("as_sent")

@@ -70,7 +70,7 @@ def test_a_second_run_adds_nothing(spark, awkward, extended, own_copy):
 
 
 def test_after_a_failure_the_event_tables_need_rebuilding(spark, awkward, own_copy, monkeypatch):
-    monkeypatch.setattr(increment, "broadcast_if_few", fail)
+    monkeypatch.setattr(increment, "lookup", fail)
     with pytest.raises(steps.StepFailed, match="find_new_events"):
         nightly.nightly_warehouse_run(spark, awkward, own_copy.root, incremental=True)
     assert increment.last_built_batch(stage_of(own_copy, awkward), own_copy) is None

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from funnelhouse.sources.seen_ids import seen_ids
 from funnelhouse.sources.store import Store
 from funnelhouse.streaming import active_users, events, milestones
 from funnelhouse.streaming.arrivals import arriving_files
-from funnelhouse.streaming.seen_ids import seen_ids
 from tests.awkward import awkward_tables
 from tests.builders import write_rows
 from tests.compare import assert_matches_definition
@@ -87,7 +87,7 @@ def test_within_a_batch_the_least_row_as_sent_wins_although_both_clean_alike(spa
 def test_seen_ids_stay_in_their_buckets_and_a_few_read_only_theirs(spark, tmp_path, as_if_large):
     store, rows = Store(spark, tmp_path / "my store"), spark.range(3_000)
     with seen_ids(store, "ids", buckets=4) as ids:
-        ids.add(rows.selectExpr("string(id) AS source_event_id", "id % 5 AS batch_id"), 0)
+        ids.add(rows.selectExpr("string(id) AS event_key", "id % 5 AS batch_id"), 0)
     with seen_ids(store, "ids", buckets=9) as ids:
         for asked, read in ((1, "1 out of 4"), (2_000, "4 out of 4")):
             keys = spark.range(asked).selectExpr("string(2 * id) AS event_key")
@@ -97,3 +97,5 @@ def test_seen_ids_stay_in_their_buckets_and_a_few_read_only_theirs(spark, tmp_pa
             plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
             assert f"SelectedBucketsCount: {read}" in plan and "ENSURE_REQUIREMENTS" not in plan
         assert ids.stored_batches(keys, before=0).isEmpty()
+        ids.add(spark.sql("SELECT '2' AS event_key, 7L AS batch_id"), replace=True)
+        assert ids.stored_batches(keys).collect() == [("2", 7)]
