@@ -38,7 +38,7 @@ from funnelhouse.llm.arrays import (
     run_heads,
     unpack,
 )
-from funnelhouse.llm.tasks import group_count, text_function
+from funnelhouse.llm.tasks import group_count, release_memory, text_function
 from funnelhouse.llm.words import Words, split_words
 
 MIN_WORDS = 13
@@ -306,6 +306,7 @@ def _compressed(texts: pa.Array) -> pa.Array:
 
 
 def _texts(rows: pa.Table) -> pa.Array:
+    release_memory()
     restore = ZstdDecompressor().decompress
     return pa.array([t and restore(t) for t in rows["compressed"].to_pylist()], pa.binary())
 

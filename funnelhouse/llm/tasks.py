@@ -29,6 +29,11 @@ def share_library(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(folders)
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """How many hash groups keep each near `per_group` at most, and every core busy."""
     return max(-(-total // per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -59,6 +64,10 @@ def text_function(
     share_library(spark)
 
     def by_portion(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(portion) for portion in portions(texts, limit)])
+        results = []
+        for portion in portions(texts, limit):
+            results.append(compute(portion))
+            release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(by_portion, return_type)
