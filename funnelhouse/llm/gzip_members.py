@@ -8,15 +8,15 @@ lines, and any one record costs one ranged read. Tasks open the files through `p
 import gzip
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
-from string import punctuation
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelhouse.llm.tasks import PORTION_BYTES, cuts, share_library
-from funnelhouse.sources.files import full_uri
+from funnelhouse.sources.files import full_uri, list_files
 
 COMPRESSION_LEVEL = 4
 ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".idx"
 
 _BLANK_LINE = b"\r\n\r\n"
+_HIDDEN = re.compile(r"(^|/)[._]")
 _INDEX = "archive string, offset bigint, length bigint, record_type string, url string"
 _MANIFEST = pa.schema(
     {
@@ -53,23 +54,27 @@ _RECORDS = pa.schema(
 def normalise_archives(
     spark: SparkSession, source: str, target: str, level: int = COMPRESSION_LEVEL
 ) -> DataFrame:
-    """Rewrite each `.gz` file of a folder, and return the manifest stored in `target/manifest`.
-
-    Each archive gets an index beside it, with one JSON line per record. Records stay the same to
-    the byte, and a task holds one at a time. A damaged file doesn't stop the others: its records
-    up to the damage are kept and its `error` is listed. Files get their names only once complete,
-    so tasks can be repeated. A target that already has a manifest is refused.
+    """Rewrite each file below a folder, and return the manifest stored in `target/manifest`.
+
+    Every file has a row there, whatever its depth, ending or size; only names that start with a
+    dot or an underscore are taken for the bookkeeping of other jobs. Each archive gets an index
+    beside it, with one JSON line per record. Records stay the same to the byte, and a task holds
+    one at a time. A damaged file doesn't stop the others: its records up to the damage are kept
+    and its `error` is listed. Files get their names only once complete, so tasks can be repeated.
+    A target that already has a manifest is refused.
     """
     share_library(spark)
-    listing = spark.read.load(source, format="binaryFile", pathGlobFilter="*.gz")
-    files = listing.selectExpr("_metadata.file_path AS uri")
-    rewrite = partial(_rewrite, target=full_uri(spark, target), level=level)
+    names = [name for name in list_files(spark, source) if not _HIDDEN.search(name)]
+    if len(set(map(_archive_name, names))) < len(names):
+        raise ValueError(f"two files in {source} differ only by the ending {ARCHIVE_SUFFIX}")
+    files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    rewrite = partial(_rewrite, full_uri(spark, source), full_uri(spark, target), level)
 
     def rewrite_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([*map(rewrite, batch["uri"].to_pylist())], _MANIFEST)
+            yield pa.RecordBatch.from_pylist([*map(rewrite, batch["name"].to_pylist())], _MANIFEST)
 
-    spread = files.repartitionByRange(max(files.count(), 1), "uri")
+    spread = files.repartitionByRange(max(len(names), 1), "name")
     spread.mapInArrow(rewrite_all, from_arrow_schema(_MANIFEST)).write.parquet(f"{target}/manifest")
     return spark.read.parquet(f"{target}/manifest")
 
@@ -96,12 +101,16 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return places.mapInArrow(fetch_all, from_arrow_schema(_RECORDS))
 
 
-def _rewrite(uri: str, target: str, level: int) -> dict:
-    name = unquote(uri.rpartition("/")[2])
-    name += "" if name.endswith(ARCHIVE_SUFFIX) else ARCHIVE_SUFFIX
+def _archive_name(file_name: str) -> str:
+    """The whole relative path as one name, so that namesakes from two folders stay apart."""
+    flat = file_name.replace("%", "%25").replace("/", "%2F")
+    return flat.removesuffix(ARCHIVE_SUFFIX) + ARCHIVE_SUFFIX
+
+
+def _rewrite(source: str, target: str, level: int, file_name: str) -> dict:
+    uri, name = f"{source}/{quote(file_name)}", _archive_name(file_name)
     outcome = {"source": uri, "archive": name, "records": 0, "bytes": 0, "error": None}
-    # Spark leaves letters beyond ASCII unescaped.
-    files, path = FileSystem.from_uri(quote(uri, safe=punctuation))
+    files, path = FileSystem.from_uri(uri)
     with (
         files.open_input_stream(path, compression=None) as compressed,
         _published(f"{target}/{quote(name)}{INDEX_SUFFIX}") as index,

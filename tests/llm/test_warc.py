@@ -89,6 +89,25 @@ def test_foreign_streams_keep_their_bytes_and_damage_is_listed(spark, tmp_path):
     assert [(row.headers["x-note"], row.payload) for row in found] == [("a b", b) for b in blocks]
 
 
+def test_every_file_is_listed_whatever_its_depth_ending_or_size(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    names = ["eu/a.warc.gz", "us/a.warc.gz", "eu%2Fa.warc.gz", "B.WARC.GZ", "manifest/day=1/c"]
+    for name in names:
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_bytes(gzip.compress(record(name.encode())))
+    (source / "empty.warc.gz").touch()
+    (source / "_SUCCESS").touch()
+
+    manifest = gzip_members.normalise_archives(spark, str(source), target).collect()
+    assert sorted((row.records, row.error) for row in manifest) == [(0, None)] + [(1, None)] * 5
+    found = gzip_members.read_records(gzip_members.read_index(spark, target), target).collect()
+    assert sorted(row.payload.decode() for row in found) == sorted(names)
+
+    (source / "eu" / "a").touch()
+    with pytest.raises(ValueError, match="differ only by the ending"):
+        gzip_members.normalise_archives(spark, str(source), str(tmp_path / "other"))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.archive_pages(pages(spark, []), str(tmp_path))
     assert warc.read_pages(spark, str(tmp_path)).collect() == []
