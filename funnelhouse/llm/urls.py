@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from funnelhouse.functions.logic import band, literal, translate
 from funnelhouse.llm.link_graph import ITERATIONS, host_scores
 from funnelhouse.operators.joins import lookup
-from funnelhouse.operators.relational import derive, stack
+from funnelhouse.operators.relational import derive, stack, summarise
 from funnelhouse.session import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,6 +59,7 @@ def judge_urls(
     least_distrust: float = LEAST_DISTRUST,
     distrust_ratio: float = DISTRUST_RATIO,
     iterations: int = ITERATIONS,
+    listed: DataFrame | None = None,
 ) -> DataFrame:
     """For every row's `page_id` and `url`: `host`, `path`, `rule`, `verdict`, `trust`, `distrust`.
 
@@ -69,6 +70,10 @@ def judge_urls(
     has no `://` has an empty host and path, and is allowed. Null html has no links, and long html
     is read whole. Repeated rows are all returned, other columns are ignored whatever their names,
     and no rows give no rows.
+
+    Rules become part of the plan and should be few. Lists of any length go in `listed`: each
+    `host` and its subdomains are seeds, by `is_trusted`, unless a rule already makes them one.
+    The longest entry that fits decides, a host on both sides is blocked, and nulls say nothing.
     """
     ranked = sorted(rules, key=lambda rule: -len(rule.name))
     verdicts = {rule.name: rule.verdict for rule in reversed(ranked)}
@@ -84,6 +89,9 @@ def judge_urls(
     at_root = translate(_longest_fit(ranked, "'/'"), verdicts)
     seed = band({BLOCK: f"{at_root} = '{BLOCK}'", ALLOW: allowed})
     hosts = checkpoint(derive(stack([located.select("host"), ends]).distinct(), seed=seed))
+    if listed is not None:
+        marked = hosts.join(_listed_verdicts(hosts, listed), "host", "left")
+        hosts = checkpoint(marked.selectExpr("host", "coalesce(seed, verdict) AS seed"))
 
     seeds = hosts.selectExpr("host", f"seed = '{ALLOW}' AS is_trusted")
     scale = hosts.count()
@@ -100,6 +108,18 @@ def judge_urls(
     return judged.selectExpr("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
 
+def _listed_verdicts(hosts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each host looks up its parent domains, up to as many labels as the longest entry has."""
+    entries = listed.selectExpr(f"{_lower_ascii('host')} AS domain", "is_trusted").dropna()
+    verdict = f"IF(bool_and(is_trusted), '{ALLOW}', '{BLOCK}')"
+    entries = checkpoint(summarise(entries.where("domain != ''"), ["domain"], verdict=verdict))
+    most = entries.selectExpr("max(regexp_count(domain, '[.]')) + 1").first()[0] or 1
+    depths = f"explode(sequence(1, least(regexp_count(host, '[.]') + 1, {most:d}))) AS depth"
+    parents = derive(hosts.selectExpr("host", depths), domain="substring_index(host, '.', -depth)")
+    fitting = lookup(parents, entries, ["domain"], "inner", row_id="host")
+    return summarise(fitting, ["host"], verdict="max_by(verdict, depth)")
+
+
 def _longest_fit(ranked: Sequence[Rule], path: str) -> str:
     fits = {r.name: f"{r.fits_host()} AND startswith({path}, {literal(r.path)})" for r in ranked}
     return band(fits) if fits else "CAST(NULL AS STRING)"

@@ -82,6 +82,21 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     assert "Python" not in verdicts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_long_host_list_seeds_its_subdomains_and_those_who_link_to_them(spark, any_size):
+    entries = [("Bad.com", False), ("ok.bad.com", True), ("both.com", True), ("both.com", False)]
+    entries += [("a.net", True), ("", False), (None, False), ("notbad.com", None)]
+    listed = spark.createDataFrame(entries, "host string, is_trusted boolean").union(
+        spark.range(100_000).selectExpr("concat(id, '.example')", "false")
+    )
+    blocked = {"bad.com", "x.y.z.bad.com", "both.com", "a.net", "www.77.example", "farm.com"}
+    hosts = [*blocked, "ok.bad.com", "www.ok.bad.com", "notbad.com", "example", "." * 50_000, ""]
+    links = {"farm.com": "".join(f"<a href=//{host}>" for host in blocked)}
+    frame = pages(spark, [(n, f"http://{host}/", links.get(host)) for n, host in enumerate(hosts)])
+    found = urls.judge_urls(frame, urls.host_links(frame), URL_RULES, iterations=2, listed=listed)
+    expected = [(host, "block" if host in blocked else "allow") for host in hosts]
+    assert_same_rows(found.select("host", "verdict").collect(), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "http://a.net/", None)]])
 def test_without_rules_all_there_is_is_allowed(spark, rows):
     assert [row.verdict for row in judged(spark, rows, []).collect()] == ["allow"] * len(rows)
