@@ -55,12 +55,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the table `documents`, and return what the last one made.
 
     Each stage is written as Parquet under `output`, by default a new shared folder, and read from
-    there by the next. A run that is started again on the same `output` skips finished stages.
+    there by the next. A run that is started again on the same `output` resumes at the first
+    unfinished stage, and redoes all later ones, since their input may then differ.
     """
     store = Store(spark, output) if output else Store.scratch(spark, "corpus")
     docs = open_tables(spark, sf_dir)["documents"]
+    is_done = True
     for name, stage in STAGES:
-        is_done = store.is_complete(name)
+        is_done = is_done and store.is_complete(name)
         docs = store.read(name) if is_done else store.replace(name, stage(spark, docs, sf_dir))
     return docs
 

@@ -47,6 +47,19 @@ def test_each_stage_removes_what_it_is_for_and_a_restart_repeats_nothing(spark,
     assert again.count() == len(stages[4]) and sorted((tmp_path / "out").rglob("*")) == written
 
 
+def test_a_stage_that_is_done_again_outdates_the_later_ones(spark, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def result(first_name, condition):
+        stages = [(first_name, keeping(condition)), ("last", keeping("true"))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    documents(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert (result("lenient", "doc_id <= 5"), result("strict", "doc_id <= 2")) == (5, 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_left_gives_empty_stages(spark, tmp_path, rows):
     assert run(spark, tmp_path, rows) == [[]] * 5
