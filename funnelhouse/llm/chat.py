@@ -1,21 +1,41 @@
 """Writing conversations through a chat template with a loss mask, and reading them back."""
 
+import hashlib
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from funnelhouse.llm.tasks import share_library
-from funnelhouse.operators.relational import summarise
+from funnelhouse.operators.joins import broadcast_if_few
+from funnelhouse.operators.ordering import running_totals
+from funnelhouse.operators.relational import derive, stack, summarise
+from funnelhouse.session import checkpoint
 
 TRAINED_ROLE = "assistant"
+PART_BYTES = 4 << 20
+
+_TURN_BYTES = "(octet_length(role) + octet_length(text) + 64L)"
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_HASHED = {"turns_sha256": "lines", "loss_sha256": "loss_text"}
+_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -106,14 +126,39 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     """One row of `turns` per `conv_id`, from a table with one row per `turn`, `role` and `text`.
 
     Every row is a turn, repeated or not. Null turn numbers come last, role and text break ties,
-    and a null role or text is empty. A conversation is one training example, so like a document
-    it has to fit one row.
+    and a null role or text is empty. Unless conversations are known to be short, call this
+    through `gather_parts`.
     """
     message = "struct(coalesce(role, '') AS role, coalesce(text, '') AS text) AS message"
     in_order = f"sort_array(collect_list(struct(turn IS NULL, turn, {message}))).message"
     return summarise(rows, ["conv_id"], turns=in_order)
 
 
+def gather_parts(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Like `gather_turns`, but a conversation beyond `part_bytes` becomes several examples.
+
+    It is cut between turns, so a part exceeds the limit by one turn at most, and no turn is lost.
+    `conv_id` becomes a struct of the `id` and a rising `part` number, which is null for whole
+    conversations. The rows without an id are one conversation.
+    """
+    turns = rows.selectExpr(
+        "struct(conv_id AS id) AS key", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text"
+    )
+    sizes = summarise(turns, ["key"], bytes=f"sum({_TURN_BYTES})")
+    too_long = checkpoint(sizes.where(f"bytes > {part_bytes:d}").select("key"))
+
+    def gathered(some: DataFrame, part: str = "bigint(NULL)") -> DataFrame:
+        return gather_turns(derive(some, conv_id=f"struct(key.id, {part} AS part)"))
+
+    if too_long.isEmpty():
+        return gathered(turns)
+    too_long = broadcast_if_few(too_long)
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    placed = running_totals(turns.join(too_long, "key", "semi"), ["key"], order, end=_TURN_BYTES)
+    parts = gathered(placed, f"(end - {_TURN_BYTES}) DIV {part_bytes:d}")
+    return stack([gathered(turns.join(too_long, "key", "anti")), parts])
+
+
 def format_conversations(conversations: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     """For every row's `conv_id` and `turns`: the `formatted` text and its half-open `loss_spans`.
 
@@ -130,6 +175,43 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     return _apply(formatted, template.parse, ["formatted", "loss_spans"], fields)
 
 
+def digests(restored: DataFrame) -> DataFrame:
+    """Sizes and SHA-256 digests of whole conversations, from the `read_back` of their parts.
+
+    SHA-256 can't be split, so the parts of one conversation stream through one task, in order.
+    A conversation with an unread part has nulls.
+    """
+    parts = restored.selectExpr(
+        "conv_id.id AS conv_id",
+        "conv_id.part",
+        "bigint(array_size(turns)) AS n_turns",
+        r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS lines",
+        "bigint(length(loss_text)) AS loss_chars",
+        "loss_text",
+        "formatted_chars",
+    )
+    hashes = {name: f"sha2({text}, 256)" for name, text in _HASHED.items()}
+    whole = derive(parts.where("part IS NULL"), **hashes).select(*_DIGESTS.names)
+    cut = parts.where("part IS NOT NULL").repartition("conv_id")
+    in_order = cut.sortWithinPartitions("conv_id", "part")
+    return stack([whole, in_order.mapInArrow(_running_digests, from_arrow_schema(_DIGESTS))])
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
+    for conv_id, parts in groupby(rows, lambda row: row["conv_id"]):
+        sums, hashes = dict.fromkeys(_COUNTS, 0), {name: hashlib.sha256() for name in _HASHED}
+        for part in parts:
+            if part["lines"] is None:
+                sums, hashes = {}, {}
+                break
+            sums = {name: total + part[name] for name, total in sums.items()}
+            for name, text in _HASHED.items():
+                hashes[name].update(part[text].encode())
+        found = {name: running.hexdigest() for name, running in hashes.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **sums, **found}], _DIGESTS)
+
+
 def _apply(df: DataFrame, method: Callable[..., dict], inputs: list[str], fields: str) -> DataFrame:
     share_library(df.sparkSession)
     result_type = to_arrow_type(StructType.fromDDL(fields))

@@ -79,17 +79,12 @@ def benchmark_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Per JSON record, digests of the turns and the loss text read back from its formatted form."""
-    restored = chat.read_back(chat.format_conversations(layouts.canonical_turns(records)))
-    lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
-    return restored.selectExpr(
-        "conv_id",
-        "CAST(array_size(turns) AS BIGINT) AS n_turns",
-        f"sha2({lines}, 256) AS turns_sha256",
-        "CAST(length(loss_text) AS BIGINT) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
-        "formatted_chars",
-    )
+    """Per conversation, digests of the turns and the loss text read back from its formatted form.
+
+    The JSON `record`s have a `conv_id` as `chat.gather_parts` gives it.
+    """
+    formatted = chat.format_conversations(layouts.canonical_turns(records))
+    return chat.digests(chat.read_back(formatted))
 
 
 def shard_places(spark: SparkSession, source: Source) -> DataFrame:

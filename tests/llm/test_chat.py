@@ -1,13 +1,15 @@
 """Recognising record layouts, and the chat template. All conversations here are made up."""
 
 import json
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from funnelhouse.llm import chat, layouts
+from funnelhouse.llm import chat, layouts, queries
 from funnelhouse.llm.chat import INSTRUCT
+from tests.compare import assert_same_rows
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 PARTS = [{"type": "text", "text": "Hel"}, {"type": "image"}, {"text": "lo"}]
@@ -108,3 +110,35 @@ def test_rows_are_formatted_in_turn_order_and_read_back(spark):
 def test_missing_records_pass_through(spark, texts):
     formatted = chat.format_conversations(layouts.canonical_turns(records(spark, texts)))
     assert chat.read_back(formatted).collect() == [(0, None, None, None)] * len(texts)
+
+
+@pytest.mark.parametrize("part_bytes", [1_000, chat.PART_BYTES])
+def test_a_huge_conversation_is_cut_into_parts_and_keeps_its_digests(spark, any_size, part_bytes):
+    roles = ("user", "assistant")
+    conversations = {
+        1: [(n, roles[n % 2], f"é{n}</s>") for n in range(300)] + [(None, None, None)],
+        2: [(0, "user", "Hi"), (1, "assistant", "Hello")],
+        3: [(0, "assistant", "x" * 5_000), (1, "user", "")],
+        None: [(0, "assistant", "again")] * 100,
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    parts = chat.gather_parts(frame.selectExpr("*", "1 AS key").repartition(3), part_bytes)
+    assert parts.selectExpr("max(size(turns))").first()[0] <= part_bytes // 64 + 1
+
+    expected = []
+    for conv_id, turns in conversations.items():
+        lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
+        replies = "".join(text for _, role, text in turns if role == "assistant")
+        of_lines, of_replies = (sha256(text.encode()).hexdigest() for text in (lines, replies))
+        expected.append((conv_id, len(turns), of_lines, len(replies), of_replies))
+    found = chat.digests(chat.read_back(chat.format_conversations(parts)))
+    assert_same_rows(found.drop("formatted_chars").collect(), expected)
+
+
+def test_an_unread_part_leaves_its_conversation_without_digests(spark):
+    good = json.dumps(RECORDS[0][0])
+    rows = [((1, 0), good), ((1, 1), "{broken"), ((1, 2), good), ((2, 0), good), ((2, 1), good)]
+    frame = spark.createDataFrame(rows, "conv_id struct<id: bigint, part: bigint>, record string")
+    found = queries.chat_digests(frame).selectExpr("conv_id", "n_turns", "loss_sha256 IS NULL")
+    assert_same_rows(found.collect(), [(1, None, True), (2, 4, False)])
