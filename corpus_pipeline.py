@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.llm import decontamination, packing, quality, simhash, substrings
+from funnelhouse.llm import decontamination, insults, packing, quality, simhash, substrings
 from funnelhouse.operators.relational import derive
 from funnelhouse.session import build_session
 from funnelhouse.sources.store import Store
@@ -17,8 +17,13 @@ from funnelhouse.sources.tables import open_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current quality policy rejects, null and empty texts among it."""
-    return quality.keep_passing(docs)
+    """Drop what the current quality policy rejects, null and empty texts among it.
+
+    If there is a table `labels`, the rule against abuse learns more words from it.
+    """
+    tables = open_tables(spark, sf_dir)
+    abusive = insults.insult_list(docs, tables["labels"] if "labels" in tables else None)
+    return quality.keep_passing(docs, insults=abusive)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import literal
 from funnelhouse.llm.arrays import covered, pair_classes
+from funnelhouse.llm.insults import INSULTS, bare_words
 from funnelhouse.llm.tasks import text_function
 from funnelhouse.llm.words import Words, split_words
 from funnelhouse.operators.relational import derive, summarise
@@ -23,13 +24,6 @@ SYMBOLS = b"#*$%&|<>"
 BULLETS = tuple(mark.encode() for mark in ("- ", "* ", "•", "‣", "▪"))
 ELLIPSES = tuple(mark.encode() for mark in ("...", "…"))
 
-# Common English terms of abuse. Pass a list of your own for other languages.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "dimwit", "disgusting", "dumb", "dumbass",
-    "idiot", "idiotic", "idiots", "imbecile", "jackass", "jerk", "loser", "losers", "moron",
-    "moronic", "morons", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
-)
-
 MEASURES = (
     "n_words",
     "word_chars",
@@ -149,11 +143,10 @@ def _with_failure_bits(docs: DataFrame, carried: str, insults: Sequence[str]) ->
 def _measure(texts: pa.Array, insults: Sequence[str]) -> pa.Array:
     words = split_words(texts)
     spelled = words.vocabulary.view(pa.string())
-    bare = pc.ascii_lower(pc.ascii_trim(spelled, " .,;:!?\"'()"))
     of_each_word = {
         "word_chars": pc.subtract(pc.utf8_length(spelled), 1),
         "n_letter_words": pc.match_substring_regex(spelled, r"\pL"),
-        "n_insults": pc.is_in(bare, pc.ascii_lower(pa.array(insults, pa.string()))),
+        "n_insults": pc.is_in(bare_words(words), pc.ascii_lower(pa.array(insults, pa.string()))),
     }
     measures = {
         name: words.sums(values.to_numpy(zero_copy_only=False)[words.codes])

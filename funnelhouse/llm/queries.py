@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.llm import (
     chat,
     decontamination,
+    insults,
     language,
     layouts,
     packing,
@@ -48,9 +49,14 @@ def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Per document, its main measures and the verdicts of the base and the current policy."""
-    docs = open_tables(spark, source)["documents"]
-    ledger = quality.store_ledger(docs, scratch_folder(spark, "quality-ledger"))
+    """Per document, its main measures and the verdicts of the base and the current policy.
+
+    If there is a table `labels`, the rule against abuse learns more words from it.
+    """
+    tables = open_tables(spark, source)
+    docs = tables["documents"]
+    abusive = insults.insult_list(docs, tables["labels"] if "labels" in tables else None)
+    ledger = quality.store_ledger(docs, scratch_folder(spark, "quality-ledger"), abusive)
     return quality.apply_policy(ledger).selectExpr(
         "doc_id",
         "n_words",
