@@ -1,8 +1,8 @@
 """Making WARC archives seekable: one gzip member per record, and a sidecar index of offsets.
 
 An archive that was compressed as one stream can only be read from its start, by a single task.
-`normalise_archives` pays that price once. Afterwards `read_records` splits the work by index
-lines, and any one record costs one ranged read. Tasks open the files through `pyarrow.fs`.
+`normalise_archives` pays that price once. Afterwards `read_records` deals stretches of an archive
+to many tasks, and any one record costs one ranged read. Tasks open the files through `pyarrow.fs`.
 """
 
 import gzip
@@ -21,14 +21,17 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from funnelhouse.llm.tasks import PORTION_BYTES, cuts, share_library
-from funnelhouse.sources.files import full_uri, list_files
+from funnelhouse.llm.tasks import PORTION_BYTES, cuts, group_count, share_library
+from funnelhouse.sources.files import full_uri, list_files, list_names
 
 COMPRESSION_LEVEL = 4
 ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".idx"
+TASK_BYTES = 128 << 20
 
+_STRETCHES_PER_TASK = 32
 _BLANK_LINE = b"\r\n\r\n"
 _HIDDEN = re.compile(r"(^|/)[._]")
 _INDEX = "archive string, offset bigint, length bigint, record_type string, url string"
@@ -61,12 +64,14 @@ def normalise_archives(
     beside it, with one JSON line per record. Records stay the same to the byte, and a task holds
     one at a time. A damaged file doesn't stop the others: its records up to the damage are kept
     and its `error` is listed. Files get their names only once complete, so tasks can be repeated.
-    A target that already has a manifest is refused.
+    A target is refused if it already has a manifest, lies in the source, or holds an archive
+    without an index that would be replaced.
     """
     share_library(spark)
     names = [name for name in list_files(spark, source) if not _HIDDEN.search(name)]
     if len(set(map(_archive_name, names))) < len(names):
         raise ValueError(f"two files in {source} differ only by the ending {ARCHIVE_SUFFIX}")
+    _require_safe_target(spark, source, target, names)
     files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
     rewrite = partial(_rewrite, full_uri(spark, source), full_uri(spark, target), level)
 
@@ -84,13 +89,16 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, _INDEX, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The records of some or all index rows: `archive`, `offset`, `headers` and `payload`.
 
     Header names are lower-cased. The payload of an HTTP block is what follows its own headers.
+    A task reads about `task_bytes` of compressed records at most, in file order, however large or
+    uneven the archives are. Only the index rows are shuffled.
     """
-    share_library(index.sparkSession)
-    fetch = partial(_fetch, folder=full_uri(index.sparkSession, folder))
+    spark = index.sparkSession
+    share_library(spark)
+    fetch = partial(_fetch, folder=full_uri(spark, folder))
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +106,22 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([*fetch(batch[run].to_pylist())], _RECORDS)
 
     places = index.select("archive", "offset", "length")
-    return places.mapInArrow(fetch_all, from_arrow_schema(_RECORDS))
+    size = places.selectExpr("sum(length)").first()[0] or 0
+    stretch = F.expr(f"offset DIV {max(task_bytes // _STRETCHES_PER_TASK, 1):d}")
+    dealt = places.repartition(group_count(spark, size, task_bytes), "archive", stretch)
+    in_order = dealt.sortWithinPartitions("archive", "offset")
+    return in_order.mapInArrow(fetch_all, from_arrow_schema(_RECORDS))
+
+
+def _require_safe_target(spark: SparkSession, source: str, target: str, names: list[str]) -> None:
+    """An index is published before its archive, so an archive without one is somebody else's."""
+    outer, inner = (full_uri(spark, folder).rstrip("/") + "/" for folder in (source, target))
+    if inner.startswith(outer):
+        raise ValueError(f"{target} must lie outside {source}")
+    present = set(list_names(spark, target))
+    for name in map(_archive_name, names):
+        if name in present and name + INDEX_SUFFIX not in present:
+            raise FileExistsError(f"{target} already holds another archive {name}")
 
 
 def _archive_name(file_name: str) -> str:
@@ -113,8 +136,8 @@ def _rewrite(source: str, target: str, level: int, file_name: str) -> dict:
     files, path = FileSystem.from_uri(uri)
     with (
         files.open_input_stream(path, compression=None) as compressed,
-        _published(f"{target}/{quote(name)}{INDEX_SUFFIX}") as index,
         _published(f"{target}/{quote(name)}") as archive,
+        _published(f"{target}/{quote(name)}{INDEX_SUFFIX}") as index,
     ):
         inflated = io.BufferedReader(gzip.GzipFile(fileobj=compressed), PORTION_BYTES)
         try:

@@ -6,8 +6,10 @@ import hashlib
 import json
 import re
 import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelhouse.llm import gzip_members, warc
 from tests.compare import assert_same_rows
@@ -108,6 +110,38 @@ def test_every_file_is_listed_whatever_its_depth_ending_or_size(spark, tmp_path)
         gzip_members.normalise_archives(spark, str(source), str(tmp_path / "other"))
 
 
+@pytest.mark.parametrize(
+    ("target", "refusal"), [("in", ValueError), ("in/out", ValueError), ("inn", FileExistsError)]
+)
+def test_no_original_archive_is_ever_replaced(spark, tmp_path, target, refusal):
+    # Cut short on purpose: rewriting this file in place would lose its last record for good.
+    original = gzip.compress(record(b"first") + record(b"last")[:-5])
+    copies = [tmp_path / folder / "a.warc.gz" for folder in ("in", "inn")]
+    for copy in copies:
+        copy.parent.mkdir()
+        copy.write_bytes(original)
+    with pytest.raises(refusal):
+        gzip_members.normalise_archives(spark, str(tmp_path / "in"), str(tmp_path / target))
+    assert all(copy.read_bytes() == original for copy in copies)
+
+
+def test_a_restart_finishes_an_archive_that_many_tasks_then_read(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "out"
+    blocks = [b"%d" % n for n in range(2_000)]
+    source.mkdir()
+    (source / "a.warc.gz").write_bytes(gzip.compress(b"".join(map(record, blocks))))
+    target.mkdir()
+    for left_by_a_stopped_run in ("a.warc.gz", "a.warc.gz.idx", ".draft-1"):
+        (target / left_by_a_stopped_run).touch()
+
+    size = gzip_members.normalise_archives(spark, str(source), str(target)).first().bytes
+    index = gzip_members.read_index(spark, str(target))
+    records = gzip_members.read_records(index, str(target), task_bytes=size // 16)
+    found = records.select("offset", "payload", F.spark_partition_id().alias("task")).collect()
+    assert [row.payload for row in sorted(found)] == blocks
+    assert max(Counter(row.task for row in found).values()) < len(blocks) / 8
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.archive_pages(pages(spark, []), str(tmp_path))
     assert warc.read_pages(spark, str(tmp_path)).collect() == []
