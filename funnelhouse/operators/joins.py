@@ -76,12 +76,15 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key_hash: str, weight: str = "1") -> DataFrame:
+def hot_keys(
+    rows: DataFrame, key_hash: str, weight: str = "1", rows_per_salt: int | None = None
+) -> DataFrame:
     """The `_key_hash` of each key with too many rows for one task, and the `_salts` it needs."""
+    most = rows_per_salt or ROWS_PER_SALT
     counts = summarise(derive(rows, _key_hash=key_hash), ["_key_hash"], n=f"sum({weight})")
-    heaviest = counts.where(f"n > {ROWS_PER_SALT}").orderBy(F.desc("n"), "_key_hash")
+    heaviest = counts.where(f"n > {most:d}").orderBy(F.desc("n"), "_key_hash")
     return heaviest.limit(MAX_HOT_KEYS).selectExpr(
-        "_key_hash", f"CAST(least(ceil(n / {ROWS_PER_SALT}), {MAX_SALTS}) AS INT) AS _salts"
+        "_key_hash", f"CAST(least(ceil(n / {most:d}), {MAX_SALTS}) AS INT) AS _salts"
     )
 
 

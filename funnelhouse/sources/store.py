@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelhouse.functions.logic import column
+from funnelhouse.operators.layout import gathered
 from funnelhouse.session import scratch_folder
 from funnelhouse.sources.csv_files import csv_writer
 from funnelhouse.sources.files import exists, list_names
@@ -27,7 +28,7 @@ def _writer(df: DataFrame, partition_by: Sequence[str], gather: bool) -> DataFra
     """
     if not partition_by:
         return df.write
-    return (df.hint("rebalance", *partition_by) if gather else df).write.partitionBy(*partition_by)
+    return (gathered(df, partition_by) if gather else df).write.partitionBy(*partition_by)
 
 
 class Store:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from funnelhouse.kpis import queries as kpis
 from funnelhouse.onboarding import queries as onboarding
-from funnelhouse.operators import dedupe, joins, ordering
+from funnelhouse.operators import dedupe, joins, layout, ordering
 from funnelhouse.plans import analytics
 from funnelhouse.session import checkpoint, shared_folder
+from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import events
 from funnelhouse.warehouse import queries as warehouse
@@ -67,6 +68,22 @@ def test_first_rows_and_next_values_are_found_without_gathering_a_hot_key(spark,
     assert linked.where(f"NOT next <=> IF(k = 0 AND id + 3 < {ROWS}, id + 3, NULL)").isEmpty()
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_month_is_written_by_many_tasks_and_a_small_one_by_one(
+    spark, tmp_path, in_many_tasks, configure, monkeypatch, adaptive
+):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    configure("spark.sql.shuffle.partitions", "32")
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", ROWS // 40)
+    month = "CASE WHEN id % 1000 = 1 THEN 2 WHEN id % 3 > 0 THEN 1 END AS month"
+    rows = spark.range(ROWS, numPartitions=2).selectExpr("id", month)
+    written = Store(spark, tmp_path).replace("fact", rows, ["month"])
+    files = written.groupBy("month", F.input_file_name()).count().collect()
+    assert max(file["count"] for file in files) < 0.15 * ROWS
+    assert [file["count"] for file in files if file.month == 2] == [ROWS // 1000]
+    assert written.count() == ROWS and rows.exceptAll(written).isEmpty()
+
+
 def shuffles_of(df, column, capsys):
     """How many shuffles of the plan carry the column."""
     df.explain("formatted")
