@@ -96,9 +96,11 @@ def flag_unmapped(
     return derive(matched, **{name: flag("_known IS NULL")}).drop("_known")
 
 
-def remap_unmapped(rows: DataFrame, parent: DataFrame, key: str, catch_all: str) -> DataFrame:
+def remap_unmapped(
+    rows: DataFrame, parent: DataFrame, key: str, catch_all: str, row_id: str | None = None
+) -> DataFrame:
     """Point every key that is null or has no row in `parent` to a catch-all member."""
-    flagged = flag_unmapped(rows, parent, key, "_unmapped")
+    flagged = flag_unmapped(rows, parent, key, "_unmapped", row_id)
     remapped = f"IF(_unmapped = 1, {literal(catch_all)}, {column(key)})"
     return derive(flagged, **{key: remapped}).selectExpr(*map(column, rows.columns))
 

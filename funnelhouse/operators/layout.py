@@ -12,17 +12,19 @@ from funnelhouse.operators.relational import derive, fits_one_task
 ROWS_PER_FILE = 2_000_000
 
 
-def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gathered(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:
     """The same rows after one shuffle that brings each key's together, nulls included.
 
     A key with over `ROWS_PER_FILE` rows is split into parts of about that size by a hash of each
-    row, so a retried task deals its rows alike. Counting reads only the columns behind the keys.
-    Adaptive execution may still merge or split the parts, but the balance doesn't depend on it.
+    row, so a retried task deals its rows alike. Adaptive execution may still merge or split the
+    parts, but the balance doesn't depend on it. Counting reads only the columns behind the keys.
+    If `rows` take a shuffle to compute, give `sized_by`: a cheaper frame with about the same keys.
     """
     if fits_one_task(rows):
         return rows.hint("rebalance", *keys)
     key_hash, row_hash = (f"xxhash64({', '.join(map(column, c))})" for c in (keys, rows.columns))
-    large = F.broadcast(hot_keys(rows, key_hash, rows_per_salt=ROWS_PER_FILE))
+    counted = rows if sized_by is None else sized_by
+    large = F.broadcast(hot_keys(counted, key_hash, rows_per_salt=ROWS_PER_FILE))
     marked = derive(rows, _key_hash=key_hash).join(large, "_key_hash", "left")
     own = [column(name) for name in rows.columns]
     salted = marked.selectExpr(*own, f"int(coalesce(pmod({row_hash}, _salts), 0)) AS _salt")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.functions.logic import flag, literal
 from funnelhouse.operators.joins import remap_unmapped
+from funnelhouse.operators.layout import gathered
 from funnelhouse.operators.relational import derive, reusable, stack, summarise
 from funnelhouse.operators.reshape import melt
 from funnelhouse.plans.analytics import EVENT_FACT, PARTITIONS
@@ -29,18 +30,19 @@ class Parent(NamedTuple):
     catch_all: str
 
 
-def with_catch_alls(fact: DataFrame, parents: dict[str, Parent]) -> DataFrame:
+def with_catch_alls(
+    fact: DataFrame, parents: dict[str, Parent], row_id: str | None = None
+) -> DataFrame:
     """Send each key's unknown values to its catch-all, keeping the first ones as original_KEY."""
     originals = {f"original_{key}": key for key in parents}
     rows = derive(fact, **{n: key for n, key in originals.items() if n not in fact.columns})
     for key, parent in parents.items():
-        rows = remap_unmapped(rows, parent.rows, key, parent.catch_all)
+        rows = remap_unmapped(rows, parent.rows, key, parent.catch_all, row_id)
     return rows
 
 
-def _publish(store: Store, table: str, fact: DataFrame, parents: dict[str, Parent]) -> DataFrame:
-    """Write a copy and count its values. The keys are checked on those counts, not on the rows."""
-    copy = store.replace(table + SUFFIX, with_catch_alls(fact, parents), PARTITIONS.get(table, ()))
+def _values(store: Store, table: str, copy: DataFrame, parents: dict[str, Parent]) -> DataFrame:
+    """Store the counts of a copy's values. The keys are checked on those, not on the rows."""
     pairs = {key: f"struct(original_{key} AS original, {key} AS stored)" for key in parents}
     amount = "amount_eur" if "amount_eur" in copy.columns else "CAST(NULL AS DECIMAL(18, 2))"
     counts = summarise(
@@ -91,7 +93,11 @@ def remap_unknown_keys(
         fact, parents = plan()
         if "loaded_at" not in fact.columns:
             fact = derive(fact, loaded_at=literal(as_of))
-        return _publish(store, table, fact, parents)
+        rows = with_catch_alls(fact, parents, star.STAR_KEYS[table])
+        if partitions := PARTITIONS.get(table, ()):
+            rows = gathered(rows, partitions, sized_by=warehouse.events)
+        copy = store.replace(table + SUFFIX, rows, partitions, gather=False)
+        return _values(store, table, copy, parents)
 
     plans = {"fact_deals": deals, EVENT_FACT: product_events}
     steps = {table + SUFFIX: partial(publish, table, plan) for table, plan in plans.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelhouse.kpis import queries as kpis
 from funnelhouse.onboarding import queries as onboarding
 from funnelhouse.operators import dedupe, joins, layout, ordering
-from funnelhouse.plans import analytics
+from funnelhouse.plans import analytics, remap
 from funnelhouse.session import checkpoint, shared_folder
 from funnelhouse.sources.store import Store
 from funnelhouse.sources.tables import InputFolder
@@ -84,6 +84,20 @@ def test_a_hot_month_is_written_by_many_tasks_and_a_small_one_by_one(
     assert written.count() == ROWS and rows.exceptAll(written).isEmpty()
 
 
+def test_months_counted_on_the_staged_log_split_the_remapped_fact(
+    spark, sample, tmp_path, in_many_tasks, monkeypatch
+):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 20)
+    remap.remap_unknown_keys(spark, sample("0.001"), str(tmp_path))
+    copy = Store(spark, tmp_path).read(analytics.EVENT_FACT + remap.SUFFIX)
+    months = copy.groupBy("event_year_month").agg(
+        F.count("*").alias("rows"), F.count_distinct("_metadata.file_path").alias("files")
+    )
+    # Two parts may meet in one task, so only a month of many parts must have several files.
+    assert months.where("rows > 100").selectExpr("min(files)").first()[0] > 2
+    assert months.where("rows <= 15").selectExpr("max(files)").first()[0] == 1
+
+
 def shuffles_of(df, column, capsys):
     """How many shuffles of the plan carry the column."""
     df.explain("formatted")
