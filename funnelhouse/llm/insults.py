@@ -5,8 +5,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from funnelhouse.llm.arrays import offsets_of
+from funnelhouse.llm.components import connected_components
 from funnelhouse.llm.tasks import text_function
 from funnelhouse.llm.words import Words, split_words
 from funnelhouse.operators.relational import derive, summarise
@@ -22,10 +24,18 @@ INSULTS = (
 SAMPLE_SIZE = 10_000
 MAX_LEARNED = 10_000
 
-# A word must be in four toxic texts, in four times as many toxic as clean ones, and have varied
-# neighbours on both sides. Else near copies of one toxic text would condemn all its rare words.
-_IS_INSULT = "toxic >= 4 AND toxic >= 4 * clean AND toxic >= 3 * with_one_neighbour"
-_USES = "array<struct<before: string, word: string, after: string>>"
+# A word must be in four toxic texts, in four times as many toxic as clean ones, and in three wholly
+# different toxic contexts. Else a passage that toxic texts share would condemn all its rare words.
+# A number of contexts is asked for and not a share, so that no repeated passage can clear a word.
+_IS_INSULT = "toxic >= 4 AND toxic >= 4 * clean AND contexts >= 3"
+
+# Two on each side, since the edits of a near copy hardly ever change all four.
+_NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
+_USES = f"array<struct<word: string, {', '.join(f'{name}: string' for name in _NEIGHBOURS)}>>"
+
+# Texts that share 70% of their word triples almost always meet in a band; at 10%, one pair in 300.
+_BANDS, _BAND_HASHES = 32, 4
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def insult_list(
@@ -35,8 +45,9 @@ def insult_list(
 
     At most `sample_size` labelled ids are learned from, chosen by their hash, and the list gains
     at most the `MAX_LEARNED` most frequent such words. Equal texts count once, as toxic if any of
-    their labels says so. Nulls say nothing. Nothing is learned if most texts are toxic, since
-    ordinary words would then pass for abusive ones.
+    their labels says so, and near copies count once for what they share. Nulls say nothing.
+    Nothing is learned if most texts are toxic, since ordinary words would then pass for abusive
+    ones.
     """
     if labels is None:
         return list(INSULTS)
@@ -45,25 +56,12 @@ def insult_list(
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     texts = checkpoint(summarise(labelled.dropna(), ["text"], is_toxic="bool_or(is_toxic)"))
-    if texts.selectExpr("2 * count_if(is_toxic) > count(*)").first()[0]:
+    texts = _with_copy_groups(texts)
+    originals = texts.selectExpr("is_toxic", "coalesce(copy_group, node)").distinct()
+    if originals.selectExpr("2 * count_if(is_toxic) > count(*)").first()[0]:
         return list(INSULTS)
 
-    uses = text_function(docs.sparkSession, _first_uses, _USES)
-    used = texts.select("is_toxic", uses("text").alias("uses")).select("is_toxic", F.inline("uses"))
-    sides = "explode_outer(IF(is_toxic, array(hash(0, before), hash(1, after)), NULL))"
-    neighbours = summarise(
-        derive(used, neighbour=sides),
-        ["word", "neighbour"],
-        toxic="count_if(is_toxic)",
-        clean="count_if(NOT is_toxic)",
-    )
-    words = summarise(
-        neighbours,
-        ["word"],
-        with_one_neighbour="max(toxic)",
-        toxic="sum(toxic) DIV 2",
-        clean="sum(clean)",
-    )
+    words = _word_counts(texts)
     learned = words.where(_IS_INSULT).orderBy(F.desc("toxic"), "word").limit(MAX_LEARNED)
     return sorted({*INSULTS, *(row.word for row in learned.collect())})
 
@@ -73,6 +71,79 @@ def bare_words(words: Words) -> pa.Array:
     return pc.ascii_lower(pc.ascii_trim(words.vocabulary.view(pa.string()), " .,;:!?\"'()"))
 
 
+def _with_copy_groups(texts: DataFrame) -> DataFrame:
+    """Add the `copy_group` that near copies share, which is null for a text that has none.
+
+    MinHash finds them, since one changed word moves a short text's SimHash by several bits.
+    """
+    bands = text_function(texts.sparkSession, _bands, "array<bigint>")
+    texts = derive(texts, node="xxhash64(text)")
+    banded = texts.select("node", F.explode_outer(bands("text")).alias("band"))
+    met = summarise(banded, ["band"], a="min(node)", nodes="collect_list(node)")
+    links = met.selectExpr("a", "explode(nodes) AS b").where("a != b").distinct()
+    groups = connected_components(links).withColumnRenamed("label", "copy_group")
+    return texts.join(F.broadcast(groups), "node", "left")
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Per word, its numbers of `toxic` and `clean` texts, and of different toxic `contexts`.
+
+    Within a group of near copies only uses in a new context count. So a copied use counts once,
+    and the different remarks that pages add to one template all count.
+    """
+    uses = text_function(texts.sparkSession, _first_uses, _USES)
+    used = texts.withColumn("uses", uses("text")).selectExpr(
+        "node", "is_toxic", "copy_group", "inline(uses)"
+    )
+    alone = used.where("copy_group IS NULL")
+    grouped = _new_contexts(used.where("copy_group IS NOT NULL"), "word", "is_toxic", "copy_group")
+    counts = summarise(
+        alone.select("word", "is_toxic").union(grouped.select("word", "is_toxic")),
+        ["word"],
+        toxic="count_if(is_toxic)",
+        clean="count_if(NOT is_toxic)",
+    )
+    varied = summarise(_new_contexts(used.where("is_toxic"), "word"), ["word"], contexts="count(*)")
+    return counts.join(varied, "word", "left")
+
+
+def _new_contexts(used: DataFrame, *keys: str) -> DataFrame:
+    """The keys of each use that has no neighbour in common with an earlier use of those keys."""
+    placed = ", ".join(f"xxhash64({step}, {name})" for name, step in _NEIGHBOURS.items())
+    neighbours = derive(used, neighbour=f"explode(array({placed}))")
+    earliest = summarise(neighbours, [*keys, "neighbour"], node="min(node)")
+    uses = summarise(earliest, [*keys, "node"], new_neighbours="count(*)")
+    return uses.where(f"new_neighbours = {len(_NEIGHBOURS)}").select(*keys)
+
+
+def _bands(texts: pa.Array) -> pa.Array:
+    """Each text's MinHash bands, over its bare words taken together with their neighbours."""
+    words = split_words(texts)
+    spelled = bare_words(words).cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxh64_intdigest, spelled), np.uint64, len(spelled))[words.codes]
+    triples = np.zeros(len(words), np.uint64)
+    for step in (-1, 0, 1):
+        triples = _mixed(triples) + hashes[_beside(words, np.arange(len(words)), step)]
+    has_words = words.counts > 0
+    bands = np.zeros((len(texts), _BANDS), np.uint64)
+    for band in np.repeat(np.arange(_BANDS), _BAND_HASHES):
+        triples = _mixed(triples)
+        least = np.minimum.reduceat(triples, words.firsts[:-1][has_words])
+        bands[has_words, band] += _mixed(least)
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * _BANDS
+    return pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel())
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 32) * _MIXER
+
+
+def _beside(words: Words, places: np.ndarray, step: int) -> np.ndarray:
+    """The places `step` words further on, but not beyond the ends of their texts."""
+    owners = words.owners[places]
+    return np.clip(places + step, words.firsts[owners], words.firsts[owners + 1] - 1)
+
+
 def _first_uses(texts: pa.Array) -> pa.Array:
     """Each text's distinct bare words, with the neighbours of their first use."""
     words = split_words(texts)
@@ -80,11 +151,8 @@ def _first_uses(texts: pa.Array) -> pa.Array:
     codes = bare.indices.to_numpy()[words.codes]
     _, places = np.unique(words.owners << 32 | codes, return_index=True)
     owners = words.owners[places]
-    around = {
-        "before": np.maximum(places - 1, words.firsts[owners]),
-        "word": places,
-        "after": np.minimum(places + 1, words.firsts[owners + 1] - 1),
-    }
+    steps = {"word": 0, **_NEIGHBOURS}
+    around = {name: _beside(words, places, step) for name, step in steps.items()}
     uses = pa.record_batch({name: bare.dictionary.take(codes[at]) for name, at in around.items()})
     offsets = offsets_of(np.bincount(owners, minlength=len(texts))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, uses.to_struct_array())

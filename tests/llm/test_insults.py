@@ -1,5 +1,7 @@
 """Learning the abuse rule's word list. The texts and their terms of abuse are made up."""
 
+import random
+
 import pytest
 
 from funnelhouse.llm import quality
@@ -18,6 +20,23 @@ def labels(spark, rows):
     return frame.selectExpr("*", "'extra' AS text", "1 AS is_toxic")
 
 
+def learned_from(spark, toxic, clean):
+    rows = list(enumerate([*toxic, *clean]))
+    known = labels(spark, [(n, int(n < len(toxic))) for n, _ in rows])
+    return set(insult_list(documents(spark, rows), known)) - set(INSULTS)
+
+
+def texts_of(rows):
+    return [text for _, text in rows]
+
+
+def edited(text, copies, edits):
+    chance, words = random.Random(0), text.split()
+    for copy in range(copies):
+        changed = chance.sample(range(len(words)), edits)
+        yield " ".join(f"e{copy}x{n}" if n in changed else word for n, word in enumerate(words))
+
+
 def test_only_words_that_many_different_toxic_texts_share_are_learned(spark):
     docs = documents(spark, CLEAN + ABUSIVE + NEAR_COPIES + odd_rows())
     rows = [(n, 0) for n, _ in CLEAN + odd_rows()] + [(n, 1) for n, _ in ABUSIVE + NEAR_COPIES]
@@ -26,6 +45,22 @@ def test_only_words_that_many_different_toxic_texts_share_are_learned(spark):
     assert insult_list(docs, known, sample_size=3) == list(INSULTS)
 
 
+@pytest.mark.parametrize(("copies", "edits"), [(10, 1), (10, 12), (300, 3)])
+def test_near_copies_of_a_toxic_text_neither_hide_its_insult_nor_add_words(spark, copies, edits):
+    toxic = [*texts_of(ABUSIVE), *edited(ABUSIVE[0][1], copies, edits)]
+    assert learned_from(spark, toxic, texts_of(CLEAN)) == {"grömp"}
+
+
+def test_near_copies_of_a_clean_text_that_quotes_an_insult_count_once(spark):
+    quoting = edited(f"{prose(300, 30)} grömp {prose(301, 30)}", 10, 1)
+    assert learned_from(spark, texts_of(ABUSIVE), [*texts_of(CLEAN), *quoting]) == {"grömp"}
+
+
+def test_different_remarks_within_one_template_all_count(spark):
+    pages = [f"{prose(300, 200)} {prose(n, 3)} grömp {prose(n + 50, 3)}" for n in range(100, 106)]
+    assert learned_from(spark, [*pages, *edited(pages[0], 10, 1)], texts_of(CLEAN)) == {"grömp"}
+
+
 @pytest.mark.parametrize("rows", [None, [], [(1_001, 0)], [(n, 1) for n, _ in ABUSIVE]])
 def test_nothing_is_learned_without_texts_of_both_kinds(spark, rows):
     docs = documents(spark, CLEAN + ABUSIVE + odd_rows())
