@@ -1,5 +1,7 @@
 """The word list of the quality rule against abuse, and extending it from labelled documents."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,8 @@ from funnelhouse.llm.words import Words, split_words
 from funnelhouse.operators.relational import derive, summarise
 from funnelhouse.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 # Common English terms of abuse.
 INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cretin", "dimwit", "disgusting", "dumb", "dumbass",
@@ -29,6 +33,10 @@ MAX_LEARNED = 10_000
 # A number of contexts is asked for and not a share, so that no repeated passage can clear a word.
 _IS_INSULT = "toxic >= 4 AND toxic >= 4 * clean AND contexts >= 3"
 
+# The more texts are toxic, the more ordinary words reach those counts. So a word's rate must also
+# be four times as high in toxic texts, and its counts 300 times likelier than under equal rates.
+_MARKS_TOXIC = "toxic * all_clean >= 4 * clean * all_toxic AND evidence >= ln(300)"
+
 # Two on each side, since the edits of a near copy hardly ever change all four.
 _NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
 _USES = f"array<struct<word: string, {', '.join(f'{name}: string' for name in _NEIGHBOURS)}>>"
@@ -46,8 +54,8 @@ def insult_list(
     At most `sample_size` labelled ids are learned from, chosen by their hash, and the list gains
     at most the `MAX_LEARNED` most frequent such words. Equal texts count once, as toxic if any of
     their labels says so, and near copies count once for what they share. Nulls say nothing.
-    Nothing is learned if most texts are toxic, since ordinary words would then pass for abusive
-    ones.
+    Any share of the texts may be toxic, but the fewer are clean, the more frequent a word must be
+    to stand out. A warning is logged if none does, as when all texts are of one kind.
     """
     if labels is None:
         return list(INSULTS)
@@ -57,13 +65,12 @@ def insult_list(
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     texts = checkpoint(summarise(labelled.dropna(), ["text"], is_toxic="bool_or(is_toxic)"))
     texts = _with_copy_groups(texts)
-    originals = texts.selectExpr("is_toxic", "coalesce(copy_group, node)").distinct()
-    if originals.selectExpr("2 * count_if(is_toxic) > count(*)").first()[0]:
-        return list(INSULTS)
-
-    words = _word_counts(texts)
-    learned = words.where(_IS_INSULT).orderBy(F.desc("toxic"), "word").limit(MAX_LEARNED)
-    return sorted({*INSULTS, *(row.word for row in learned.collect())})
+    words = _with_evidence(checkpoint(_word_counts(texts)), texts)
+    marking = words.where(f"{_IS_INSULT} AND {_MARKS_TOXIC}")
+    learned = marking.orderBy(F.desc("toxic"), "word").limit(MAX_LEARNED).collect()
+    if not learned:
+        logger.warning("no word tells the toxic texts from the clean; only English insults count")
+    return sorted({*INSULTS, *(row.word for row in learned)})
 
 
 def bare_words(words: Words) -> pa.Array:
@@ -107,6 +114,29 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.join(varied, "word", "left")
 
 
+def _with_evidence(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the texts of each kind, and the log-likelihood ratio of a word's two rates to one.
+
+    `all_toxic` and `all_clean` divide the texts by their shares of the words used. Else any word
+    would seem to mark the kind whose texts are longer.
+    """
+    originals = texts.selectExpr("is_toxic", "coalesce(copy_group, node)").distinct().count()
+    share = words.selectExpr("sum(toxic) / sum(toxic + clean)").first()[0] or 0.0
+    sized = derive(
+        words,
+        all_toxic=f"greatest(toxic, {originals * share}D)",
+        all_clean=f"greatest(clean, {originals * (1 - share)}D)",
+    )
+    apart = f"{_log_likelihood('toxic', 'all_toxic')} + {_log_likelihood('clean', 'all_clean')}"
+    pooled = _log_likelihood("(toxic + clean)", "(all_toxic + all_clean)")
+    return derive(sized, evidence=f"{apart} - {pooled}")
+
+
+def _log_likelihood(hits: str, total: str) -> str:
+    terms = (f"IF({n} > 0, {n} * ln({n} / {total}), 0)" for n in (hits, f"({total} - {hits})"))
+    return f"({' + '.join(terms)})"
+
+
 def _new_contexts(used: DataFrame, *keys: str) -> DataFrame:
     """The keys of each use that has no neighbour in common with an earlier use of those keys."""
     placed = ", ".join(f"xxhash64({step}, {name})" for name, step in _NEIGHBOURS.items())

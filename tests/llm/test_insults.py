@@ -61,6 +61,17 @@ def test_different_remarks_within_one_template_all_count(spark):
     assert learned_from(spark, [*pages, *edited(pages[0], 10, 1)], texts_of(CLEAN)) == {"grömp"}
 
 
+@pytest.mark.parametrize("n_toxic", [58, 62, 300])
+def test_insults_and_no_other_words_are_learned_however_many_texts_are_toxic(spark, n_toxic):
+    toxic = [f"{prose(1_000 + n, 30)} grömp {prose(2_000 + n, 30)}" for n in range(n_toxic)]
+    assert learned_from(spark, [f"{text} ordinary" for text in toxic], texts_of(CLEAN)) == {"grömp"}
+
+
+def test_labels_that_teach_nothing_are_reported(spark, caplog):
+    assert learned_from(spark, texts_of(ABUSIVE), []) == set()
+    assert "only English insults count" in caplog.text
+
+
 @pytest.mark.parametrize("rows", [None, [], [(1_001, 0)], [(n, 1) for n, _ in ABUSIVE]])
 def test_nothing_is_learned_without_texts_of_both_kinds(spark, rows):
     docs = documents(spark, CLEAN + ABUSIVE + odd_rows())
