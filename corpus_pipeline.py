@@ -43,8 +43,11 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2,048 tokens."""
-    return packing.pack_documents(docs)
+    """Place every piece of every document in a sequence of at most 2,048 tokens.
+
+    The rows whose `offset` is 0 hold the finished sequences, in `token_ids`.
+    """
+    return packing.pack_with_sequences(docs)
 
 
 STAGES = [

@@ -65,19 +65,26 @@ def build_sequences(
     The ids are little-endian 32-bit numbers, without padding. A sequence has at most `capacity`
     parts, which bounds each group.
     """
-    pieces = checkpoint(tokenize_pieces(docs, capacity, tokenizer_file))
-    key = f"struct({', '.join(_PIECE)}) AS key"
-    places = place_pieces(pieces, capacity).selectExpr(key, "sequence_id", "offset")
-    contents = derive(pieces, ids_crc32="crc32(ids)").selectExpr(key, "ids").dropDuplicates(["key"])
-    parts = "sort_array(collect_list(struct(offset, key.doc_id, ids)))"
-    return summarise(places.join(contents, "key"), ["sequence_id"], parts=parts).selectExpr(
-        "sequence_id",
-        "aggregate(parts.ids, X'', (joined, more) -> concat(joined, more)) AS ids",
-        "parts.doc_id AS doc_ids",
-        "parts.offset AS offsets",
+    return _gather_sequences(docs, capacity, tokenizer_file).selectExpr(
+        "sequence_id", "ids", "parts.key.doc_id AS doc_ids", "parts.offset AS offsets"
     )
 
 
+def pack_with_sequences(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_file: str | None = None
+) -> DataFrame:
+    """The rows of `pack_documents`, with each training sequence on the row that opens it.
+
+    Where `offset` is 0, `token_ids` holds the whole sequence as `build_sequences` gives it.
+    Elsewhere it is null, so that every token is there once.
+    """
+    opening = "IF(part.offset = 0, ids, NULL) AS token_ids"
+    row = f"struct(part.key AS key, part.offset AS offset, {opening})"
+    rows = f"inline(transform(parts, part -> {row}))"
+    placed = _gather_sequences(docs, capacity, tokenizer_file).selectExpr("sequence_id", rows)
+    return placed.select("key.*", "sequence_id", "offset", "token_ids")
+
+
 def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
     """Combinations of lengths, each with the number of bins it fills, until no piece is left.
 
@@ -122,6 +129,17 @@ def fullest_combination(available: Mapping[int, int], room: int) -> Counter[int]
     return chosen
 
 
+def _gather_sequences(docs: DataFrame, capacity: int, tokenizer_file: str | None) -> DataFrame:
+    """For each `sequence_id`, its `parts` in order and their `ids` joined."""
+    pieces = checkpoint(tokenize_pieces(docs, capacity, tokenizer_file))
+    key = f"struct({', '.join(_PIECE)}) AS key"
+    places = place_pieces(pieces, capacity).selectExpr(key, "sequence_id", "offset")
+    contents = derive(pieces, ids_crc32="crc32(ids)").selectExpr(key, "ids").dropDuplicates(["key"])
+    parts = "sort_array(collect_list(struct(offset, key, ids)))"
+    gathered = summarise(places.join(contents, "key"), ["sequence_id"], parts=parts)
+    return derive(gathered, ids="aggregate(parts.ids, X'', (joined, more) -> concat(joined, more))")
+
+
 def _runs_by_length(counts: Mapping[int, int], capacity: int) -> pa.Table:
     """For each length, the runs of ranks that the plan's combinations take."""
     runs, taken, sequences = defaultdict(list), Counter(), 0

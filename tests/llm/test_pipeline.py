@@ -1,8 +1,13 @@
 """The five stages together, on made-up documents of which each stage must catch some."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
+from funnelhouse.llm import packing
+from funnelhouse.llm.tokens import tokenize_pieces
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
 CLEAN, SHARED, QUESTION = prose(1, 3_000), prose(2, 60), prose(3, 20)
@@ -47,6 +52,20 @@ def test_each_stage_removes_what_it_is_for_and_a_restart_repeats_nothing(spark,
     assert again.count() == len(stages[4]) and sorted((tmp_path / "out").rglob("*")) == written
 
 
+def test_the_last_stage_holds_every_token_in_its_sequence(spark, tmp_path, any_size):
+    docs = documents(spark, ROWS + odd_rows())
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    rows = last_stage(spark, docs, str(tmp_path)).collect()
+    stored = [(row.sequence_id, row.token_ids) for row in rows if row.offset == 0]
+    assert all(row.token_ids is None for row in rows if row.offset)
+    assert_same_rows([row[:-1] for row in rows], packing.pack_documents(docs).collect())
+
+    sequences = dict(stored)
+    cut = [(*r[:4], sequences[r.sequence_id][4 * r.offset :][: 4 * r.length]) for r in rows]
+    assert Counter(cut) == Counter(tokenize_pieces(docs, packing.SEQUENCE_TOKENS).collect())
+    assert sum(len(ids) for _, ids in stored) == 4 * sum(row.length for row in rows)
+
+
 def test_a_stage_that_is_done_again_outdates_the_later_ones(spark, tmp_path, monkeypatch):
     def keeping(condition):
         return lambda spark, docs, folder: docs.where(condition)
