@@ -99,9 +99,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     and the different remarks that pages add to one template all count.
     """
     uses = text_function(texts.sparkSession, _first_uses, _USES)
-    used = texts.withColumn("uses", uses("text")).selectExpr(
-        "node", "is_toxic", "copy_group", "inline(uses)"
-    )
+    listed = texts.select("node", "is_toxic", "copy_group", F.inline_outer(uses("text")))
+    used = listed.where("word IS NOT NULL")
     alone = used.where("copy_group IS NULL")
     grouped = _new_contexts(used.where("copy_group IS NOT NULL"), "word", "is_toxic", "copy_group")
     counts = summarise(

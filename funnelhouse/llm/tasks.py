@@ -60,7 +60,12 @@ def text_function(
     return_type: str,
     limit: int = PORTION_BYTES,
 ) -> Callable[[Column | str], Column]:
-    """A column function that calls `compute` on portions of texts, for one value per text."""
+    """A column function that calls `compute` on portions of texts, for one value per text.
+
+    Unnest an array that it returns with `explode_outer` or `inline_outer`. For the plain forms
+    Spark first filters by a call of its own, in a second Python worker per task. Workers are kept
+    and used in turn, so the executor would from then on hold twice their memory and caches.
+    """
     share_library(spark)
 
     def by_portion(texts: pa.Array) -> pa.Array:

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from funnelhouse.llm import quality
+from funnelhouse.llm import insults, quality
 from funnelhouse.llm.insults import INSULTS, insult_list
 from funnelhouse.llm.queries import IS_HELD_OUT
+from funnelhouse.session import checkpoint
 from funnelhouse.sources.tables import open_tables
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -67,6 +68,18 @@ def test_insults_and_no_other_words_are_learned_however_many_texts_are_toxic(spa
     assert learned_from(spark, [f"{text} ordinary" for text in toxic], texts_of(CLEAN)) == {"grömp"}
 
 
+def test_a_task_lists_the_words_in_one_python_worker(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return checkpoint(df)
+
+    monkeypatch.setattr(insults, "checkpoint", explained)
+    toxic, clean = [*texts_of(ABUSIVE), ""], [*texts_of(CLEAN), " "]
+    assert learned_from(spark, toxic, clean) == {"grömp"}
+    plans = capsys.readouterr().out
+    assert plans.count("ArrowEvalPython") == plans.count("Generate inline") > 0
+
+
 def test_labels_that_teach_nothing_are_reported(spark, caplog):
     assert learned_from(spark, texts_of(ABUSIVE), []) == set()
     assert "only English insults count" in caplog.text
