@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.logic import column, literal
+from funnelhouse.operators.bitsets import BITS, WORD, bit_of, pack
 from funnelhouse.operators.joins import hot_keys
 from funnelhouse.operators.relational import derive, fits_one_task, scalar, stack, summarise
 from funnelhouse.session import checkpoint
 
 COPIES_PER_BLOCK = 50_000
 
+# Bounds the broadcast filter of repeated keys. The fuller it is, the more single keys pass it too,
+# 3% at a million repeated ones. They are then shuffled needlessly, but judged alike.
+REPEAT_FILTER_BITS = 1 << 25
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The least row of each key by the `order` expressions, with null lowest.
@@ -41,23 +46,41 @@ def _extreme_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick:
 def mark_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """All rows, with a boolean that is true for one per key: that which `first_per_key` picks.
 
-    Rows cross one shuffle. Those of hot keys go by their content instead of their key, and are
-    told which of them an aggregate has picked.
+    Only the keys' hashes are shuffled to find those that repeat, and then only the rows that may
+    have such a key. Those of hot keys go by their content instead of their key, and are told which
+    of them an aggregate has picked.
     """
     key = ", ".join(map(column, keys))
     rank = ", ".join([*order, *(column(c) for c in df.columns if c not in (*keys, *order))])
     by_window = {name: f"row_number() OVER (PARTITION BY {key} ORDER BY {rank}) = 1"}
-    if fits_one_task(df) or (hot := checkpoint(hot_keys(df, f"xxhash64({key})"))).isEmpty():
+    if fits_one_task(df):
         return derive(df, **by_window)
 
+    key_hash = f"xxhash64({key})"
+    counts = summarise(derive(df, _key_hash=key_hash), ["_key_hash"], _rows="count(*)")
+    repeated = checkpoint(counts.where("_rows > 1"))
+    contested, single = _split_by_hashes(df, key_hash, repeated)
+    single = derive(single, **{name: "true"})
+    if (hot := checkpoint(hot_keys(repeated, "_key_hash", "_rows"))).isEmpty():
+        return stack([single, derive(contested, **by_window)])
+
     def rows(how: str) -> DataFrame:
-        return df.join(F.broadcast(hot), F.expr(f"xxhash64({key}) = _key_hash"), how)
+        return contested.join(F.broadcast(hot), F.expr(f"{key_hash} = _key_hash"), how)
 
     named = checkpoint(with_surrogate_key(rows("left_semi"), "_row", ""))
     picked = summarise(named, keys, _pick=f"min(struct({rank}, _row))._row").select("_pick")
     marked = named.join(F.broadcast(picked), F.expr("_row = _pick"), "left")
     marked = derive(marked, **{name: "_pick IS NOT NULL"}).drop("_row", "_pick")
-    return stack([derive(rows("left_anti"), **by_window), marked])
+    return stack([single, derive(rows("left_anti"), **by_window), marked])
+
+
+def _split_by_hashes(df: DataFrame, key_hash: str, listed: DataFrame) -> tuple[DataFrame, ...]:
+    """The rows whose hash may be a listed `_key_hash`, and those whose hash surely isn't."""
+    own, theirs = (f"pmod({value}, {REPEAT_FILTER_BITS:d})" for value in (key_hash, "_key_hash"))
+    words = pack(listed, [], theirs).selectExpr(f"{WORD} AS _word", f"{BITS} AS _bits")
+    met = df.join(F.broadcast(words), F.expr(f"shiftright({own}, 6) = _word"), "left")
+    is_set = f"(coalesce(_bits, 0) & {bit_of(own)}) <> 0"
+    return tuple(met.where(side).drop("_word", "_bits") for side in (is_set, f"NOT ({is_set})"))
 
 
 def latest_batch(df: DataFrame, batch: str = "batch_id") -> DataFrame:

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from funnelhouse.functions.logic import one_of, or_default
+from funnelhouse.functions.logic import literal, one_of
 from funnelhouse.operators.joins import attach
 from funnelhouse.operators.relational import derive
 from funnelhouse.plans import analytics, transform
 from funnelhouse.plans.analytics import ACTIVATION_FACT, EVENT_FACT, EVENT_QUARANTINE
-from funnelhouse.plans.increment import RESTATEMENT_LAYER
+from funnelhouse.plans.increment import RESTATEMENT_LAYER, last_built_batch
 from funnelhouse.plans.inputs import current_inputs, stored_aliases
 from funnelhouse.plans.nightly import build_if_outdated
 from funnelhouse.plans.steps import Recipe, logged_layer, output_store, run_step, write_table
@@ -20,7 +20,7 @@ from funnelhouse.warehouse import activation, events, star
 from funnelhouse.warehouse.activation import ACCOUNT
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
 from funnelhouse.warehouse.spellings import ALIAS_TABLE, alias_table, with_aliases
-from funnelhouse.warehouse.vocabulary import TYPE_BY_SPELLING, UNMAPPED, Spellings
+from funnelhouse.warehouse.vocabulary import TYPE_BY_SPELLING, Spellings
 
 COMPARED_COLUMNS = (
     "first_core_event_at",
@@ -45,7 +45,30 @@ def _add_event_types(store: Store, spellings: Spellings) -> None:
         store.append(name, missing)
 
 
-def _restate(warehouse: Warehouse, store: Store) -> Tables:
+def _checksum(fact: DataFrame) -> Row:
+    row_hash = f"xxhash64({', '.join(events.FACT_EVENT_COLUMNS)})"
+    return fact.selectExpr("count(*)", f"bit_xor({row_hash})").first()
+
+
+def _restate_event_fact(
+    clean: DataFrame, warehouse: Warehouse, store: Store, is_sound: bool
+) -> DataFrame:
+    """A spelling changes no event's id or month, so a sound fact keeps its layout and id table.
+
+    Its rows are classified anew where they lie, provided that this gives just the rows which the
+    clean events give. Otherwise, as after a stop, it is built from those.
+    """
+    wanted = analytics.event_fact(clean)
+    if is_sound:
+        renamed = events.reclassified_facts(analytics.stored_event_fact(store), warehouse.spellings)
+        if _checksum(renamed) == _checksum(wanted):
+            stamped = derive(renamed, loaded_at=literal(warehouse.as_of))
+            store.rewrite(EVENT_FACT, stamped, analytics.PARTITIONS[EVENT_FACT])
+            return analytics.stored_event_fact(store)
+    return analytics.publish_star_table(store, EVENT_FACT, wanted, warehouse.as_of)
+
+
+def _restate(warehouse: Warehouse, store: Store, is_sound: bool) -> Tables:
     """The history is cleaned again from the stage, which a stop can't damage. Ids don't change."""
     built = {name: store.read(name) for name in ("dim_account", "dim_user", "fact_deals")}
 
@@ -56,7 +79,9 @@ def _restate(warehouse: Warehouse, store: Store) -> Tables:
 
     run_step("dim_event_type", lambda: _add_event_types(store, warehouse.spellings))
     clean = run_step(transform.CLEAN_EVENTS, lambda: transform.write_clean_events(warehouse, store))
-    replace(EVENT_FACT, lambda: analytics.event_fact(clean))
+    built[EVENT_FACT] = run_step(
+        EVENT_FACT, lambda: _restate_event_fact(clean, warehouse, store, is_sound)
+    )
     replace(EVENT_QUARANTINE, lambda: analytics.event_rejects(clean))
     replace(ACTIVATION_FACT, lambda: analytics.activation_fact(built, warehouse.as_of))
     return built
@@ -64,9 +89,8 @@ def _restate(warehouse: Warehouse, store: Store) -> Tables:
 
 def _effects(built: Tables, old: Spellings, added: list[str], as_of: datetime) -> DataFrame:
     """The old values are worked out from the restated fact, so they need no saved state."""
-    fact, name = events.stored_activity(built[EVENT_FACT]), "event_name_canonical"
-    renamed = events.with_canonical_names(fact, old)
-    as_before = derive(renamed, **{name: or_default(name, UNMAPPED.name)})
+    fact = events.stored_activity(built[EVENT_FACT])
+    as_before = events.reclassified_facts(fact, old)
     before = activation.account_health(built["dim_account"], as_before, built["fact_deals"], as_of)
     restated = fact.where(one_of("event_name_raw", added))
 
@@ -99,11 +123,15 @@ def extend_event_mapping(
     def check() -> Spellings:
         return with_aliases(Warehouse(current_inputs(given, store)).spellings, aliases)
 
+    def check_history() -> bool:
+        return last_built_batch(current_inputs(given, store), store) is not None
+
     new = run_step("check_aliases", check)
     added = sorted({row.alias for row in aliases.collect()} - TYPE_BY_SPELLING.keys())
     old = {spelling: kind for spelling, kind in new.items() if spelling not in added}
     build_if_outdated(given, store, as_of)
+    is_sound = run_step("check_history", check_history)
     with logged_layer(store, RESTATEMENT_LAYER, as_of):
         run_step(ALIAS_TABLE, lambda: _store_mapping(store, new))
-        built = _restate(Warehouse(current_inputs(given, store), as_of), store)
+        built = _restate(Warehouse(current_inputs(given, store), as_of), store, is_sound)
     return write_table(store, "restated_accounts", lambda: _effects(built, old, added, as_of))

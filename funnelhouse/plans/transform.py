@@ -16,7 +16,7 @@ from funnelhouse.plans.steps import (
     run_steps,
 )
 from funnelhouse.sources.schemas import STAGE_PREFIX, STAGE_TABLES
-from funnelhouse.sources.store import Store
+from funnelhouse.sources.store import Store, unsorted_writes
 from funnelhouse.sources.tables import InputFolder
 from funnelhouse.warehouse import cleaning, events
 from funnelhouse.warehouse.model import DEFAULT_AS_OF, Warehouse
@@ -44,7 +44,8 @@ def check_inputs(given: InputFolder) -> None:
 def write_clean_events(warehouse: Warehouse, store: Store) -> DataFrame:
     """Replace the clean events. They are filed by their fact status, which the star goes by."""
     judged = events.judged_events(warehouse.tables["stage_product_events"], warehouse.spellings)
-    return store.replace(CLEAN_EVENTS, judged, [events.FACT_STATUS], gather=False)
+    with unsorted_writes(store.spark):
+        return store.replace(CLEAN_EVENTS, judged, [events.FACT_STATUS], gather=False)
 
 
 def stored_clean_events(store: Store) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from funnelhouse.functions.logic import literal, one_of
 from funnelhouse.operators.relational import summarise
 from funnelhouse.sources.files import full_uri, list_names
-from funnelhouse.sources.store import Store
+from funnelhouse.sources.store import HISTORY_CODEC, Store
 
 # Up to this many ids are looked up by value, which reads only their buckets.
 MAX_LISTED_IDS = 100
@@ -64,7 +64,8 @@ def seen_ids(store: Store, name: str, buckets: int | None = None) -> Iterator[Se
     folder = unquote(full_uri(store.spark, store.path(f"{name}/buckets-{buckets:d}")))
     store.spark.sql(
         f"CREATE TABLE {ids.table} (event_key string, batch_id bigint, delivery bigint) "
-        f"USING parquet CLUSTERED BY (event_key) SORTED BY (event_key) INTO {ids.buckets} BUCKETS "
+        f"USING parquet OPTIONS (compression {literal(HISTORY_CODEC)}) "
+        f"CLUSTERED BY (event_key) SORTED BY (event_key) INTO {ids.buckets} BUCKETS "
         f"LOCATION {literal(folder)}"
     )
     try:

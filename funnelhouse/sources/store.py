@@ -1,6 +1,7 @@
 """The output location of a job, with one Parquet folder per table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from math import inf
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,6 +21,25 @@ _REPLACE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+# The long histories are mostly random ids, which Snappy hardly shrinks.
+HISTORY_CODEC = "zstd"
+
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task that writes to few partitions keep a file open in each.
+
+    Spark would otherwise sort all the task's rows by their partition, and spill them if many.
+    """
+    usual = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(usual), _OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, usual)
+
 
 def _writer(df: DataFrame, partition_by: Sequence[str], gather: bool) -> DataFrameWriter:
     """Rows are gathered by their partition first, or each task would leave a small file in all.
@@ -28,7 +48,8 @@ def _writer(df: DataFrame, partition_by: Sequence[str], gather: bool) -> DataFra
     """
     if not partition_by:
         return df.write
-    return (gathered(df, partition_by) if gather else df).write.partitionBy(*partition_by)
+    rows = gathered(df, partition_by) if gather else df
+    return rows.write.partitionBy(*partition_by).option("compression", HISTORY_CODEC)
 
 
 class Store:
@@ -68,6 +89,16 @@ class Store:
         written = self.read(name, df.schema)
         return written.selectExpr(*map(column, df.columns)) if partition_by else written
 
+    def rewrite(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace a table by its own changed rows, which keep their partitions, without a shuffle.
+
+        Spark writes the new files aside and then swaps them in, one partition after the other.
+        The table counts as complete throughout, so after a stop the caller must `replace` it.
+        """
+        writer = _writer(df, partition_by, False).option("partitionOverwriteMode", "dynamic")
+        with unsorted_writes(self.spark):
+            writer.parquet(self.path(name), "overwrite")
+
     def replace_csv(self, name: str, df: DataFrame) -> None:
         """Replace a table that is kept as CSV files."""
         self._require_own_folder(name)

@@ -227,6 +227,12 @@ def as_fact_rows(clean: DataFrame, *keep: str) -> DataFrame:
     return derive(_with_fact_keys(clean), event_count="1").selectExpr(*FACT_EVENT_COLUMNS, *keep)
 
 
+def reclassified_facts(fact: DataFrame, spellings: Spellings) -> DataFrame:
+    """Rows of the event fact as they would be under other spellings."""
+    name = "event_name_canonical"
+    return derive(with_canonical_names(fact, spellings), **{name: or_default(name, UNMAPPED.name)})
+
+
 def fact_product_events(stage: DataFrame, spellings: Spellings = TYPE_BY_SPELLING) -> DataFrame:
     """One dated row per event: the first delivery of each id, and every row without an id."""
     dated = dated_events(stage)

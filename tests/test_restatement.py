@@ -2,19 +2,31 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelhouse.operators.relational import literal_table
 from funnelhouse.plans import analytics, nightly, restatement
 from funnelhouse.plans.steps import StepFailed
 from funnelhouse.sources.store import Store
+from funnelhouse.sources.tables import InputFolder
+from funnelhouse.warehouse import events
+from funnelhouse.warehouse.model import DEFAULT_AS_OF
 from funnelhouse.warehouse.spellings import ALIAS_SCHEMA, with_aliases
 from funnelhouse.warehouse.vocabulary import TYPE_BY_SPELLING
 from tests.builders import file_lines, write_folder
-from tests.nights import fail
+from tests.compare import assert_same_rows
+from tests.nights import TONIGHT, fail, file_stamps
 
 TRIAL, DEAL = datetime(2026, 5, 1), datetime(2026, 5, 2)
 ALIASES = [("NewDeal", "create_deal", None, None), ("Export", "export_report", "Reporting", 80)]
+HISTORY = [
+    {"event_id": "1", "event_name": "NewDeal", "event_timestamp": datetime(2026, 3, 9)},
+    {"event_id": "1", "event_name": "login", "event_timestamp": DEAL},
+    {"event_id": "2", "event_name": None, "event_timestamp": DEAL},
+    {"event_id": "3", "event_name": "NewDeal", "event_timestamp": None},
+    *[{"event_id": None, "event_name": "Export", "event_timestamp": DEAL}] * 2,
+]
 
 
 @pytest.mark.parametrize(
@@ -60,3 +72,36 @@ def test_history_is_restated_after_a_stop_and_later_nights_use_the_aliases(spark
     nightly.nightly_warehouse_run(spark, folder, store.root)
     fact = {row.event_id: row for row in store.read(analytics.EVENT_FACT).collect()}
     assert fact.keys() == ids | {"e"} and fact["e"].event_name_canonical == "create_deal"
+
+
+def built_warehouse(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", stage_product_events=HISTORY)
+    store = Store(spark, tmp_path / "out")
+    nightly.build_if_outdated(InputFolder(spark, folder), store, DEFAULT_AS_OF)
+    return folder, store
+
+
+def assert_restated_as_if_rebuilt(spark, folder, store):
+    aliases = literal_table(spark, ALIAS_SCHEMA, ALIASES)
+    restatement.extend_event_mapping(spark, folder, aliases, store.root, TONIGHT)
+    stage = InputFolder(spark, folder)["stage_product_events"]
+    rebuilt = events.fact_product_events(stage, with_aliases(TYPE_BY_SPELLING, aliases)).collect()
+    fact = store.read(analytics.EVENT_FACT).select(*events.FACT_EVENT_COLUMNS, "loaded_at")
+    assert_same_rows(fact.collect(), [(*row, TONIGHT) for row in rebuilt])
+    assert analytics.EVENT_FACT in nightly.published_tables(spark, folder, store.root)
+
+
+def test_a_sound_fact_is_restated_without_filing_its_ids_again(spark, tmp_path):
+    folder, store = built_warehouse(spark, tmp_path)
+    ids = file_stamps(store.path(analytics.EVENT_IDS))
+    assert_restated_as_if_rebuilt(spark, folder, store)
+    assert ids and file_stamps(store.path(analytics.EVENT_IDS)) == ids
+    footers = map(pq.read_metadata, [*ids, *file_stamps(store.path(analytics.EVENT_FACT))])
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
+def test_a_fact_whose_staged_history_was_corrected_is_built_again(spark, tmp_path):
+    _, store = built_warehouse(spark, tmp_path)
+    corrected = [row | {"platform": "tablet"} for row in HISTORY]
+    folder = write_folder(tmp_path / "corrected", stage_product_events=corrected)
+    assert_restated_as_if_rebuilt(spark, folder, store)

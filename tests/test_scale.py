@@ -68,6 +68,24 @@ def test_first_rows_and_next_values_are_found_without_gathering_a_hot_key(spark,
     assert linked.where(f"NOT next <=> IF(k = 0 AND id + 3 < {ROWS}, id + 3, NULL)").isEmpty()
 
 
+def test_rows_whose_key_does_not_repeat_stay_in_their_tasks(spark, in_many_tasks):
+    rows = spark.range(ROWS, numPartitions=4).selectExpr(
+        "IF(id % 100 = 1, id - 1, id) AS k", "id", f"id DIV {ROWS // 4} AS task"
+    )
+    marked = checkpoint(dedupe.mark_first(rows, ["k"], ["id"], "is_first"))
+    assert marked.count() == ROWS and marked.where("is_first <> (k = id)").isEmpty()
+    assert marked.where("spark_partition_id() <> task").count() < 0.03 * ROWS
+
+
+@pytest.mark.parametrize("bits", [1, 256])
+def test_a_crowded_filter_of_repeated_keys_changes_no_mark(spark, as_if_large, monkeypatch, bits):
+    monkeypatch.setattr(dedupe, "REPEAT_FILTER_BITS", bits)
+    key = "CASE WHEN id < 2 THEN NULL WHEN id % 10 = 1 THEN id - 1 ELSE id END AS k"
+    marked = dedupe.mark_first(spark.range(1_000).selectExpr(key, "id"), ["k"], ["id"], "is_first")
+    expected = [(n, n % 10 != 1) for n in range(1_000)]
+    assert_same_rows(marked.select("id", "is_first").collect(), expected)
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_a_hot_month_is_written_by_many_tasks_and_a_small_one_by_one(
     spark, tmp_path, in_many_tasks, configure, monkeypatch, adaptive
